@@ -84,8 +84,8 @@ def walk_pages(summaries: DataFrame) -> DataFrame:
 
 
 def index_pages(responses: DataFrame) -> DataFrame:
-    """The walked pages of ``responses``. The summaries are stored, so bodies are parsed once."""
-    return walk_pages(materialize(summarize_pages(responses), "pages"))
+    """The walked pages of ``responses``, stored so that their users need not parse bodies again."""
+    return materialize(walk_pages(summarize_pages(responses)), "pages")
 
 
 def summarize_fetches(pages: DataFrame) -> DataFrame:
