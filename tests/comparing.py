@@ -15,7 +15,9 @@ def run_sql(data_dir: str | Path, statement: str) -> pa.Table:
     """The result of a DuckDB statement over the input tables in ``data_dir``."""
     with duckdb.connect() as connection:
         for name in INPUT_SCHEMAS:
-            connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
+            table = Path(data_dir, f"{name}.parquet")
+            files = table / "*.parquet" if table.is_dir() else table
+            connection.read_parquet(str(files)).create_view(name)
         return connection.sql(statement).to_arrow_table()
 
 
