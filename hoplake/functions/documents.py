@@ -1,31 +1,64 @@
-"""JSON documents as VARIANT values, which keep case, unknown keys and the kind of each value."""
+"""JSON texts that should be arrays of objects, but may turn out to be anything.
 
-from collections.abc import Iterable
+A regular text is read with ``from_json``. Only one that it refuses is parsed again as a VARIANT,
+which is several times slower but takes any JSON value and so can tell what is wrong.
+"""
+
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 JSON_KINDS = ("array", "boolean", "number", "object", "string")
 
+# Types that read all top-level keys of an object: as text, or with the kind of each value kept.
+TEXT_FIELDS = "map<string, string>"
+TYPED_FIELDS = "map<string, variant>"
+
 # The values other than [] by which a service can say "nothing more", as Spark prints them.
 _EMPTY_VALUES = ("{}", '""', "0", "0.0", "-0.0", "false", "null")
 
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def text_struct(keys: Iterable[str]) -> str:
+    """The type that reads ``keys`` of an object: strings unescaped, other values as JSON text."""
+    return "struct<{}>".format(", ".join(f"{key}: string" for key in keys))
+
 
-def parse_document(text: Column) -> Column:
-    """The one JSON value that ``text`` holds; null if it holds none, part of one, or more.
+def parse_array(text: Column, object_type: str) -> Column:
+    """What ``text`` turns out to be, as a struct.
 
-    Spark's parser stops after the first value and ignores what follows. The text is therefore
-    parsed as the first element of an array whose second element is the text's own hash, which
-    lands in second place only if exactly one value came before it.
+    * ``is_json``: the text is exactly one complete JSON value.
+    * ``is_empty``: that value is [], {}, "", 0, false or null.
+    * ``elements``: an array's elements as ``object_type``, with null for each that is no object.
+      Null if the value is no array.
+
+    ``object_type`` is a map type, or a struct type that has an ``id``.
     """
-    seal = F.xxhash64(text)
-    sealed = F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]"))
 
-    def unseal(parsed: Column) -> Column:
-        intact = F.try_variant_get(parsed, "$[1]", "bigint") == seal
-        return F.when(intact, F.try_variant_get(parsed, "$[0]", "variant"))
+    def regular(objects: Column) -> Column:
+        return F.when(objects.isNotNull(), _outcome(F.lit(True), F.size(objects) == 0, objects))
+
+    def irregular(value: Column) -> Column:
+        elements = F.try_variant_get(value, "$", f"array<{object_type}>")
+        is_empty = F.coalesce(F.to_json(value).isin(*_EMPTY_VALUES), F.lit(False))
+        return _outcome(value.isNotNull(), is_empty, elements)
+
+    return F.coalesce(
+        _let(_parse_objects(text, object_type), regular), _let(_parse_value(text), irregular)
+    )
+
 
-    return F.transform(F.array(F.try_parse_json(sealed)), unseal)[0]
+def element_texts(array_text: Column) -> Column:
+    """The elements of a valid JSON array, each as one line of JSON. A string loses its quotes."""
+    return F.from_json(array_text, "array<string>")
+
+
+def json_line(envelope: Iterable[str], record_text: Column) -> Column:
+    """A JSON object of the ``envelope`` columns, with ``record_text`` set into it as "record"."""
+    opened = F.rtrim(F.to_json(F.struct(*envelope)), F.lit("}"))
+    return F.concat(opened, F.lit(',"record":'), record_text, F.lit("}"))
 
 
 def is_blank(text: Column) -> Column:
@@ -33,33 +66,71 @@ def is_blank(text: Column) -> Column:
     return F.ltrim(text, F.lit(" \t\r\n")) == ""
 
 
-def is_empty_value(document: Column) -> Column:
-    """Whether a document that is no array is {}, "", 0, false or null."""
-    return F.to_json(document).isin(*_EMPTY_VALUES)
+def json_kind(variant_type: Column) -> Column:
+    """Which of ``JSON_KINDS`` a result of ``schema_of_variant`` names; null for JSON null."""
+    return (
+        F.when(variant_type == "STRING", "string")
+        .when(variant_type == "BOOLEAN", "boolean")
+        .when(variant_type.startswith("ARRAY"), "array")
+        .when(variant_type.startswith("OBJECT"), "object")
+        .when(variant_type != "VOID", "number")
+    )
+
+
+def _outcome(is_json: Column, is_empty: Column, elements: Column) -> Column:
+    return F.struct(
+        is_json.alias("is_json"), is_empty.alias("is_empty"), elements.alias("elements")
+    )
 
 
-def elements(document: Column, element_type: str = "variant") -> Column:
-    """An array's elements as ``element_type``, null where one is not; null for other documents."""
-    return F.try_variant_get(document, "$", f"array<{element_type}>")
+def _sealed(text: Column) -> tuple[Column, Column]:
+    """``text`` as the first element of an array whose second holds a seal, and that seal.
 
+    Spark's parsers stop after the first value and ignore what follows. The seal, which is the
+    text's own hash, lands in second place only if exactly one value came before it.
+    """
+    seal = F.xxhash64(text).cast("string")
+    return F.concat(F.lit("["), text, F.lit(',[{"id":"'), seal, F.lit('"}]]')), seal
 
-def text_struct(keys: Iterable[str]) -> str:
-    """The type that reads ``keys`` of an object: strings unescaped, other values as JSON text."""
-    return "struct<{}>".format(", ".join(f"{key}: string" for key in keys))
 
+def _parse_objects(text: Column, object_type: str) -> Column:
+    """The elements of ``text`` if it is one array of objects and nulls; else null."""
+    sealed, seal = _sealed(text)
 
-def text_fields(record: Column) -> Column:
-    """All top-level keys of an object as a map: strings unescaped, other values as JSON text."""
-    return F.try_variant_get(record, "$", "map<string, string>")
+    def unseal(parsed: Column) -> Column:
+        intact = F.get(F.get(parsed, 1), 0)["id"].cast("string") == seal
+        objects = F.get(parsed, 0)
+        if object_type == TEXT_FIELDS:
+            objects = _with_plain_fractions(objects, text)
+        return F.when(intact, objects)
 
+    return _let(F.from_json(sealed, f"array<array<{object_type}>>", _STRICT_JSON), unseal)
 
-def json_kind(value: Column) -> Column:
-    """Which of ``JSON_KINDS`` a value is; null for JSON null."""
-    first = F.substring(F.to_json(value), 1, 1)
-    return (
-        F.when(first == '"', "string")
-        .when(first == "[", "array")
-        .when(first == "{", "object")
-        .when(first.isin("t", "f"), "boolean")
-        .when(first != "n", "number")
-    )
+
+def _parse_value(text: Column) -> Column:
+    """The one JSON value that ``text`` holds; null if it holds none, part of one, or more."""
+    sealed, seal = _sealed(text)
+
+    def unseal(parsed: Column) -> Column:
+        intact = F.try_variant_get(parsed, "$[1][0].id", "string") == seal
+        return F.when(intact, F.try_variant_get(parsed, "$[0]", "variant"))
+
+    return _let(F.try_parse_json(sealed), unseal)
+
+
+def _with_plain_fractions(objects: Column, text: Column) -> Column:
+    """Give a number such as 0.0005 its text back, which ``from_json`` has turned into 5.0E-4."""
+
+    def restore(fields: Column, as_written: Column) -> Column:
+        return F.transform_values(
+            fields, lambda key, value: F.coalesce(F.when(value.like("%E-_"), as_written[key]), value)
+        )
+
+    as_written = F.try_variant_get(F.try_parse_json(text), "$", f"array<{TEXT_FIELDS}>")
+    restored = F.when(text.contains("0.000"), F.zip_with(objects, as_written, restore))
+    return F.coalesce(restored, objects)
+
+
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once however often it is referred to."""
+    return F.transform(F.array(value), use)[0]

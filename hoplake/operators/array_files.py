@@ -3,14 +3,12 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hoplake.functions.documents import JSON_KINDS, is_blank, json_kind, text_struct
+from hoplake.functions.documents import JSON_KINDS, TYPED_FIELDS, is_blank, json_kind, text_struct
 from hoplake.functions.records import names_where
 from hoplake.operators.decoding import decode_arrays, explode_with_position
 from hoplake.operators.run_calendar import run_calendar
 from hoplake.schema import DELIVERY_KEY
 
-TEXT_FIELDS = "map<string, string>"
-
 # The cheapest type that still tells an object from any other element.
 _ANY_OBJECT = text_struct(["id"])
 
@@ -30,9 +28,9 @@ def original_files(files: DataFrame) -> DataFrame:
     return files.join(_one_per_delivery(files, F.min("file_id")), "file_id", "left_semi")
 
 
-def decode_files(files: DataFrame, element_type: str = _ANY_OBJECT) -> DataFrame:
+def decode_files(files: DataFrame, object_type: str = _ANY_OBJECT) -> DataFrame:
     """Add each file's ``verdict`` and the columns of ``decode_arrays``."""
-    return decode_arrays(files, F.col("content"), element_type).withColumn(
+    return decode_arrays(files, F.col("content"), object_type).withColumn(
         "verdict",
         F.when(is_blank(F.col("content")) | (F.col("n_elements") == 0), "empty")
         .when(~F.col("is_json"), "not_json")
@@ -71,10 +69,11 @@ def infer_schema(files: DataFrame) -> DataFrame:
 
 
 def field_kinds(files: DataFrame) -> DataFrame:
-    """The counts and JSON kinds of each date's keys. Records without keys give a null ``field``."""
-    records = file_records(decode_files(files, "map<string, variant>"))
+    """The counts and JSON kinds of each date's keys. A record without keys has a null ``field``."""
+    records = file_records(decode_files(files, TYPED_FIELDS))
     values = records.select("run_date", F.explode_outer("record").alias("field", "value"))
-    tallies = values.groupBy("run_date", "field", json_kind(F.col("value")).alias("kind")).count()
+    types = values.withColumn("type", F.schema_of_variant("value"))
+    tallies = types.groupBy("run_date", "field", json_kind(F.col("type")).alias("kind")).count()
     kind = F.col("kind")
     return tallies.groupBy("run_date", "field").agg(
         F.sum("count").alias("n_present"),

@@ -40,6 +40,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     analysis", 2020): each node merges into the neighbour with the lowest hash, or stays if its
     own is lower. Every pass removes a constant share of the nodes on average, so the number of
     passes is logarithmic even for long chains, and each works on a smaller graph than the last.
+    In every other pass no node may stay, which merges all leaves of a star at once.
     """
     merges = []
     for seed in count():
@@ -90,5 +91,5 @@ def _choose_labels(links: DataFrame, seed: int) -> DataFrame:
         F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("label"))
         for end in ("node", "other")
     )
-    label = F.min(F.least(own, neighbour))["label"]
+    label = F.min(F.least(own, neighbour) if seed % 2 else neighbour)["label"]
     return with_group_values(ends, ["node"], label.alias("label"), spread_by="other")

@@ -3,28 +3,20 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hoplake.functions.documents import elements, is_empty_value, parse_document
+from hoplake.functions.documents import parse_array
 
 
-def decode_arrays(rows: DataFrame, text: Column, element_type: str) -> DataFrame:
-    """Parse ``text`` and add what it turned out to be.
+def decode_arrays(rows: DataFrame, text: Column, object_type: str) -> DataFrame:
+    """Add the fields of ``parse_array`` as columns, and two more that are null for no array.
 
-    * ``is_json``: the text is exactly one complete JSON value.
-    * ``is_empty``: that value is [], {}, "", 0, false or null.
-    * ``elements``: an array's elements as ``element_type``, a struct or map type, with null for
-      each that is no object. Null if the value is no array, and so is ``n_elements``.
-    * ``first_non_object``: the 1-based position of the first such element, if there is one.
-    * ``document``: the value itself, as a VARIANT.
+    * ``n_elements``: the array's length.
+    * ``first_non_object``: the 1-based position of the first element that is no object, if any.
     """
-    document = F.col("document")
-    parsed = _with_column_computed_once(rows, "document", parse_document(text))
-    typed = _with_column_computed_once(parsed, "elements", elements(document, element_type))
-    n_elements = F.array_size("elements")
-    return typed.withColumns(
+    # Catalyst copies a projected expression into every filter on it, but not a generated one.
+    parsed = rows.select("*", F.inline(F.array(parse_array(text, object_type))))
+    return parsed.withColumns(
         {
-            "is_json": document.isNotNull(),
-            "is_empty": F.coalesce(n_elements == 0, is_empty_value(document), F.lit(False)),
-            "n_elements": n_elements,
+            "n_elements": F.array_size("elements"),
             "first_non_object": first_position(F.transform("elements", lambda e: e.isNull())),
         }
     )
@@ -39,8 +31,3 @@ def explode_with_position(rows: DataFrame, array: Column | str, name: str) -> Da
     """One row per element of ``array``, in the column ``name``, with its 1-based ``position``."""
     exploded = rows.select("*", F.posexplode(array).alias("position", name))
     return exploded.withColumn("position", F.col("position") + 1)
-
-
-def _with_column_computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
-    # Catalyst copies a projected expression into every filter on it, but not a generated one.
-    return rows.withColumn(name, F.explode(F.array(value)))

@@ -72,12 +72,11 @@ def _search(seekers: DataFrame, points: DataFrame, radius_km: float, cell_points
     probes = _cells_in_reach(seekers, reach, edge).withColumn("best", F.lit(radius_km))
     found = []
     while True:
-        members = points.withColumn("cell", _cell(F.col("point"), edge))
+        members = materialize(_cell_members(points, edge), "cells")
         crowded = (F.col("n_points") > cell_points) & F.lit(edge > _SMALLEST_EDGE_KM)
-        views = _cell_members(members, ~crowded).withColumns(
-            {"low": F.col("point"), "high": F.col("point")}
-        )
-        views = views.unionByName(_outlines(members, edge).where(crowded), allowMissingColumns=True)
+        sparse, crowds = members.where(~crowded), members.where(crowded)
+        views = sparse.withColumns({"low": F.col("point"), "high": F.col("point")})
+        views = views.unionByName(_outlines(crowds, edge), allowMissingColumns=True)
         seen = materialize(_promising(salted_join(probes, views, ["cell"], spread_by="id")), "seen")
 
         is_point = F.col("subcells").isNull()
@@ -85,8 +84,7 @@ def _search(seekers: DataFrame, points: DataFrame, radius_km: float, cell_points
         probes = seen.select("id", "origin", "best", F.explode("subcells").alias("cell"))
         if probes.isEmpty():
             return reduce(DataFrame.unionByName, found)
-        points = materialize(_cell_members(members, crowded).select(*points.columns), "crowd")
-        edge /= _SPLIT
+        points, edge = crowds.select(*points.columns), edge / _SPLIT
 
 
 def _cell(point: Column, edge: float) -> Column:
@@ -101,16 +99,17 @@ def _cells_in_reach(seekers: DataFrame, reach: float, edge: float) -> DataFrame:
     return seekers.select("id", "origin", F.struct(*_AXES).alias("cell"))
 
 
-def _cell_members(members: DataFrame, having: Column) -> DataFrame:
+def _cell_members(points: DataFrame, edge: float) -> DataFrame:
+    """Each point with its ``cell`` and that cell's ``n_points``."""
+    members = points.withColumn("cell", _cell(F.col("point"), edge))
     size = F.count("*").alias("n_points")
-    return with_group_values(members, ["cell"], size, spread_by="neighbor_id", having=having)
+    return with_group_values(members, ["cell"], size, spread_by="neighbor_id")
 
 
 def _outlines(members: DataFrame, edge: float) -> DataFrame:
     """Per cell: the corners of its points' box, one of the points, and its occupied subcells."""
     point = F.col("point")
     return members.groupBy("cell").agg(
-        F.count("*").alias("n_points"),
         F.struct(*(F.min(point[axis]).alias(axis) for axis in _AXES)).alias("low"),
         F.struct(*(F.max(point[axis]).alias(axis) for axis in _AXES)).alias("high"),
         F.collect_set(_cell(point, edge / _SPLIT)).alias("subcells"),

@@ -1,14 +1,15 @@
 """Running totals and row numbers over groups that are too large for one window."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-# A window sees at most 2**16 rows of the input, or 2**24 block totals of a few numbers each.
-_ROW_BLOCK_BITS = 16
-_TOTAL_BLOCK_BITS = 24
+# How many low bits of the order each level of blocks takes. A window then sees at most 2**16 rows
+# of the input, or 2**24 block totals of a few numbers each.
+_INT_LEVELS = (16,)
+_LONG_LEVELS = (16, 24)
 
 
 def with_totals_before(
@@ -16,13 +17,13 @@ def with_totals_before(
 ) -> DataFrame:
     """Add, under each weight's name, its sum over the group's rows that come earlier.
 
-    ``order`` is an integer column that is unique within a group; it and ``keys`` are not null.
-    A group is cut into blocks of neighbouring ``order`` values. Each block is summed by a window
-    of its own and shifted by the total of the blocks before it, which is found in the same way.
-    The blocks depend on nothing but the values, so a recomputed task gives the same numbers.
+    ``order`` is an integer column that is never null and is unique within a group. A group is cut
+    into blocks of neighbouring ``order`` values. Each block is summed by a window of its own,
+    starting from the total of the blocks before it, which is found in the same way. The blocks
+    depend on nothing but the values, so a recomputed task gives the same numbers.
     """
-    order_bits = 64 if isinstance(rows.schema[order].dataType, LongType) else 32
-    return _totals_before(rows, keys, order, weights, order_bits, _ROW_BLOCK_BITS)
+    levels = _LONG_LEVELS if isinstance(rows.schema[order].dataType, LongType) else _INT_LEVELS
+    return _sum_in_blocks(rows.withColumns(weights), keys, order, list(weights), levels)
 
 
 def with_row_numbers(rows: DataFrame, keys: Sequence[str], order: str, name: str) -> DataFrame:
@@ -31,38 +32,25 @@ def with_row_numbers(rows: DataFrame, keys: Sequence[str], order: str, name: str
     return counted.withColumn(name, F.col(name) + 1)
 
 
-def _totals_before(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: str,
-    weights: Mapping[str, Column],
-    order_bits: int,
-    block_bits: int,
+def _sum_in_blocks(
+    rows: DataFrame, keys: Sequence[str], order: str, weights: Sequence[str], levels: Sequence[int]
+) -> DataFrame:
+    if not levels:
+        return _sum_in_window(rows, keys, order, weights)
+    block = f"_block_{len(levels)}"
+    blocked = rows.withColumn(block, F.shiftright(order, levels[0]))
+    totals = blocked.groupBy(*keys, block).agg(*(F.sum(name).alias(name) for name in weights))
+    carried = _sum_in_blocks(totals, keys, block, weights, levels[1:])
+    # What is carried into a block joins it as a row without an order, which sorts first.
+    opened = blocked.unionByName(carried, allowMissingColumns=True)
+    summed = _sum_in_window(opened, [*keys, block], order, weights)
+    return summed.where(F.col(order).isNotNull()).drop(block)
+
+
+def _sum_in_window(
+    rows: DataFrame, keys: Sequence[str], order: str, weights: Sequence[str]
 ) -> DataFrame:
-    if order_bits <= block_bits:
-        return rows.withColumns(_window_totals(keys, order, weights))
-
-    remaining_bits = order_bits - block_bits
-    block = f"_block_{remaining_bits}"
-    offset_of = {name: f"_{name}_offset_{remaining_bits}" for name in weights}
-    blocked = rows.withColumn(block, F.shiftright(order, block_bits))
-    totals = blocked.groupBy(*keys, block).agg(
-        *(F.sum(weight).alias(offset_of[name]) for name, weight in weights.items())
-    )
-    block_weights = {offset: F.col(offset) for offset in offset_of.values()}
-    offsets = _totals_before(totals, keys, block, block_weights, remaining_bits, _TOTAL_BLOCK_BITS)
-    within_block = _window_totals([*keys, block], order, weights)
-    return (
-        blocked.join(offsets, [*keys, block])
-        .withColumns({name: within_block[name] + F.col(offset_of[name]) for name in weights})
-        .drop(block, *offset_of.values())
-    )
-
-
-def _window_totals(
-    keys: Sequence[str], order: str, weights: Mapping[str, Column]
-) -> dict[str, Column]:
     earlier = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-    return {
-        name: F.coalesce(F.sum(weight).over(earlier), F.lit(0)) for name, weight in weights.items()
-    }
+    return rows.withColumns(
+        {name: F.coalesce(F.sum(name).over(earlier), F.lit(0)) for name in weights}
+    )

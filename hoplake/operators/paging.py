@@ -6,11 +6,13 @@ Nothing walks the pages one by one. Each response is decoded on its own, and a p
 be reached when the number of earlier pages with records is one less than its own number.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hoplake.errors import FetchError, InvalidRecordError
-from hoplake.functions.documents import elements, parse_document, text_struct
+from hoplake.functions.documents import element_texts, parse_array, text_struct
 from hoplake.functions.records import is_invalid, missing_fields
 from hoplake.operators.decoding import decode_arrays, explode_with_position, first_position
 from hoplake.operators.numbering import with_totals_before
@@ -18,7 +20,7 @@ from hoplake.schema import DELIVERY_KEY, FETCH_KEY, PAGE_KEY, REQUIRED_FIELDS
 from hoplake.scratch import materialize
 
 FIRST_ERROR_STATUS = 400
-REQUIRED_STRUCT = text_struct(REQUIRED_FIELDS)
+_REQUIRED_STRUCT = text_struct(REQUIRED_FIELDS)
 
 
 def holds_elements() -> Column:
@@ -26,6 +28,11 @@ def holds_elements() -> Column:
     return F.col("verdict").isin("ok", "bad_element")
 
 
+def required_fields(body: Column) -> Column:
+    """The required fields of each element of a page; null for an element that is no object."""
+    return parse_array(body, _REQUIRED_STRUCT)["elements"]
+
+
 def describe_problem(required: Column) -> Column:
     """Why an element is invalid, given its required fields (null if it is no object)."""
     return F.when(required.isNull(), "is not an object").when(
@@ -38,7 +45,7 @@ def decode_pages(responses: DataFrame) -> DataFrame:
     """Add each response's ``verdict`` and the columns of ``decode_arrays``."""
     status = F.col("http_status")
     body = F.when(status < FIRST_ERROR_STATUS, F.col("body"))
-    return decode_arrays(responses, body, REQUIRED_STRUCT).withColumn(
+    return decode_arrays(responses, body, _REQUIRED_STRUCT).withColumn(
         "verdict",
         F.when(status.isNull(), "no_connection")
         .when(status >= FIRST_ERROR_STATUS, "http_error")
@@ -71,7 +78,7 @@ def summarize_pages(responses: DataFrame) -> DataFrame:
 
 
 def walk_pages(summaries: DataFrame) -> DataFrame:
-    """Add whether a reader going up from page 1 has ``reached`` each page, and ``records_before``."""
+    """Add whether a reader going up from page 1 has ``reached`` a page, and ``records_before``."""
     leads_on = holds_elements() & (F.col("page") >= 1)
     walked = with_totals_before(
         summaries,
@@ -167,13 +174,17 @@ def require_good_fetches(fetches: DataFrame) -> None:
 
 
 def page_records(
-    responses: DataFrame, pages: DataFrame, element_type: str = "variant"
+    responses: DataFrame, pages: DataFrame, split: Callable[[Column], Column] = element_texts
 ) -> DataFrame:
-    """One row per element of the walked ``pages``: ``record``, ``position`` and ``record_no``."""
+    """One row per element of the walked ``pages``: ``record``, ``position`` and ``record_no``.
+
+    ``split`` turns a body into its records, by default as JSON texts. Bodies are shuffled once,
+    by page, which serves both to drop repeated responses and to meet the walked pages.
+    """
     taken = pages.where(F.col("reached") & holds_elements()).select(*PAGE_KEY, "records_before")
     bodies = responses.select(*PAGE_KEY, "body").dropDuplicates(list(PAGE_KEY))
-    array = elements(parse_document(F.col("body")), element_type)
-    return explode_with_position(bodies.join(taken, list(PAGE_KEY)), array, "record").select(
+    joined = bodies.join(taken.hint("merge"), list(PAGE_KEY))
+    return explode_with_position(joined, split(F.col("body")), "record").select(
         *FETCH_KEY,
         (F.col("records_before") + F.col("position")).alias("record_no"),
         "page",

@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hoplake.functions.documents import TEXT_FIELDS
 from hoplake.functions.records import differing_fields, filled_location, stored_location
 from hoplake.operators.dedup import first_rows, keep_first
 from hoplake.operators.skew import with_group_values
-from hoplake.schema import ARRIVAL_ORDER, RECORD_FIELDS, SILVER_KEY, UNKNOWN_LOCATION
+from hoplake.schema import ARRIVAL_ORDER, ARRIVAL_TIMES, RECORD_FIELDS, SILVER_KEY, UNKNOWN_LOCATION
 
 
 def unpack_records(bronze: DataFrame) -> DataFrame:
@@ -21,6 +22,19 @@ def unpack_records(bronze: DataFrame) -> DataFrame:
     return bronze.withColumns(columns).drop("record")
 
 
+def pack_extras(records: DataFrame) -> DataFrame:
+    """Drop the arrival times, and move any unknown columns into ``extra_fields`` as text."""
+    records = records.drop(*ARRIVAL_TIMES)
+    known = {"run_date", "extra_fields", *ARRIVAL_ORDER, *RECORD_FIELDS}
+    unknown = [name for name in records.columns if name not in known]
+    if not unknown:
+        return records
+    extras = F.from_json(F.to_json(F.struct(*unknown), {"ignoreNullFields": "false"}), TEXT_FIELDS)
+    if "extra_fields" in records.columns:
+        extras = F.coalesce(F.map_concat("extra_fields", extras), extras)
+    return records.withColumn("extra_fields", extras).drop(*unknown)
+
+
 def locate(records: DataFrame) -> DataFrame:
     """Make all record fields text, adding absent ones as null, and fill in ``state_province``."""
     present = set(records.columns)
@@ -72,7 +86,7 @@ def filled_locations(records: DataFrame) -> DataFrame:
 
 
 def dropped_records(records: DataFrame) -> DataFrame:
-    """The records that lose to an earlier one with their id, and the fields in which they differ."""
+    """The records that lose to an earlier one with their id, and the fields that differ."""
     kept = F.col("kept")
     contested = with_group_values(
         records,

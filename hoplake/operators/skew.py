@@ -1,4 +1,8 @@
-"""Joins and group-wide values that stay spread over the cluster when one key holds most rows."""
+"""Joins and group-wide values that stay spread over the cluster when one key holds most rows.
+
+Both sides of these joins grow with the data, so they are pinned to sort-merge joins. Left to its
+estimates, which go by compressed file sizes, Spark would broadcast millions of rows.
+"""
 
 from collections.abc import Sequence
 
@@ -28,7 +32,7 @@ def with_group_values(
     if having is not None:
         groups = groups.where(having)
     copies = groups.withColumn(_SALT, F.explode(_SALT))
-    return join_with_null_keys(salted, copies, [*keys, _SALT]).drop(_SALT)
+    return join_with_null_keys(salted, copies.hint("merge"), [*keys, _SALT]).drop(_SALT)
 
 
 def salted_join(
@@ -36,8 +40,8 @@ def salted_join(
 ) -> DataFrame:
     """Join ``many``, whose keys may be hot, with a side that has ``few`` rows for each key."""
     salted = _salted(many, spread_by)
-    copies = salted.select(*keys, _SALT).distinct().join(few, list(keys))
-    return salted.join(copies, [*keys, _SALT], how).drop(_SALT)
+    copies = salted.select(*keys, _SALT).distinct().join(few.hint("merge"), list(keys))
+    return salted.join(copies.hint("merge"), [*keys, _SALT], how).drop(_SALT)
 
 
 def join_with_null_keys(

@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hoplake.functions.documents import elements
+from hoplake.functions.documents import element_texts, json_line
 from hoplake.operators import paging
 from hoplake.operators.array_files import decode_files, file_records, is_corrupt
 from hoplake.operators.validation import invalid_records, valid_records
@@ -57,7 +57,7 @@ def extract(
     records = paging.page_records(responses, stored_pages)
 
     reports = []
-    for report in store_layer(lake, "bronze", records, [*dates, *refusals]):
+    for report in _store_texts(lake, records, [*dates, *refusals]):
         detail = refusals.get(report.run_date)
         all_refused = detail is not None and report.outcome is Outcome.EMPTY
         outcome = Outcome.FAILED if all_refused else report.outcome
@@ -70,11 +70,11 @@ def store_records(lake: Lake, records: DataFrame, dates: Iterable[date] = ()) ->
     envelope = [name for name in records.columns if name in (*ARRIVAL_ORDER, *ARRIVAL_TIMES)]
     fields = records.drop("run_date", *envelope).columns
     lines = records.select("run_date", *envelope, F.struct(*fields).alias("record"))
-    return store_layer(lake, "bronze", lines, dates)
+    return store_layer("bronze", lake.bronze, lines, dates)
 
 
 def store_or_quarantine(lake: Lake, records: DataFrame) -> list[StepReport]:
-    """Store the valid records and quarantine the others, so that each is in just one of the two."""
+    """Store the valid records and quarantine the others, so that each is in one of the two."""
     quarantine = quarantine_table(lake)
     quarantined = quarantine.replace(invalid_records(records))
     reports = store_records(lake, valid_records(records), quarantined)
@@ -96,11 +96,21 @@ def check_array_files(lake: Lake, files: DataFrame) -> dict[date, str | None]:
 def convert_array_files(lake: Lake, files: DataFrame) -> list[StepReport]:
     """Store the records of array files one per line, skipping and reporting corrupt files."""
     skipped = check_array_files(lake, files)
-    lines = file_records(decode_files(files), elements(F.col("document")))
-    reports = store_layer(lake, "bronze", lines, skipped)
+    records = file_records(decode_files(files), element_texts(F.col("content")))
+    reports = _store_texts(lake, records, skipped)
     return [replace(report, detail=skipped[report.run_date]) for report in reports]
 
 
+def bronze_lines(records: DataFrame) -> DataFrame:
+    """The ``line`` of each ``record``, a JSON text that is stored without being decoded."""
+    envelope = records.drop("run_date", "record").columns
+    return records.select("run_date", json_line(envelope, F.col("record")).alias("line"))
+
+
+def _store_texts(lake: Lake, records: DataFrame, dates: Iterable[date]) -> list[StepReport]:
+    return store_layer("bronze", lake.bronze.as_lines(), bronze_lines(records), dates)
+
+
 def _problems_by_date(rows: DataFrame) -> dict[date, str | None]:
     """For each date, one of its rows' ``problem`` texts and how many more there are."""
     more = F.count("problem") - 1

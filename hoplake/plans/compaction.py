@@ -16,10 +16,10 @@ _FOLDER = ("run_date", "state_province")
 def compact_silver(
     lake: Lake, dates: Iterable[date] | None = None, rows_per_file: int = 2_000_000
 ) -> DataFrame:
-    """Compact the given dates, or all, and return each folder's rows and its files before and after.
+    """Compact the given dates, or all, and return each folder's rows and files before and after.
 
-    A folder gets as many files as its rows call for, but never more than it had, and each file is
-    written by a task of its own. The old files stay in place until the new ones are complete.
+    A folder gets as many files as its rows call for, but never more than it had, and a large one
+    is written by as many tasks. The old files stay in place until the new ones are complete.
     """
     dates = lake.silver.dates(dates)
     before = materialize(folder_sizes(lake.silver.read(dates)), "folder-sizes")
@@ -28,8 +28,9 @@ def compact_silver(
         n_files = F.least(F.ceil(F.col("n_rows") / rows_per_file), F.col("n_files"))
         large = before.select(*_FOLDER, n_files.alias("_files")).where(F.col("_files") > 1)
         file_number = F.pmod(F.xxhash64("id"), F.col("_files"))
-        rows = join_with_null_keys(silver.read(dates), large, _FOLDER, "left")
-        silver.replace_as_partitioned(rows.repartition(*_FOLDER, file_number).drop("_files"))
+        # There is at most one large folder for every rows_per_file rows.
+        rows = join_with_null_keys(silver.read(dates), F.broadcast(large), _FOLDER, "left")
+        silver.as_partitioned().replace(rows.repartition(*_FOLDER, file_number).drop("_files"))
 
     after = folder_sizes(lake.silver.read(dates)).withColumnRenamed("n_files", "files_after")
     files_before = before.select(*_FOLDER, F.col("n_files").alias("files_before"))
@@ -47,5 +48,7 @@ def folder_sizes(silver: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("n_rows"), F.count("id").alias("n_ids"))
     )
     return files.groupBy(*_FOLDER).agg(
-        F.sum("n_rows").alias("n_rows"), F.sum("n_ids").alias("n_ids"), F.count("*").alias("n_files")
+        F.sum("n_rows").alias("n_rows"),
+        F.sum("n_ids").alias("n_ids"),
+        F.count("*").alias("n_files"),
     )

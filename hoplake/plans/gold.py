@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable
 from datetime import date
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 
@@ -13,12 +14,16 @@ from hoplake.sources.lake import Lake
 def build_gold(lake: Lake, dates: Iterable[date]) -> list[StepReport]:
     """Build ``dates`` from stored silver. An empty date is skipped, and a missing one fails."""
     dates = set(dates)
-    stored = lake.silver.dates(dates)
-    missing = failures("gold", dict.fromkeys(dates.difference(stored), "silver is missing"))
-    built = gold_from_silver(lake, lake.silver.read(stored), stored) if stored else []
-    return in_date_order(built + missing)
+    own = lake.silver.dates(dates)
+    external = lake.external_silver.dates(dates.difference(own))
+    missing = failures("gold", dict.fromkeys(dates.difference(own, external), "silver is missing"))
+    if not own and not external:
+        return in_date_order(missing)
+    sources = [lake.silver.read(own), *map(lake.external_silver.read, external)]
+    silver = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), sources)
+    return in_date_order(gold_from_silver(lake, silver, own + external) + missing)
 
 
 def gold_from_silver(lake: Lake, silver: DataFrame, dates: Iterable[date] = ()) -> list[StepReport]:
     """Build the dates of the given silver rows, and report those of ``dates`` without as empty."""
-    return store_layer(lake, "gold", to_gold(silver), dates)
+    return store_layer("gold", lake.gold, to_gold(silver), dates)

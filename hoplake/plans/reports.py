@@ -10,7 +10,7 @@ from enum import StrEnum
 from pyspark.sql import Column, DataFrame
 
 from hoplake.errors import StepFailedError
-from hoplake.sources.lake import Lake
+from hoplake.sources.dated_table import DatedTable
 
 logger = logging.getLogger(__name__)
 
@@ -40,11 +40,11 @@ class StepReport:
 
 
 def store_layer(
-    lake: Lake, layer: str, rows: DataFrame, expected: Iterable[date] = (), **counted: Column
+    layer: str, table: DatedTable, rows: DataFrame, expected: Iterable[date] = (), **counted: Column
 ) -> list[StepReport]:
     """Replace the dates that ``rows`` has; report the other ``expected`` ones as empty."""
     started = time.monotonic()
-    written = lake.layer(layer).replace(rows, **counted)
+    written = table.replace(rows, **counted)
     seconds = time.monotonic() - started
     schema = rows.schema.simpleString()
     reports = [
@@ -76,6 +76,6 @@ def raise_on_failure(reports: list[StepReport]) -> list[StepReport]:
     """Return ``reports`` unless one of them tells of a failure."""
     failed = [report for report in reports if report.outcome is Outcome.FAILED]
     if failed:
-        lines = (f"{report.layer} failed for {report.run_date}: {report.detail}" for report in failed)
+        lines = (f"{step.layer} failed for {step.run_date}: {step.detail}" for step in failed)
         raise StepFailedError("\n".join(lines), reports)
     return reports

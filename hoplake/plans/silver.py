@@ -7,12 +7,13 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hoplake.operators.array_files import TEXT_FIELDS, decode_files, file_records
+from hoplake.functions.documents import TEXT_FIELDS
+from hoplake.operators.array_files import decode_files, file_records
 from hoplake.operators.run_calendar import run_dates
-from hoplake.operators.silver import first_per_id, locate, to_silver, unpack_records
+from hoplake.operators.silver import first_per_id, locate, pack_extras, to_silver, unpack_records
 from hoplake.plans.bronze import check_array_files
 from hoplake.plans.reports import StepReport, failures, in_date_order, store_layer
-from hoplake.schema import ARRIVAL_TIMES, UNKNOWN_LOCATION
+from hoplake.schema import UNKNOWN_LOCATION
 from hoplake.sources.lake import Lake
 
 _union = partial(DataFrame.unionByName, allowMissingColumns=True)
@@ -50,14 +51,14 @@ def silver_from_records(
     lake: Lake, records: DataFrame, dates: Iterable[date] = ()
 ) -> list[StepReport]:
     """Build the dates of decoded records, and report those of ``dates`` without any as empty."""
-    return _store(lake, to_silver(records), dates)
+    return _store(lake, to_silver(pack_extras(records)), dates)
 
 
 def merge_into_silver(lake: Lake, records: DataFrame) -> list[StepReport]:
     """Add decoded records to their stored dates, where an earlier record displaces a later one."""
     stored = lake.silver.read(run_dates(records))
     # Stored rows are not located again: their null stands for '' and must not fall back to state.
-    return _store(lake, first_per_id(_union(stored, locate(records))))
+    return _store(lake, first_per_id(_union(stored, locate(pack_extras(records)))))
 
 
 def _store_sound_dates(
@@ -72,9 +73,9 @@ def _store_sound_dates(
 def _store(lake: Lake, silver: DataFrame, dates: Iterable[date] = ()) -> list[StepReport]:
     location = F.col("state_province")
     return store_layer(
-        lake,
         "silver",
-        silver.drop(*ARRIVAL_TIMES),
+        lake.silver,
+        silver,
         dates,
         null_location_rows=location.isNull(),
         unknown_location_rows=location == UNKNOWN_LOCATION,

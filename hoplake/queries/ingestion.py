@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hoplake.functions.documents import text_fields
+from hoplake.functions.documents import TEXT_FIELDS, text_struct
 from hoplake.operators import array_files, paging, validation
-from hoplake.operators.silver import preview_records, unpack_records
+from hoplake.operators.silver import preview_records
 from hoplake.plans import bronze
-from hoplake.schema import FETCH_KEY, PAGE_KEY, RECORD_FIELDS
+from hoplake.schema import DELIVERY_KEY, FETCH_KEY, PAGE_KEY, RECORD_FIELDS
 from hoplake.scratch import materialize
 from hoplake.sources.lake import BRONZE_ENVELOPE, Lake
 from hoplake.sources.tables import read_documents, read_table
@@ -24,7 +24,7 @@ def paged_source_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each fetch as one numbered list of records, up to its first page without any."""
     responses = read_documents(spark, data_dir, "api_pages")
     pages = paging.index_pages(responses)
-    records = paging.page_records(responses, pages, paging.REQUIRED_STRUCT)
+    records = paging.page_records(responses, pages, paging.required_fields)
     return records.select(*FETCH_KEY, "record_no", "page", "position", "record.*")
 
 
@@ -40,7 +40,7 @@ def validate_and_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = Lake.scratch(spark)
     bronze.store_or_quarantine(lake, read_table(spark, data_dir, "raw_breweries"))
     quarantine = bronze.quarantine_table(lake).read()
-    return quarantine.select("record_id", "run_date", "feed_id", "record_no", "id", "missing_fields")
+    return quarantine.select("record_id", *DELIVERY_KEY, "record_no", "id", "missing_fields")
 
 
 def first_invalid_record(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,7 +52,8 @@ def bronze_json_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store decoded records as JSON Lines and read them back, which changes no value."""
     lake = Lake.scratch(spark)
     bronze.store_records(lake, read_table(spark, data_dir, "raw_breweries"))
-    return unpack_records(lake.bronze.read()).select("record_id", "run_date", *RECORD_FIELDS)
+    lines = lake.bronze.with_schema(f"{BRONZE_ENVELOPE}, record {text_struct(RECORD_FIELDS)}")
+    return lines.read().select("record_id", "run_date", "record.*")
 
 
 def bronze_preview(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
@@ -69,14 +70,14 @@ def bronze_to_json_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Convert the current array files to one record per line, which can be read in parallel."""
     lake = Lake.scratch(spark)
     bronze.convert_array_files(lake, _current_files(spark, data_dir))
-    lines = lake.bronze.with_schema(f"{BRONZE_ENVELOPE}, record VARIANT").read()
-    return lines.withColumn("fields", text_fields(F.col("record"))).select(
+    lines = lake.bronze.with_schema(f"{BRONZE_ENVELOPE}, record STRING").read()
+    return lines.withColumn("fields", F.from_json("record", TEXT_FIELDS)).select(
         "file_id",
         "position",
         "run_date",
         F.col("fields")["id"].alias("id"),
         F.size("fields").alias("n_keys"),
-        F.to_json("record").alias("record_json"),
+        F.col("record").alias("record_json"),
     )
 
 

@@ -1,35 +1,31 @@
 """The streaming jobs, each run over a whole input table until it has caught up."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hoplake.schema import FETCH_KEY, GOLD_KEY, PAGE_KEY, SILVER_KEY
 from hoplake.sources.lake import Lake
-from hoplake.sources.tables import read_table, stream_table
+from hoplake.sources.tables import stream_table
 from hoplake.streaming import gold, monitoring, pages, silver
-from hoplake.streaming.runner import replay_arrivals
 
 _LISTING = ("name", "brewery_type", "state_province")
 
 
 def stream_pages_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every element of every page, once, with whether it went to bronze or to quarantine."""
-    lake = Lake.scratch(spark)
-    pages.start_pages_to_bronze(lake, stream_table(spark, data_dir, "api_pages")).awaitTermination()
+    lake, responses = Lake.scratch(spark), stream_table(spark, data_dir, "api_pages")
+    pages.start_pages_to_bronze(lake, responses).awaitTermination()
     accepted = lake.streamed_bronze.read().select(
         *PAGE_KEY, "position", F.col("record")["id"].alias("id"), F.lit("bronze").alias("target")
     )
-    rejected_id = F.try_variant_get(F.parse_json("element"), "$.id", "string")
     rejected = pages.element_quarantine(lake).read()
-    return accepted.union(rejected.select(*PAGE_KEY, "position", rejected_id, F.lit("quarantine")))
+    return accepted.union(rejected.select(*PAGE_KEY, "position", "id", F.lit("quarantine")))
 
 
 def stream_fetch_completion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether and when each fetch became complete, from pages that land out of order."""
-    lake = Lake.scratch(spark)
-    pages.start_fetch_completion(lake, stream_table(spark, data_dir, "api_pages")).awaitTermination()
+    lake, responses = Lake.scratch(spark), stream_table(spark, data_dir, "api_pages")
+    pages.start_fetch_completion(lake, responses).awaitTermination()
     status = pages.fetch_status_table(lake).read()
     return status.select(*FETCH_KEY, "n_pages", "end_page", "complete", "n_records", "completed_at")
 
@@ -49,18 +45,16 @@ def stream_silver_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_gold_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Gold as it stands after following the records in the order in which they landed."""
-    lake, records = Lake.scratch(spark), read_table(spark, data_dir, "raw_breweries")
-    arrivals = records.select(*gold.GOLD_INPUTS, "landed_at")
-    replay_arrivals(arrivals, partial(gold.start_gold_counts, lake))
+    """Gold as it stands after following the files of records in the order in which they landed."""
+    lake, records = Lake.scratch(spark), stream_table(spark, data_dir, "raw_breweries")
+    gold.start_gold_counts(lake, records).awaitTermination()
     return lake.gold.read().select(*GOLD_KEY, "qtd_breweries")
 
 
 def stream_quality_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly counts of fetched, invalid, unlocated and late records, updated as they land."""
-    lake, records = Lake.scratch(spark), read_table(spark, data_dir, "raw_breweries")
-    arrivals = records.select(*monitoring.QUALITY_INPUTS)
-    replay_arrivals(arrivals, partial(monitoring.start_hourly_quality, lake))
+    lake, records = Lake.scratch(spark), stream_table(spark, data_dir, "raw_breweries")
+    monitoring.start_hourly_quality(lake, records).awaitTermination()
     return monitoring.hourly_quality_table(lake).read()
 
 

@@ -2,12 +2,17 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from hoplake.errors import LakeError
 from hoplake.sources.filesystem import FileSystem
 
+_workspace: ContextVar[str] = ContextVar("workspace", default="hoplake")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named in ``spark.checkpoint.dir``. Only a local session may do without one."""
@@ -21,9 +26,25 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+@contextmanager
+def workspace(spark: SparkSession) -> Iterator[None]:
+    """Give the block's intermediate results a new folder, and remove it when the block ends.
+
+    DataFrames made inside the block must not be used after it.
+    """
+    name = f"hoplake/job-{uuid.uuid4().hex}"
+    folder = f"{shared_folder(spark)}/{name}"
+    token = _workspace.set(name)
+    try:
+        yield
+    finally:
+        _workspace.reset(token)
+        FileSystem(spark, folder).remove(folder)
+
+
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A path in the shared folder that nothing else uses."""
-    return f"{shared_folder(spark)}/hoplake/{label}-{uuid.uuid4().hex}"
+    return f"{shared_folder(spark)}/{_workspace.get()}/{label}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import date
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +27,10 @@ class ArrayFiles:
     spark: SparkSession
     root: str
 
+    @cached_property
+    def files(self) -> FileSystem:
+        return FileSystem(self.spark, self.root)
+
     def dates(self, among: Iterable[date]) -> list[date]:
         """Those of the given dates that have a folder."""
         return [run_date for run_date in among if self._folders([run_date])]
@@ -39,7 +44,7 @@ class ArrayFiles:
         folders = self._folders(dates)
         if not folders:
             return small_table(self.spark, [], _SCHEMA)
-        with listing_settings(self.spark, self.root):
+        with listing_settings(self.spark, self.files):
             texts = self.spark.read.text(folders, wholetext=True, recursiveFileLookup=True)
         path = F.col("_metadata.file_path")
         return texts.select(
@@ -57,6 +62,5 @@ class ArrayFiles:
             texts.write.mode("append").partitionBy(*folders).text(self.root)
 
     def _folders(self, dates: Iterable[date]) -> list[str]:
-        files = FileSystem(self.spark, self.root)
         names = (f"{self.root}/{prefix}{day}" for day in dates for prefix in ("", "run_date="))
-        return [folder for folder in names if files.exists(folder)]
+        return [folder for folder in names if self.files.exists(folder)]

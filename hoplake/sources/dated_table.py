@@ -2,8 +2,8 @@
 
 import dataclasses
 import uuid
-from collections.abc import Iterable, Mapping
-from contextlib import nullcontext
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager, nullcontext
 from datetime import UTC, date, datetime
 from functools import cached_property, reduce
 
@@ -30,8 +30,9 @@ class DatedTable:
     Neither of Spark's overwrite modes replaces a set of dates: the static one wipes the other
     dates, and the dynamic one keeps subfolders that the new data no longer has. So ``replace``
     writes all dates to ``_staging`` in one job and then renames each date's folder into place.
-    The folder that was there goes to ``_replaced`` and is never deleted here. A date counts as
-    stored once it has a success marker. A table has one writer at a time.
+    Meanwhile the old folder waits in ``_previous``, where readers still find it, and it ends up
+    in ``_replaced``; it is never deleted here. A date counts as stored once it has a success
+    marker. A table has one writer at a time.
     """
 
     spark: SparkSession
@@ -48,17 +49,16 @@ class DatedTable:
         return FileSystem(self.spark, self.root)
 
     def folder(self, run_date: date) -> str:
-        return f"{self.root}/{_DATE_PREFIX}{run_date}"
+        """Where a date's files belong."""
+        return _date_folder(self.root, run_date)
 
     def dates(self, among: Iterable[date] | None = None) -> list[date]:
         """The stored dates in order, all or those ``among`` the given ones."""
-        self._finish_interrupted_swaps()
-        candidates = self._dates_in(self.root) if among is None else sorted(set(among))
-        return [day for day in candidates if self.files.is_finished(self.folder(day))]
+        return sorted(self._parents(among))
 
     def stored_at(self, run_date: date) -> int:
         """When a stored date was last written, in epoch milliseconds."""
-        return self.files.finished_at(self.folder(run_date))
+        return self.files.finished_at(_date_folder(self._parents([run_date])[run_date], run_date))
 
     def read(self, dates: Iterable[date] | None = None) -> DataFrame:
         """The rows of the stored dates, all or those among ``dates``; no other folder is listed.
@@ -66,11 +66,18 @@ class DatedTable:
         The declared schema keeps a folder name such as '01' from being read as a number. A date
         may also hold flat files that have the partition columns inside them.
         """
-        return self._read_folders(map(self.folder, self.dates(dates)))
-
-    def read_appended(self, dates: Iterable[date]) -> DataFrame:
-        """The rows of ``dates``, with those of an append that stopped before marking its date."""
-        return self._read_folders(filter(self.files.exists, map(self.folder, dates)))
+        by_layout: dict[tuple[str, bool], list[str]] = {}
+        for run_date, parent in self._parents(dates).items():
+            folder = _date_folder(parent, run_date)
+            nested = bool(self.partition_by) and self.files.matches(f"{folder}/*=*")
+            by_layout.setdefault((parent, nested), []).append(folder)
+        scans = [
+            self._scan(folders, self.schema, basePath=parent)
+            for (parent, _), folders in by_layout.items()
+        ]
+        if not scans:
+            return small_table(self.spark, [], self.schema)
+        return reduce(DataFrame.unionByName, scans)
 
     def with_schema(self, schema: str) -> "DatedTable":
         """The same table, read with another schema."""
@@ -78,75 +85,86 @@ class DatedTable:
 
     def with_stored_schema(self, dates: Iterable[date]) -> "DatedTable":
         """The same table, read with just the columns that the files of ``dates`` have."""
-        folders = [self.folder(run_date) for run_date in dates]
+        folders = [_date_folder(parent, day) for day, parent in self._parents(dates).items()]
         found = self._scan(folders, None, recursiveFileLookup="true", mergeSchema="true").schema
         declared = StructType.fromDDL(self.schema)
         in_path = (name for name in ("run_date", *self.partition_by) if name not in found.names)
         return self.with_schema(StructType([*found, *(declared[n] for n in in_path)]).toDDL())
 
+    def as_lines(self) -> "DatedTable":
+        """The same JSON Lines table, for rows that bring their ``line`` ready-made."""
+        return dataclasses.replace(self, file_format="text")
+
+    def as_partitioned(self) -> "DatedTable":
+        """The same table, for a writer that has decided which task writes which rows."""
+        return dataclasses.replace(self, rebalance=False)
+
     def replace(self, rows: DataFrame, **counted: Column) -> DateCounts:
         """Replace the dates that occur in ``rows``, which may be read from this very table.
 
         Returns each date's written rows, and how many of them meet each ``counted`` condition.
         """
-        write_id = _new_write_id()
-        staging = f"{self.root}/_staging/{write_id}"
-        try:
-            counts = self._write(rows, staging, "errorifexists", counted)
-        except Exception:
-            self.files.remove(staging)
-            raise
-        for run_date in self._dates_in(staging):
-            self._set_aside(run_date, write_id)
-            self.files.move(f"{staging}/{_DATE_PREFIX}{run_date}", self.folder(run_date))
-            self.files.mark_finished(self.folder(run_date))
-        self.files.remove(staging)
+        with self._staging() as staging:
+            counts = self._write(rows, staging, counted)
+            for run_date in self._dates_in(staging):
+                self._swap_in(_date_folder(staging, run_date), run_date)
         return counts
 
-    def replace_as_partitioned(self, rows: DataFrame) -> DateCounts:
-        """Like ``replace``, for a caller that has decided which task writes which rows."""
-        return dataclasses.replace(self, rebalance=False).replace(rows)
-
     def append(self, rows: DataFrame) -> DateCounts:
         """Add ``rows`` to their dates."""
-        return self._write_in_place(rows, "append")
+        counts = self._write(rows, self.root, {})
+        self.finish_appends(counts)
+        return counts
+
+    def finish_appends(self, dates: Iterable[date]) -> None:
+        """Show readers what has been added to ``dates``, also by an append that was stopped."""
+        for folder in filter(self.files.exists, map(self.folder, dates)):
+            self.files.mark_finished(folder)
 
     def append_batch(self, rows: DataFrame, batch_id: int) -> DateCounts:
         """Add a micro-batch to a table partitioned by ``batch_id``. A replay adds nothing more."""
         if self.partition_by != ("batch_id",):
             raise ValueError(f"{self.root} is not partitioned by batch_id")
-        return self._write_in_place(rows.withColumn("batch_id", F.lit(batch_id)), "overwrite")
+        with self._staging() as staging:
+            counts = dataclasses.replace(self, partition_by=())._write(rows, staging, {})
+            for run_date in self._dates_in(staging):
+                batch_folder = f"{self.folder(run_date)}/batch_id={batch_id}"
+                self._retire(batch_folder, run_date)
+                self.files.move(_date_folder(staging, run_date), batch_folder)
+        self.finish_appends(counts)
+        return counts
 
     def withdraw(self, dates: Iterable[date]) -> None:
         """Take dates out of readers' sight. Their files are kept under ``_replaced``."""
-        write_id = _new_write_id()
         for run_date in dates:
-            self._set_aside(run_date, write_id)
-
-    def _read_folders(self, folders: Iterable[str]) -> DataFrame:
-        by_layout: dict[bool, list[str]] = {}
-        for folder in folders:
-            nested = bool(self.partition_by) and self.files.matches(f"{folder}/*=*")
-            by_layout.setdefault(nested, []).append(folder)
-        scans = [self._scan(alike, self.schema, basePath=self.root) for alike in by_layout.values()]
-        if not scans:
-            return small_table(self.spark, [], self.schema)
-        return reduce(DataFrame.unionByName, scans)
+            self._retire(_date_folder(self._previous, run_date), run_date)
+            self._retire(self.folder(run_date), run_date)
+
+    @property
+    def _previous(self) -> str:
+        return f"{self.root}/_previous"
+
+    def _parents(self, dates: Iterable[date] | None) -> dict[date, str]:
+        """For each stored date among ``dates``, the folder in which its own folder lies."""
+        wanted = None if dates is None else set(dates)
+        return {
+            run_date: parent
+            for parent in (self._previous, self.root)
+            if self.files.exists(parent)
+            for run_date in (self._dates_in(parent) if wanted is None else wanted)
+            if self.files.is_finished(_date_folder(parent, run_date))
+        }
+
+    def _dates_in(self, parent: str) -> list[date]:
+        names = (name for name in self.files.children(parent) if name.startswith(_DATE_PREFIX))
+        return [date.fromisoformat(name.removeprefix(_DATE_PREFIX)) for name in names]
 
     def _scan(self, folders: list[str], schema: str | None, **options: str) -> DataFrame:
-        with listing_settings(self.spark, self.root):
+        with listing_settings(self.spark, self.files):
             reader = self.spark.read.options(**self.options, **options)
-            return reader.load(folders, self.file_format, schema)
+            return reader.load(sorted(folders), self.file_format, schema)
 
-    def _write_in_place(self, rows: DataFrame, mode: str) -> DateCounts:
-        counts = self._write(rows, self.root, mode, {})
-        for run_date in counts:
-            self.files.mark_finished(self.folder(run_date))
-        return counts
-
-    def _write(
-        self, rows: DataFrame, path: str, mode: str, counted: Mapping[str, Column]
-    ) -> DateCounts:
+    def _write(self, rows: DataFrame, path: str, counted: Mapping[str, Column]) -> DateCounts:
         folders = ("run_date", *self.partition_by)
         if self.sort_by:
             rows = rows.orderBy(*folders, *self.sort_by)
@@ -159,34 +177,39 @@ class DatedTable:
             observation, *(_count_by_date(holds).alias(name) for name, holds in conditions.items())
         )
         with many_folder_settings(rows.sparkSession) if self.partition_by else nullcontext():
-            rows.write.options(**self.options, partitionOverwriteMode="dynamic").save(
-                path, self.file_format, mode, list(folders)
-            )
+            rows.write.options(**self.options).save(path, self.file_format, "append", list(folders))
         return _observed_counts(observation.get)
 
-    def _dates_in(self, folder: str) -> list[date]:
-        names = (name for name in self.files.children(folder) if name.startswith(_DATE_PREFIX))
-        return [date.fromisoformat(name.removeprefix(_DATE_PREFIX)) for name in names]
+    @contextmanager
+    def _staging(self) -> Iterator[str]:
+        staging = f"{self.root}/_staging/{_unique_name()}"
+        try:
+            yield staging
+        finally:
+            self.files.remove(staging)
+
+    def _swap_in(self, staged: str, run_date: date) -> None:
+        live, previous = self.folder(run_date), _date_folder(self._previous, run_date)
+        if self.files.is_finished(live):
+            self._retire(previous, run_date)
+            self.files.move(live, previous)
+        else:
+            self._retire(live, run_date)
+        self.files.move(staged, live)
+        self.files.mark_finished(live)
+        self._retire(previous, run_date)
+
+    def _retire(self, folder: str, run_date: date) -> None:
+        if self.files.exists(folder):
+            archive = f"{self.root}/_replaced/{_unique_name()}"
+            self.files.move(folder, _date_folder(archive, run_date))
+
+
+def _date_folder(parent: str, run_date: date) -> str:
+    return f"{parent}/{_DATE_PREFIX}{run_date}"
+
 
-    def _set_aside(self, run_date: date, write_id: str) -> None:
-        if self.files.exists(self.folder(run_date)):
-            aside = f"{self.root}/_replaced/{write_id}/{_DATE_PREFIX}{run_date}"
-            self.files.move(self.folder(run_date), aside)
-
-    def _finish_interrupted_swaps(self) -> None:
-        """Complete a swap that was stopped after the date's old folder had been set aside."""
-        for write_id in self.files.children(f"{self.root}/_staging"):
-            for run_date in self._dates_in(f"{self.root}/_replaced/{write_id}"):
-                staged = f"{self.root}/_staging/{write_id}/{_DATE_PREFIX}{run_date}"
-                live = self.folder(run_date)
-                if self.files.exists(staged) and not self.files.exists(live):
-                    self.files.move(staged, live)
-                moved = self.files.exists(live) and not self.files.exists(staged)
-                if moved and not self.files.is_finished(live):
-                    self.files.mark_finished(live)
-
-
-def _new_write_id() -> str:
+def _unique_name() -> str:
     return f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex}"
 
 

@@ -60,10 +60,11 @@ class FileSystem:
 
 def many_folder_settings(spark: SparkSession) -> AbstractContextManager:
     """For a write into many folders: opening files is its main cost, so it keeps all cores."""
-    return temporary_settings(spark, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "8k"})
+    small_tasks = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "8k"}
+    return temporary_settings(spark, small_tasks)
 
 
-def listing_settings(spark: SparkSession, location: str) -> AbstractContextManager:
+def listing_settings(spark: SparkSession, files: FileSystem) -> AbstractContextManager:
     """For a read of many folders: a mounted disk is listed faster than a job for that can start."""
     without_job = {"spark.sql.sources.parallelPartitionDiscovery.threshold": "10000"}
-    return temporary_settings(spark, without_job if FileSystem(spark, location).is_local else {})
+    return temporary_settings(spark, without_job if files.is_local else {})

@@ -1,7 +1,8 @@
-"""One request to the paged web service. This is the only library code that runs in Python tasks."""
+"""Requests to the paged web service. This is the only library code that runs in Python tasks."""
 
+import re
 import time
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from http import HTTPStatus
@@ -12,6 +13,8 @@ from urllib.request import Request, urlopen
 # Takes an address and a timeout in seconds, and returns the HTTP status and the body.
 Transport = Callable[[str, float], tuple[int, bytes]]
 
+_OPENS_FILLED_ARRAY = re.compile(r"\s*\[\s*[^\s\]]")
+
 
 def http_get(url: str, timeout: float) -> tuple[int, bytes]:
     """GET ``url``. An error status is returned like any other; a failed connection raises."""
@@ -36,11 +39,21 @@ class PagedService:
     transport: Transport = http_get
 
     def page_url(self, feed_id: int, page: int) -> str:
+        """The address of one page of a feed."""
         address = self.url.replace("{feed_id}", str(feed_id))
         return f"{address}{'&' if '?' in address else '?'}page={page}&per_page={self.page_size}"
 
+    def read_pages(self, feed_id: int, pages: Iterable[int]) -> Iterator[dict]:
+        """The log entries of ``pages``, up to the first that plainly holds no records."""
+        for page in pages:
+            entry = self.get_page(feed_id, page)
+            yield entry
+            answered = entry["body"] is not None and entry["http_status"] < HTTPStatus.BAD_REQUEST
+            if not (answered and _OPENS_FILLED_ARRAY.match(entry["body"])):
+                return
+
     def get_page(self, feed_id: int, page: int) -> dict:
-        """The log entry of one page. Failures that may pass are retried, then logged as they are."""
+        """The log entry of one page. A failure that may pass is retried, then logged as it is."""
         requested_at, started = datetime.now(UTC), time.monotonic()
         for retry in range(self.retries + 1):
             status, body = self._request(self.page_url(feed_id, page))

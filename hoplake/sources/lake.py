@@ -6,6 +6,7 @@ from hoplake.schema import GOLD_ORDER, RECORD_COLUMNS
 from hoplake.scratch import scratch_path
 from hoplake.sources.array_files import ArrayFiles
 from hoplake.sources.dated_table import DatedTable
+from hoplake.sources.external_silver import ExternalSilver
 from hoplake.sources.snapshot_table import SnapshotTable
 
 _ORIGIN_COLUMNS = (
@@ -33,6 +34,7 @@ class Lake:
         self.bronze = self.json_table("bronze/brewery_records", BRONZE_SCHEMA)
         self.streamed_bronze = self.json_table("bronze/streamed_records", BRONZE_SCHEMA, "batch_id")
         self.silver = self.table("silver/breweries", SILVER_SCHEMA, "state_province")
+        self.external_silver = ExternalSilver(spark, self.silver.root)
         self.gold = DatedTable(
             spark, self.path("gold/brewery_summary"), GOLD_SCHEMA, sort_by=GOLD_ORDER
         )
@@ -43,9 +45,11 @@ class Lake:
         return cls(spark, scratch_path(spark, "lake"))
 
     def path(self, name: str) -> str:
+        """The full location of something in the lake."""
         return f"{self.base}/{name}"
 
     def layer(self, name: str) -> DatedTable:
+        """The table of 'bronze', 'silver' or 'gold'."""
         return {"bronze": self.bronze, "silver": self.silver, "gold": self.gold}[name]
 
     def table(self, name: str, schema: str, *partition_by: str) -> DatedTable:

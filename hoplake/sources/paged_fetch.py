@@ -1,6 +1,7 @@
 """Fetching all pages of many feeds in parallel, when no feed tells how many pages it has."""
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 from datetime import date
 from functools import reduce
 
@@ -18,63 +19,66 @@ _RESPONSE_SCHEMA = (
     "feed_id BIGINT, page INT, requested_at TIMESTAMP, landed_at TIMESTAMP, elapsed_ms INT, "
     "http_status INT, body STRING"
 )
-_FIRST_WAVE_PAGES = 2
-_RESPONSES_PER_BATCH = 100
 
+# Each wave gives a feed this many times more stretches than the wave before.
+_WAVE_GROWTH = 4
 
-def fetch_pages(
-    feeds: DataFrame,
-    service: PagedService,
-    run_date: date,
-    attempt: int = 1,
-    connections: int | None = None,
-) -> DataFrame:
-    """The responses of every ``feed_id``, up to at least its first page without records.
 
-    Pages are requested in waves, each twice as long as the one before and only for the feeds
-    that have not ended. A wave is dealt out page by page to ``connections`` tasks, so the largest
-    feed is read by all of them. Each wave is stored as it ends, so that a lost executor costs no
-    finished wave and every later step sees the same answers. Failures are logged, not raised:
-    one that lies beyond a feed's end does not matter, and ``judge_fetches`` finds the others.
+@dataclass(frozen=True)
+class LiveFeeds:
+    """The feeds of a web service, named by the ``feed_id`` column of ``feeds``.
+
+    A task reads a stretch of ``stretch_pages`` in order and stops at a page without records. The
+    first wave gives every feed one stretch, so a short feed costs no needless request. Each later
+    wave gives more stretches to the feeds that have not ended, so the largest feed is soon read by
+    all ``connections``, at the price of one request for each stretch beyond its end.
     """
-    connections = connections or feeds.sparkSession.sparkContext.defaultParallelism
-    open_feeds = feeds.select("feed_id").distinct()
-    first_page, n_pages, waves = 1, _FIRST_WAVE_PAGES, []
-    while True:
-        pages = F.sequence(F.lit(first_page), F.lit(first_page + n_pages - 1))
-        requests = open_feeds.select("feed_id", F.explode(pages).alias("page"))
-        responses = _request(requests.repartition(connections, "feed_id", "page"), service)
-        waves.append(materialize(responses, "responses"))
-        filled = paging.decode_pages(waves[-1]).where(paging.holds_elements())
-        unended = filled.groupBy("feed_id").count().where(F.col("count") == n_pages)
-        open_feeds = materialize(unended, "open-feeds")
-        if open_feeds.isEmpty():
-            break
-        first_page, n_pages = first_page + n_pages, 2 * n_pages
-    return reduce(DataFrame.unionByName, waves).withColumns(
-        {"run_date": F.lit(run_date), "attempt": F.lit(attempt)}
-    )
 
+    service: PagedService
+    feeds: DataFrame
+    connections: int | None = None
+    stretch_pages: int = 16
+
+    def responses(self, run_date: date) -> DataFrame:
+        """The responses of every feed, up to at least its first page without records.
 
-def fetch_records(
-    feeds: DataFrame, service: PagedService, run_date: date, element_type: str = "variant"
-) -> DataFrame:
-    """The numbered records of every feed. An HTTP, connection or decoding error raises."""
-    responses = fetch_pages(feeds, service, run_date)
-    pages = paging.index_pages(responses)
-    paging.require_good_fetches(paging.judge_fetches(pages).where(F.col("status") == "failed"))
-    return paging.page_records(responses, pages, element_type)
+        Each wave is stored as it ends, so that a lost executor costs no finished wave and every
+        later step sees the same answers. Failures are logged, not raised: one that lies beyond a
+        feed's end does not matter, and ``judge_fetches`` finds the others.
+        """
+        open_feeds = self.feeds.select("feed_id").distinct()
+        pages, waves = range(1, 1 + self.stretch_pages), []
+        while not waves or not open_feeds.isEmpty():
+            waves.append(materialize(self._request(open_feeds, pages), "responses"))
+            filled = paging.decode_pages(waves[-1]).where(paging.holds_elements())
+            unended = filled.groupBy("feed_id").count().where(F.col("count") == len(pages))
+            open_feeds = materialize(unended, "open-feeds")
+            pages = range(pages.stop, pages.stop + _WAVE_GROWTH * len(pages))
+        return reduce(DataFrame.unionByName, waves).withColumns(
+            {"run_date": F.lit(run_date), "attempt": F.lit(1)}
+        )
 
+    def records(self, run_date: date) -> DataFrame:
+        """Every feed's numbered records as JSON text. HTTP, connection or decoding errors raise."""
+        responses = self.responses(run_date)
+        pages = paging.index_pages(responses)
+        paging.require_good_fetches(paging.judge_fetches(pages).where(F.col("status") == "failed"))
+        return paging.page_records(responses, pages)
 
-def _request(requests: DataFrame, service: PagedService) -> DataFrame:
-    schema = StructType.fromDDL(_RESPONSE_SCHEMA)
-    arrow_schema = to_arrow_schema(schema)
+    def _request(self, feeds: DataFrame, pages: range) -> DataFrame:
+        service, length = self.service, self.stretch_pages
+        schema = StructType.fromDDL(_RESPONSE_SCHEMA)
+        arrow_schema = to_arrow_schema(schema)
 
-    def get_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start in range(0, batch.num_rows, _RESPONSES_PER_BATCH):
-                wanted = batch.slice(start, _RESPONSES_PER_BATCH).to_pylist()
-                answers = [service.get_page(**request) for request in wanted]
-                yield pa.RecordBatch.from_pylist(answers, arrow_schema)
+        def read_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for stretch in batch.to_pylist():
+                    wanted = range(stretch["first_page"], stretch["first_page"] + length)
+                    answers = service.read_pages(stretch["feed_id"], wanted)
+                    yield pa.RecordBatch.from_pylist(list(answers), arrow_schema)
 
-    return requests.mapInArrow(get_pages, schema)
+        first_pages = F.sequence(F.lit(pages[0]), F.lit(pages[-1]), F.lit(length))
+        stretches = feeds.select("feed_id", F.explode(first_pages).alias("first_page"))
+        connections = self.connections or feeds.sparkSession.sparkContext.defaultParallelism
+        dealt = stretches.repartition(connections, "feed_id", "first_page")
+        return dealt.mapInArrow(read_stretches, schema)

@@ -10,7 +10,7 @@ from hoplake.schema import GOLD_KEY, SILVER_KEY
 from hoplake.sources.lake import GOLD_SCHEMA, Lake
 from hoplake.streaming.runner import start
 
-GOLD_INPUTS = ("record_id", "run_date", "id", "brewery_type", "state_province", "state")
+_INPUTS = ("record_id", "run_date", "id", "brewery_type", "state_province", "state")
 
 
 def start_gold_counts(lake: Lake, records: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -25,7 +25,9 @@ def start_gold_counts(lake: Lake, records: DataFrame, every: str | None = None)
         "batch_id BIGINT",
         "batch_id",
     )
-    moves = lake.table("state/gold_moves", f"{GOLD_SCHEMA}, n_rows BIGINT, batch_id BIGINT", "batch_id")
+    moves = lake.table(
+        "state/gold_moves", f"{GOLD_SCHEMA}, n_rows BIGINT, batch_id BIGINT", "batch_id"
+    )
 
     def update_counts(batch: DataFrame, batch_id: int) -> None:
         best = to_silver(batch).select(*GOLD_KEY, "id", "record_id")
@@ -37,7 +39,7 @@ def start_gold_counts(lake: Lake, records: DataFrame, every: str | None = None)
         )
         lake.gold.replace(_add_up(moves.read(dates)).where(F.col("n_rows") > 0).drop("n_rows"))
 
-    writer = records.select(*GOLD_INPUTS).writeStream.foreachBatch(update_counts)
+    writer = records.select(*_INPUTS).writeStream.foreachBatch(update_counts)
     return start(writer, lake, "gold_counts", every)
 
 

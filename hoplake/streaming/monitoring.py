@@ -7,13 +7,10 @@ from pyspark.sql.streaming import StreamingQuery
 from hoplake.functions.clock import MICROS_PER_HOUR, micros_between
 from hoplake.functions.records import is_invalid
 from hoplake.operators.task_log import failure_alerts
-from hoplake.schema import ARRIVAL_TIMES, REQUIRED_FIELDS
 from hoplake.sources.lake import Lake
 from hoplake.sources.snapshot_table import SnapshotTable
 from hoplake.streaming.runner import start
 
-QUALITY_INPUTS = (*ARRIVAL_TIMES, *REQUIRED_FIELDS, "state_province", "state")
-
 _ALERTS = "alerts/task_failures"
 _ALERT_SCHEMA = "feed_id BIGINT, run_date DATE, task STRING, failed_at TIMESTAMP, error_line STRING"
 
@@ -27,7 +24,9 @@ def hourly_quality_table(lake: Lake) -> SnapshotTable:
     )
 
 
-def start_hourly_quality(lake: Lake, records: DataFrame, every: str | None = None) -> StreamingQuery:
+def start_hourly_quality(
+    lake: Lake, records: DataFrame, every: str | None = None
+) -> StreamingQuery:
     """Count records in the hour in which they were fetched. The state is one row per hour."""
     table = hourly_quality_table(lake)
     unlocated = F.col("state_province").isNull() & F.col("state").isNull()

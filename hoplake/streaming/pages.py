@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from hoplake.functions.documents import elements
+from hoplake.functions.documents import element_texts
 from hoplake.operators import paging
 from hoplake.operators.decoding import explode_with_position
 from hoplake.operators.run_calendar import run_dates
+from hoplake.plans.bronze import bronze_lines
 from hoplake.schema import PAGE_KEY
 from hoplake.sources.dated_table import DatedTable
 from hoplake.sources.lake import Lake
@@ -30,8 +31,8 @@ def response_log(lake: Lake) -> DatedTable:
 
 def element_quarantine(lake: Lake) -> DatedTable:
     """The elements of pages that are no valid records, each with its ``problem``."""
-    schema = f"{_PAGE_COLUMNS}, position INT, problem STRING, element STRING, batch_id BIGINT"
-    return lake.table("quarantine/elements", schema, "batch_id")
+    schema = f"{_PAGE_COLUMNS}, position INT, id STRING, problem STRING, element STRING"
+    return lake.table("quarantine/elements", f"{schema}, batch_id BIGINT", "batch_id")
 
 
 def fetch_status_table(lake: Lake) -> DatedTable:
@@ -58,16 +59,18 @@ def start_pages_to_bronze(
             "verdict",
             F.when(F.col("elements").isNull(), F.col("body")).alias("body"),
             F.arrays_zip(
-                elements(F.col("document")).alias("record"),
+                element_texts(F.col("body")).alias("record"),
+                F.col("elements")["id"].alias("id"),
                 F.transform("elements", paging.describe_problem).alias("problem"),
             ).alias("items"),
         )
-        items = explode_with_position(pages, "items", "item").select(*PAGE_KEY, "position", "item.*")
-        valid = F.col("problem").isNull()
-        rejects = items.where(~valid).withColumn("element", F.to_json("record")).drop("record")
+        items = explode_with_position(pages, "items", "item")
+        items, valid = items.select(*PAGE_KEY, "position", "item.*"), F.col("problem").isNull()
+        lines = bronze_lines(items.where(valid).drop("id", "problem"))
+        rejects = items.where(~valid).withColumnRenamed("record", "element")
         pages.persist()
         try:
-            lake.streamed_bronze.append_batch(items.where(valid).drop("problem"), batch_id)
+            lake.streamed_bronze.as_lines().append_batch(lines, batch_id)
             quarantine.append_batch(rejects, batch_id)
             log.append_batch(pages.drop("items"), batch_id)
         finally:

@@ -1,13 +1,7 @@
-"""Starting a stream with its checkpoint in the lake, and replaying stored rows into one."""
+"""Starting a stream with its checkpoint in the lake."""
 
-from collections.abc import Callable
-
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from hoplake.scratch import scratch_path
-from hoplake.sources.filesystem import FileSystem
 from hoplake.sources.lake import Lake
 
 
@@ -19,27 +13,3 @@ def start(writer: DataStreamWriter, lake: Lake, name: str, every: str | None) ->
     trigger = {"availableNow": True} if every is None else {"processingTime": every}
     checkpoint = lake.path(f"_checkpoints/{name}")
     return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
-
-
-def replay_arrivals(
-    rows: DataFrame, start_job: Callable[[DataFrame], StreamingQuery], n_periods: int = 3
-) -> None:
-    """Feed stored ``rows`` to a streaming job in the order of ``landed_at``, as when backfilling.
-
-    The time over which they landed is cut into ``n_periods``. Each period's files are put into
-    the job's inbox in turn, and the job is run from its checkpoint until it has caught up.
-    """
-    spark, landed = rows.sparkSession, F.unix_micros("landed_at")
-    first, last = rows.agg(F.min(landed), F.max(landed)).first()
-    if first is None:
-        return
-    waiting, inbox = scratch_path(spark, "waiting"), scratch_path(spark, "inbox")
-    period = F.floor((landed - first) / (last - first + 1) * n_periods)
-    rows.withColumn("period", period).write.partitionBy("period").parquet(waiting)
-
-    files = FileSystem(spark, waiting)
-    for name in (f"period={number}" for number in range(n_periods)):
-        if files.exists(f"{waiting}/{name}"):
-            files.move(f"{waiting}/{name}", f"{inbox}/{name}")
-            stream = spark.readStream.schema(rows.schema).parquet(inbox, recursiveFileLookup=True)
-            start_job(stream).awaitTermination()

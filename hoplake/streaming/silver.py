@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from hoplake.operators.array_files import TEXT_FIELDS, current_files, decode_files, file_records
+from hoplake.functions.documents import TEXT_FIELDS
+from hoplake.operators.array_files import current_files, decode_files, file_records
 from hoplake.operators.run_calendar import run_dates
-from hoplake.operators.silver import to_silver, unpack_records
+from hoplake.operators.silver import pack_extras, to_silver, unpack_records
 from hoplake.operators.skew import join_with_null_keys
 from hoplake.plans.silver import silver_from_records
-from hoplake.schema import ARRIVAL_TIMES, RECORD_COLUMNS, SILVER_KEY
+from hoplake.schema import RECORD_COLUMNS, SILVER_KEY
 from hoplake.sources.dated_table import DatedTable
 from hoplake.sources.lake import Lake
 from hoplake.sources.tables import use_all_cores
@@ -64,8 +65,10 @@ def start_records_to_silver(
     """
 
     def append_new_ids(batch: DataFrame, _: int) -> None:
-        stored = lake.silver.read_appended(run_dates(batch)).select(*SILVER_KEY)
-        arrivals = to_silver(batch.drop(*ARRIVAL_TIMES))
+        dates = run_dates(batch)
+        lake.silver.finish_appends(dates)
+        stored = lake.silver.read(dates).select(*SILVER_KEY)
+        arrivals = to_silver(pack_extras(batch))
         lake.silver.append(join_with_null_keys(arrivals, stored, SILVER_KEY, "left_anti"))
 
     return start(records.writeStream.foreachBatch(append_new_ids), lake, "records_to_silver", every)
