@@ -1,0 +1,5 @@
+"""A bronze, silver and gold lake for a paged brewery directory.
+
+``hoplake.plans.jobs`` has the entry points for a scheduler, ``hoplake.queries`` every job and
+report as a function of a folder of input tables, and ``hoplake.cli`` the command line.
+"""

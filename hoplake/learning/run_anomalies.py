@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from hoplake.functions.clock import to_seconds
 from hoplake.operators.numbering import with_row_numbers
 from hoplake.operators.skew import with_group_values
-from hoplake.operators.task_log import duration_micros, failed, succeeded
+from hoplake.operators.task_log import duration_micros, failed, reached_gold, succeeded
 from hoplake.schema import TRY_KEY
 from hoplake.scratch import materialize
 
@@ -37,11 +37,11 @@ def rank_runs(task_runs: DataFrame) -> DataFrame:
     standardized = _standardize(deviations)
     precision = _precision(standardized)
     shares = {
-        signal: F.col(signal) * sum(F.col(other) * weight for other, weight in zip(SIGNALS, weights))
-        for signal, weights in zip(SIGNALS, precision.tolist())
+        name: F.col(name) * sum(F.col(other) * weight for other, weight in zip(SIGNALS, weights))
+        for name, weights in zip(SIGNALS, precision.tolist())
     }
     largest = F.greatest(
-        *(F.struct(share.alias("share"), F.lit(name).alias("name")) for name, share in shares.items())
+        *(F.struct(shares[name].alias("share"), F.lit(name).alias("name")) for name in SIGNALS)
     )
     scored = standardized.select(
         "feed_id",
@@ -69,7 +69,7 @@ def _run_signals(task_runs: DataFrame) -> DataFrame:
         F.log1p(F.max(F.when(succeeded(), F.col("rows_in")))).alias("volume"),
         *(F.max(F.when(task == name, time)).alias(f"{name}_time") for name in TASKS),
         F.count_if(failed()).cast("double").alias("failed_tries"),
-        (~F.bool_or((task == TASKS[-1]) & succeeded())).cast("double").alias("unfinished"),
+        (~F.bool_or(reached_gold())).cast("double").alias("unfinished"),
     )
 
 

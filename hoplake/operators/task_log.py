@@ -1,5 +1,7 @@
 """Monitoring reports on the scheduler's log, which has a row per try and may repeat rows."""
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,6 +25,16 @@ def failed() -> Column:
     return F.col("status") == "failed"
 
 
+def reached_gold() -> Column:
+    """Whether a try finished its feed's run."""
+    return (F.col("task") == "gold") & succeeded()
+
+
+def error_line() -> Column:
+    """The first line of a try's error, without the stack trace below it."""
+    return F.substring_index("error_text", "\n", 1)
+
+
 def duration_micros() -> Column:
     """How long a try took; null if a time is missing or it ends before it starts."""
     micros = micros_between("started_at", "ended_at")
@@ -50,9 +62,7 @@ def success_rates(task_runs: DataFrame) -> DataFrame:
 
 def failure_streaks(task_runs: DataFrame) -> DataFrame:
     """The stretches of dates on which a feed never reached gold, and the date that ended each."""
-    days = task_runs.groupBy("feed_id", "run_date").agg(
-        F.bool_or((F.col("task") == "gold") & succeeded()).alias("good")
-    )
+    days = task_runs.groupBy("feed_id", "run_date").agg(F.bool_or(reached_gold()).alias("good"))
     # The bad dates of one streak are those that share their next good date.
     from_the_end = Window.partitionBy("feed_id").orderBy(F.desc("run_date"))
     next_good = F.min(F.when(F.col("good"), F.col("run_date"))).over(from_the_end)
@@ -69,6 +79,29 @@ def failure_streaks(task_runs: DataFrame) -> DataFrame:
     )
 
 
+def freshness(task_runs: DataFrame, as_of: date | None) -> DataFrame:
+    """Each feed's last run and last gold, and how many days that gold lies before ``as_of``."""
+    last_gold = F.max(F.when(reached_gold(), F.col("run_date")))
+    return task_runs.groupBy("feed_id").agg(
+        F.max("run_date").alias("last_run_date"),
+        last_gold.alias("last_gold_date"),
+        F.datediff(F.lit(as_of), last_gold).alias("days_behind"),
+    )
+
+
+def error_causes(task_runs: DataFrame) -> DataFrame:
+    """The failed tries by task and ``cause``: the error's first line with # for each number."""
+    cause = F.regexp_replace(error_line(), "[0-9]+", "#")
+    failures = task_runs.where(failed()).select(*TRY_KEY, cause.alias("cause")).distinct()
+    return failures.groupBy("task", "cause").agg(
+        F.count("*").alias("n_failures"),
+        F.count_if(F.col("try_number") == LAST_TRY).alias("n_after_retry"),
+        F.count_distinct("feed_id").alias("n_feeds"),
+        F.min("run_date").alias("first_date"),
+        F.max("run_date").alias("last_date"),
+    )
+
+
 def bottlenecks(task_runs: DataFrame) -> DataFrame:
     """Per feed and run date: elapsed, busy and wasted time, and the task that took longest."""
     micros = F.col("micros")
@@ -113,7 +146,7 @@ def failure_alerts(task_runs: DataFrame) -> DataFrame:
         .select(
             *TASK_KEY,
             F.coalesce("ended_at", "logged_at").alias("failed_at"),
-            F.substring_index("error_text", "\n", 1).alias("error_line"),
+            error_line().alias("error_line"),
         )
         .dropDuplicates(list(TASK_KEY))
     )

@@ -15,6 +15,7 @@ from hoplake.plans.reports import Outcome, StepReport, failures, in_date_order,
 from hoplake.plans.silver import build_silver
 from hoplake.schema import LAYERS
 from hoplake.sources.lake import Lake
+from hoplake.sources.paged_fetch import LiveFeeds
 
 logger = logging.getLogger(__name__)
 
@@ -26,6 +27,15 @@ def from_responses(lake: Lake, responses: DataFrame, strict: bool = False) -> St
     return lambda dates: extract(lake, _on(responses, dates), dates, strict).reports
 
 
+def from_service(lake: Lake, feeds: LiveFeeds, strict: bool = False) -> Step:
+    """A bronze step that requests the pages itself, anew on every try."""
+    return lambda dates: [
+        report
+        for day in dates
+        for report in extract(lake, feeds.responses(day), [day], strict).reports
+    ]
+
+
 def from_records(lake: Lake, records: DataFrame) -> Step:
     """A bronze step that stores decoded records as they are."""
     return lambda dates: store_records(lake, _on(records, dates), dates)

@@ -1,7 +1,7 @@
 """Entry points for a scheduler: a base location and a run date in, reports out.
 
 The run date defaults to today. A job raises ``StepFailedError`` if a step fails, and returns
-normally if there was nothing to do.
+normally if there was nothing to do. A ``source`` is the live service or its logged responses.
 """
 
 from datetime import date, timedelta
@@ -10,12 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hoplake.errors import StepFailedError
-from hoplake.plans.chain import from_responses, run_layers
+from hoplake.plans.chain import Step, from_responses, from_service, run_layers
 from hoplake.plans.gold import build_gold
 from hoplake.plans.metrics import log_run
 from hoplake.plans.reports import StepReport, raise_on_failure
 from hoplake.plans.silver import build_silver, silver_from_records
 from hoplake.sources.lake import Lake
+from hoplake.sources.paged_fetch import LiveFeeds
 
 
 def as_run_date(value: date | str | None) -> date:
@@ -28,12 +29,12 @@ def as_run_date(value: date | str | None) -> date:
 def run_extract(
     spark: SparkSession,
     base: str,
-    responses: DataFrame,
+    source: LiveFeeds | DataFrame,
     run_date: date | str | None = None,
     strict: bool = False,
 ) -> list[StepReport]:
     """Replace a date's bronze with its valid fetches. With ``strict``, all must be valid."""
-    step = from_responses(Lake(spark, base), responses, strict)
+    step = _bronze_step(Lake(spark, base), source, strict)
     return raise_on_failure(step([as_run_date(run_date)]))
 
 
@@ -54,14 +55,14 @@ def run_gold(
 def run_daily(
     spark: SparkSession,
     base: str,
-    responses: DataFrame,
+    source: LiveFeeds | DataFrame,
     run_date: date | str | None = None,
     strict: bool = False,
     resume: bool = False,
 ) -> list[StepReport]:
     """Take a date from its responses to gold, and append each step's figures to the metrics."""
     lake = Lake(spark, base)
-    step = from_responses(lake, responses, strict)
+    step = _bronze_step(lake, source, strict)
     try:
         reports = run_layers(lake, [as_run_date(run_date)], step, resume=resume)
     except StepFailedError as error:
@@ -74,8 +75,14 @@ def run_daily(
 def run_backfill(
     spark: SparkSession, base: str, records: DataFrame, first: date | str, last: date | str
 ) -> list[StepReport]:
-    """Replace silver from ``first`` to ``last`` in one job. Days without records stay as they are."""
+    """Replace silver from ``first`` to ``last`` in one job, leaving days without records alone."""
     first, last = as_run_date(first), as_run_date(last)
     days = [first + timedelta(days=n) for n in range((last - first).days + 1)]
     in_range = records.where(F.col("run_date").between(first, last))
     return silver_from_records(Lake(spark, base), in_range, days)
+
+
+def _bronze_step(lake: Lake, source: LiveFeeds | DataFrame, strict: bool) -> Step:
+    if isinstance(source, LiveFeeds):
+        return from_service(lake, source, strict)
+    return from_responses(lake, source, strict)

@@ -1,10 +1,11 @@
-"""How the scheduled tasks fare: success, outages and run times."""
+"""How the scheduled tasks and their source fare: success, outages, delays and run times."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from hoplake.learning.run_anomalies import rank_runs
 from hoplake.learning.task_duration import flag_slow_tries
-from hoplake.operators import task_log
+from hoplake.operators import source_health, task_log
+from hoplake.operators.run_calendar import run_dates
 from hoplake.sources.tables import read_table
 
 
@@ -18,6 +19,17 @@ def task_failure_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return task_log.failure_streaks(read_table(spark, data_dir, "task_runs"))
 
 
+def task_error_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What tasks fail of, how many feeds each cause hits, and how often it outlasts the retry."""
+    return task_log.error_causes(read_table(spark, data_dir, "task_runs"))
+
+
+def feed_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many days each feed's gold is behind the latest run date of the log."""
+    task_runs = read_table(spark, data_dir, "task_runs")
+    return task_log.freshness(task_runs, max(run_dates(task_runs), default=None))
+
+
 def run_bottlenecks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each run's time went."""
     return task_log.bottlenecks(read_table(spark, data_dir, "task_runs"))
@@ -36,3 +48,18 @@ def predict_task_duration(spark: SparkSession, data_dir: str) -> DataFrame:
 def learned_run_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """All runs, ranked by how unusual their volume, times and failures are for their feed."""
     return rank_runs(read_table(spark, data_dir, "task_runs"))
+
+
+def service_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each date's failed and throttled requests and answer times, to tell outage from overload."""
+    return source_health.request_outcomes(read_table(spark, data_dir, "api_pages"))
+
+
+def page_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The deliveries whose pages share ids, a sign that the directory moved while it was paged."""
+    return source_health.overlapping_pages(read_table(spark, data_dir, "raw_breweries"))
+
+
+def landing_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many days it takes for each date's records to land, and so for its gold to be final."""
+    return source_health.arrival_curve(read_table(spark, data_dir, "raw_breweries"))
