@@ -17,7 +17,7 @@ from hoplake.scratch import materialize
 
 # On a log scale a pool is a constant factor, and stragglers weigh little. A task's time is flat
 # for small volumes and proportional for large ones, so its curve may bend at two volumes.
-_FORMULA = "log_seconds ~ worker_pool + task + task:volume + task:bend_0 + task:bend_1"
+_FORMULA = "log_seconds ~ pool + step + step:volume + step:bend_0 + step:bend_1"
 _BEND_QUANTILES = [0.5, 0.9]
 
 # Gives a try that took no time a logarithm.
@@ -76,4 +76,11 @@ def _volume() -> Column:
 def _with_inputs(tries: DataFrame, usual_volumes: DataFrame, bends: list[float]) -> DataFrame:
     volume = F.coalesce(_volume(), F.col("usual_volume"), F.lit(bends[0]))
     beyond = {f"bend_{n}": F.greatest(volume - bend, F.lit(0.0)) for n, bend in enumerate(bends)}
-    return tries.join(usual_volumes, "feed_id", "left").withColumns({"volume": volume, **beyond})
+    categories = {"step": _category("task"), "pool": _category("worker_pool")}
+    joined = tries.join(usual_volumes, "feed_id", "left")
+    return joined.withColumns({"volume": volume, **beyond, **categories})
+
+
+def _category(name: str) -> Column:
+    """A label for each value of a column, also for null and '', which MLlib does not take."""
+    return F.to_json(F.array(name))

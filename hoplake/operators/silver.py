@@ -1,5 +1,7 @@
 """The silver rules: every listing gets a location, and each id keeps its first record of a date."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -37,22 +39,20 @@ def pack_extras(records: DataFrame) -> DataFrame:
 
 def locate(records: DataFrame) -> DataFrame:
     """Make all record fields text, adding absent ones as null, and fill in ``state_province``."""
-    present = set(records.columns)
-    if "id" not in present:
-        raise ValueError("Records need an id column")
+    _require_any(records, ["id"])
+    types = dict(records.dtypes)
     as_text = {
-        field: (F.col(field) if field in present else F.lit(None)).cast("string")
+        field: (F.col(field) if field in types else F.lit(None)).cast("string")
         for field in RECORD_FIELDS
+        if types.get(field) != "string"
     }
     return records.withColumns(as_text).withColumn("state_province", stored_location())
 
 
 def first_per_id(records: DataFrame) -> DataFrame:
     """The earliest record of each run date and id. Null ids count as one id."""
-    order = [name for name in ARRIVAL_ORDER if name in records.columns]
-    if not order:
-        raise ValueError(f"Records need at least one of the columns {', '.join(ARRIVAL_ORDER)}")
-    return keep_first(records, SILVER_KEY, order)
+    _require_any(records, ["id"])
+    return keep_first(records, SILVER_KEY, _require_any(records, ARRIVAL_ORDER))
 
 
 def to_silver(records: DataFrame) -> DataFrame:
@@ -108,3 +108,11 @@ def preview_records(records: DataFrame, n: int = 5) -> DataFrame:
     """The first ``n`` records of each run date as they came, with the columns of the fill rule."""
     first = first_rows(records, ["run_date"], ["record_id"], n)
     return first.select("run_date", "position", "id", "name", "state_province", "state")
+
+
+def _require_any(records: DataFrame, names: Sequence[str]) -> list[str]:
+    """Those of ``names`` that are columns of ``records``, which must be at least one."""
+    present = [name for name in names if name in records.columns]
+    if not present:
+        raise ValueError(f"Records need a column named {' or '.join(names)}")
+    return present

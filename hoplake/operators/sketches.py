@@ -43,7 +43,7 @@ def distinct_ids_by_week(sketches: DataFrame) -> DataFrame:
 
 
 def field_profile(records: DataFrame) -> DataFrame:
-    """Per run date and field: nulls, empty values, the longest value and estimated distinct ones."""
+    """Per run date and field: nulls, empty values, greatest length and estimated distinct values."""
 
     def measures(field: str) -> list:
         hashed = F.when(F.col(field).isNotNull(), F.xxhash64(field))
@@ -73,7 +73,8 @@ def frequent_values(records: DataFrame, min_share: float = 0.003) -> DataFrame:
             ),
         )
     )
-    merged = lanes.agg(
+    # With a grouping key, a task without rows makes no sketch; an empty one cannot be merged.
+    merged = lanes.groupBy(F.lit(True)).agg(
         F.sum("n_rows").alias("n_rows"),
         *(
             F.call_function(

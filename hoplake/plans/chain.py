@@ -53,13 +53,13 @@ def run_layers(
     """Take ``dates`` up to the layer ``through``, and report on every date in every layer.
 
     A date goes on only if the layer before has its data, so an empty or failed step never lets
-    the next one work on leftovers. A step that raises is tried ``retries`` more times, and then
-    ends the run with ``StepFailedError``. With ``resume``, the layers that an earlier run
-    finished are not built again.
+    the next one work on leftovers. A step that raises is tried ``retries`` more times; then its
+    dates have failed, and the run ends with ``StepFailedError``. With ``resume``, the layers that
+    an earlier run finished are not built again.
     """
     steps = (bronze_step, partial(build_silver, lake), partial(build_gold, lake))
     dates = set(dates)
-    ready, rebuilt, reports = dates, set(), []
+    ready, rebuilt, reports, cause = dates, set(), [], None
     for layer, step in zip(LAYERS[: LAYERS.index(through) + 1], steps):
         done = _finished(lake, layer, ready - rebuilt) if resume else set()
         reports += (StepReport(day, layer, Outcome.ALREADY_DONE) for day in done)
@@ -68,11 +68,12 @@ def run_layers(
         try:
             ran = _with_retries(step, due, retries) if due else []
         except Exception as error:
-            reports += failures(layer, dict.fromkeys(due, str(error)))
-            raise StepFailedError(f"{layer} failed: {error}", in_date_order(reports)) from error
+            ran, cause = failures(layer, dict.fromkeys(due, str(error))), error
         reports += ran
         rebuilt = set(written_dates(ran))
         ready = done | rebuilt
+    if cause is not None:
+        raise StepFailedError(f"A step failed: {cause}", in_date_order(reports)) from cause
     return in_date_order(reports)
 
 
