@@ -56,14 +56,14 @@ def element_texts(array_text: Column) -> Column:
 
 
 def json_line(envelope: Iterable[str], record_text: Column) -> Column:
-    """A JSON object of the ``envelope`` columns, with ``record_text`` set into it as "record"."""
-    opened = F.rtrim(F.to_json(F.struct(*envelope)), F.lit("}"))
-    return F.concat(opened, F.lit(',"record":'), record_text, F.lit("}"))
+    """A JSON object with ``record_text`` as its "record", followed by the ``envelope`` columns."""
+    members = F.substr(F.to_json(F.struct(*envelope), {"ignoreNullFields": "false"}), F.lit(2))
+    return F.concat(F.lit('{"record":'), record_text, F.lit(","), members)
 
 
 def is_blank(text: Column) -> Column:
     """Whether ``text`` holds nothing but JSON white space."""
-    return F.ltrim(text, F.lit(" \t\r\n")) == ""
+    return ~text.rlike(r"[^ \t\r\n]")
 
 
 def json_kind(variant_type: Column) -> Column:
@@ -121,9 +121,9 @@ def _parse_value(text: Column) -> Column:
 def _with_plain_fractions(objects: Column, text: Column) -> Column:
     """Give a number such as 0.0005 its text back, which ``from_json`` has turned into 5.0E-4."""
 
-    def restore(fields: Column, as_written: Column) -> Column:
+    def restore(fields: Column, plain: Column) -> Column:
         return F.transform_values(
-            fields, lambda key, value: F.coalesce(F.when(value.like("%E-_"), as_written[key]), value)
+            fields, lambda key, value: F.coalesce(F.when(value.like("%E-_"), plain[key]), value)
         )
 
     as_written = F.try_variant_get(F.try_parse_json(text), "$", f"array<{TEXT_FIELDS}>")

@@ -23,7 +23,7 @@ def coordinate(field: str) -> Column:
 
 
 def globe_point(longitude: Column, latitude: Column) -> Column:
-    """A place as ``x``, ``y`` and ``z`` in kilometres, in which poles and meridians are no edges."""
+    """A place as ``x``, ``y`` and ``z`` in km, in which poles and meridians are no edges."""
     east, north = F.radians(longitude), F.radians(latitude)
     return F.struct(
         (EARTH_RADIUS_KM * F.cos(north) * F.cos(east)).alias("x"),

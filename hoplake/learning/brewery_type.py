@@ -42,11 +42,13 @@ class TypeModel:
             binary=True,
         )
         trained = Pipeline(stages=[words, NaiveBayes()]).fit(labels.transform(examples))
-        names = IndexToString(inputCol="prediction", outputCol="predicted_type", labels=labels.labels)
+        names = IndexToString(
+            inputCol="prediction", outputCol="predicted_type", labels=labels.labels
+        )
         return cls(PipelineModel([*trained.stages, names]))
 
     def predict(self, records: DataFrame) -> DataFrame:
-        """Add ``predicted_type`` and the ``confidence`` in it. The record's own type is not used."""
+        """Add ``predicted_type`` and its ``confidence``. The record's own type is not used."""
         if self.stages is None:
             nothing = F.lit(None)
             return records.withColumns(

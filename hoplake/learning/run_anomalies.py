@@ -32,7 +32,7 @@ _TIE_BITS = 22
 
 
 def rank_runs(task_runs: DataFrame) -> DataFrame:
-    """Every run with its ``score``, its ``rank`` from 1, and the ``main_signal`` behind the score."""
+    """Every run with its ``score``, its ``rank`` from 1, and the ``main_signal`` behind it."""
     deviations = materialize(_deviations(_run_signals(task_runs)), "deviations")
     standardized = _standardize(deviations)
     precision = _precision(standardized)

@@ -32,8 +32,8 @@ def decode_files(files: DataFrame, object_type: str = _ANY_OBJECT) -> DataFrame:
     """Add each file's ``verdict`` and the columns of ``decode_arrays``."""
     return decode_arrays(files, F.col("content"), object_type).withColumn(
         "verdict",
-        F.when(is_blank(F.col("content")) | (F.col("n_elements") == 0), "empty")
-        .when(~F.col("is_json"), "not_json")
+        F.when(~F.col("is_json"), F.when(is_blank(F.col("content")), "empty").otherwise("not_json"))
+        .when(F.col("n_elements") == 0, "empty")
         .when(F.col("elements").isNull(), "not_list")
         .when(F.col("first_non_object").isNotNull(), "bad_element")
         .otherwise("ok"),

@@ -49,7 +49,9 @@ def suggest_locations(
     unknown, placed = is_unknown_location(F.col("state_province")), F.col("point").isNotNull()
     seekers = places.where(unknown & placed).select("id", F.col("point").alias("origin"))
     located = keep_first(places.where(~unknown & placed), ["point"], ["id"]).select(
-        F.col("id").alias("neighbor_id"), F.col("state_province").alias("suggested_location"), "point"
+        F.col("id").alias("neighbor_id"),
+        F.col("state_province").alias("suggested_location"),
+        "point",
     )
     in_reach = (
         _search(seekers, located, radius_km, cell_points)

@@ -126,7 +126,7 @@ def validity_counts(records: DataFrame) -> DataFrame:
 
 
 def publish_decisions(dates: DataFrame, rule: PublishRule = PublishRule()) -> DataFrame:
-    """From ``validity_counts``: whether each date is ``published``, or what it is ``refused_by``."""
+    """From ``validity_counts``: whether a date is ``published``, or what it is ``refused_by``."""
     previous = dates.join(run_calendar(dates), "run_date").select(
         F.col("next_date").alias("run_date"), F.col("n_rows").alias("previous_rows")
     )

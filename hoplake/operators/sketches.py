@@ -43,7 +43,7 @@ def distinct_ids_by_week(sketches: DataFrame) -> DataFrame:
 
 
 def field_profile(records: DataFrame) -> DataFrame:
-    """Per run date and field: nulls, empty values, greatest length and estimated distinct values."""
+    """Per run date and field: nulls, empties, greatest length and estimated distinct values."""
 
     def measures(field: str) -> list:
         hashed = F.when(F.col(field).isNotNull(), F.xxhash64(field))

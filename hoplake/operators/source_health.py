@@ -55,7 +55,7 @@ def overlapping_pages(records: DataFrame) -> DataFrame:
 
 
 def arrival_curve(records: DataFrame) -> DataFrame:
-    """Per run date and UTC days after it: the rows that landed, and the share that is in by then."""
+    """Per run date and UTC days after it: the rows that landed, and the share in by then."""
     days_late = F.greatest(F.datediff(utc_day("landed_at"), "run_date"), F.lit(0))
     days = records.groupBy("run_date", days_late.alias("days_late")).agg(
         F.count("*").alias("n_rows")

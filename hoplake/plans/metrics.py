@@ -42,8 +42,8 @@ def log_run(
             }
         )
         rows_so_far[report.run_date] = rows_out
-    entries = small_table(lake.spark, entries, _SCHEMA)
-    entries.hint("rebalance").write.mode("append").parquet(lake.path(_TABLE))
+    table = small_table(lake.spark, entries, _SCHEMA)
+    table.hint("rebalance").write.parquet(lake.path(_TABLE), "append")
     return run_id
 
 

@@ -13,7 +13,9 @@ from hoplake.sources.lake import Lake
 from hoplake.sources.snapshot_table import SnapshotTable
 from hoplake.sources.tables import small_table
 
-_GATE_SCHEMA = "run_date DATE, n_rows BIGINT, n_invalid BIGINT, published BOOLEAN, refused_by STRING"
+_GATE_SCHEMA = (
+    "run_date DATE, n_rows BIGINT, n_invalid BIGINT, published BOOLEAN, refused_by STRING"
+)
 
 
 def gate_table(lake: Lake) -> SnapshotTable:
@@ -22,7 +24,7 @@ def gate_table(lake: Lake) -> SnapshotTable:
 
 
 def publish_gold(lake: Lake, records: DataFrame, rule: PublishRule = PublishRule()) -> None:
-    """Judge the dates of ``records``; write gold for those that pass and withdraw the others'.
+    """Check the dates of ``records``; write gold for those that pass and withdraw the others'.
 
     A date is compared with the one before it, be that in this run or in an earlier one.
     """

@@ -51,8 +51,10 @@ def store_layer(
         StepReport(run_date, layer, Outcome.WRITTEN, counts.pop("rows"), seconds, counts, schema)
         for run_date, counts in written.items()
     ]
-    empty = (StepReport(day, layer, Outcome.EMPTY) for day in set(expected) - set(written))
-    return in_date_order([*reports, *empty])
+    reports += (StepReport(day, layer, Outcome.EMPTY) for day in set(expected) - set(written))
+    for report in reports:
+        logger.info("%s for %s: %d rows, %s", layer, report.run_date, report.rows, report.counts)
+    return in_date_order(reports)
 
 
 def failures(layer: str, reasons: Mapping[date, str]) -> list[StepReport]:

@@ -21,7 +21,7 @@ from hoplake.sources.tables import read_documents, read_table
 def daily_lake_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take logged responses through bronze and silver to gold, and return the stored gold."""
     lake, responses = Lake.scratch(spark), read_documents(spark, data_dir, "api_pages")
-    run_layers(lake, run_dates(responses), from_responses(lake, responses))
+    log_run(lake, run_layers(lake, run_dates(responses), from_responses(lake, responses)))
     return _stored_gold(lake)
 
 

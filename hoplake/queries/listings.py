@@ -31,11 +31,10 @@ def nearest_location_fill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def predict_brewery_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """A type, learned from silver, for records that lack one or whose id is new."""
-    model = TypeModel.fit(_listings(spark, data_dir))
-    records = untyped_or_new(
-        read_table(spark, data_dir, "raw_breweries"), read_table(spark, data_dir, "silver_breweries")
-    )
-    return model.predict(records).select("record_id", "brewery_type", "predicted_type", "confidence")
+    silver = read_table(spark, data_dir, "silver_breweries")
+    records = untyped_or_new(read_table(spark, data_dir, "raw_breweries"), silver)
+    predicted = TypeModel.fit(latest_listings(silver)).predict(records)
+    return predicted.select("record_id", "brewery_type", "predicted_type", "confidence")
 
 
 def location_segments(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,9 @@ SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The default of 4,096 rows does not fit in memory when each row is a whole JSON file.
+    "spark.sql.parquet.columnarReaderBatchSize": "256",
+    # Recording the Python line of every column expression takes longer than building it.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

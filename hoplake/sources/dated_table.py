@@ -96,7 +96,7 @@ class DatedTable:
         return dataclasses.replace(self, file_format="text")
 
     def as_partitioned(self) -> "DatedTable":
-        """The same table, for a writer that has decided which task writes which rows."""
+        """The same table, written by the tasks that hold the rows, without another shuffle."""
         return dataclasses.replace(self, rebalance=False)
 
     def replace(self, rows: DataFrame, **counted: Column) -> DateCounts:

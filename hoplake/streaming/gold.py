@@ -31,7 +31,7 @@ def start_gold_counts(lake: Lake, records: DataFrame, every: str | None = None)
 
     def update_counts(batch: DataFrame, batch_id: int) -> None:
         best = to_silver(batch).select(*GOLD_KEY, "id", "record_id")
-        dates = contenders.append_batch(best, batch_id)
+        dates = contenders.as_partitioned().append_batch(best, batch_id)
         known, batch_of = contenders.read(dates), F.col("batch_id")
         moves.append_batch(
             _count_moves(known.where(batch_of < batch_id), known.where(batch_of == batch_id)),

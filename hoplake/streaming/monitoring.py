@@ -9,7 +9,7 @@ from hoplake.functions.records import is_invalid
 from hoplake.operators.task_log import failure_alerts
 from hoplake.sources.lake import Lake
 from hoplake.sources.snapshot_table import SnapshotTable
-from hoplake.streaming.runner import start
+from hoplake.streaming.runner import start_stateful
 
 _ALERTS = "alerts/task_failures"
 _ALERT_SCHEMA = "feed_id BIGINT, run_date DATE, task STRING, failed_at TIMESTAMP, error_line STRING"
@@ -25,7 +25,7 @@ def hourly_quality_table(lake: Lake) -> SnapshotTable:
 
 
 def start_hourly_quality(
-    lake: Lake, records: DataFrame, every: str | None = None
+    lake: Lake, records: DataFrame, every: str | None = None, state_partitions: int = 4
 ) -> StreamingQuery:
     """Count records in the hour in which they were fetched. The state is one row per hour."""
     table = hourly_quality_table(lake)
@@ -37,20 +37,22 @@ def start_hourly_quality(
         F.count_if(unlocated).alias("n_unlocated"),
         F.count_if(late).alias("n_late"),
     )
-
-    def store_counts(counts: DataFrame, _: int) -> None:
-        table.write(counts.hint("rebalance"))
-
-    writer = hours.writeStream.outputMode("complete").foreachBatch(store_counts)
-    return start(writer, lake, "hourly_quality", every)
+    writer = hours.writeStream.outputMode("complete")
+    writer = writer.foreachBatch(lambda counts, _: table.write(counts))
+    return start_stateful(writer, lake, "hourly_quality", every, state_partitions)
 
 
 def start_failure_alerts(
-    lake: Lake, task_runs: DataFrame, every: str | None = None
+    lake: Lake, task_runs: DataFrame, every: str | None = None, state_partitions: int | None = None
 ) -> StreamingQuery:
-    """Append one alert per task that fails for good. The state is one key per alert."""
+    """Append one alert per task that fails for good.
+
+    The state is one key per alert, by default in as many partitions as the cluster has cores.
+    """
     writer = failure_alerts(task_runs).writeStream.format("parquet")
-    return start(writer.option("path", lake.path(_ALERTS)), lake, "failure_alerts", every)
+    writer = writer.option("path", lake.path(_ALERTS))
+    state_partitions = state_partitions or lake.spark.sparkContext.defaultParallelism
+    return start_stateful(writer, lake, "failure_alerts", every, state_partitions)
 
 
 def read_alerts(lake: Lake) -> DataFrame:

@@ -13,3 +13,19 @@ def start(writer: DataStreamWriter, lake: Lake, name: str, every: str | None) ->
     trigger = {"availableNow": True} if every is None else {"processingTime": every}
     checkpoint = lake.path(f"_checkpoints/{name}")
     return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
+
+
+def start_stateful(
+    writer: DataStreamWriter, lake: Lake, name: str, every: str | None, state_partitions: int
+) -> StreamingQuery:
+    """Like ``start``, for a stream whose state is far smaller than the session's batch jobs.
+
+    Every batch commits one state store per shuffle partition, and the first start fixes how many.
+    """
+    setting, conf = "spark.sql.shuffle.partitions", lake.spark.conf
+    usual = conf.get(setting)
+    conf.set(setting, state_partitions)
+    try:
+        return start(writer, lake, name, every)
+    finally:
+        conf.set(setting, usual)

@@ -44,7 +44,8 @@ def start_files_to_silver(lake: Lake, files: DataFrame, every: str | None = None
         decoded = decoded.select("run_date", "file_id", "feed_id", "verdict", "elements").persist()
         try:
             arrived.append_batch(decoded.drop("elements"), batch_id)
-            dates = records.append_batch(unpack_records(file_records(decoded)), batch_id)
+            unpacked = unpack_records(file_records(decoded))
+            dates = records.as_partitioned().append_batch(unpacked, batch_id)
         finally:
             decoded.unpersist()
         in_use = current_files(arrived.read(dates).where(F.col("verdict") == "ok"))

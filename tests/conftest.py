@@ -20,7 +20,8 @@ _REPOSITORY = str(Path(__file__).resolve().parents[1])
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
-    # The time zone is far from UTC, so that code that depends on it fails.
+    # A failed task is tried again, as on a cluster. The time zone is far from UTC, so that code
+    # that depends on it fails.
     settings = session_settings() | {
         "spark.sql.session.timeZone": "Pacific/Chatham",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
@@ -33,7 +34,7 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
     }
-    session = SparkSession.builder.master("local[*]").config(map=settings).getOrCreate()
+    session = SparkSession.builder.master("local[*,2]").config(map=settings).getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

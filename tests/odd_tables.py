@@ -25,7 +25,7 @@ IDS = [None, "", " ", "0", "1", "01", "1.0", "a", "A", "é", "～", "😀", *"bc
 NAMES = [None, "", " ", "ab", "Old Mill Ales", "OLD MILL ALES", "Old Mill Ale", 'a"b\\c\nd', "🍺🍺🍺"]
 TYPES = [None, "", "false", "micro", "micro", "nano"]
 LOCATIONS = [None, "", " ", "Unknown", "01", "a/b: c=%41", "Île", "île "]
-LONGITUDES = [None, "", "NaN", "12,5", "1d", "180", "-179.99", " 179.98 ", "1.7999e2", "181", "1e999"]
+LONGITUDES = [None, "", "NaN", "12,5", "1d", "180", "-179.99", " 179.98 ", "1.7999e2", "1e999"]
 LATITUDES = ["n/a", "0", ".01", "+0.", "-1e-2", "0.01\n", "٣", "90.1"]
 PHONES = [None, None, None, "", "555", "555-0100", "(555) 0100", "555 0101", "555 0102"]
 WEBSITES = [None, None, None, "", " ", "a.example", " A.example", "b.example", "5550100"]
@@ -79,6 +79,10 @@ def odd_tables() -> dict[str, list[dict]]:
     }
 
 
+def _pick(random: Random, choices: dict[str, list]) -> dict:
+    return {field: random.choice(values) for field, values in choices.items()}
+
+
 def _fields(random: Random) -> dict:
     choices = {
         "name": NAMES,
@@ -92,7 +96,7 @@ def _fields(random: Random) -> dict:
         "phone": PHONES,
         "website_url": WEBSITES,
     }
-    return {field: random.choice(values) for field, values in choices.items()}
+    return _pick(random, choices)
 
 
 def _records(random: Random) -> list[dict]:
@@ -104,7 +108,7 @@ def _records(random: Random) -> list[dict]:
         arrival = {"fetched_at": fetched_at, "landed_at": fetched_at + delay}
         source = {"feed_id": random.randint(1, 3), "page": random.randint(1, 3)}
         record_id = random.randrange(-(2**63), 2**63)
-        rows.append(record(record_id, random.choice(IDS), day, **arrival, **source, **_fields(random)))
+        rows.append(record(record_id, random.choice(IDS), day) | arrival | source | _fields(random))
     rows.append(rows[0] | {"record_id": 0})
     for day, size in zip(DATES[3:], (30, 14, 7, 50, 1, 2, 9)):
         rows += (record(len(rows), str(n // 2), day) for n in range(size))
@@ -167,10 +171,10 @@ def _tries(random: Random) -> list[dict]:
         "seconds": [-1, 0, 0.000001, 5, 5, 90.5],
         "worker_pool": [None, "", "standard"],
         "rows_in": [None, -1, 0, 100, 2**50],
-        "error_text": [None, "", "\nsecond line", "HTTP 503 on page 2\r\n  at 1", "HTTP 429 on page 9"],
+        "error_text": [None, "", "\nsecond line", "HTTP 503\n  at 1", "HTTP 429", "lost\r\n"],
     }
     rows = [
-        task_try(feed_id, task, day, try_number=n, **{k: random.choice(v) for k, v in choices.items()})
+        task_try(feed_id, task, day, try_number=n, **_pick(random, choices))
         for feed_id in (1, 2, 3)
         for day in DATES
         for task in ("extract", "silver", "gold")

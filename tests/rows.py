@@ -61,8 +61,10 @@ def fetch(*bodies, **fields) -> list[dict]:
 
 
 def array_text(content) -> str:
-    """The text of an array file. A list is encoded over many lines, and a text is taken as it is."""
-    return json.dumps(content, indent=2, ensure_ascii=False) if isinstance(content, list) else content
+    """An array file's text. A list is encoded over many lines, and a text is taken as it is."""
+    if isinstance(content, str):
+        return content
+    return json.dumps(content, indent=2, ensure_ascii=False)
 
 
 def bronze_file(file_id: int, content, day: date = MONDAY, feed_id: int = 1) -> dict:

@@ -4,6 +4,7 @@ from itertools import count
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
@@ -61,6 +62,20 @@ def test_a_failed_write_changes_nothing_and_leaves_nothing(places, rows):
     assert not list(Path(places.root, "_staging").iterdir())
 
 
+def test_rows_of_a_task_that_is_lost_halfway_are_stored_and_counted_once(spark, lake):
+    def die_on_first_try(batches):
+        for number, batch in enumerate(batches):
+            if number == 2 and TaskContext.get().attemptNumber() == 0:
+                raise ConnectionError
+            yield batch
+
+    numbers = lake.json_table("numbers", "run_date DATE, id BIGINT")
+    unsteady = spark.range(60_000, numPartitions=2).mapInArrow(die_on_first_try, "id BIGINT")
+    counts = numbers.replace(unsteady.withColumn("run_date", F.lit(MONDAY)))
+    assert counts == {MONDAY: {"rows": 60_000}}
+    assert rows_of(numbers.read().select("id")) == [(n,) for n in range(60_000)]
+
+
 @pytest.mark.parametrize("steps_done, seen", [(0, "old"), (1, "old"), (2, "old"), (3, "new")])
 def test_a_stop_during_the_swap_leaves_a_whole_date(places, rows, monkeypatch, steps_done, seen):
     steps = count()

@@ -73,7 +73,7 @@ def test_frequent_values(spark, data_dir):
 
 
 def test_frequent_values_are_found_among_far_more_values_than_a_sketch_holds(spark):
-    value = "CASE WHEN id % 250 = 0 THEN 'often' WHEN id % 520 = 1 THEN 'seldom' ELSE string(id) END"
+    value = "if(id % 250 = 0, 'often', if(id % 520 = 1, 'seldom', string(id)))"
     others = (f"string(NULL) AS {field}" for field in RECORD_FIELDS if field != "phone")
     records = spark.range(500_000).selectExpr(f"{value} AS phone", *others)
     expected = ("phone", "often", pytest.approx(2_000, abs=1_000))

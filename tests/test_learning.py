@@ -76,7 +76,7 @@ def test_every_location_is_nearest_to_the_centre_of_its_own_segment(spark, data_
     for location, kind, n in rows_of(run_sql(data_dir, sql.statement("latest_type_counts"))):
         counts[location][kind] = n
     types = sorted(set().union(*counts.values()))
-    mixes = {place: np.array([n[kind] for kind in types]) / n.total() for place, n in counts.items()}
+    mixes = {place: np.array([n[t] for t in types]) / n.total() for place, n in counts.items()}
     segmented = rows_of(listings.location_segments(spark, data_dir))
     assert [row[:2] for row in segmented] == [(place, n.total()) for place, n in counts.items()]
 

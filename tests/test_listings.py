@@ -24,14 +24,14 @@ def brute_force(tmp_path):
 def test_a_long_chain_and_a_widely_shared_website_are_each_one_cluster(table):
     # The phones and websites are made up for the test.
     chain = [
-        snapshot(f"c{n * 37 % 101:03}", phone=f"555{n // 2:04}", website_url=f"{(n + 1) // 2}.example")
+        snapshot(f"c{n * 37 % 101}", phone=f"555{n // 2:04}", website_url=f"{(n + 1) // 2}.example")
         for n in range(101)
     ]
     star = [snapshot(f"s{n}", website_url="shared.example") for n in range(500)]
     clusters = listing_clusters(table("silver_breweries", [*chain, *star, snapshot("alone")]))
     assert rows_of(clusters.groupBy("cluster_id", "cluster_size").count()) == [
         ("alone", 1, 1),
-        ("c000", 101, 101),
+        ("c0", 101, 101),
         ("s0", 500, 500),
     ]
 

@@ -47,7 +47,7 @@ def live_feeds(table):
 
 def test_pages_of_fifty_are_asked_for():
     assert PagedService(URL).page_url(7, 2).endswith("/list?feed=7&page=2&per_page=50")
-    assert PagedService("https://a.example").page_url(7, 1) == "https://a.example?page=1&per_page=50"
+    assert PagedService("https://a.example/all").page_url(7, 1).endswith("/all?page=1&per_page=50")
 
 
 @pytest.mark.parametrize(

@@ -12,8 +12,10 @@ QUERIES = all_queries()
 
 
 @pytest.mark.parametrize("name", [name for name in sql.names() if name in QUERIES])
-def test_query_equals_its_statement(spark, name, data_dir):
-    assert_same_result(QUERIES[name](spark, data_dir), run_sql(data_dir, sql.statement(name)))
+def test_query_equals_its_statement(spark, name, data_dir, empty_dir):
+    expected = run_sql(data_dir, sql.statement(name))
+    assert expected.num_rows > 0 or data_dir == empty_dir
+    assert_same_result(QUERIES[name](spark, data_dir), expected)
 
 
 def test_converted_lines_equal_their_source_records_as_json_values(spark, data_dir):

@@ -45,7 +45,8 @@ def test_a_missing_location_is_filled_from_the_state_or_else_is_unknown(spark, l
         "blank": None,
         "bare": "Unknown",
     }
-    assert (report.rows, report.counts) == (5, {"null_location_rows": 1, "unknown_location_rows": 1})
+    assert report.rows == 5
+    assert report.counts == {"null_location_rows": 1, "unknown_location_rows": 1}
     assert "state_province:string" in report.schema
     assert list(Path(lake.silver.folder(MONDAY), "state_province=Westmark").glob("*.parquet"))
 

@@ -18,7 +18,8 @@ def test_the_strict_form_names_the_first_bad_record_and_all_that_it_lacks(table)
 
 
 def test_blank_zero_and_false_are_present(table):
-    schema = "record_id LONG, run_date DATE, feed_id LONG, id INT, name STRING, brewery_type BOOLEAN"
+    fields = "id INT, name STRING, brewery_type BOOLEAN"
+    schema = f"record_id BIGINT, run_date DATE, feed_id BIGINT, {fields}"
     records = table(schema, [record(1, 0, name=" ", brewery_type=False)])
     assert require_valid(records) is records
 
@@ -30,7 +31,7 @@ def test_each_record_is_in_bronze_or_in_quarantine_also_after_a_rerun(lake, tabl
         kept = rows_of(lake.bronze.read().select("record_id"))
         return kept, rows_of(quarantine.select("record_id", "city", "missing_fields"))
 
-    assert store(record(1, "a"), record(2, "", TUESDAY, city="Vale")) == ([(1,)], [(2, "Vale", "id")])
+    assert store(record(1, "a"), record(2, "", TUESDAY, city="Ys")) == ([(1,)], [(2, "Ys", "id")])
     assert store(record(1, "a", name=""), record(2, "b", TUESDAY)) == ([(2,)], [(1, None, "name")])
 
 
