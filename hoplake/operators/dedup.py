@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hoplake.operators.skew import join_with_null_keys
+
 
 def first_rows(
     rows: DataFrame,
@@ -27,6 +29,16 @@ def keep_first(rows: DataFrame, keys: Sequence[str], order_by: Sequence[Column |
     return first_rows(rows, keys, order_by, 1, "_number").drop("_number")
 
 
+def unseen(arrivals: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The ``arrivals``, one per ``keys``, whose keys are not ``stored``. Null matches null.
+
+    The stored keys are first narrowed to those that have arrived again. So a small batch only
+    scans a large table, where a plain anti join would have to shuffle it.
+    """
+    repeats = join_with_null_keys(stored.select(*keys), arrivals.select(*keys), keys, "left_semi")
+    return join_with_null_keys(arrivals, repeats, keys, "left_anti")
+
+
 def latest_listings(silver: DataFrame) -> DataFrame:
     """Each non-null id's row from the latest date on which it was listed."""
     return keep_first(silver.where(F.col("id").isNotNull()), ["id"], [F.desc("run_date")])

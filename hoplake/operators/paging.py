@@ -157,7 +157,6 @@ def judge_fetches(pages: DataFrame) -> DataFrame:
             last_valid.over(Window.partitionBy(*DELIVERY_KEY))
             .eqNullSafe(F.col("attempt"))
             .alias("stored"),
-            "pages_taken",
             F.when(status == "failed", page_failure)
             .when(status == "invalid", record_failure)
             .alias("failure"),

@@ -1,7 +1,7 @@
 """Filling bronze from paged responses, decoded records or whole-array files."""
 
 from collections.abc import Iterable
-from dataclasses import dataclass, replace
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -12,18 +12,18 @@ from hoplake.operators import paging
 from hoplake.operators.array_files import decode_files, file_records, is_corrupt
 from hoplake.operators.validation import invalid_records, valid_records
 from hoplake.plans.reports import Outcome, StepReport, store_layer
-from hoplake.schema import ARRIVAL_ORDER, ARRIVAL_TIMES, FETCH_KEY, INPUT_SCHEMAS
-from hoplake.scratch import materialize
+from hoplake.schema import ARRIVAL_ORDER, ARRIVAL_TIMES, DELIVERY_KEY, FETCH_KEY, INPUT_SCHEMAS
 from hoplake.sources.dated_table import DatedTable
 from hoplake.sources.lake import Lake
 
 
-@dataclass(frozen=True)
-class Extraction:
-    """The verdict on every fetch, and what that meant for each date."""
-
-    fetches: DataFrame
-    reports: list[StepReport]
+def fetch_verdict_table(lake: Lake) -> DatedTable:
+    """The verdict on each fetch that the last run of a date looked at, and why it was refused."""
+    return lake.table(
+        "audit/fetch_verdicts",
+        "run_date DATE, feed_id BIGINT, attempt INT, status STRING, n_records BIGINT, "
+        "first_bad_record BIGINT, stored BOOLEAN, failure STRING",
+    )
 
 
 def quarantine_table(lake: Lake) -> DatedTable:
@@ -39,22 +39,22 @@ def file_verdict_table(lake: Lake) -> DatedTable:
 
 def extract(
     lake: Lake, responses: DataFrame, dates: Iterable[date] = (), strict: bool = False
-) -> Extraction:
+) -> list[StepReport]:
     """Store each feed's last fully valid fetch. A date without one keeps what it had.
 
-    Every fetch is judged before any record is written. With ``strict``, one failed or invalid
-    fetch raises and nothing is stored at all.
+    Every fetch is judged before any record is written. With ``strict``, a feed that has a failed
+    or invalid fetch and no valid one raises, and no record is stored at all.
     """
-    pages = paging.index_pages(responses)
-    fetches = materialize(paging.judge_fetches(pages), "fetches")
+    pages, verdicts = paging.index_pages(responses), fetch_verdict_table(lake)
+    fetches = verdicts.read(verdicts.replace(paging.judge_fetches(pages)))
+    stored = fetches.where("stored")
     if strict:
-        paging.require_good_fetches(fetches)
+        paging.require_good_fetches(fetches.join(stored, list(DELIVERY_KEY), "left_anti"))
     refusal = F.format_string("feed %d, attempt %d: %s", "feed_id", "attempt", "failure")
     refusals = _problems_by_date(
         fetches.withColumn("problem", F.when(F.col("failure").isNotNull(), refusal))
     )
-    stored_pages = pages.join(fetches.where("stored"), list(FETCH_KEY), "left_semi")
-    records = paging.page_records(responses, stored_pages)
+    records = paging.page_records(responses, pages.join(stored, list(FETCH_KEY), "left_semi"))
 
     reports = []
     for report in _store_texts(lake, records, [*dates, *refusals]):
@@ -62,7 +62,7 @@ def extract(
         all_refused = detail is not None and report.outcome is Outcome.EMPTY
         outcome = Outcome.FAILED if all_refused else report.outcome
         reports.append(replace(report, outcome=outcome, detail=detail))
-    return Extraction(fetches, reports)
+    return reports
 
 
 def store_records(lake: Lake, records: DataFrame, dates: Iterable[date] = ()) -> list[StepReport]:

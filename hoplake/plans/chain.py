@@ -11,7 +11,14 @@ from pyspark.sql import functions as F
 from hoplake.errors import StepFailedError
 from hoplake.plans.bronze import extract, store_records
 from hoplake.plans.gold import build_gold
-from hoplake.plans.reports import Outcome, StepReport, failures, in_date_order, written_dates
+from hoplake.plans.reports import (
+    Outcome,
+    StepReport,
+    failures,
+    in_date_order,
+    raise_on_failure,
+    written_dates,
+)
 from hoplake.plans.silver import build_silver
 from hoplake.schema import LAYERS
 from hoplake.sources.lake import Lake
@@ -24,16 +31,19 @@ Step = Callable[[list[date]], list[StepReport]]
 
 def from_responses(lake: Lake, responses: DataFrame, strict: bool = False) -> Step:
     """A bronze step that stores the valid fetches among logged responses."""
-    return lambda dates: extract(lake, _on(responses, dates), dates, strict).reports
+    return lambda dates: extract(lake, _on(responses, dates), dates, strict)
 
 
 def from_service(lake: Lake, feeds: LiveFeeds, strict: bool = False) -> Step:
-    """A bronze step that requests the pages itself, anew on every try."""
-    return lambda dates: [
-        report
-        for day in dates
-        for report in extract(lake, feeds.responses(day), [day], strict).reports
-    ]
+    """A bronze step that requests the pages itself. It raises on failure, so as to be retried."""
+
+    def request_and_store(dates: list[date]) -> list[StepReport]:
+        reports = []
+        for day in dates:
+            reports += extract(lake, feeds.responses(day), [day], strict)
+        return raise_on_failure(reports)
+
+    return request_and_store
 
 
 def from_records(lake: Lake, records: DataFrame) -> Step:
@@ -67,13 +77,15 @@ def run_layers(
         due = sorted(ready - done)
         try:
             ran = _with_retries(step, due, retries) if due else []
+        except StepFailedError as error:
+            ran, cause = error.reports, error
         except Exception as error:
             ran, cause = failures(layer, dict.fromkeys(due, str(error))), error
         reports += ran
         rebuilt = set(written_dates(ran))
         ready = done | rebuilt
     if cause is not None:
-        raise StepFailedError(f"A step failed: {cause}", in_date_order(reports)) from cause
+        raise StepFailedError(str(cause), in_date_order(reports)) from cause
     return in_date_order(reports)
 
 

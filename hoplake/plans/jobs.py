@@ -33,7 +33,7 @@ def run_extract(
     run_date: date | str | None = None,
     strict: bool = False,
 ) -> list[StepReport]:
-    """Replace a date's bronze with its valid fetches. With ``strict``, all must be valid."""
+    """Replace a date's bronze with its valid fetches. With ``strict``, no feed may fail."""
     step = _bronze_step(Lake(spark, base), source, strict)
     return raise_on_failure(step([as_run_date(run_date)]))
 

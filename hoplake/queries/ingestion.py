@@ -15,8 +15,9 @@ from hoplake.sources.tables import read_documents, read_table
 
 def extract_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every feed's last fully valid fetch as bronze, and tell what became of each fetch."""
-    responses = read_documents(spark, data_dir, "api_pages")
-    fetches = bronze.extract(Lake.scratch(spark), responses).fetches
+    lake = Lake.scratch(spark)
+    bronze.extract(lake, read_documents(spark, data_dir, "api_pages"))
+    fetches = bronze.fetch_verdict_table(lake).read()
     return fetches.select(*FETCH_KEY, "status", "n_records", "first_bad_record", "stored")
 
 

@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from hoplake.functions.documents import element_texts
 from hoplake.operators import paging
 from hoplake.operators.decoding import explode_with_position
+from hoplake.operators.dedup import unseen
 from hoplake.operators.run_calendar import run_dates
 from hoplake.plans.bronze import bronze_lines
 from hoplake.schema import PAGE_KEY
@@ -52,7 +53,7 @@ def start_pages_to_bronze(
 
     def route_pages(batch: DataFrame, batch_id: int) -> None:
         seen = log.read(run_dates(batch)).where(F.col("batch_id") < batch_id)
-        fresh = batch.dropDuplicates(list(PAGE_KEY)).join(seen, list(PAGE_KEY), "left_anti")
+        fresh = unseen(batch.dropDuplicates(list(PAGE_KEY)), seen, PAGE_KEY)
         pages = paging.decode_pages(fresh).select(
             *PAGE_KEY,
             "http_status",

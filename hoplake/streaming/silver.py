@@ -6,9 +6,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from hoplake.functions.documents import TEXT_FIELDS
 from hoplake.operators.array_files import current_files, decode_files, file_records
+from hoplake.operators.dedup import unseen
 from hoplake.operators.run_calendar import run_dates
 from hoplake.operators.silver import pack_extras, to_silver, unpack_records
-from hoplake.operators.skew import join_with_null_keys
 from hoplake.plans.silver import silver_from_records
 from hoplake.schema import RECORD_COLUMNS, SILVER_KEY
 from hoplake.sources.dated_table import DatedTable
@@ -68,8 +68,7 @@ def start_records_to_silver(
     def append_new_ids(batch: DataFrame, _: int) -> None:
         dates = run_dates(batch)
         lake.silver.finish_appends(dates)
-        stored = lake.silver.read(dates).select(*SILVER_KEY)
         arrivals = to_silver(pack_extras(batch))
-        lake.silver.append(join_with_null_keys(arrivals, stored, SILVER_KEY, "left_anti"))
+        lake.silver.append(unseen(arrivals, lake.silver.read(dates), SILVER_KEY))
 
     return start(records.writeStream.foreachBatch(append_new_ids), lake, "records_to_silver", every)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from hoplake.errors import FetchError, InvalidRecordError, StepFailedError
 from hoplake.operators import paging
+from hoplake.plans.bronze import fetch_verdict_table
 from hoplake.plans.jobs import run_extract
 from tests.comparing import rows_of
 from tests.rows import MONDAY, TUESDAY, fetch, listing, response
@@ -72,6 +73,7 @@ def test_nothing_of_a_bad_fetch_is_stored(extract, lake, last_pages, message):
     with pytest.raises(StepFailedError, match=message):
         extract(fetch([listing("a")], *last_pages))
     assert lake.bronze.dates() == []
+    assert rows_of(fetch_verdict_table(lake).read().select("failure")) == [(message,)]
 
 
 def test_a_bad_feed_is_reported_and_holds_up_the_others_only_if_strict(extract, lake):
@@ -87,6 +89,9 @@ def test_a_bad_feed_is_reported_and_holds_up_the_others_only_if_strict(extract,
     assert report.detail == "feed 2, attempt 1: page 1: http_error"
     assert stored_ids(lake) == [(MONDAY, "a")]
 
+    extract(good + failed + fetch([listing("b")], [], feed_id=2, attempt=2), strict=True)
+    assert stored_ids(lake) == [(MONDAY, "a"), (MONDAY, "b")]
+
 
 def test_a_rerun_replaces_its_own_date_unless_it_finds_nothing(extract, lake):
     extract(fetch([listing("old")], []))

@@ -103,3 +103,17 @@ def test_an_error_before_the_end_of_a_feed_raises(live_feeds, fault, verdict):
 def test_the_daily_job_runs_on_the_service_and_ignores_errors_past_the_end(spark, lake, live_feeds):
     run_daily(spark, lake.base, live_feeds({1: 4, 2: 1}, {7: (404, b"")}), MONDAY, strict=True)
     assert rows_of(lake.gold.read()) == [("nano", "Unknown", 5, MONDAY)]
+
+
+def test_the_daily_job_asks_again_after_a_failed_extraction(spark, lake, table, tmp_path):
+    healthy, asked = directory({1: 1}), tmp_path / "asked"
+
+    def failing_once(url: str, timeout: float) -> tuple[int, bytes]:
+        if asked.exists():
+            return healthy(url, timeout)
+        asked.touch()
+        return 403, b""
+
+    feeds = table("feed_id BIGINT", [{"feed_id": 1}])
+    run_daily(spark, lake.base, LiveFeeds(PagedService(URL, transport=failing_once), feeds), MONDAY)
+    assert rows_of(lake.gold.read()) == [("nano", "Unknown", 1, MONDAY)]
