@@ -51,7 +51,13 @@ def parse_array(text: Column, object_type: str) -> Column:
 
 
 def element_texts(array_text: Column) -> Column:
-    """The elements of a valid JSON array, each as one line of JSON. A string loses its quotes."""
+    """The elements of any JSON array, each as one line of JSON."""
+    values = F.try_variant_get(F.try_parse_json(array_text), "$", "array<variant>")
+    return F.transform(values, lambda value: F.to_json(value))
+
+
+def object_texts(array_text: Column) -> Column:
+    """Like ``element_texts`` and much faster, for an array known to hold only objects."""
     return F.from_json(array_text, "array<string>")
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hoplake.functions.records import is_missing
-from hoplake.operators.skew import salted_join
+from hoplake.operators.skew import lookup_join
 from hoplake.scratch import materialize
 
 # Planned breweries tend to have no address yet, and closed ones no way to reach them.
@@ -61,10 +61,12 @@ class TypeModel:
 
 def untyped_or_new(records: DataFrame, silver: DataFrame) -> DataFrame:
     """The records that lack a type, or whose id silver has never held."""
-    known = silver.select("id").distinct().withColumn("known", F.lit(True))
-    marked = salted_join(records, known, ["id"], spread_by="record_id", how="left")
-    is_new = F.col("id").isNotNull() & F.col("known").isNull()
-    return marked.where(is_missing(F.col("brewery_type")) | is_new).drop("known")
+    sightings = records.select("id", F.lit(True).alias("is_new")).union(
+        silver.select("id", F.lit(False))
+    )
+    ids = sightings.dropna().groupBy("id").agg(F.bool_and("is_new").alias("is_new"))
+    marked = lookup_join(records, ids.where("is_new"), ["id"], spread_by="record_id", how="left")
+    return marked.where(is_missing(F.col("brewery_type")) | F.col("is_new")).drop("is_new")
 
 
 def _clues() -> Column:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from hoplake.functions.clock import to_seconds
 from hoplake.operators.numbering import with_row_numbers
-from hoplake.operators.skew import with_group_values
+from hoplake.operators.skew import lookup_join
 from hoplake.operators.task_log import duration_micros, failed, reached_gold, succeeded
 from hoplake.schema import TRY_KEY
 from hoplake.scratch import materialize
@@ -61,9 +61,9 @@ def _run_signals(task_runs: DataFrame) -> DataFrame:
     tries = task_runs.select(
         *TRY_KEY, "status", "worker_pool", "rows_in", log_seconds.alias("log_seconds")
     ).distinct()
-    tries = with_group_values(
-        tries, ["task", "worker_pool"], F.avg("log_seconds").alias("pool_mean"), spread_by="feed_id"
-    )
+    pool = ["task", "worker_pool"]
+    pool_means = tries.groupBy(*pool).agg(F.avg("log_seconds").alias("pool_mean"))
+    tries = lookup_join(tries, pool_means, pool, spread_by="feed_id")
     task, time = F.col("task"), F.col("log_seconds") - F.col("pool_mean")
     return tries.groupBy("feed_id", "run_date").agg(
         F.log1p(F.max(F.when(succeeded(), F.col("rows_in")))).alias("volume"),

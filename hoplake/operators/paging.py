@@ -6,13 +6,11 @@ Nothing walks the pages one by one. Each response is decoded on its own, and a p
 be reached when the number of earlier pages with records is one less than its own number.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hoplake.errors import FetchError, InvalidRecordError
-from hoplake.functions.documents import element_texts, parse_array, text_struct
+from hoplake.functions.documents import element_texts, object_texts, parse_array, text_struct
 from hoplake.functions.records import is_invalid, missing_fields
 from hoplake.operators.decoding import decode_arrays, explode_with_position, first_position
 from hoplake.operators.numbering import with_totals_before
@@ -28,9 +26,10 @@ def holds_elements() -> Column:
     return F.col("verdict").isin("ok", "bad_element")
 
 
-def required_fields(body: Column) -> Column:
-    """The required fields of each element of a page; null for an element that is no object."""
-    return parse_array(body, _REQUIRED_STRUCT)["elements"]
+def record_texts() -> Column:
+    """The elements of a page that has its verdict, each as one line of JSON."""
+    body, verdict = F.col("body"), F.col("verdict")
+    return F.when(verdict == "ok", object_texts(body)).when(holds_elements(), element_texts(body))
 
 
 def describe_problem(required: Column) -> Column:
@@ -172,18 +171,23 @@ def require_good_fetches(fetches: DataFrame) -> None:
         raise error(f"Feed {bad.feed_id} on {bad.run_date}, attempt {bad.attempt}: {bad.failure}")
 
 
-def page_records(
-    responses: DataFrame, pages: DataFrame, split: Callable[[Column], Column] = element_texts
-) -> DataFrame:
-    """One row per element of the walked ``pages``: ``record``, ``position`` and ``record_no``.
+def page_records(responses: DataFrame, pages: DataFrame) -> DataFrame:
+    """Each element of the walked ``pages`` as a JSON text ``record``, with its ``record_no``."""
+    return _page_elements(responses, pages, record_texts())
 
-    ``split`` turns a body into its records, by default as JSON texts. Bodies are shuffled once,
-    by page, which serves both to drop repeated responses and to meet the walked pages.
-    """
+
+def page_listings(responses: DataFrame, pages: DataFrame) -> DataFrame:
+    """Like ``page_records``, with the required fields as columns in place of the text."""
+    fields = parse_array(F.col("body"), _REQUIRED_STRUCT)["elements"]
+    return _page_elements(responses, pages, fields).select("*", "record.*").drop("record")
+
+
+def _page_elements(responses: DataFrame, pages: DataFrame, elements: Column) -> DataFrame:
+    # One shuffle of the bodies serves both to drop repeated responses and to meet the pages.
     taken = pages.where(F.col("reached") & holds_elements()).select(*PAGE_KEY, "records_before")
     bodies = responses.select(*PAGE_KEY, "body").dropDuplicates(list(PAGE_KEY))
     joined = bodies.join(taken.hint("merge"), list(PAGE_KEY))
-    return explode_with_position(joined, split(F.col("body")), "record").select(
+    return explode_with_position(joined, elements, "record").select(
         *FETCH_KEY,
         (F.col("records_before") + F.col("position")).alias("record_no"),
         "page",

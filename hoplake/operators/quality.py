@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from hoplake.functions.geo import COORDINATE_LIMITS, decimal_number
 from hoplake.functions.records import is_invalid, is_missing, names_where
 from hoplake.operators.run_calendar import run_calendar
-from hoplake.operators.silver import locate
+from hoplake.operators.silver import locate, repeated_records
 from hoplake.operators.skew import with_group_values
 from hoplake.schema import GOLD_KEY, LAYERS, RECORD_FIELDS, REQUIRED_FIELDS, SILVER_KEY
 
@@ -80,13 +80,7 @@ def coordinate_validity(records: DataFrame) -> DataFrame:
 
 def duplicate_ids(records: DataFrame) -> DataFrame:
     """The ids with several rows on a date, and the feeds and distinct versions among those rows."""
-    repeated = with_group_values(
-        records,
-        SILVER_KEY,
-        F.count("*").alias("n_rows"),
-        spread_by="record_id",
-        having=F.col("n_rows") > 1,
-    )
+    repeated = repeated_records(records)
     return repeated.groupBy(*SILVER_KEY, "n_rows").agg(
         F.count_distinct("feed_id").alias("n_feeds"),
         F.count_distinct(F.struct(*RECORD_FIELDS)).alias("n_versions"),

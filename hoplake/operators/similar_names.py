@@ -32,7 +32,7 @@ def similar_names(listings: DataFrame, threshold: float = 0.7, tile_rows: int =
         raise ValueError("threshold must be above 0 and at most 1")
     bound = threshold - _SLACK
     names = materialize(_shared_trigrams(listings, bound), "trigrams")
-    entries = _prefix_entries(names, bound, tile_rows)
+    entries = materialize(_prefix_entries(names, bound, tile_rows), "prefixes")
 
     # The shorter name of a pair must overlap by more, so a shorter prefix of it is enough.
     short_entries = entries.where(F.col("rank") < _prefix_length(2 * bound / (1 + bound)))
@@ -68,9 +68,9 @@ def similar_names(listings: DataFrame, threshold: float = 0.7, tile_rows: int =
 def _shared_trigrams(listings: DataFrame, bound: float) -> DataFrame:
     """Per name, its trigram count and, rarest first, the ``grams`` that others in its city have."""
     grams = F.array_distinct(F.regexp_extract_all(F.lower("name"), F.lit(_TRIGRAMS)))
+    placed = listings.where((F.col("city") != "") & (F.col("state_province") != ""))
     occurrences = (
-        listings.where((F.col("city") != "") & (F.col("state_province") != ""))
-        .select("id", *_CITY, grams.alias("grams"))
+        materialize(placed.select("id", *_CITY, grams.alias("grams")), "names")
         .withColumn("size", F.size("grams"))
         .select("id", *_CITY, "size", F.explode("grams").alias("gram"))
     )
@@ -98,9 +98,14 @@ def _prefix_entries(names: DataFrame, bound: float, tile_rows: int) -> DataFrame
 
 
 def _in_shared_buckets(entries: DataFrame) -> DataFrame:
-    return with_group_values(
-        entries, _BUCKET, F.count("*").alias("n_names"), spread_by="id", having=F.col("n_names") > 1
-    )
+    """The entries whose trigram occurs more than once in their city, with its ``n_names``.
+
+    Counting by hash is much faster. A collision only makes a trigram look commoner to all names
+    alike, which loses no pair.
+    """
+    hashed = entries.withColumn("bucket", F.xxhash64(*_BUCKET))
+    size, shared = F.count("*").alias("n_names"), F.col("n_names") > 1
+    return with_group_values(hashed, ["bucket"], size, spread_by="id", having=shared)
 
 
 def _tiled(entries: DataFrame, side: str, other_side: str) -> DataFrame:

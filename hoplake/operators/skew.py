@@ -1,14 +1,21 @@
 """Joins and group-wide values that stay spread over the cluster when one key holds most rows.
 
-Both sides of these joins grow with the data, so they are pinned to sort-merge joins. Left to its
-estimates, which go by compressed file sizes, Spark would broadcast millions of rows.
+In all of them null keys match each other, and ``spread_by`` names a column that varies within a
+key. The join strategy is always named: left to its estimates, which go by compressed file sizes,
+Spark would broadcast millions of rows.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from hoplake.scratch import materialize
+
+# The most that is broadcast, counting each row as its text plus its place in a hash table.
+BROADCAST_BYTES = 32 * 2**20
+_ROW_OVERHEAD_BYTES = 100
+
 _SALT = "_salt"
 _SALTS_PER_PARTITION = 4
 
@@ -24,8 +31,7 @@ def with_group_values(
 
     A window would do the same by bringing each group into one task. Here groups are aggregated
     map-side, and their values travel back to the rows in a salted join. A group is copied only
-    to the salts that its rows use, so small groups cost nothing extra. ``spread_by`` names a
-    column that varies within a group. Null keys form a group.
+    to the salts that its rows use, so small groups cost nothing extra.
     """
     salted = _salted(rows, spread_by)
     groups = salted.groupBy(*keys).agg(*aggregates, F.collect_set(_SALT).alias(_SALT))
@@ -40,8 +46,23 @@ def salted_join(
 ) -> DataFrame:
     """Join ``many``, whose keys may be hot, with a side that has ``few`` rows for each key."""
     salted = _salted(many, spread_by)
-    copies = salted.select(*keys, _SALT).distinct().join(few.hint("merge"), list(keys))
-    return salted.join(copies.hint("merge"), [*keys, _SALT], how).drop(_SALT)
+    copies = join_with_null_keys(salted.select(*keys, _SALT).distinct(), few.hint("merge"), keys)
+    return join_with_null_keys(salted, copies.hint("merge"), [*keys, _SALT], how).drop(_SALT)
+
+
+def lookup_join(
+    many: DataFrame, few: DataFrame, keys: Sequence[str], *, spread_by: str, how: str = "inner"
+) -> DataFrame:
+    """Like ``salted_join``, for a side ``few`` that is often small, though it need not be.
+
+    That side is stored and measured first. If it can be broadcast, ``many`` is not shuffled.
+    """
+    size = Observation()
+    row_bytes = F.octet_length(F.struct("*").cast("string")) + _ROW_OVERHEAD_BYTES
+    stored = materialize(few.observe(size, F.sum(row_bytes).alias("bytes")), "lookup")
+    if (size.get.get("bytes") or 0) > BROADCAST_BYTES:
+        return salted_join(many, stored, keys, spread_by=spread_by, how=how)
+    return join_with_null_keys(many, F.broadcast(stored), keys, how)
 
 
 def join_with_null_keys(

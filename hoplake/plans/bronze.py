@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hoplake.functions.documents import element_texts, json_line
+from hoplake.functions.documents import json_line, object_texts
 from hoplake.operators import paging
 from hoplake.operators.array_files import decode_files, file_records, is_corrupt
 from hoplake.operators.validation import invalid_records, valid_records
@@ -96,7 +96,7 @@ def check_array_files(lake: Lake, files: DataFrame) -> dict[date, str | None]:
 def convert_array_files(lake: Lake, files: DataFrame) -> list[StepReport]:
     """Store the records of array files one per line, skipping and reporting corrupt files."""
     skipped = check_array_files(lake, files)
-    records = file_records(decode_files(files), element_texts(F.col("content")))
+    records = file_records(decode_files(files), object_texts(F.col("content")))
     reports = _store_texts(lake, records, skipped)
     return [replace(report, detail=skipped[report.run_date]) for report in reports]
 

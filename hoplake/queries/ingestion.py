@@ -24,9 +24,7 @@ def extract_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
 def paged_source_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each fetch as one numbered list of records, up to its first page without any."""
     responses = read_documents(spark, data_dir, "api_pages")
-    pages = paging.index_pages(responses)
-    records = paging.page_records(responses, pages, paging.required_fields)
-    return records.select(*FETCH_KEY, "record_no", "page", "position", "record.*")
+    return paging.page_listings(responses, paging.index_pages(responses))
 
 
 def page_response_audit(spark: SparkSession, data_dir: str) -> DataFrame:

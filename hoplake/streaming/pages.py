@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from hoplake.functions.documents import element_texts
 from hoplake.operators import paging
 from hoplake.operators.decoding import explode_with_position
 from hoplake.operators.dedup import unseen
@@ -60,7 +59,7 @@ def start_pages_to_bronze(
             "verdict",
             F.when(F.col("elements").isNull(), F.col("body")).alias("body"),
             F.arrays_zip(
-                element_texts(F.col("body")).alias("record"),
+                paging.record_texts().alias("record"),
                 F.col("elements")["id"].alias("id"),
                 F.transform("elements", paging.describe_problem).alias("problem"),
             ).alias("items"),

@@ -11,6 +11,7 @@ from hoplake.functions.documents import (
     TYPED_FIELDS,
     element_texts,
     json_line,
+    object_texts,
     parse_array,
     text_struct,
 )
@@ -63,9 +64,10 @@ def test_values_other_than_strings_become_their_json_text(table):
     assert fields == {str(n): text for n, text in enumerate(texts)} | {"s": "5.0E-4\n", "S": None}
 
 
-def test_a_line_holds_its_record_unchanged(table):
+@pytest.mark.parametrize("split", [element_texts, object_texts])
+def test_a_line_holds_its_record_unchanged(table, split):
     rows = table("text STRING, file STRING", [{"text": json.dumps(UNUSUAL_LISTINGS), "file": "}"}])
-    records = rows.withColumn("record", F.explode(element_texts(F.col("text"))))
+    records = rows.withColumn("record", F.explode(split(F.col("text"))))
     lines = records.select(json_line(["file"], F.col("record"))).collect()
     assert [json.loads(line) for (line,) in lines] == [
         {"file": "}", "record": record} for record in UNUSUAL_LISTINGS

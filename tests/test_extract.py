@@ -31,8 +31,8 @@ def test_records_are_numbered_across_short_pages_up_to_the_first_empty_one(table
     bodies = [listing("a"), listing("b"), listing("c")], [listing("d")], [listing("e")], []
     logged = fetch(*bodies, [listing("after the end")])
     responses = table("api_pages", logged[::-1] + logged)
-    records = paging.page_records(responses, paging.index_pages(responses), paging.required_fields)
-    assert rows_of(records.select("record_no", "page", "position", "record.id")) == [
+    records = paging.page_listings(responses, paging.index_pages(responses))
+    assert rows_of(records.select("record_no", "page", "position", "id")) == [
         (1, 1, 1, "a"),
         (2, 1, 2, "b"),
         (3, 1, 3, "c"),
@@ -41,6 +41,14 @@ def test_records_are_numbered_across_short_pages_up_to_the_first_empty_one(table
     ]
 
 
+def test_a_string_that_looks_like_a_record_stays_a_string(table):
+    elements = [listing("a"), json.dumps(listing("b")), None, 7]
+    responses = table("api_pages", fetch(elements, []))
+    records = paging.page_records(responses, paging.index_pages(responses))
+    texts = dict(rows_of(records.select("record_no", "record"))).values()
+    assert list(map(json.loads, texts)) == elements
+
+
 def test_a_fetch_longer_than_one_block_of_pages_is_walked_to_its_end(table):
     bodies = [json.dumps([listing("a"), listing("b")])] * 70_000
     bodies[68_000] = [listing("c"), listing("")]

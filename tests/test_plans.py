@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from hoplake.operators import paging
+from hoplake.operators import paging, skew
 from hoplake.operators.gold import to_gold
 from hoplake.operators.silver import to_silver
 from hoplake.queries import history, quality, silver
@@ -81,5 +81,6 @@ def test_snapshots_are_compared_with_one_shuffle_by_id(spark, odd_dir, final_pla
 
 
 @pytest.mark.parametrize("query", [quality.quality_duplicates, silver.dedup_dropped_records])
-def test_tables_that_grow_are_not_broadcast_even_while_small(spark, odd_dir, final_plan, query):
+def test_nothing_is_broadcast_beyond_the_limit(spark, odd_dir, final_plan, monkeypatch, query):
+    monkeypatch.setattr(skew, "BROADCAST_BYTES", 0)
     assert "Broadcast" not in final_plan(query(spark, odd_dir))

@@ -5,10 +5,12 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
+from hoplake.operators import skew
 from hoplake.operators.numbering import with_row_numbers, with_totals_before
-from hoplake.operators.skew import salted_join, with_group_values
+from hoplake.operators.skew import lookup_join, salted_join, with_group_values
+from hoplake.queries import quality, silver, sql
 from hoplake.session import temporary_settings
-from tests.comparing import rows_of
+from tests.comparing import assert_same_result, rows_of, run_sql
 
 
 @pytest.fixture
@@ -54,11 +56,25 @@ def test_group_values_reach_every_row_of_the_groups_that_qualify(table):
 
 
 @pytest.mark.parametrize("how", ["inner", "left"])
-def test_a_salted_join_equals_a_plain_one(table, how):
+@pytest.mark.parametrize("join", [salted_join, lookup_join])
+def test_a_join_for_hot_keys_equals_a_plain_one(table, join, how):
     many = table("key INT, n INT", ({"key": [None, 1, 1, 2][n % 4], "n": n} for n in range(99)))
     few = table("key INT, m INT", ({"key": key, "m": m} for m, key in enumerate([None, 1, 1, 3])))
-    joined = salted_join(many, few, ["key"], spread_by="n", how=how)
-    assert rows_of(joined) == rows_of(many.join(few, "key", how))
+    plain = many.join(few, many.key.eqNullSafe(few.key), how).drop(few.key)
+    assert rows_of(join(many, few, ["key"], spread_by="n", how=how)) == rows_of(plain)
+
+
+@pytest.mark.parametrize("n_rows, strategy", [(100, "BroadcastHashJoin"), (4_000, "SortMergeJoin")])
+def test_a_lookup_goes_by_its_true_size_however_well_it_compresses(spark, capsys, n_rows, strategy):
+    few = spark.range(n_rows).withColumn("text", F.repeat(F.lit("x"), 10_000))
+    lookup_join(spark.range(10), few, ["id"], spread_by="id").explain()
+    assert strategy in capsys.readouterr().out
+
+
+@pytest.mark.parametrize("query", [quality.quality_duplicates, silver.dedup_dropped_records])
+def test_results_are_the_same_when_nothing_may_be_broadcast(spark, odd_dir, monkeypatch, query):
+    monkeypatch.setattr(skew, "BROADCAST_BYTES", 0)
+    assert_same_result(query(spark, odd_dir), run_sql(odd_dir, sql.statement(query.__name__)))
 
 
 def test_one_huge_group_is_numbered_by_many_tasks(one_hot_key, largest_task_share):
