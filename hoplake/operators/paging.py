@@ -184,7 +184,8 @@ def page_listings(responses: DataFrame, pages: DataFrame) -> DataFrame:
 
 def _page_elements(responses: DataFrame, pages: DataFrame, elements: Column) -> DataFrame:
     # One shuffle of the bodies serves both to drop repeated responses and to meet the pages.
-    taken = pages.where(F.col("reached") & holds_elements()).select(*PAGE_KEY, "records_before")
+    reached = pages.where(F.col("reached") & holds_elements())
+    taken = reached.select(*PAGE_KEY, "verdict", "records_before")
     bodies = responses.select(*PAGE_KEY, "body").dropDuplicates(list(PAGE_KEY))
     joined = bodies.join(taken.hint("merge"), list(PAGE_KEY))
     return explode_with_position(joined, elements, "record").select(
