@@ -69,6 +69,7 @@ def build_parser() -> ArgumentParser:
     command("gold", _gold, _add_base, _add_run_date)
     daily = command("daily", _daily, _add_base, _add_run_date, _add_source)
     daily.add_argument("--resume", action="store_true", help="keep the layers that are finished")
+    command("check", _check, _add_base, _add_run_date, _add_data_dir)
     backfill = command("backfill", _backfill, _add_base, _add_data_dir)
     backfill.add_argument("--first", required=True, type=date.fromisoformat)
     backfill.add_argument("--last", required=True, type=date.fromisoformat)
@@ -106,7 +107,9 @@ def _add_source(parser: ArgumentParser) -> None:
     source = parser.add_mutually_exclusive_group(required=True)
     source.add_argument("--url", help="the web service; {feed_id} in it stands for the feed")
     source.add_argument("--data-dir", help="a folder whose api_pages table has logged responses")
-    parser.add_argument("--feeds", type=int, nargs="+", default=[1], help="feeds to request")
+    feeds = parser.add_mutually_exclusive_group()
+    feeds.add_argument("--feeds", type=int, nargs="+", default=[1], help="the feeds to request")
+    feeds.add_argument("--feed-table", help="Parquet whose feed_id column names those feeds")
     parser.add_argument("--connections", type=int, help="requests at a time; default: all cores")
     parser.add_argument("--strict", action="store_true", help="fail if any one feed does")
 
@@ -114,7 +117,10 @@ def _add_source(parser: ArgumentParser) -> None:
 def _source(spark: SparkSession, args: Namespace) -> DataFrame | LiveFeeds:
     if args.url is None:
         return read_documents(spark, args.data_dir, "api_pages")
-    feeds = small_table(spark, ({"feed_id": feed} for feed in args.feeds), "feed_id BIGINT")
+    if args.feed_table:
+        feeds = spark.read.parquet(args.feed_table)
+    else:
+        feeds = small_table(spark, ({"feed_id": feed} for feed in args.feeds), "feed_id BIGINT")
     return LiveFeeds(PagedService(args.url), feeds, args.connections)
 
 
@@ -141,6 +147,12 @@ def _daily(spark: SparkSession, args: Namespace) -> None:
     _print_reports(reports)
 
 
+def _check(spark: SparkSession, args: Namespace) -> None:
+    """Show the minimum row counts that a date's layers miss, and fail for a critical one."""
+    thresholds = read_table(spark, args.data_dir, "layer_thresholds")
+    jobs.run_check(spark, args.base, thresholds, args.run_date).show()
+
+
 def _backfill(spark: SparkSession, args: Namespace) -> None:
     """Build silver for a range of dates from decoded records."""
     records = read_table(spark, args.data_dir, "raw_breweries")

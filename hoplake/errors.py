@@ -13,6 +13,10 @@ class FetchError(LakeError):
     """A feed's pages could not be read up to an empty page."""
 
 
+class ThresholdError(LakeError):
+    """A stored layer has fewer rows than a critical rule demands."""
+
+
 class StepFailedError(LakeError):
     """A step failed for at least one date. ``reports`` tells what became of every date."""
 

@@ -55,7 +55,7 @@ class DurationModel:
 
 
 def flag_slow_tries(task_runs: DataFrame, recent_dates: int = 7, factor: float = 2.0) -> DataFrame:
-    """The successful tries of the ``recent_dates``, judged by a model of all earlier ones."""
+    """The successful tries of the ``recent_dates``, assessed by a model of all earlier ones."""
     dates = run_dates(task_runs)
     tries = timed_tries(task_runs.where(succeeded()), "worker_pool", "rows_in")
     tries = materialize(tries.withColumn("actual_seconds", to_seconds(F.col("micros"))), "tries")

@@ -127,7 +127,7 @@ def fetch_completion(pages: DataFrame) -> DataFrame:
     )
 
 
-def judge_fetches(pages: DataFrame) -> DataFrame:
+def assess_fetches(pages: DataFrame) -> DataFrame:
     """Each fetch's ``status``, what is wrong with it, and whether it is the one to be ``stored``.
 
     The status is 'failed' unless the fetch ended on an empty page, and else 'empty', 'invalid'
@@ -164,7 +164,7 @@ def judge_fetches(pages: DataFrame) -> DataFrame:
 
 
 def require_good_fetches(fetches: DataFrame) -> None:
-    """Raise for the first of the judged ``fetches`` that failed or holds an invalid record."""
+    """Raise for the first of the assessed ``fetches`` that failed or holds an invalid record."""
     bad = fetches.where(F.col("failure").isNotNull()).orderBy(*FETCH_KEY).first()
     if bad is not None:
         error = FetchError if bad.status == "failed" else InvalidRecordError

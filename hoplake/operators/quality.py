@@ -15,7 +15,7 @@ from hoplake.schema import GOLD_KEY, LAYERS, RECORD_FIELDS, REQUIRED_FIELDS, SIL
 
 @dataclass(frozen=True)
 class VolumeRule:
-    """When a feed's daily row count is an anomaly, judged by the median of its recent runs."""
+    """When a feed's daily row count is an anomaly, assessed by the median of its recent runs."""
 
     history: int = 7
     min_history: int = 3
@@ -31,11 +31,13 @@ class PublishRule:
     min_volume_percent: float = 50
 
 
-def per_date_and_field(records: DataFrame, measures: dict[str, list[Column]]) -> DataFrame:
+def per_date_and_field(
+    records: DataFrame, measures: dict[str, list[Column]], *more_keys: str
+) -> DataFrame:
     """One row per run date and field. All fields' aggregates share one pass over the records."""
     rows = [F.struct(F.lit(field).alias("field"), *columns) for field, columns in measures.items()]
-    measured = records.groupBy("run_date").agg(F.array(*rows).alias("fields"))
-    return measured.select("run_date", F.inline("fields"))
+    measured = records.groupBy("run_date", *more_keys).agg(F.array(*rows).alias("fields"))
+    return measured.select("run_date", *more_keys, F.inline("fields"))
 
 
 def gap_counts(field: str) -> list[Column]:
@@ -163,7 +165,7 @@ def volume_anomalies(records: DataFrame, rule: VolumeRule = VolumeRule()) -> Dat
     """The run dates on which a feed is missing, or far below or above its recent level.
 
     No grid of all feeds and dates is built. Each count is sent to its own day and to the days
-    whose baseline it is part of; a day that gets no count has a baseline of 0 and is not judged.
+    whose baseline it is part of; a day that gets no count has a baseline of 0 and is not assessed.
     """
     calendar = run_calendar(records)
     age, count, day_no = F.col("age"), F.col("count"), F.col("day_no")

@@ -2,7 +2,7 @@
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hoplake.functions.records import stored_location
@@ -12,7 +12,7 @@ from hoplake.schema import RECORD_FIELDS
 # 2**14 slots give distinct counts a standard error of 0.8%.
 _DISTINCT_SKETCH_BITS = 14
 
-# Frequent-item sketches are merged in this many tasks before they are merged into one.
+# The sketches of all input tasks are merged in this many lanes before they are merged into one.
 _MERGE_LANES = 256
 
 
@@ -45,13 +45,19 @@ def distinct_ids_by_week(sketches: DataFrame) -> DataFrame:
 def field_profile(records: DataFrame) -> DataFrame:
     """Per run date and field: nulls, empties, greatest length and estimated distinct values."""
 
-    def measures(field: str) -> list:
+    def measures(field: str) -> list[Column]:
         hashed = F.when(F.col(field).isNotNull(), F.xxhash64(field))
-        distinct = F.hll_sketch_estimate(F.hll_sketch_agg(hashed, _DISTINCT_SKETCH_BITS))
-        longest = F.max(F.length(field))
-        return [*gap_counts(field), longest.alias("max_length"), distinct.alias("approx_distinct")]
-
-    return per_date_and_field(records, {field: measures(field) for field in RECORD_FIELDS})
+        sketch = F.hll_sketch_agg(hashed, _DISTINCT_SKETCH_BITS).alias("sketch")
+        return [*gap_counts(field), F.max(F.length(field)).alias("max_length"), sketch]
+
+    all_measures = {field: measures(field) for field in RECORD_FIELDS}
+    lanes = per_date_and_field(_in_lanes(records), all_measures, "lane")
+    return lanes.groupBy("run_date", "field").agg(
+        F.sum("n_null").alias("n_null"),
+        F.sum("n_empty").alias("n_empty"),
+        F.max("max_length").alias("max_length"),
+        F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("approx_distinct"),
+    )
 
 
 def frequent_values(records: DataFrame, min_share: float = 0.003) -> DataFrame:
@@ -63,7 +69,7 @@ def frequent_values(records: DataFrame, min_share: float = 0.003) -> DataFrame:
     slots = F.lit(math.ceil(14 / min_share))
     most_values = F.lit(math.ceil(2 / min_share))
     lanes = (
-        records.withColumn("lane", F.spark_partition_id() % _MERGE_LANES)
+        _in_lanes(records)
         .groupBy("lane")
         .agg(
             F.count("*").alias("n_rows"),
@@ -91,3 +97,7 @@ def frequent_values(records: DataFrame, min_share: float = 0.003) -> DataFrame:
         .where(F.col("item").isNotNull() & (F.col("count") >= F.col("n_rows") * min_share))
         .select("field", F.col("item").alias("value"), F.col("count").alias("approx_rows"))
     )
+
+
+def _in_lanes(records: DataFrame) -> DataFrame:
+    return records.withColumn("lane", F.spark_partition_id() % _MERGE_LANES)

@@ -42,11 +42,11 @@ def extract(
 ) -> list[StepReport]:
     """Store each feed's last fully valid fetch. A date without one keeps what it had.
 
-    Every fetch is judged before any record is written. With ``strict``, a feed that has a failed
+    Every fetch is assessed before any record is written. With ``strict``, a feed that has a failed
     or invalid fetch and no valid one raises, and no record is stored at all.
     """
     pages, verdicts = paging.index_pages(responses), fetch_verdict_table(lake)
-    fetches = verdicts.read(verdicts.replace(paging.judge_fetches(pages)))
+    fetches = verdicts.read(verdicts.replace(paging.assess_fetches(pages)))
     stored = fetches.where("stored")
     if strict:
         paging.require_good_fetches(fetches.join(stored, list(DELIVERY_KEY), "left_anti"))

@@ -2,6 +2,7 @@
 
 A merge keeps the best of the stored row and the new ones under one total order, and the earliest
 ``first_seen``. So batches may come in any order, or twice, and a late old record changes nothing.
+A day's arrivals list nearly every brewery, so a merge writes the whole table as a new version.
 """
 
 from pyspark.sql import DataFrame

@@ -4,25 +4,30 @@ The run date defaults to today. A job raises ``StepFailedError`` if a step fails
 normally if there was nothing to do. A ``source`` is the live service or its logged responses.
 """
 
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hoplake.errors import StepFailedError
+from hoplake.errors import StepFailedError, ThresholdError
+from hoplake.operators.quality import check_layer_sizes
 from hoplake.plans.chain import Step, from_responses, from_service, run_layers
 from hoplake.plans.gold import build_gold
 from hoplake.plans.metrics import log_run
 from hoplake.plans.reports import StepReport, raise_on_failure
 from hoplake.plans.silver import build_silver, silver_from_records
+from hoplake.schema import LAYERS
 from hoplake.sources.lake import Lake
 from hoplake.sources.paged_fetch import LiveFeeds
+from hoplake.sources.tables import small_table
 
 
 def as_run_date(value: date | str | None) -> date:
-    """A date, given as such or as YYYY-MM-DD; today if there is none."""
+    """A date, given as such, as a moment or as YYYY-MM-DD; today if there is none."""
     if value is None:
         return date.today()
+    if isinstance(value, datetime):
+        return value.date()
     return date.fromisoformat(value) if isinstance(value, str) else value
 
 
@@ -82,6 +87,20 @@ def run_backfill(
     return silver_from_records(Lake(spark, base), in_range, days)
 
 
+def run_check(
+    spark: SparkSession, base: str, thresholds: DataFrame, run_date: date | str | None = None
+) -> DataFrame:
+    """The rules whose minimum a date's stored layers miss. A critical one raises instead."""
+    lake, day = Lake(spark, base), as_run_date(run_date)
+    counts = ({"layer": name, "n_rows": lake.layer(name).read([day]).count()} for name in LAYERS)
+    sizes = small_table(spark, counts, "layer STRING, n_rows BIGINT")
+    checked = check_layer_sizes(sizes.withColumn("run_date", F.lit(day)), thresholds)
+    missed = checked.where(~F.col("passed"))
+    if rule := missed.where(F.col("severity") == "critical").orderBy("rule_id").first():
+        raise ThresholdError(f"{rule.layer} has {rule.n_rows} of {rule.min_rows} rows for {day}")
+    return missed
+
+
 def _bronze_step(lake: Lake, source: LiveFeeds | DataFrame, strict: bool) -> Step:
     if isinstance(source, LiveFeeds):
         return from_service(lake, source, strict)

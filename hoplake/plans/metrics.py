@@ -31,7 +31,6 @@ def log_run(
         rows_out = None if report.outcome is Outcome.ALREADY_DONE else report.rows
         entries.append(
             {
-                "run_id": run_id,
                 "logged_at": logged_at,
                 "run_date": report.run_date,
                 "layer": report.layer,
@@ -42,8 +41,9 @@ def log_run(
             }
         )
         rows_so_far[report.run_date] = rows_out
-    table = small_table(lake.spark, entries, _SCHEMA)
-    table.hint("rebalance").write.parquet(lake.path(_TABLE), "append")
+    # Each run has its own folder, so that runs of different dates may end at the same time.
+    table = small_table(lake.spark, entries, _SCHEMA).drop("run_id")
+    table.hint("rebalance").write.parquet(lake.path(f"{_TABLE}/run_id={run_id}"))
     return run_id
 
 

@@ -32,8 +32,8 @@ def publish_gold(lake: Lake, records: DataFrame, rule: PublishRule = PublishRule
     logged = {row.run_date: row.asDict() for row in gate.read().collect()}
     counted = {row.run_date: row.asDict() for row in validity_counts(records).collect()}
     history = small_table(lake.spark, (logged | counted).values(), _GATE_SCHEMA)
-    judged = publish_decisions(history, rule).where(F.col("run_date").isin(list(counted)))
-    decisions = {row.run_date: row.asDict() for row in judged.collect()}
+    assessed = publish_decisions(history, rule).where(F.col("run_date").isin(list(counted)))
+    decisions = {row.run_date: row.asDict() for row in assessed.collect()}
 
     passed = [run_date for run_date, decision in decisions.items() if decision["published"]]
     lake.gold.withdraw(decisions.keys() - passed)
@@ -49,7 +49,7 @@ def served_gold(lake: Lake, as_of: date) -> DataFrame:
 
 
 def serving_status(lake: Lake) -> DataFrame:
-    """Each judged date with the date that readers get for it, and that date's total count."""
+    """Each assessed date with the date that readers get for it, and that date's total count."""
     decisions, published = gate_table(lake).read().collect(), lake.gold.dates()
     rows = (
         row.asDict() | {"served_date": _served_date(published, row.run_date)} for row in decisions

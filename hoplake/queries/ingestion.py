@@ -44,7 +44,7 @@ def validate_and_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def first_invalid_record(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accept or refuse each feed's daily delivery, naming its first bad record."""
-    return validation.judge_deliveries(read_table(spark, data_dir, "raw_breweries"))
+    return validation.assess_deliveries(read_table(spark, data_dir, "raw_breweries"))
 
 
 def bronze_json_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@ WITH
 , silver AS (
     SELECT * FROM fetched
     SEMI JOIN (
-        SELECT run_date, feed_id, max(attempt) AS attempt FROM judged WHERE status = 'valid' GROUP BY ALL
+        SELECT run_date, feed_id, max(attempt) AS attempt FROM assessed WHERE status = 'valid' GROUP BY ALL
     ) USING (run_date, feed_id, attempt)
     QUALIFY row_number() OVER (PARTITION BY run_date, id ORDER BY feed_id, page, position) = 1
 )

@@ -6,7 +6,7 @@ WITH
     FROM checked
     GROUP BY run_date
 ),
-judged AS (
+assessed AS (
     SELECT *, n_invalid * 50 <= n_rows AND n_rows * 2 >= lag(n_rows, 1, 0) OVER (ORDER BY run_date)
         AS published
     FROM dates
@@ -14,4 +14,4 @@ judged AS (
 SELECT run_date, n_rows, n_invalid, published,
     max(run_date) FILTER (published) OVER (ORDER BY run_date) AS served_date,
     arg_max(n_ids, run_date) FILTER (published) OVER (ORDER BY run_date) AS served_breweries
-FROM judged
+FROM assessed

@@ -37,7 +37,7 @@ fetched AS (
     FROM page_items JOIN fetches USING (run_date, feed_id, attempt)
     WHERE page >= 1 AND page < stop_page
 ),
-judged AS (
+assessed AS (
     SELECT run_date, feed_id, attempt, complete, count(record_no) AS n_records,
         min(record_no) FILTER (is_bad) AS first_bad,
         CASE WHEN NOT complete THEN 'failed' WHEN n_records = 0 THEN 'empty'

@@ -11,6 +11,8 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The default of 4,096 rows does not fit in memory when each row is a whole JSON file.
     "spark.sql.parquet.columnarReaderBatchSize": "256",
+    # A micro-batch or a pass of a search repeats more generated classes than the default 100.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python line of every column expression takes longer than building it.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -32,7 +32,7 @@ class DatedTable:
     writes all dates to ``_staging`` in one job and then renames each date's folder into place.
     Meanwhile the old folder waits in ``_previous``, where readers still find it, and it ends up
     in ``_replaced``; it is never deleted here. A date counts as stored once it has a success
-    marker. A table has one writer at a time.
+    marker. Different dates may be replaced at the same time; only one writer may append.
     """
 
     spark: SparkSession

@@ -20,8 +20,13 @@ BRONZE_SCHEMA = f"{BRONZE_ENVELOPE}, record MAP<STRING, STRING>"
 SILVER_SCHEMA = f"{BRONZE_ENVELOPE}, {RECORD_COLUMNS}, extra_fields MAP<STRING, STRING>"
 GOLD_SCHEMA = "run_date DATE, brewery_type STRING, state_province STRING, qtd_breweries BIGINT"
 
-# Null fields stay in the files as keys, and a damaged line stops the reader, naming its file.
-_JSON_OPTIONS = {"ignoreNullFields": "false", "mode": "FAILFAST"}
+# Null fields stay in the files as keys, times keep their microseconds, and a damaged line stops
+# the reader, naming its file.
+_JSON_OPTIONS = {
+    "ignoreNullFields": "false",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    "mode": "FAILFAST",
+}
 
 
 class Lake:

@@ -44,7 +44,7 @@ class LiveFeeds:
 
         Each wave is stored as it ends, so that a lost executor costs no finished wave and every
         later step sees the same answers. Failures are logged, not raised: one that lies beyond a
-        feed's end does not matter, and ``judge_fetches`` finds the others.
+        feed's end does not matter, and ``assess_fetches`` finds the others.
         """
         open_feeds = self.feeds.select("feed_id").distinct()
         pages, waves = range(1, 1 + self.stretch_pages), []
@@ -62,7 +62,7 @@ class LiveFeeds:
         """Every feed's numbered records as JSON text. HTTP, connection or decoding errors raise."""
         responses = self.responses(run_date)
         pages = paging.index_pages(responses)
-        paging.require_good_fetches(paging.judge_fetches(pages).where(F.col("status") == "failed"))
+        paging.require_good_fetches(paging.assess_fetches(pages).where(F.col("status") == "failed"))
         return paging.page_records(responses, pages)
 
     def _request(self, feeds: DataFrame, pages: range) -> DataFrame:

@@ -9,9 +9,6 @@ from pyspark.sql.types import StructType
 
 from hoplake.schema import INPUT_SCHEMAS
 
-# The most input that one micro-batch takes, so that a long backlog is worked off in parts.
-BYTES_PER_BATCH = 256 * 2**30
-
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table with its declared schema, which spares Spark a look at the files."""
@@ -32,12 +29,17 @@ def use_all_cores(scan: DataFrame) -> DataFrame:
     return scan if scan.rdd.getNumPartitions() >= cores else scan.repartition(cores)
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """An input table as a stream of its files, in the order in which they landed."""
+def stream_table(
+    spark: SparkSession, data_dir: str, name: str, bytes_per_batch: int = 256 * 2**30
+) -> DataFrame:
+    """An input table as a stream of its files, in the order in which they landed.
+
+    A long backlog is worked off in micro-batches of ``bytes_per_batch``, or else of one file.
+    """
     reader = spark.readStream.schema(INPUT_SCHEMAS[name])
     # A stream accepts a single file only in the form of a glob, hence the braces.
     path = f"{data_dir}/{{{name}.parquet}}"
-    return reader.option("maxBytesPerTrigger", BYTES_PER_BATCH).parquet(path)
+    return reader.option("maxBytesPerTrigger", bytes_per_batch).parquet(path)
 
 
 def small_table(spark: SparkSession, rows: Iterable[Mapping], schema: str) -> DataFrame:

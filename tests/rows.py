@@ -99,8 +99,9 @@ def land(folder: Path, name: str, rows: Iterable[dict]) -> None:
     table = folder / f"{name}.parquet"
     table.mkdir(parents=True, exist_ok=True)
     schema = to_arrow_schema(StructType.fromDDL(INPUT_SCHEMAS[name]))
-    file = table / f"part-{len(list(table.iterdir()))}.parquet"
-    pq.write_table(pa.Table.from_pylist(list(rows), schema), file)
+    file, unfinished = table / f"part-{len(list(table.iterdir()))}.parquet", table / "_landing"
+    pq.write_table(pa.Table.from_pylist(list(rows), schema), unfinished)
+    unfinished.rename(file)
 
 
 def write_tables(folder: Path, **tables: list[dict]) -> str:

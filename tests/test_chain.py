@@ -1,5 +1,7 @@
 """The three steps in a row: order, retries, restarts and the metrics that they leave."""
 
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -100,6 +102,14 @@ def test_a_restart_does_not_take_an_earlier_runs_gold_for_finished(lake, bronze_
     assert counts(lake) == [(MONDAY, 2)]
 
 
+def test_runs_for_different_dates_may_overlap(spark, lake, table):
+    responses = table("api_pages", fetch([listing("a")], []) + fetch([listing(1)], [], day=TUESDAY))
+    with ThreadPoolExecutor() as pool:
+        list(pool.map(partial(run_daily, spark, lake.base, responses), [MONDAY, TUESDAY]))
+    assert counts(lake) == [(MONDAY, 1), (TUESDAY, 1)]
+    assert read_metrics(lake).count() == 6
+
+
 def test_every_daily_run_adds_its_metrics_under_any_uri(spark, table, tmp_path):
     base = f"file://{tmp_path}/a lake/"
     listings = [listing("a"), listing("a"), listing("b")]

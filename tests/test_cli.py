@@ -1,11 +1,13 @@
 """The command line, run in the tests' session."""
 
 import json
+from functools import partial
 
 import pytest
 
 from hoplake import cli
 from hoplake.plans import current, summaries
+from hoplake.sources.http_client import PagedService
 from hoplake.streaming.monitoring import read_alerts
 from tests.comparing import rows_of
 from tests.rows import MONDAY, TUESDAY, fetch, listing, record, task_try, write_tables
@@ -18,6 +20,10 @@ def inputs(spark, tmp_path) -> str:
         api_pages=fetch([listing("a"), listing("a"), listing("b")], []),
         raw_breweries=[record(1, "a"), record(2, "b", TUESDAY)],
         task_runs=[task_try(1, "gold", try_number=2, status="failed")],
+        layer_thresholds=[
+            {"rule_id": 1, "layer": "gold", "severity": "critical", "min_rows": 1},
+            {"rule_id": 2, "layer": "silver", "severity": "warning", "min_rows": 3},
+        ],
     )
 
 
@@ -42,12 +48,25 @@ def test_the_steps_run_one_by_one_and_the_daily_job_goes_on_from_them(hoplake, l
     day = ("--base", lake.base, "--run-date", MONDAY)
     assert reports(hoplake("extract", *day, "--data-dir", inputs)) == [("bronze", "written", 3)]
     assert reports(hoplake("silver", *day)) == [("silver", "written", 2)]
+    hoplake("check", *day, "--data-dir", inputs, status=1)
     assert reports(hoplake("daily", *day, "--data-dir", inputs, "--resume")) == [
         ("bronze", "already_done", 0),
         ("silver", "already_done", 0),
         ("gold", "written", 1),
     ]
     assert "qtd_breweries: long" in hoplake("show", "gold", *day)
+    assert "warning" in hoplake("check", *day, "--data-dir", inputs)
+
+
+def test_feeds_are_named_one_by_one_or_by_a_table(hoplake, lake, inputs, monkeypatch):
+    def one_page(url: str, timeout: float) -> tuple[int, bytes]:
+        return 200, json.dumps([listing(url)] if "?page=1&" in url else []).encode()
+
+    monkeypatch.setattr(cli, "PagedService", partial(PagedService, transport=one_page))
+    extract = ("extract", "--base", lake.base, "--url", "https://directory.example/{feed_id}")
+    assert reports(hoplake(*extract, "--feeds", 4, 5)) == [("bronze", "written", 2)]
+    from_table = hoplake(*extract, "--feed-table", f"{inputs}/api_pages.parquet")
+    assert reports(from_table) == [("bronze", "written", 1)]
 
 
 def test_a_failed_step_is_reported_and_gives_status_one(hoplake, lake):

@@ -42,12 +42,12 @@ def outline(text: str) -> tuple:
 
 
 @pytest.mark.parametrize("object_type", [TEXT_FIELDS, TYPED_FIELDS, text_struct(["id"])])
-def test_texts_are_judged_as_by_a_strict_parser(table, object_type):
+def test_texts_are_assessed_as_by_a_strict_parser(table, object_type):
     texts = [*IRREGULAR_TEXTS, *damaged_texts(3_000)]
     rows = table("text STRING", ({"text": text} for text in texts))
     parsed = rows.select("text", F.inline(F.array(parse_array(F.col("text"), object_type))))
-    judged = parsed.withColumn("elements", F.transform("elements", lambda e: e.isNotNull()))
-    assert {row.text: row[1:] for row in judged.collect()} == {t: outline(t) for t in texts}
+    assessed = parsed.withColumn("elements", F.transform("elements", lambda e: e.isNotNull()))
+    assert {row.text: row[1:] for row in assessed.collect()} == {t: outline(t) for t in texts}
 
 
 @pytest.mark.parametrize("text", [None, "[NaN]", '[{"id": Infinity}]', '[],[{"id":"0"}]]'])

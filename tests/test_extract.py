@@ -53,8 +53,8 @@ def test_a_fetch_longer_than_one_block_of_pages_is_walked_to_its_end(table):
     bodies = [json.dumps([listing("a"), listing("b")])] * 70_000
     bodies[68_000] = [listing("c"), listing("")]
     pages = paging.index_pages(table("api_pages", fetch(*bodies, [])))
-    judged = paging.judge_fetches(pages).select("status", "n_records", "first_bad_record")
-    assert rows_of(judged) == [("invalid", 140_000, 136_002)]
+    assessed = paging.assess_fetches(pages).select("status", "n_records", "first_bad_record")
+    assert rows_of(assessed) == [("invalid", 140_000, 136_002)]
 
 
 def test_bronze_is_utf8_json_with_every_field_null_and_position(extract, lake):

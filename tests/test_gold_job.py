@@ -8,7 +8,7 @@ import pytest
 from hoplake.errors import StepFailedError
 from hoplake.plans.jobs import run_gold
 from tests.comparing import rows_of
-from tests.rows import MONDAY, TUESDAY, snapshot
+from tests.rows import MONDAY, TUESDAY, at, snapshot
 
 
 def test_counts_are_stored_flat_and_sorted_with_nulls_first(spark, lake, table):
@@ -21,7 +21,7 @@ def test_counts_are_stored_flat_and_sorted_with_nulls_first(spark, lake, table):
         snapshot("f", state_province=None, brewery_type="taproom"),
     ]
     lake.silver.replace(table("silver_breweries", [*listings, snapshot("g", TUESDAY)]))
-    run_gold(spark, lake.base, MONDAY)
+    run_gold(spark, lake.base, at(MONDAY, hours=6))
     files = sorted(Path(lake.gold.folder(MONDAY)).glob("*.parquet"))
     in_files = [row for file in files for row in pq.ParquetFile(file).read().to_pylist()]
     assert [tuple(row.values()) for row in in_files] == [

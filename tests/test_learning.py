@@ -48,7 +48,7 @@ def test_a_records_own_type_and_id_play_no_part_however_few_the_examples(table,
     assert first == second and first[0] == expected
 
 
-def test_every_recent_try_is_judged(spark, data_dir):
+def test_every_recent_try_is_assessed(spark, data_dir):
     scored = monitoring.predict_task_duration(spark, data_dir)
     expected = run_sql(data_dir, sql.statement("recent_tries")).drop_columns("usual_seconds")
     assert_same_result(scored.drop("predicted_seconds", "is_slow"), expected)

@@ -66,14 +66,21 @@ def test_pages_are_walked_from_one_pass_over_bodies_that_are_not_shuffled(
     assert not re.search(r"Exchange .*body", plan)
 
 
-@pytest.mark.parametrize(
-    "query", [quality.quality_presence, quality.quality_types, quality.approx_field_profile]
-)
+@pytest.mark.parametrize("query", [quality.quality_presence, quality.quality_types])
 def test_all_fields_are_checked_in_one_scan(spark, odd_dir, final_plan, query):
     plan = final_plan(query(spark, odd_dir))
     assert plan.count("FileScan") == shuffles(plan) == 1
 
 
+def test_a_profile_scans_once_and_shuffles_only_sketches(spark, odd_dir, final_plan):
+    plan = re.sub(r"#\d+", "", final_plan(quality.approx_field_profile(spark, odd_dir)))
+    assert plan.count("FileScan") == 1
+    assert re.findall(r"- Exchange (\w+\(.*?\))", plan) == [
+        "hashpartitioning(run_date, field, 8)",
+        "hashpartitioning(run_date, lane, 8)",
+    ]
+
+
 @pytest.mark.parametrize("query", [history.snapshot_changes, history.listing_gaps])
 def test_snapshots_are_compared_with_one_shuffle_by_id(spark, odd_dir, final_plan, query):
     plan = final_plan(query(spark, odd_dir))

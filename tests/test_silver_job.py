@@ -5,6 +5,7 @@ from pathlib import Path
 import pytest
 
 from hoplake.errors import StepFailedError
+from hoplake.plans.bronze import store_records
 from hoplake.plans.jobs import run_backfill, run_silver
 from hoplake.plans.silver import silver_from_records
 from tests.comparing import rows_of
@@ -82,6 +83,14 @@ def test_a_corrupt_file_is_named_and_the_old_silver_stays(spark, lake, deliver):
     assert silver(lake, "id") == [("old",)]
 
 
+def test_a_damaged_bronze_line_stops_the_job_and_names_its_file(spark, lake, table):
+    store_records(lake, table("raw_breweries", [record(1, "a")]))
+    Path(lake.bronze.folder(MONDAY), "cut.json").write_text('{"record_id": 2, "record": {"id"')
+    with pytest.raises(Exception, match="cut.json"):
+        run_silver(spark, lake.base, MONDAY)
+    assert lake.silver.dates() == []
+
+
 def test_missing_bronze_is_a_failure(spark, lake):
     with pytest.raises(StepFailedError, match="bronze is missing"):
         run_silver(spark, lake.base, MONDAY)

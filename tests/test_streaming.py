@@ -7,6 +7,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
+from hoplake.plans.jobs import run_silver
 from hoplake.queries import sql
 from hoplake.schema import PAGE_KEY
 from hoplake.sources.tables import stream_table
@@ -140,6 +141,28 @@ def test_a_count_moves_when_an_earlier_record_arrives_later(lake, follow):
     assert counts_after(record(3, "a", state="C")) == {"B": 1, "M": 0}
 
 
+def test_a_running_stream_works_off_its_backlog_and_takes_in_new_files(spark, lake, tmp_path):
+    for n in range(2):
+        land(tmp_path, "raw_breweries", [record(n, str(n))])
+    records = stream_table(spark, str(tmp_path), "raw_breweries", bytes_per_batch=1)
+    stream = gold.start_gold_counts(lake, records, every="100 milliseconds")
+    try:
+        stream.processAllAvailable()
+        land(tmp_path, "raw_breweries", [record(2, "2")])
+        stream.processAllAvailable()
+    finally:
+        stream.stop()
+    assert len(list(Path(lake.base).glob("_checkpoints/*/commits/[0-9]*"))) == 3
+    assert rows_of(lake.gold.read().select("qtd_breweries")) == [(3,)]
+
+
+def test_the_silver_job_builds_on_streamed_bronze(spark, lake, follow):
+    follow(pages.start_pages_to_bronze, "api_pages", [response(2, [listing("a", name="later")])])
+    follow(pages.start_pages_to_bronze, "api_pages", [response(1, [listing("a"), listing("")])])
+    run_silver(spark, lake.base, MONDAY)
+    assert rows_of(lake.silver.read().select("id", "name")) == [("a", "Kettle a")]
+
+
 def test_hourly_counts_take_in_records_however_late(lake, follow_odd_rows, check):
     follow_odd_rows(monitoring.start_hourly_quality, "raw_breweries", order_by="landed_at")
     check(monitoring.hourly_quality_table(lake).read(), "stream_quality_windows")

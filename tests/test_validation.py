@@ -1,6 +1,7 @@
 """Required fields of decoded records, and what happens to the records that lack them."""
 
 import json
+from datetime import datetime
 from pathlib import Path
 
 import pytest
@@ -8,7 +9,7 @@ import pytest
 from hoplake.operators.validation import require_valid
 from hoplake.plans import bronze
 from tests.comparing import rows_of
-from tests.rows import MONDAY, TUESDAY, bronze_file, listing, record
+from tests.rows import MONDAY, TUESDAY, at, bronze_file, listing, record
 
 
 def test_the_strict_form_names_the_first_bad_record_and_all_that_it_lacks(table):
@@ -35,11 +36,14 @@ def test_each_record_is_in_bronze_or_in_quarantine_also_after_a_rerun(lake, tabl
     assert store(record(1, "a", name=""), record(2, "b", TUESDAY)) == ([(2,)], [(1, None, "name")])
 
 
-def test_null_fields_are_written_as_keys(lake, table):
-    bronze.store_records(lake, table("raw_breweries", [record(1, "01", city="")]))
+def test_null_fields_are_written_as_keys_and_times_in_full(lake, table):
+    landed_at = at(MONDAY, microseconds=1)
+    records = table("raw_breweries", [record(1, "01", city="", landed_at=landed_at)])
+    bronze.store_records(lake, records)
     (file,) = Path(lake.bronze.folder(MONDAY)).glob("part-*")
-    stored = json.loads(file.read_text(encoding="utf-8"))["record"]
-    assert (stored["id"], stored["city"], stored["phone"]) == ("01", "", None)
+    line = json.loads(file.read_text(encoding="utf-8"))
+    assert [line["record"][field] for field in ("id", "city", "phone")] == ["01", "", None]
+    assert datetime.fromisoformat(line["landed_at"]) == landed_at
 
 
 def test_converting_array_files_reports_those_that_it_skips(lake, table):
