@@ -3,7 +3,8 @@
 Places become points in space, which is cut into cubic cells. A seeker looks only at the cells
 within its reach. A sparse cell shows its points. A crowded cell shows just its bounding box and
 one of its points, and is opened into smaller cells only for the seekers to whom that box is
-nearer than the nearest point seen so far. So no seeker is ever joined with a whole crowd.
+nearer than the nearest point seen so far. Listings at the very same place count as one point, and
+as one seeker.
 """
 
 from functools import reduce
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from hoplake.functions.geo import arc_km, chord_km, coordinate, globe_point
 from hoplake.functions.records import is_unknown_location
 from hoplake.operators.dedup import keep_first
-from hoplake.operators.skew import salted_join, with_group_values
+from hoplake.operators.skew import lookup_join, salted_join, with_group_values
 from hoplake.scratch import materialize
 
 _AXES = "xyz"
@@ -47,7 +48,8 @@ def suggest_locations(
     places = materialize(places, "places")
 
     unknown, placed = is_unknown_location(F.col("state_province")), F.col("point").isNotNull()
-    seekers = places.where(unknown & placed).select("id", F.col("point").alias("origin"))
+    unlocated = places.where(unknown).select("id", F.col("point").alias("origin"))
+    seekers = unlocated.select("origin").dropna().distinct()
     located = keep_first(places.where(~unknown & placed), ["point"], ["id"]).select(
         F.col("id").alias("neighbor_id"),
         F.col("state_province").alias("suggested_location"),
@@ -58,13 +60,9 @@ def suggest_locations(
         .withColumn("distance_km", arc_km(chord_km(F.col("origin"), F.col("point"))))
         .where(F.col("distance_km") <= radius_km)
     )
-    nearest = keep_first(in_reach, ["id"], [F.round("distance_km", _TIE_DIGITS), "neighbor_id"])
-    return (
-        places.where(unknown)
-        .select("id")
-        .join(nearest, "id", "left")
-        .select("id", "neighbor_id", "suggested_location", "distance_km")
-    )
+    nearest = keep_first(in_reach, ["origin"], [F.round("distance_km", _TIE_DIGITS), "neighbor_id"])
+    answers = nearest.select("origin", "neighbor_id", "suggested_location", "distance_km")
+    return lookup_join(unlocated, answers, ["origin"], spread_by="id", how="left").drop("origin")
 
 
 def _search(seekers: DataFrame, points: DataFrame, radius_km: float, cell_points: int) -> DataFrame:
@@ -79,11 +77,12 @@ def _search(seekers: DataFrame, points: DataFrame, radius_km: float, cell_points
         sparse, crowds = members.where(~crowded), members.where(crowded)
         views = sparse.withColumns({"low": F.col("point"), "high": F.col("point")})
         views = views.unionByName(_outlines(crowds, edge), allowMissingColumns=True)
-        seen = materialize(_promising(salted_join(probes, views, ["cell"], spread_by="id")), "seen")
+        in_sight = salted_join(probes, views, ["cell"], spread_by="origin")
+        seen = materialize(_promising(in_sight), "seen")
 
         is_point = F.col("subcells").isNull()
         found.append(seen.where(is_point))
-        probes = seen.select("id", "origin", "best", F.explode("subcells").alias("cell"))
+        probes = seen.select("origin", "best", F.explode("subcells").alias("cell"))
         if probes.isEmpty():
             return reduce(DataFrame.unionByName, found)
         points, edge = crowds.select(*points.columns), edge / _SPLIT
@@ -98,7 +97,7 @@ def _cells_in_reach(seekers: DataFrame, reach: float, edge: float) -> DataFrame:
     for axis in _AXES:
         first, last = (F.floor((F.col("origin")[axis] + step) / edge) for step in (-reach, reach))
         seekers = seekers.withColumn(axis, F.explode(F.sequence(first, last)))
-    return seekers.select("id", "origin", F.struct(*_AXES).alias("cell"))
+    return seekers.select("origin", F.struct(*_AXES).alias("cell"))
 
 
 def _cell_members(points: DataFrame, edge: float) -> DataFrame:
@@ -125,11 +124,11 @@ def _promising(seen: DataFrame) -> DataFrame:
     nearest_in_box = F.struct(
         *(F.least(F.greatest(origin[axis], low[axis]), high[axis]).alias(axis) for axis in _AXES)
     )
-    nearest_seen = F.min(chord_km(origin, F.col("point"))).over(Window.partitionBy("id"))
+    nearest_seen = F.min(chord_km(origin, F.col("point"))).over(Window.partitionBy("origin"))
     return (
         seen.withColumn("at_least", chord_km(origin, nearest_in_box) - _TIE_MARGIN_KM)
         .where(F.col("at_least") <= F.col("best"))
         .withColumn("best", F.least("best", nearest_seen))
         .where(F.col("at_least") <= F.col("best"))
-        .select("id", "origin", "best", "neighbor_id", "suggested_location", "point", "subcells")
+        .select("origin", "best", "neighbor_id", "suggested_location", "point", "subcells")
     )

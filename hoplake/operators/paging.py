@@ -131,7 +131,7 @@ def assess_fetches(pages: DataFrame) -> DataFrame:
     """Each fetch's ``status``, what is wrong with it, and whether it is the one to be ``stored``.
 
     The status is 'failed' unless the fetch ended on an empty page, and else 'empty', 'invalid'
-    or 'valid'. Of a feed's attempts on one date, the last valid one is stored.
+    or 'valid'. Of the few attempts that a feed has on one date, the last valid one is stored.
     """
     status = F.col("status")
     last_valid = F.max(F.when(status == "valid", F.col("attempt")))

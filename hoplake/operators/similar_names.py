@@ -22,7 +22,7 @@ _TRIGRAMS = r"(?s)(?=(...))."
 _SLACK = 1e-9
 
 
-def similar_names(listings: DataFrame, threshold: float = 0.7, tile_rows: int = 2_000) -> DataFrame:
+def similar_names(listings: DataFrame, threshold: float = 0.7, tile_rows: int = 500) -> DataFrame:
     """The pairs ``id_a`` < ``id_b`` of one city with a Jaccard ``similarity`` from ``threshold``.
 
     ``listings`` has one row per id. Where more than ``tile_rows`` names meet on one trigram, their
@@ -37,10 +37,14 @@ def similar_names(listings: DataFrame, threshold: float = 0.7, tile_rows: int =
     # The shorter name of a pair must overlap by more, so a shorter prefix of it is enough.
     short_entries = entries.where(F.col("rank") < _prefix_length(2 * bound / (1 + bound)))
     pairs = _tiled(short_entries, "short", "long").join(
-        _tiled(entries, "long", "short"), [*_BUCKET, "short_tile", "long_tile"]
+        _tiled(entries, "long", "short").hint("merge"), [*_BUCKET, "short_tile", "long_tile"]
     )
+    return _verified(pairs, threshold)
 
-    short, long = F.col("short"), F.col("long")
+
+def _verified(pairs: DataFrame, threshold: float) -> DataFrame:
+    """The candidate ``pairs`` that are similar enough, once each. Cheap tests come first."""
+    short, long, bound = F.col("short"), F.col("long"), threshold - _SLACK
     sizes = short["size"] + long["size"]
     in_order = (short["size"] < long["size"]) | (
         (short["size"] == long["size"]) & (short["id"] < long["id"])
@@ -50,13 +54,19 @@ def similar_names(listings: DataFrame, threshold: float = 0.7, tile_rows: int =
     plausible = (short["size"] >= long["size"] * bound) & (
         differing_bits <= sizes * (1 - bound) / (1 + bound)
     )
-    common = F.col("common")
+    # A pair may meet on several trigrams; only the rarest that they share reports it. Where both
+    # names begin with the same one, as copies do, the others are ruled out without an intersection.
+    gram, common, rarest = F.col("gram"), F.col("common"), short["grams"][0]
+    may_report = (rarest == gram) | (rarest != long["grams"][0])
+    intersection = F.when(short["grams"] == long["grams"], short["grams"]).otherwise(
+        F.array_intersect(short["grams"], long["grams"])
+    )
     return (
-        pairs.where(in_order & plausible)
-        .withColumn("common", F.array_intersect(short["grams"], long["grams"]))
+        pairs.where(in_order & plausible & may_report)
+        # Generated, not projected, so that Catalyst does not copy it into the filter below.
+        .withColumn("common", F.explode(F.array(intersection)))
         .withColumn("similarity", F.size(common) / (sizes - F.size(common)))
-        # A pair may meet on several trigrams; only the rarest that they share reports it.
-        .where((F.col("similarity") >= threshold) & (common[0] == F.col("gram")))
+        .where((F.col("similarity") >= threshold) & (common[0] == gram))
         .select(
             F.least(short["id"], long["id"]).alias("id_a"),
             F.greatest(short["id"], long["id"]).alias("id_b"),

@@ -48,6 +48,13 @@ def test_no_similar_pair_is_missed_in_a_crowded_city(table, brute_force, tile_ro
     assert_same_result(pairs, expected)
 
 
+def test_every_pair_in_a_large_group_of_copies_comes_once(table):
+    copies = [snapshot(str(n), name="Old Mill Brewing Company", city="Vale") for n in range(1_100)]
+    pairs = similar_names(table("silver_breweries", copies)).groupBy("id_a", "similarity").count()
+    ids = sorted(listing["id"] for listing in copies)
+    assert rows_of(pairs) == [(id_a, 1.0, len(ids) - n) for n, id_a in enumerate(ids[:-1], 1)]
+
+
 def test_the_nearest_place_is_found_in_crowds_at_the_pole_and_the_date_line(table, brute_force):
     random = Random(4)
     spots = [
