@@ -5,7 +5,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hoplake.operators.skew import salted_join, with_group_values
+from hoplake.operators.skew import lookup_join, with_group_values
 from hoplake.scratch import materialize
 
 MIN_PHONE_DIGITS = 7
@@ -60,11 +60,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     labels = merges.pop()
     while merges:
         later = labels.select(F.col("node").alias("label"), F.col("label").alias("final"))
-        merged = salted_join(merges.pop(), later, ["label"], spread_by="node", how="left")
-        labels = materialize(
-            merged.select("node", F.coalesce("final", "label").alias("label")), "labels"
-        )
-    return labels
+        merged = lookup_join(merges.pop(), later, ["label"], spread_by="node", how="left")
+        labels = merged.select("node", F.coalesce("final", "label").alias("label"))
+    return materialize(labels, "labels")
 
 
 def listing_clusters(listings: DataFrame) -> DataFrame:
