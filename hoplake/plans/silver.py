@@ -7,6 +7,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hoplake.errors import LakeError
 from hoplake.functions.documents import TEXT_FIELDS
 from hoplake.operators.array_files import decode_files, file_records
 from hoplake.operators.run_calendar import run_dates
@@ -56,7 +57,10 @@ def silver_from_records(
 
 def merge_into_silver(lake: Lake, records: DataFrame) -> list[StepReport]:
     """Add decoded records to their stored dates, where an earlier record displaces a later one."""
-    stored = lake.silver.read(run_dates(records))
+    dates = set(run_dates(records))
+    if external := lake.external_silver.dates(dates.difference(lake.silver.dates(dates))):
+        raise LakeError(f"Silver of {external[0]} is another tool's. Rebuild it from bronze first.")
+    stored = lake.silver.read(dates)
     # Stored rows are not located again: their null stands for '' and must not fall back to state.
     return _store(lake, first_per_id(_union(stored, locate(pack_extras(records)))))
 

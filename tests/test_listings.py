@@ -62,7 +62,7 @@ def test_the_nearest_place_is_found_in_crowds_at_the_pole_and_the_date_line(tabl
         *((random.gauss(10, 0.2), random.gauss(50, 0.2)) for _ in range(100)),
         *((random.uniform(-180, 180), random.uniform(89.9, 90)) for _ in range(40)),
         *((random.choice([-1, 1]) * random.uniform(179.9, 180), 0) for _ in range(20)),
-        *((random.choice([-0.01, 0, 0.01]), 0) for _ in range(30)),
+        *((random.choice([-0.01, 0, 0.01]), random.choice([0.0, -0.0])) for _ in range(30)),
     ]
     listings = [
         snapshot(

@@ -1,5 +1,6 @@
 """Streams end the same however their input is cut into batches, and wherever they are stopped."""
 
+from functools import partial
 from operator import itemgetter
 from pathlib import Path
 from random import Random
@@ -168,6 +169,13 @@ def test_hourly_counts_take_in_records_however_late(lake, follow_odd_rows, check
     check(monitoring.hourly_quality_table(lake).read(), "stream_quality_windows")
 
 
+def test_state_has_its_own_number_of_partitions(spark, lake, follow):
+    start = partial(monitoring.start_hourly_quality, state_partitions=2)
+    follow(start, "raw_breweries", [record(1, "a")])
+    assert len(list(Path(lake.base).glob("_checkpoints/*/state/0/[0-9]*"))) == 2
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+
+
 def test_no_alert_is_lost_or_repeated(lake, follow_odd_rows, check):
     follow_odd_rows(monitoring.start_failure_alerts, "task_runs")
     check(monitoring.read_alerts(lake), "stream_failure_alerts")

@@ -3,6 +3,9 @@
 from datetime import timedelta
 from pathlib import Path
 
+import pytest
+
+from hoplake.errors import LakeError
 from hoplake.plans import current, publish
 from hoplake.plans.compaction import compact_silver
 from hoplake.plans.gold import build_gold
@@ -60,6 +63,13 @@ def test_late_records_give_the_layers_of_a_fresh_build(spark, lake, table):
     assert files_of(lake, TUESDAY) == untouched
 
 
+def test_late_records_do_not_take_the_place_of_another_tools_silver(lake, table):
+    table("silver_breweries", [snapshot("a")]).write.parquet(f"{lake.silver.root}/{MONDAY}")
+    with pytest.raises(LakeError, match="another tool"):
+        absorb_late_records(lake, table("raw_breweries", [record(1, "b")]))
+    assert lake.silver.dates() == []
+
+
 def test_compaction_keeps_every_row_and_field_in_fewer_files(spark, lake, table):
     schema = "run_date DATE, id STRING, state_province STRING, taps INT"
     for part in range(4):
