@@ -10,8 +10,19 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from hoplake.errors import LakeError, StepFailedError
-from hoplake.plans import compaction, current, jobs, publish, refresh, summaries
-from hoplake.plans.reports import StepReport
+from hoplake.plans import (
+    compaction,
+    current,
+    erasure,
+    jobs,
+    publish,
+    refresh,
+    star_schema,
+    summaries,
+    typed_silver,
+)
+from hoplake.plans.reports import StepReport, raise_on_failure
+from hoplake.plans.silver import BronzeSource
 from hoplake.queries.catalog import all_queries
 from hoplake.schema import LAYERS
 from hoplake.scratch import workspace
@@ -40,6 +51,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return its exit status."""
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("hoplake").setLevel(logging.WARNING if args.quiet else logging.INFO)
     spark = build_session(f"hoplake {args.command}", args.s3_endpoint)
     try:
         with workspace(spark):
@@ -55,6 +67,7 @@ def build_parser() -> ArgumentParser:
     """The parser of all commands. A command's help is the docstring of its function."""
     parser = ArgumentParser(prog="hoplake", description=__doc__)
     parser.add_argument("--s3-endpoint", help="address of a self-hosted, S3-compatible store")
+    parser.add_argument("--quiet", action="store_true", help="log no progress, only problems")
     commands = parser.add_subparsers(dest="command", required=True)
 
     def command(name: str, run: Callable, *options: Callable) -> ArgumentParser:
@@ -65,27 +78,37 @@ def build_parser() -> ArgumentParser:
         return subparser
 
     command("extract", _extract, _add_base, _add_run_date, _add_source)
-    command("silver", _silver, _add_base, _add_run_date)
+    command("silver", _silver, _add_base, _add_run_date).add_argument(
+        "--bronze", choices=list(BronzeSource), help="the form to read; default: the first found"
+    )
     command("gold", _gold, _add_base, _add_run_date)
     daily = command("daily", _daily, _add_base, _add_run_date, _add_source)
     daily.add_argument("--resume", action="store_true", help="keep the layers that are finished")
-    command("check", _check, _add_base, _add_run_date, _add_data_dir)
+    command("check", _check, _add_base, _add_run_date, _add_data_dir, _add_output)
     backfill = command("backfill", _backfill, _add_base, _add_data_dir)
     backfill.add_argument("--first", required=True, type=date.fromisoformat)
     backfill.add_argument("--last", required=True, type=date.fromisoformat)
-    command("absorb-late", _absorb_late, _add_base, _add_data_dir)
-    command("publish", _publish, _add_base, _add_data_dir)
+    command("absorb-late", _absorb_late, _add_base, _add_data_dir, _add_output)
+    command("load", _load, _add_base, _add_data_dir, _add_keep)
+    command("publish", _publish, _add_base, _add_data_dir, _add_output)
     command("upsert", _upsert, _add_base, _add_run_date)
     command("history", _history, _add_base)
-    command("compact", _compact, _add_base, _add_run_date)
+    command("compact", _compact, _add_base, _add_run_date, _add_output)
+    command("expire", _expire, _add_base, _add_keep)
+    erase = command("erase", _erase, _add_base)
+    erase.add_argument("--ids", required=True, help="Parquet whose id column names the listings")
+    command("export", _export, _add_base, _add_run_date, _add_data_dir)
+    command("typed-silver", _typed_silver, _add_base, _add_run_date)
+    command("clean", _clean, _add_base)
+    command("star", _star, _add_base, _add_run_date)
     show = command("show", _show, _add_base, _add_run_date)
     show.add_argument("layer", choices=LAYERS)
+    show.add_argument("--version", type=int, help="default: the latest")
     stream = command("stream", _stream, _add_base, _add_data_dir)
     stream.add_argument("name", choices=STREAMS)
     stream.add_argument("--every", help="such as '1 minute'; default: stop once caught up")
-    query = command("query", _query, _add_data_dir)
+    query = command("query", _query, _add_data_dir, _add_output)
     query.add_argument("name", choices=all_queries(), metavar="name", help="one of %(choices)s")
-    query.add_argument("--output", help="a new folder for the whole result, as Parquet")
     return parser
 
 
@@ -103,6 +126,14 @@ def _add_data_dir(parser: ArgumentParser) -> None:
     parser.add_argument("--data-dir", required=True, help="the folder of the input tables")
 
 
+def _add_output(parser: ArgumentParser) -> None:
+    parser.add_argument("--output", help="a new folder for the whole result, as Parquet")
+
+
+def _add_keep(parser: ArgumentParser) -> None:
+    parser.add_argument("--keep", type=int, default=2, help="versions per date; default: 2")
+
+
 def _add_source(parser: ArgumentParser) -> None:
     source = parser.add_mutually_exclusive_group(required=True)
     source.add_argument("--url", help="the web service; {feed_id} in it stands for the feed")
@@ -132,7 +163,7 @@ def _extract(spark: SparkSession, args: Namespace) -> None:
 
 def _silver(spark: SparkSession, args: Namespace) -> None:
     """Build a date's silver from its bronze."""
-    _print_reports(jobs.run_silver(spark, args.base, args.run_date))
+    _print_reports(jobs.run_silver(spark, args.base, args.run_date, args.bronze))
 
 
 def _gold(spark: SparkSession, args: Namespace) -> None:
@@ -150,7 +181,7 @@ def _daily(spark: SparkSession, args: Namespace) -> None:
 def _check(spark: SparkSession, args: Namespace) -> None:
     """Show the minimum row counts that a date's layers miss, and fail for a critical one."""
     thresholds = read_table(spark, args.data_dir, "layer_thresholds")
-    jobs.run_check(spark, args.base, thresholds, args.run_date).show()
+    _deliver(jobs.run_check(spark, args.base, thresholds, args.run_date), args)
 
 
 def _backfill(spark: SparkSession, args: Namespace) -> None:
@@ -162,14 +193,20 @@ def _backfill(spark: SparkSession, args: Namespace) -> None:
 def _absorb_late(spark: SparkSession, args: Namespace) -> None:
     """Merge late records into silver and gold, and show counts that changed."""
     records = read_table(spark, args.data_dir, "raw_breweries")
-    refresh.absorb_late_records(Lake(spark, args.base), records).show()
+    _deliver(refresh.absorb_late_records(Lake(spark, args.base), records), args)
+
+
+def _load(spark: SparkSession, args: Namespace) -> None:
+    """Publish a silver version per landing day, and list the folders that are no longer needed."""
+    records = read_table(spark, args.data_dir, "raw_breweries")
+    _print_folders(jobs.run_load(spark, args.base, records, args.keep))
 
 
 def _publish(spark: SparkSession, args: Namespace) -> None:
     """Write gold for the dates whose records pass the quality gate, and show the latest."""
     lake = Lake(spark, args.base)
     publish.publish_gold(lake, read_table(spark, args.data_dir, "raw_breweries"))
-    publish.serving_status(lake).orderBy("run_date", ascending=False).show()
+    _deliver(publish.serving_status(lake).orderBy("run_date", ascending=False), args)
 
 
 def _upsert(spark: SparkSession, args: Namespace) -> None:
@@ -186,12 +223,51 @@ def _history(spark: SparkSession, args: Namespace) -> None:
 
 def _compact(spark: SparkSession, args: Namespace) -> None:
     """Rewrite a silver date's small files into few large ones."""
-    compaction.compact_silver(Lake(spark, args.base), [args.run_date]).show()
+    _deliver(compaction.compact_silver(Lake(spark, args.base), [args.run_date]), args)
+
+
+def _expire(spark: SparkSession, args: Namespace) -> None:
+    """Expire the old versions of all dated tables, and list the folders that may now be deleted."""
+    _print_folders(Lake(spark, args.base).expire(args.keep))
+
+
+def _erase(spark: SparkSession, args: Namespace) -> None:
+    """Erase listings from all dates, and list the old folders that must be deleted to finish."""
+    folders = erasure.erase_ids(Lake(spark, args.base), spark.read.parquet(args.ids))
+    _print_folders(folders)
+    if folders:
+        logger.warning("Erased records stay on storage until the listed folders are deleted.")
+
+
+def _export(spark: SparkSession, args: Namespace) -> None:
+    """Write a date's layers from decoded records as plain folders, for outside readers."""
+    records = read_table(spark, args.data_dir, "raw_breweries")
+    jobs.run_export(spark, args.base, records, args.run_date)
+
+
+def _typed_silver(spark: SparkSession, args: Namespace) -> None:
+    """Build a date's silver from its array files, with new source fields as typed columns."""
+    lake = Lake(spark, args.base)
+    files = lake.array_files.read([args.run_date])
+    _print_reports(raise_on_failure(typed_silver.build_typed_silver(lake, files)))
+
+
+def _clean(spark: SparkSession, args: Namespace) -> None:
+    """Rewrite the table of cleaned listings from all of silver."""
+    lake = Lake(spark, args.base)
+    summaries.store_clean_listings(lake, lake.silver.read())
+
+
+def _star(spark: SparkSession, args: Namespace) -> None:
+    """Load a date's silver into the dimensions and facts for dashboards."""
+    lake = Lake(spark, args.base)
+    star_schema.load_star(lake, lake.silver.read([args.run_date]))
 
 
 def _show(spark: SparkSession, args: Namespace) -> None:
     """Print the schema and some rows of one date in one layer."""
-    rows = Lake(spark, args.base).layer(args.layer).read([args.run_date])
+    table, day = Lake(spark, args.base).layer(args.layer), args.run_date
+    rows = table.read([day]) if args.version is None else table.read_versions({day: args.version})
     rows.printSchema()
     rows.show()
 
@@ -205,13 +281,21 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
 
 def _query(spark: SparkSession, args: Namespace) -> None:
     """Run a report or job over the input tables, and show or store its result."""
-    result = all_queries()[args.name](spark, args.data_dir)
+    _deliver(all_queries()[args.name](spark, args.data_dir), args)
+
+
+def _deliver(result: DataFrame, args: Namespace) -> None:
     if args.output:
         result.write.parquet(args.output)
     else:
         result.show()
 
 
+def _print_folders(folders: Iterable[str]) -> None:
+    for folder in folders:
+        print(json.dumps({"unneeded_folder": folder}))
+
+
 def _print_reports(reports: Iterable[StepReport]) -> None:
     for report in reports:
         print(json.dumps(asdict(report), default=str))

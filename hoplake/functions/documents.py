@@ -1,13 +1,16 @@
 """JSON texts that should be arrays of objects, but may turn out to be anything.
 
-A regular text is read with ``from_json``. Only one that it refuses is parsed again as a VARIANT,
-which is several times slower but takes any JSON value and so can tell what is wrong.
+All are read with ``from_json``. That would turn a number into a double and spell it anew, so
+numbers are first made into marked strings, and the marks are taken off afterwards. A value thus
+has the same text whichever way it is read, and a number keeps its digits as they were written.
 """
 
+import uuid
 from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 JSON_KINDS = ("array", "boolean", "number", "object", "string")
 
@@ -15,11 +18,21 @@ JSON_KINDS = ("array", "boolean", "number", "object", "string")
 TEXT_FIELDS = "map<string, string>"
 TYPED_FIELDS = "map<string, variant>"
 
-# The values other than [] by which a service can say "nothing more", as Spark prints them.
-_EMPTY_VALUES = ("{}", '""', "0", "0.0", "-0.0", "false", "null")
-
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# The tokens of JSON. Integers other than -0 come through a parser unchanged.
+_SPACE = r"[ \t\r\n]*+"
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_EXPONENT = r"(?:[eE][+-]?[0-9]++)?+"
+_NUMBER = rf"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+{_EXPONENT}"
+_INTEGER = r"(?:0|-?[1-9][0-9]*+)(?![.eE])"
+
+# The values by which a service can say "nothing more".
+_EMPTY = rf'\[{_SPACE}\]|\{{{_SPACE}\}}|""|-?0(?:\.0++)?+{_EXPONENT}|false|null'
+_UP_TO_NEXT_NUMBER = rf'\G((?:[^"0-9-]++|{_STRING}|{_INTEGER})*+)({_NUMBER})(?={_SPACE}[,\]}}])'
+# No input can be expected to hold this.
+_MARK = uuid.uuid4().hex
+
 
 def text_struct(keys: Iterable[str]) -> str:
     """The type that reads ``keys`` of an object: strings unescaped, other values as JSON text."""
@@ -34,31 +47,51 @@ def parse_array(text: Column, object_type: str) -> Column:
     * ``elements``: an array's elements as ``object_type``, with null for each that is no object.
       Null if the value is no array.
 
-    ``object_type`` is a map type, or a struct type that has an ``id``.
+    ``object_type`` is a map type, or a ``text_struct`` that has an ``id``.
     """
 
-    def regular(objects: Column) -> Column:
-        return F.when(objects.isNotNull(), _outcome(F.lit(True), F.size(objects) == 0, objects))
+    def elements(source: Column) -> Column:
+        return F.coalesce(_parse_objects(source, object_type), _parse_mixed(source, object_type))
 
-    def irregular(value: Column) -> Column:
-        elements = F.try_variant_get(value, "$", f"array<{object_type}>")
-        is_empty = F.coalesce(F.to_json(value).isin(*_EMPTY_VALUES), F.lit(False))
-        return _outcome(value.isNotNull(), is_empty, elements)
+    def outcome(source: Column, objects: Column) -> Column:
+        is_empty = F.coalesce(source.rlike(rf"\A{_SPACE}(?:{_EMPTY}){_SPACE}\z"), F.lit(False))
+        is_json = objects.isNotNull() | _is_one_value(source)
+        return F.struct(
+            is_json.alias("is_json"), is_empty.alias("is_empty"), objects.alias("elements")
+        )
 
-    return F.coalesce(
-        _let(_parse_objects(text, object_type), regular), _let(_parse_value(text), irregular)
-    )
+    def read(source: Column) -> Column:
+        if object_type == TYPED_FIELDS:
+            return elements(source)
+        restore = _restore_map if object_type == TEXT_FIELDS else _struct_restorer(object_type)
+        return _keeping_numbers(source, elements, lambda found: F.transform(found, restore))
 
+    return let(text, lambda source: let(read(source), lambda objects: outcome(source, objects)))
 
-def element_texts(array_text: Column) -> Column:
-    """The elements of any JSON array, each as one line of JSON."""
-    values = F.try_variant_get(F.try_parse_json(array_text), "$", "array<variant>")
-    return F.transform(values, lambda value: F.to_json(value))
+
+def object_fields(object_text: Column) -> Column:
+    """The keys of a JSON object as a map: strings unescaped, and other values as JSON text."""
+    return _keeping_numbers(object_text, lambda text: F.from_json(text, TEXT_FIELDS), _restore_map)
 
 
 def object_texts(array_text: Column) -> Column:
-    """Like ``element_texts`` and much faster, for an array known to hold only objects."""
-    return F.from_json(array_text, "array<string>")
+    """The elements of a JSON array: strings unescaped, and other values as one line of JSON."""
+    return _keeping_numbers(array_text, _split, lambda texts: F.transform(texts, _restore))
+
+
+def element_texts(array_text: Column) -> Column:
+    """The elements of a JSON array, each as one line of JSON, strings and nulls too."""
+
+    def as_json(text: Column, outline: Column) -> Column:
+        return F.when(outline.isNull() | (outline == ""), json_string(text)).otherwise(text)
+
+    return F.zip_with(object_texts(array_text), _outlines(array_text), as_json)
+
+
+def json_string(text: Column) -> Column:
+    """A text as a JSON string, or null as ``null``."""
+    in_array = F.to_json(F.array(text))
+    return F.substring(in_array, 2, F.length(in_array) - 2)
 
 
 def json_line(envelope: Iterable[str], record_text: Column) -> Column:
@@ -83,60 +116,84 @@ def json_kind(variant_type: Column) -> Column:
     )
 
 
-def _outcome(is_json: Column, is_empty: Column, elements: Column) -> Column:
-    return F.struct(
-        is_json.alias("is_json"), is_empty.alias("is_empty"), elements.alias("elements")
-    )
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once however often it is referred to.
+
+    Columns should enter ``use`` this way too: inside it, an alias of the same select hides them.
+    """
+    return F.transform(F.array(value), use)[0]
 
 
 def _sealed(text: Column) -> tuple[Column, Column]:
     """``text`` as the first element of an array whose second holds a seal, and that seal.
 
-    Spark's parsers stop after the first value and ignore what follows. The seal, which is the
+    Spark's parser stops after the first value and ignores what follows. The seal, which is the
     text's own hash, lands in second place only if exactly one value came before it.
     """
     seal = F.xxhash64(text).cast("string")
     return F.concat(F.lit("["), text, F.lit(',[{"id":"'), seal, F.lit('"}]]')), seal
 
 
+def _is_one_value(text: Column) -> Column:
+    sealed, seal = _sealed(text)
+    return F.get(_split(sealed), 1).eqNullSafe(F.format_string('[{"id":"%s"}]', seal))
+
+
 def _parse_objects(text: Column, object_type: str) -> Column:
-    """The elements of ``text`` if it is one array of objects and nulls; else null."""
+    """The elements of ``text``, in one pass, if it is one array of objects and nulls; else null."""
     sealed, seal = _sealed(text)
 
     def unseal(parsed: Column) -> Column:
-        intact = F.get(F.get(parsed, 1), 0)["id"].cast("string") == seal
-        objects = F.get(parsed, 0)
-        if object_type == TEXT_FIELDS:
-            objects = _with_plain_fractions(objects, text)
-        return F.when(intact, objects)
+        return F.when(F.get(F.get(parsed, 1), 0)["id"].cast("string") == seal, F.get(parsed, 0))
 
-    return _let(F.from_json(sealed, f"array<array<{object_type}>>", _STRICT_JSON), unseal)
+    return let(F.from_json(sealed, f"array<array<{object_type}>>", _STRICT_JSON), unseal)
 
 
-def _parse_value(text: Column) -> Column:
-    """The one JSON value that ``text`` holds; null if it holds none, part of one, or more."""
-    sealed, seal = _sealed(text)
+def _parse_mixed(text: Column, object_type: str) -> Column:
+    """The elements of ``text``, one by one, if it is one array of any values; else null."""
+    objects = F.zip_with(
+        _split(text),
+        _outlines(text),
+        lambda item, outline: F.when(outline.startswith("{"), F.from_json(item, object_type)),
+    )
+    return F.when(text.rlike(rf"\A{_SPACE}\[") & _is_one_value(text), objects)
 
-    def unseal(parsed: Column) -> Column:
-        intact = F.try_variant_get(parsed, "$[1][0].id", "string") == seal
-        return F.when(intact, F.try_variant_get(parsed, "$[0]", "variant"))
 
-    return _let(F.try_parse_json(sealed), unseal)
+def _split(array_text: Column) -> Column:
+    return F.from_json(array_text, "array<string>", _STRICT_JSON)
 
 
-def _with_plain_fractions(objects: Column, text: Column) -> Column:
-    """Give a number such as 0.0005 its text back, which ``from_json`` has turned into 5.0E-4."""
+def _outlines(array_text: Column) -> Column:
+    """The elements with all strings emptied, so that none can pass for another kind of value."""
+    return _split(F.regexp_replace(array_text, _STRING, '""'))
 
-    def restore(fields: Column, plain: Column) -> Column:
-        return F.transform_values(
-            fields, lambda key, value: F.coalesce(F.when(value.like("%E-_"), plain[key]), value)
-        )
 
-    as_written = F.try_variant_get(F.try_parse_json(text), "$", f"array<{TEXT_FIELDS}>")
-    restored = F.when(text.contains("0.000"), F.zip_with(objects, as_written, restore))
-    return F.coalesce(restored, objects)
+def _keeping_numbers(
+    text: Column, parse: Callable[[Column], Column], restore: Callable[[Column], Column]
+) -> Column:
+    """``parse`` a text with its numbers marked, and ``restore`` the result if there were any."""
 
+    def read(marked: Column, has_marks: Column) -> Column:
+        return let(parse(marked), lambda value: F.when(has_marks, restore(value)).otherwise(value))
 
-def _let(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)``, with ``value`` computed once however often it is referred to."""
-    return F.transform(F.array(value), use)[0]
+    def mark_and_read(plain: Column) -> Column:
+        marking = F.regexp_replace(plain, _UP_TO_NEXT_NUMBER, f'$1"{_MARK}$2"')
+        return let(marking, lambda marked: read(marked, marked != plain))
+
+    return let(text, mark_and_read)
+
+
+def _restore(value: Column) -> Column:
+    unmarked = F.regexp_replace(value, rf'"{_MARK}([^"]*+)"|\A{_MARK}', "$1")
+    return F.when(value.contains(_MARK), unmarked).otherwise(value)
+
+
+def _restore_map(fields: Column) -> Column:
+    return F.transform_values(fields, lambda _, value: _restore(value))
+
+
+def _struct_restorer(struct_type: str) -> Callable[[Column], Column]:
+    names = StructType.fromDDL(struct_type).names
+    return lambda fields: F.when(
+        fields.isNotNull(), F.struct(*(_restore(fields[name]).alias(name) for name in names))
+    )

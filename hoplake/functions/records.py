@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from hoplake.schema import REQUIRED_FIELDS, UNKNOWN_LOCATION
 
+MIN_PHONE_DIGITS = 7
+
 
 def is_missing(value: Column) -> Column:
     """Whether a value is null or ''. Nothing is trimmed, so ' ', 0 and false are present."""
@@ -53,6 +55,12 @@ def is_unknown_location(location: Column) -> Column:
     return is_missing(F.trim(location)) | (location == UNKNOWN_LOCATION)
 
 
+def phone_digits() -> Column:
+    """The ASCII digits of ``phone``; null if they are too few to be a number."""
+    digits = F.regexp_replace("phone", "[^0-9]+", "")
+    return F.when(F.length(digits) >= MIN_PHONE_DIGITS, digits)
+
+
 def differing_fields(other: Column, fields: Iterable[str]) -> Column:
     """The ``fields`` in which the row differs from the struct ``other``; null equals null."""
     return names_where({field: ~F.col(field).eqNullSafe(other[field]) for field in fields})

@@ -2,10 +2,6 @@
 
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexer
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,47 +12,76 @@ from hoplake.scratch import materialize
 # Planned breweries tend to have no address yet, and closed ones no way to reach them.
 _TELLING_GAPS = ("address_1", "longitude", "phone", "website_url")
 
-_VOCABULARY_SIZE = 2**16
+# Every word and pattern of gaps counts as if this many ordinary listings had it too. So one that
+# only a few breweries have says little.
+_PRIOR_LISTINGS = 10
+
+_CLUES = ["words", "gaps"]
 
 
 @dataclass(frozen=True)
 class TypeModel:
-    """A naive Bayes classifier; ``stages`` is None if there was nothing to learn from."""
+    """Naive Bayes as two stored tables, so that there may be any number of words and types.
+
+    ``by_gaps`` has each type's ``chance`` given a pattern of gaps. ``by_word`` has the logarithm of
+    the factor by which a word raises it, only for the types that the word was seen with.
+    """
 
-    stages: PipelineModel | None
+    by_gaps: DataFrame
+    by_word: DataFrame
 
     @classmethod
     def fit(cls, listings: DataFrame) -> "TypeModel":
         """Learn from the listings that have a type."""
-        typed = listings.where(~is_missing(F.col("brewery_type")))
-        examples = materialize(typed.select("brewery_type", _clues().alias("clues")), "examples")
-        if examples.isEmpty():
-            return cls(None)
-        labels = StringIndexer(inputCol="brewery_type", outputCol="label").fit(examples)
-        # A word that only one brewery has says nothing about others, unless it is all there is.
-        words = CountVectorizer(
-            inputCol="clues",
-            outputCol="features",
-            vocabSize=_VOCABULARY_SIZE,
-            minDF=min(2, len(labels.labels)),
-            binary=True,
-        )
-        trained = Pipeline(stages=[words, NaiveBayes()]).fit(labels.transform(examples))
-        names = IndexToString(
-            inputCol="prediction", outputCol="predicted_type", labels=labels.labels
+        typed = listings.where(~is_missing(F.col("brewery_type"))).withColumns(_clues())
+        examples = materialize(typed.select(F.col("brewery_type").alias("type"), *_CLUES), "examples")
+        ordinary = F.count("*") * _PRIOR_LISTINGS / max(examples.count(), 1)
+        types = examples.groupBy("type").agg(ordinary.alias("ordinary"))
+
+        patterns = F.explode(F.sequence(F.lit(0), F.lit(2 ** len(_TELLING_GAPS) - 1))).alias("gaps")
+        weights = (
+            examples.select("type", "gaps", F.lit(1.0).alias("weight"))
+            .union(types.select("type", patterns, "ordinary"))
+            .groupBy("gaps", "type")
+            .agg(F.sum("weight").alias("weight"))
         )
-        return cls(PipelineModel([*trained.stages, names]))
+        totals = F.broadcast(weights.groupBy("gaps").agg(F.sum("weight").alias("total")))
+        chance = (F.col("weight") / F.col("total")).alias("chance")
+        by_gaps = weights.join(totals, "gaps").select("gaps", "type", chance)
+
+        uses = examples.select("type", F.explode("words").alias("word")).groupBy("word", "type")
+        gain = F.log1p(F.col("count") / F.col("ordinary")).alias("gain")
+        by_word = lookup_join(uses.count(), types, ["type"], spread_by="word")
+        by_word = by_word.select("word", "type", gain)
+        return cls(materialize(by_gaps, "type-by-gaps"), materialize(by_word, "type-by-word"))
 
     def predict(self, records: DataFrame) -> DataFrame:
-        """Add ``predicted_type`` and its ``confidence``. The record's own type is not used."""
-        if self.stages is None:
-            nothing = F.lit(None)
-            return records.withColumns(
-                {"predicted_type": nothing.cast("string"), "confidence": nothing.cast("double")}
-            )
-        scored = self.stages.transform(records.withColumn("clues", _clues()))
-        confidence = F.array_max(vector_to_array(F.col("probability")))
-        return scored.select(*records.columns, "predicted_type", confidence.alias("confidence"))
+        """Add ``predicted_type`` and its ``confidence``, both null if nothing was learned.
+
+        The record's own type is not used, and records with the same clues are scored once.
+        """
+        described = records.withColumns(_clues() | {"spread": F.xxhash64(*records.columns)})
+        described = materialize(described, "described")
+        verdicts = self._verdicts(described.select(*_CLUES).distinct())
+        predicted = lookup_join(described, verdicts, _CLUES, spread_by="spread", how="left")
+        return predicted.select(*records.columns, "predicted_type", "confidence")
+
+    def _verdicts(self, cases: DataFrame) -> DataFrame:
+        """The winner is a type that one of the words speaks for, or the likeliest by the gaps."""
+        words = cases.withColumn("word", F.explode("words"))
+        votes = lookup_join(words, self.by_word, ["word"], spread_by="words").drop("word")
+        likeliest = F.max(F.struct("chance", "type"))["type"].alias("type")
+        favourites = self.by_gaps.groupBy("gaps").agg(likeliest, F.lit(0.0).alias("gain"))
+        votes = votes.unionByName(cases.join(F.broadcast(favourites), "gaps"))
+        gains = votes.groupBy(*_CLUES, "type").agg(F.sum("gain").alias("gain"))
+        scored = lookup_join(gains, self.by_gaps, ["gaps", "type"], spread_by="words")
+        winner = F.max(F.struct(F.log("chance") + F.col("gain"), "type"))["type"]
+        # Held below the largest double. The types that no word speaks for keep their chance.
+        odds = F.col("chance") * F.exp(F.least("gain", F.lit(700.0)))
+        others = F.greatest(1 - F.sum("chance"), F.lit(0.0))
+        return scored.groupBy(*_CLUES).agg(
+            winner.alias("predicted_type"), (F.max(odds) / (F.sum(odds) + others)).alias("confidence")
+        )
 
 
 def untyped_or_new(records: DataFrame, silver: DataFrame) -> DataFrame:
@@ -69,10 +94,7 @@ def untyped_or_new(records: DataFrame, silver: DataFrame) -> DataFrame:
     return marked.where(is_missing(F.col("brewery_type")) | F.col("is_new")).drop("is_new")
 
 
-def _clues() -> Column:
+def _clues() -> dict[str, Column]:
     words = F.regexp_extract_all(F.lower(F.coalesce("name", F.lit(""))), F.lit(r"[\p{L}\p{N}]+"), 0)
-    gaps = (
-        F.when(is_missing(F.trim(field)), f"no {field}").otherwise(f"has {field}")
-        for field in _TELLING_GAPS
-    )
-    return F.concat(words, F.array(*gaps))
+    gaps = (is_missing(F.trim(field)).cast("int") * 2**n for n, field in enumerate(_TELLING_GAPS))
+    return {"words": F.sort_array(F.array_distinct(words)), "gaps": sum(gaps)}

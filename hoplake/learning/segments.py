@@ -1,68 +1,86 @@
 """Segments of locations with a similar mix of brewery types, by k-means on the gold counts."""
 
-from collections.abc import Sequence
-
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from hoplake.errors import LakeError
+from hoplake.operators.numbering import with_row_numbers
+from hoplake.operators.skew import lookup_join
 from hoplake.scratch import materialize
 
-# A centre has one number per type, so a table with more types than this is refused.
-MAX_TYPES = 10_000
-
 _SEEDS = range(20)
+# Each pass of k-means lowers the cost or is the last, so it comes to rest without a limit.
+_UNTIL_AT_REST = {"tol": 1e-9, "maxIter": 2**31 - 1}
 
 
 def segment_locations(gold: DataFrame, k: int = 4, min_breweries: int = 5) -> DataFrame:
     """Each location of one date's ``gold`` with its ``segment`` and ``distance`` from its centre.
 
-    There are ``k`` segments, or one for each distinct mix if there are fewer of those.
+    There are ``k`` segments, or one for each distinct mix if there are fewer of those. Mixes are
+    sparse, so there may be any number of types.
     """
-    counts = gold.dropna(subset=["brewery_type", "state_province"])
-    mixes = materialize(_type_mixes(materialize(counts, "counts"), min_breweries), "mixes")
-    distances = F.array(*(_distance(F.col("mix"), centre) for centre in _centres(mixes, k)))
-    nearest = F.array_min("distances")
-    return mixes.withColumn("distances", distances.cast("array<double>")).select(
-        "state_province",
-        "n_breweries",
-        (F.array_position("distances", nearest) - 1).cast("int").alias("segment"),
-        nearest.alias("distance"),
-    )
+    counts = gold.dropna(subset=["brewery_type", "state_province"]).where("qtd_breweries > 0")
+    counts = materialize(counts, "counts")
+    types = counts.select("brewery_type").distinct()
+    types = materialize(types.withColumn("tag", F.monotonically_increasing_id()), "types")
+    numbered = with_row_numbers(types, [], "tag", "type_no").drop("tag")
+    counts = lookup_join(counts, numbered, ["brewery_type"], spread_by="state_province")
+    mixes = materialize(_type_mixes(counts, min_breweries), "mixes")
+    return _with_distances(materialize(_assign(mixes, types.count(), k), "segments"))
 
 
 def _type_mixes(counts: DataFrame, min_breweries: int) -> DataFrame:
-    types = sorted(row[0] for row in counts.select("brewery_type").distinct().head(MAX_TYPES + 1))
-    if len(types) > MAX_TYPES:
-        raise LakeError(f"Locations cannot be segmented by more than {MAX_TYPES} types")
+    held, total = F.sort_array(F.collect_list(F.struct("type_no", "qtd_breweries"))), F.col("total")
     locations = counts.groupBy("state_province").agg(
-        F.sum("qtd_breweries").alias("n_breweries"),
-        F.map_from_entries(F.collect_list(F.struct("brewery_type", "qtd_breweries"))).alias("n"),
+        F.sum("qtd_breweries").alias("total"), held.alias("held")
     )
-    mix = F.transform(
-        F.lit(types).cast("array<string>"),
-        lambda name: F.coalesce(F.col("n")[name], F.lit(0)) / F.col("n_breweries"),
+    return locations.where(total >= min_breweries).select(
+        "state_province",
+        total.alias("n_breweries"),
+        F.col("held.type_no").alias("types"),
+        F.transform("held.qtd_breweries", lambda count: count / total).alias("shares"),
     )
-    large_enough = locations.where(F.col("n_breweries") >= min_breweries)
-    return large_enough.select("state_province", "n_breweries", mix.alias("mix"))
 
 
-def _centres(mixes: DataFrame, k: int) -> list[list[float]]:
-    """Centres at which k-means has come to rest with no segment empty, in a stable order."""
-    distinct = mixes.select("mix").distinct().head(k + 1)
-    if len(distinct) <= k:
-        return sorted(row.mix for row in distinct)
-    points = mixes.select(array_to_vector(F.col("mix")).alias("features"))
+def _assign(mixes: DataFrame, n_types: int, k: int) -> DataFrame:
+    """Add each mix's ``segment`` from a run of k-means that has left no segment empty."""
+    k = mixes.select("types", "shares").distinct().limit(k).count()
+    if k < 2:
+        return mixes.withColumn("segment", F.lit(0))
+    points = mixes.withColumn("features", _sparse_vector(n_types + 1, "types", "shares"))
     for seed in _SEEDS:
-        model = KMeans(k=k, seed=seed, tol=1e-9, maxIter=1_000).fit(points)
-        centres = model.clusterCenters()
-        if len(centres) == k and all(model.summary.clusterSizes):
-            return sorted(centre.tolist() for centre in centres)
+        model = KMeans(k=k, seed=seed, predictionCol="segment", **_UNTIL_AT_REST).fit(points)
+        if sum(map(bool, model.summary.clusterSizes)) == k:
+            return model.transform(points).drop("features")
     raise LakeError(f"k-means left a segment empty from each of {len(_SEEDS)} starts")
 
 
-def _distance(mix: Column, centre: Sequence[float]) -> Column:
-    squares = F.zip_with(mix, F.lit(list(centre)), lambda a, b: (a - b) * (a - b))
-    return F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
+def _sparse_vector(size: int, indices: str, values: str) -> Column:
+    """Built through the JSON form of a vector, the only way to one that needs no Python."""
+    parts = {"type": F.lit(0), "size": F.lit(size), "indices": F.col(indices), "values": F.col(values)}
+    vector = F.struct(*(part.alias(name) for name, part in parts.items())).alias("vector")
+    holder = StructType([StructField("vector", VectorUDT())])
+    return F.from_json(F.to_json(F.struct(vector)), holder)["vector"]
+
+
+def _with_distances(segments: DataFrame) -> DataFrame:
+    """The distance of each mix from the mean of its segment, summed over its own types first."""
+    sizes = F.broadcast(segments.groupBy("segment").agg(F.count("*").alias("n_locations")))
+    entries = segments.select(
+        "state_province", "n_breweries", "segment", F.inline(F.arrays_zip("types", "shares"))
+    )
+    sums = entries.groupBy("segment", "types").agg(F.sum("shares").alias("sum")).join(sizes, "segment")
+    centres = sums.select("segment", "types", (F.col("sum") / F.col("n_locations")).alias("mean"))
+    squares, n_types = F.sum(F.col("mean") ** 2), F.count("*")
+    whole = centres.groupBy("segment").agg(squares.alias("squares"), n_types.alias("n_types"))
+    compared = lookup_join(entries, centres, ["segment", "types"], spread_by="state_province")
+    own = F.sum((F.col("shares") - F.col("mean")) ** 2)
+    lacked = F.when(n_types < F.max("n_types"), F.max("squares") - squares)
+    return (
+        compared.join(F.broadcast(whole), "segment")
+        .groupBy("state_province", "n_breweries", "segment")
+        .agg(F.sqrt(own + F.greatest(lacked, F.lit(0.0))).alias("distance"))
+    )

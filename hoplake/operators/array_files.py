@@ -3,11 +3,20 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hoplake.functions.documents import JSON_KINDS, TYPED_FIELDS, is_blank, json_kind, text_struct
+from hoplake.functions.documents import (
+    JSON_KINDS,
+    TEXT_FIELDS,
+    TYPED_FIELDS,
+    is_blank,
+    json_kind,
+    object_texts,
+    text_struct,
+)
 from hoplake.functions.records import names_where
-from hoplake.operators.decoding import decode_arrays, explode_with_position
+from hoplake.operators.decoding import decode_arrays
 from hoplake.operators.run_calendar import run_calendar
 from hoplake.schema import DELIVERY_KEY
+from hoplake.scratch import materialize
 
 # The cheapest type that still tells an object from any other element.
 _ANY_OBJECT = text_struct(["id"])
@@ -40,11 +49,21 @@ def decode_files(files: DataFrame, object_type: str = _ANY_OBJECT) -> DataFrame:
     )
 
 
-def file_records(decoded: DataFrame, array: Column | str = "elements") -> DataFrame:
-    """One row per ``record`` of the sound files, with the file's identity and a ``position``."""
-    origin = [name for name in ("file_id", "source_file", "feed_id") if name in decoded.columns]
-    exploded = explode_with_position(decoded.where(F.col("verdict") == "ok"), array, "record")
-    return exploded.select("run_date", *origin, "position", "record")
+def split_files(files: DataFrame, as_text: bool = False) -> tuple[DataFrame, DataFrame]:
+    """Each file's ``verdict``, and each ``record`` of the sound ones with its ``position``.
+
+    Both are stored by one pass over the files. A record is a map of its fields, or ``as_text``
+    one line of JSON.
+    """
+    origin = [name for name in ("file_id", "source_file", "feed_id") if name in files.columns]
+    decoded = decode_files(files, _ANY_OBJECT if as_text else TEXT_FIELDS)
+    array = object_texts(F.col("content")) if as_text else F.col("elements")
+    items = F.posexplode_outer(F.when(F.col("verdict") == "ok", array)).alias("index", "record")
+    rows = materialize(decoded.select("run_date", *origin, "verdict", items), "file-records")
+    index = F.col("index")
+    verdicts = rows.where(index.isNull() | (index == 0)).drop("index", "record")
+    records = rows.where(index >= 0).withColumn("position", index + 1).drop("index", "verdict")
+    return verdicts, records
 
 
 def audit_files(files: DataFrame) -> DataFrame:
@@ -70,7 +89,8 @@ def infer_schema(files: DataFrame) -> DataFrame:
 
 def field_kinds(files: DataFrame) -> DataFrame:
     """The counts and JSON kinds of each date's keys. A record without keys has a null ``field``."""
-    records = file_records(decode_files(files, TYPED_FIELDS))
+    sound = decode_files(files, TYPED_FIELDS).where(F.col("verdict") == "ok")
+    records = sound.select("run_date", F.explode("elements").alias("record"))
     values = records.select("run_date", F.explode_outer("record").alias("field", "value"))
     types = values.withColumn("type", F.schema_of_variant("value"))
     tallies = types.groupBy("run_date", "field", json_kind(F.col("type")).alias("kind")).count()

@@ -5,22 +5,17 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hoplake.functions.records import phone_digits
 from hoplake.operators.skew import lookup_join, with_group_values
 from hoplake.scratch import materialize
 
-MIN_PHONE_DIGITS = 7
-
 
 def contact_links(listings: DataFrame) -> DataFrame:
     """Links ``a``-``b`` that connect all ids with the same phone or website.
 
     Each id is linked to the lowest id that shares the value: n - 1 links for n ids, not all pairs.
     """
-    digits = F.regexp_replace("phone", "[^0-9]+", "")
-    website = F.lower(F.trim("website_url"))
-    contacts = F.array(
-        F.when(F.length(digits) >= MIN_PHONE_DIGITS, digits), F.nullif(website, F.lit(""))
-    )
+    contacts = F.array(phone_digits(), F.nullif(F.lower(F.trim("website_url")), F.lit("")))
     shared = with_group_values(
         listings.select("id", F.posexplode(contacts).alias("kind", "contact")).dropna(),
         ["kind", "contact"],

@@ -33,24 +33,37 @@ def request_outcomes(responses: DataFrame) -> DataFrame:
     )
 
 
-def overlapping_pages(records: DataFrame) -> DataFrame:
-    """The deliveries that list an id on several pages.
+def overlapping_pages(records: DataFrame, resent_share: float = 0.8) -> DataFrame:
+    """The deliveries that list an id more than once, each with the likely ``cause``.
 
-    An id on just two neighbouring pages has ``shifted``: the directory changed while it was being
-    paged, which loses records as easily as it repeats them. Any other was ``resent``.
+    A feed was 'resent' if ``resent_share`` of its ids are repeated, and their last records form a
+    second run after their first ones. Otherwise, ids on two neighbouring pages have 'shifted': the
+    directory changed while it was paged, which loses records as easily as it repeats them. What
+    remains are plain 'repeats'.
     """
-    distance = F.col("distance")
+    repeated = F.col("first") < F.col("last")
+    first, last = (F.when(repeated, F.col(name).cast("double")) for name in ("first", "last"))
+    # Comparing the two runs by their spread keeps a few stray repeats from hiding a second one.
+    two_runs = F.avg(last) - F.avg(first) > F.stddev_pop(first) + F.stddev_pop(last)
+    resent = (F.count(first) >= resent_share * F.count("*")) & two_runs
+    n_shifted = F.when(resent, 0).otherwise(F.count_if(F.col("pages_apart") == 1))
+    cause = F.when(resent, "resent").when(n_shifted > 0, "shifted").otherwise("repeats")
     return (
         records.where(~is_missing(F.col("id")))
         .groupBy(*DELIVERY_KEY, "id")
-        .agg((F.max("page").cast("long") - F.min("page")).alias("distance"))
+        .agg(
+            F.min("record_id").alias("first"),
+            F.max("record_id").alias("last"),
+            (F.max("page").cast("long") - F.min("page")).alias("pages_apart"),
+        )
         .groupBy(*DELIVERY_KEY)
         .agg(
             F.count("*").alias("n_ids"),
-            F.count_if(distance == 1).alias("n_shifted"),
-            F.count_if(distance > 1).alias("n_resent"),
+            F.count(first).alias("n_repeated"),
+            n_shifted.alias("n_shifted"),
+            cause.alias("cause"),
         )
-        .where(F.col("n_shifted") + F.col("n_resent") > 0)
+        .where(F.col("n_repeated") > 0)
     )
 
 

@@ -7,12 +7,13 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hoplake.functions.documents import json_line, object_texts
+from hoplake.functions.documents import json_line
 from hoplake.operators import paging
-from hoplake.operators.array_files import decode_files, file_records, is_corrupt
+from hoplake.operators.array_files import is_corrupt, split_files
 from hoplake.operators.validation import invalid_records, valid_records
 from hoplake.plans.reports import Outcome, StepReport, store_layer
 from hoplake.schema import ARRIVAL_ORDER, ARRIVAL_TIMES, DELIVERY_KEY, FETCH_KEY, INPUT_SCHEMAS
+from hoplake.scratch import workspace
 from hoplake.sources.dated_table import DatedTable
 from hoplake.sources.lake import Lake
 
@@ -84,20 +85,29 @@ def store_or_quarantine(lake: Lake, records: DataFrame) -> list[StepReport]:
     return reports
 
 
-def check_array_files(lake: Lake, files: DataFrame) -> dict[date, str | None]:
-    """Store each file's verdict. For each date, name a corrupt file, or None if it has none."""
-    name = F.col("source_file" if "source_file" in files.columns else "file_id").cast("string")
+def records_received(lake: Lake, dates: Iterable[date]) -> dict[date, int]:
+    """How many records the fetches held that each date's last run looked at, refused ones too."""
+    return dict(fetch_verdict_table(lake).read(dates).groupBy("run_date").sum("n_records").collect())
+
+
+def open_array_files(
+    lake: Lake, files: DataFrame, as_text: bool = False
+) -> tuple[DataFrame, dict[date, str | None]]:
+    """Store each file's verdict. Return the sound files' records, and a corrupt file per date."""
+    verdicts, records = split_files(files, as_text)
+    names = (F.col(name) for name in ("file_id", "source_file") if name in files.columns)
     table = file_verdict_table(lake)
-    dates = table.replace(decode_files(files).select("run_date", name.alias("file"), "verdict"))
+    verdicts = verdicts.select("run_date", F.concat_ws(" at ", *names).alias("file"), "verdict")
     problem = F.when(is_corrupt(), F.format_string("file %s: %s", "file", "verdict"))
-    return _problems_by_date(table.read(dates).withColumn("problem", problem))
+    stored = table.read(table.replace(verdicts))
+    return records, _problems_by_date(stored.withColumn("problem", problem))
 
 
 def convert_array_files(lake: Lake, files: DataFrame) -> list[StepReport]:
     """Store the records of array files one per line, skipping and reporting corrupt files."""
-    skipped = check_array_files(lake, files)
-    records = file_records(decode_files(files), object_texts(F.col("content")))
-    reports = _store_texts(lake, records, skipped)
+    with workspace(lake.spark):
+        records, skipped = open_array_files(lake, files, as_text=True)
+        reports = _store_texts(lake, records, skipped)
     return [replace(report, detail=skipped[report.run_date]) for report in reports]
 
 

@@ -94,13 +94,12 @@ def _on(rows: DataFrame, dates: list[date]) -> DataFrame:
 
 
 def _finished(lake: Lake, layer: str, dates: set[date]) -> set[date]:
-    """The dates that ``layer`` holds in full, and not from before its input was last replaced."""
-    table = lake.layer(layer)
-    stored = table.dates(dates)
+    """The dates that ``layer`` holds, built from the version that the layer before it has now."""
+    stored = lake.layer(layer).versions(dates)
     if layer == LAYERS[0]:
         return set(stored)
-    source = lake.layer(LAYERS[LAYERS.index(layer) - 1])
-    return {day for day in stored if table.stored_at(day) >= source.stored_at(day)}
+    inputs = lake.labels(LAYERS[LAYERS.index(layer) - 1], stored)
+    return {day for day, label in inputs.items() if stored[day].source == label}
 
 
 def _with_retries(step: Step, dates: list[date], retries: int) -> list[StepReport]:

@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hoplake.operators.skew import join_with_null_keys
+from hoplake.operators.skew import join_with_null_keys, lookup_join
 from hoplake.scratch import materialize
 from hoplake.sources.lake import Lake
 
@@ -19,17 +19,17 @@ def compact_silver(
     """Compact the given dates, or all, and return each folder's rows and files before and after.
 
     A folder gets as many files as its rows call for, but never more than it had, and a large one
-    is written by as many tasks. The old files stay in place until the new ones are complete.
+    is written by as many tasks. Readers get the old files until the new ones are complete.
     """
-    dates = lake.silver.dates(dates)
+    dates = lake.silver.versions(dates)
     before = materialize(folder_sizes(lake.silver.read(dates)), "folder-sizes")
     if not before.isEmpty():
-        silver = lake.silver.with_stored_schema(dates)
+        silver = lake.silver.with_schema(lake.silver.stored_schema(dates))
+        silver = silver.built_from(lambda day: dates[day].source)
         n_files = F.least(F.ceil(F.col("n_rows") / rows_per_file), F.col("n_files"))
         large = before.select(*_FOLDER, n_files.alias("_files")).where(F.col("_files") > 1)
         file_number = F.pmod(F.xxhash64("id"), F.col("_files"))
-        # There is at most one large folder for every rows_per_file rows.
-        rows = join_with_null_keys(silver.read(dates), F.broadcast(large), _FOLDER, "left")
+        rows = lookup_join(silver.read(dates), large, _FOLDER, spread_by="id", how="left")
         silver.as_partitioned().replace(rows.repartition(*_FOLDER, file_number).drop("_files"))
 
     after = folder_sizes(lake.silver.read(dates)).withColumnRenamed("n_files", "files_after")

@@ -2,7 +2,7 @@
 
 A merge keeps the best of the stored row and the new ones under one total order, and the earliest
 ``first_seen``. So batches may come in any order, or twice, and a late old record changes nothing.
-A day's arrivals list nearly every brewery, so a merge writes the whole table as a new version.
+Only the batch is shuffled and written; it meets the stored rows when parts are folded or read.
 """
 
 from pyspark.sql import DataFrame
@@ -12,34 +12,35 @@ from hoplake.functions.clock import utc_day
 from hoplake.functions.records import is_missing
 from hoplake.operators.silver import locate
 from hoplake.schema import RECORD_COLUMNS, RECORD_FIELDS
-from hoplake.scratch import materialize_parts
+from hoplake.scratch import materialize_parts, workspace
 from hoplake.sources.lake import Lake
-from hoplake.sources.snapshot_table import SnapshotTable
+from hoplake.sources.merged_table import MergedTable
 
 _SCHEMA = f"{RECORD_COLUMNS}, run_date DATE, record_id BIGINT, first_seen DATE"
 _ROW = (*(field for field in RECORD_FIELDS if field != "id"), "run_date", "record_id")
 
 
-def current_table(lake: Lake) -> SnapshotTable:
+def current_table(lake: Lake) -> MergedTable:
     """The table of current rows. ``record_id`` is null for a row that came from silver."""
-    return lake.snapshot_table("silver/current_breweries", _SCHEMA)
+    return MergedTable(lake.spark, lake.path("silver/current_breweries"), _SCHEMA, _best_per_id)
 
 
-def merge_silver(table: SnapshotTable, silver: DataFrame) -> None:
+def merge_silver(table: MergedTable, silver: DataFrame) -> None:
     """Merge silver rows, which beat decoded records of the same run date."""
-    _merge(table, _candidates(silver.withColumn("record_id", F.lit(None).cast("long"))))
+    table.merge(_candidates(silver.withColumn("record_id", F.lit(None).cast("long"))))
 
 
-def merge_records(table: SnapshotTable, records: DataFrame) -> None:
+def merge_records(table: MergedTable, records: DataFrame) -> None:
     """Merge decoded records as one batch."""
-    _merge(table, _candidates(locate(records)))
+    table.merge(_candidates(locate(records)))
 
 
-def merge_daily_arrivals(table: SnapshotTable, records: DataFrame) -> None:
+def merge_daily_arrivals(table: MergedTable, records: DataFrame) -> None:
     """Merge decoded records in one batch per UTC day of ``landed_at``, reading them only once."""
     arrivals = locate(records).withColumn("landed_on", utc_day("landed_at"))
-    for batch in materialize_parts(_candidates(arrivals, "landed_on"), "landed_on"):
-        _merge(table, batch)
+    with workspace(table.spark):
+        for batch in materialize_parts(_candidates(arrivals, "landed_on"), "landed_on").values():
+            table.merge(batch)
 
 
 def _candidates(rows: DataFrame, *kept: str) -> DataFrame:
@@ -47,15 +48,10 @@ def _candidates(rows: DataFrame, *kept: str) -> DataFrame:
     return identified.select("id", *_ROW, F.col("run_date").alias("first_seen"), *kept)
 
 
-def _merge(table: SnapshotTable, candidates: DataFrame) -> None:
+def _best_per_id(candidates: DataFrame) -> DataFrame:
     precedence = F.struct(-F.unix_date("run_date"), "record_id")
-    merged = (
-        table.read()
-        .unionByName(candidates)
-        .groupBy("id")
-        .agg(
-            F.min_by(F.struct(*_ROW), precedence).alias("winner"),
-            F.min("first_seen").alias("first_seen"),
-        )
+    merged = candidates.groupBy("id").agg(
+        F.min_by(F.struct(*_ROW), precedence).alias("winner"),
+        F.min("first_seen").alias("first_seen"),
     )
-    table.write(merged.select("id", "winner.*", "first_seen"))
+    return merged.select("id", "winner.*", "first_seen")

@@ -14,14 +14,15 @@ from hoplake.sources.lake import Lake
 def build_gold(lake: Lake, dates: Iterable[date]) -> list[StepReport]:
     """Build ``dates`` from stored silver. An empty date is skipped, and a missing one fails."""
     dates = set(dates)
-    own = lake.silver.dates(dates)
+    own = lake.labels("silver", dates)
     external = lake.external_silver.dates(dates.difference(own))
     missing = failures("gold", dict.fromkeys(dates.difference(own, external), "silver is missing"))
     if not own and not external:
         return in_date_order(missing)
     sources = [lake.silver.read(own), *map(lake.external_silver.read, external)]
     silver = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), sources)
-    return in_date_order(gold_from_silver(lake, silver, own + external) + missing)
+    built = store_layer("gold", lake.gold.built_from(own.get), to_gold(silver), [*own, *external])
+    return in_date_order(built + missing)
 
 
 def gold_from_silver(lake: Lake, silver: DataFrame, dates: Iterable[date] = ()) -> list[StepReport]:

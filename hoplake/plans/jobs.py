@@ -11,11 +11,14 @@ from pyspark.sql import functions as F
 
 from hoplake.errors import StepFailedError, ThresholdError
 from hoplake.operators.quality import check_layer_sizes
+from hoplake.plans.bronze import records_received
 from hoplake.plans.chain import Step, from_responses, from_service, run_layers
+from hoplake.plans.export import export_layers
 from hoplake.plans.gold import build_gold
 from hoplake.plans.metrics import log_run
+from hoplake.plans.refresh import load_landing_days
 from hoplake.plans.reports import StepReport, raise_on_failure
-from hoplake.plans.silver import build_silver, silver_from_records
+from hoplake.plans.silver import BronzeSource, build_silver, find_source, silver_from_records
 from hoplake.schema import LAYERS
 from hoplake.sources.lake import Lake
 from hoplake.sources.paged_fetch import LiveFeeds
@@ -44,10 +47,14 @@ def run_extract(
 
 
 def run_silver(
-    spark: SparkSession, base: str, run_date: date | str | None = None
+    spark: SparkSession,
+    base: str,
+    run_date: date | str | None = None,
+    bronze: BronzeSource | None = None,
 ) -> list[StepReport]:
-    """Replace a date's silver from its stored bronze."""
-    return raise_on_failure(build_silver(Lake(spark, base), [as_run_date(run_date)]))
+    """Replace a date's silver from one form of its ``bronze``, by default the first that has it."""
+    lake, day = Lake(spark, base), as_run_date(run_date)
+    return raise_on_failure(build_silver(lake, [day], bronze or find_source(lake, day)))
 
 
 def run_gold(
@@ -66,17 +73,34 @@ def run_daily(
     resume: bool = False,
 ) -> list[StepReport]:
     """Take a date from its responses to gold, and append each step's figures to the metrics."""
-    lake = Lake(spark, base)
-    step = _bronze_step(lake, source, strict)
+    lake, days = Lake(spark, base), [as_run_date(run_date)]
     try:
-        reports = run_layers(lake, [as_run_date(run_date)], step, resume=resume)
+        reports = run_layers(lake, days, _bronze_step(lake, source, strict), resume=resume)
     except StepFailedError as error:
-        log_run(lake, error.reports)
+        log_run(lake, error.reports, records_received(lake, days))
         raise
-    log_run(lake, reports)
+    log_run(lake, reports, records_received(lake, days))
     return raise_on_failure(reports)
 
 
+def run_load(spark: SparkSession, base: str, records: DataFrame, keep: int = 2) -> list[str]:
+    """Publish a silver version per landing day of ``records``, and keep each date's last few.
+
+    Returns the folders that earlier runs wrote and that no remaining version needs.
+    """
+    lake = Lake(spark, base)
+    load_landing_days(lake, records)
+    return lake.silver.expire(keep)
+
+
+def run_export(
+    spark: SparkSession, base: str, records: DataFrame, run_date: date | str | None = None
+) -> None:
+    """Write a date's three layers under ``base`` as plain folders, for readers outside the lake."""
+    day = as_run_date(run_date)
+    export_layers(spark, base, records.where(F.col("run_date") == day), [day])
+
+
 def run_backfill(
     spark: SparkSession, base: str, records: DataFrame, first: date | str, last: date | str
 ) -> list[StepReport]:

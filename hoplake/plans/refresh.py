@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hoplake.functions.clock import utc_day
 from hoplake.operators.gold import compare_counts
 from hoplake.plans.gold import build_gold
 from hoplake.plans.reports import StepReport, in_date_order, written_dates
 from hoplake.plans.silver import merge_into_silver, silver_from_files
-from hoplake.scratch import materialize
+from hoplake.scratch import materialize_parts, workspace
 from hoplake.sources.lake import Lake
 
 
@@ -22,8 +23,27 @@ def absorb_late_records(lake: Lake, records: DataFrame) -> DataFrame:
 
     Only the dates of these records are read or written, and merging them again changes nothing.
     """
-    dates = written_dates(merge_into_silver(lake, records))
-    before = materialize(lake.gold.read(dates), "gold-before")
+    dates = merge_into_silver(lake, records)
+    before = lake.gold.read(dates)
     build_gold(lake, dates)
     compared = compare_counts(before, lake.gold.read(dates))
     return compared.where(F.col("qtd_before") != F.col("qtd_after"))
+
+
+def load_landing_days(lake: Lake, records: DataFrame) -> None:
+    """Merge decoded records into silver in one batch per UTC day of ``landed_at``, earliest first.
+
+    A batch gives each of its run dates a version whose source is that day. A date that has had
+    the batch is left alone, so a stopped load can simply be started again. Pass whole days only.
+    """
+    landed = records.withColumn("landed_on", utc_day("landed_at").cast("string"))
+    due: dict[str, list] = {}
+    for run_date, days in landed.groupBy("run_date").agg(F.collect_set("landed_on")).collect():
+        loaded = {version.source for version in lake.silver.log(run_date).history()}
+        for day in set(days) - loaded:
+            due.setdefault(day, []).append(run_date)
+    with workspace(lake.spark):
+        batches = materialize_parts(landed.where(F.col("landed_on").isin(list(due))), "landed_on")
+        for day, batch in batches.items():
+            new = batch.where(F.col("run_date").isin(due[day]))
+            merge_into_silver(lake, new, dict.fromkeys(due[day], day).get)

@@ -43,6 +43,7 @@ def store_layer(
     layer: str, table: DatedTable, rows: DataFrame, expected: Iterable[date] = (), **counted: Column
 ) -> list[StepReport]:
     """Replace the dates that ``rows`` has; report the other ``expected`` ones as empty."""
+    logger.info("Writing %s to %s", layer, table.root)
     started = time.monotonic()
     written = table.replace(rows, **counted)
     seconds = time.monotonic() - started

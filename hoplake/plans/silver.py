@@ -1,86 +1,118 @@
 """Building silver: Parquet by run date and location, with one row per id."""
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from datetime import date
-from functools import partial, reduce
+from enum import StrEnum
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hoplake.errors import LakeError
-from hoplake.functions.documents import TEXT_FIELDS
-from hoplake.operators.array_files import decode_files, file_records
 from hoplake.operators.run_calendar import run_dates
-from hoplake.operators.silver import first_per_id, locate, pack_extras, to_silver, unpack_records
-from hoplake.plans.bronze import check_array_files
+from hoplake.operators.silver import pack_extras, to_silver, unpack_records
+from hoplake.operators.skew import join_with_null_keys, lookup_join
+from hoplake.plans.bronze import open_array_files
 from hoplake.plans.reports import StepReport, failures, in_date_order, store_layer
-from hoplake.schema import UNKNOWN_LOCATION
+from hoplake.schema import ARRIVAL_ORDER, DELIVERY_KEY, FETCH_KEY, SILVER_KEY, UNKNOWN_LOCATION
+from hoplake.scratch import materialize, workspace
 from hoplake.sources.lake import Lake
 
-_union = partial(DataFrame.unionByName, allowMissingColumns=True)
+SourceOf = Callable[[date], str | None] | None
 
 
-def build_silver(lake: Lake, dates: Iterable[date]) -> list[StepReport]:
-    """Build ``dates`` from all that bronze holds for them, as JSON Lines or as array files.
+class BronzeSource(StrEnum):
+    """The forms in which bronze can hold a date, from the most thoroughly checked down."""
 
-    A date fails, and keeps its old silver, if it has no bronze or one of its files is corrupt.
+    RECORDS = "records"
+    FILES = "files"
+    STREAM = "stream"
+
+
+def find_source(lake: Lake, run_date: date) -> BronzeSource:
+    """The first form of bronze that has the date. The others are never mixed in."""
+    holding = (source for source in BronzeSource if _stored_dates(lake, source, [run_date]))
+    return next(holding, BronzeSource.RECORDS)
+
+
+def build_silver(
+    lake: Lake, dates: Iterable[date], source: BronzeSource = BronzeSource.RECORDS
+) -> list[StepReport]:
+    """Build ``dates`` from one form of bronze: stored records, array files or streamed pages.
+
+    Of files and streamed fetches, only each feed's latest counts. A date fails, and keeps its old
+    silver, if that bronze lacks it or one of its current files is corrupt.
     """
     dates = list(dates)
-    sources, found, problems = [], set(), {}
-    for table in (lake.bronze, lake.streamed_bronze):
-        if stored := table.dates(dates):
-            sources.append(table.read(stored).drop(*table.partition_by))
-            found.update(stored)
-    if stored := lake.array_files.dates(dates):
-        files = lake.array_files.read(stored)
-        problems = check_array_files(lake, files)
-        sources.append(file_records(decode_files(files, TEXT_FIELDS)))
-        found.update(stored)
-    problems = {day: problems.get(day) if day in found else "bronze is missing" for day in dates}
-    if not sources:
-        return failures("silver", problems)
-    return _store_sound_dates(lake, reduce(_union, sources), problems)
-
-
-def silver_from_files(lake: Lake, files: DataFrame) -> list[StepReport]:
+    found = _stored_dates(lake, source, dates)
+    missing = failures("silver", {day: "bronze is missing" for day in dates if day not in found})
+    if not found:
+        return missing
+    if source == BronzeSource.FILES:
+        built = silver_from_files(lake, lake.array_files.read(found), found)
+    elif source == BronzeSource.STREAM:
+        bronze = _last_attempts(lake.streamed_bronze.read(found))
+        built = silver_from_records(lake, unpack_records(bronze), found)
+    else:
+        labels, bronze = lake.labels("bronze", found), lake.bronze.read(found)
+        built = silver_from_records(lake, unpack_records(bronze), found, labels.get)
+    return in_date_order(built + missing)
+
+
+def silver_from_files(lake: Lake, files: DataFrame, dates: Iterable[date] = ()) -> list[StepReport]:
     """Build the dates of array files that are given as rows. A corrupt file fails its own date."""
-    problems = check_array_files(lake, files)
-    return _store_sound_dates(lake, file_records(decode_files(files, TEXT_FIELDS)), problems)
+    with workspace(lake.spark):
+        records, problems = open_array_files(lake, files)
+        refused = {day: problem for day, problem in problems.items() if problem}
+        sound = [day for day in {*problems, *dates} if day not in refused]
+        records = unpack_records(records.where(F.col("run_date").isin(sound)))
+        built = silver_from_records(lake, records, sound)
+    return in_date_order(built + failures("silver", refused))
 
 
 def silver_from_records(
-    lake: Lake, records: DataFrame, dates: Iterable[date] = ()
+    lake: Lake, records: DataFrame, dates: Iterable[date] = (), source_of: SourceOf = None
 ) -> list[StepReport]:
     """Build the dates of decoded records, and report those of ``dates`` without any as empty."""
-    return _store(lake, to_silver(pack_extras(records)), dates)
-
-
-def merge_into_silver(lake: Lake, records: DataFrame) -> list[StepReport]:
-    """Add decoded records to their stored dates, where an earlier record displaces a later one."""
-    dates = set(run_dates(records))
-    if external := lake.external_silver.dates(dates.difference(lake.silver.dates(dates))):
-        raise LakeError(f"Silver of {external[0]} is another tool's. Rebuild it from bronze first.")
-    stored = lake.silver.read(dates)
-    # Stored rows are not located again: their null stands for '' and must not fall back to state.
-    return _store(lake, first_per_id(_union(stored, locate(pack_extras(records)))))
-
-
-def _store_sound_dates(
-    lake: Lake, bronze: DataFrame, problems: dict[date, str | None]
-) -> list[StepReport]:
-    sound = [day for day, problem in problems.items() if problem is None]
-    refused = {day: problem for day, problem in problems.items() if problem is not None}
-    records = unpack_records(bronze.where(F.col("run_date").isin(sound)))
-    return in_date_order(silver_from_records(lake, records, sound) + failures("silver", refused))
-
-
-def _store(lake: Lake, silver: DataFrame, dates: Iterable[date] = ()) -> list[StepReport]:
     location = F.col("state_province")
     return store_layer(
         "silver",
-        lake.silver,
-        silver,
+        lake.silver.built_from(source_of),
+        to_silver(pack_extras(records)),
         dates,
         null_location_rows=location.isNull(),
         unknown_location_rows=location == UNKNOWN_LOCATION,
     )
+
+
+def merge_into_silver(lake: Lake, records: DataFrame, source_of: SourceOf = None) -> list[date]:
+    """Give each date of decoded records a new version, in which the earliest of each id stands.
+
+    Of the stored rows only the keys are read. New ids are added as new files, and a location's
+    files are rewritten only if one of its rows is displaced.
+    """
+    dates = run_dates(records)
+    if external := lake.external_silver.dates(set(dates).difference(lake.silver.dates(dates))):
+        raise LakeError(f"Silver of {external[0]} is another tool's. Rebuild it from bronze first.")
+    with workspace(lake.spark):
+        stored, rank = lake.silver.read(dates), F.struct(*ARRIVAL_ORDER)
+        arrivals = materialize(to_silver(pack_extras(records)), "arrivals")
+        arrivals = stored.limit(0).unionByName(arrivals, allowMissingColumns=True)
+        challengers = arrivals.select(*SILVER_KEY, rank.alias("challenger"))
+        holders = join_with_null_keys(stored, challengers, SILVER_KEY).select(
+            *SILVER_KEY, "state_province", (F.col("challenger") < rank).alias("displaced")
+        )
+        holders = materialize(holders, "holders")
+        fresh = join_with_null_keys(arrivals, holders.where("not displaced"), SILVER_KEY, "anti")
+        silver = lake.silver.built_from(source_of)
+        silver.update(holders.where("displaced"), fresh, SILVER_KEY, dates)
+    return dates
+
+
+def _stored_dates(lake: Lake, source: BronzeSource, dates: list[date]) -> list[date]:
+    stores = dict(zip(BronzeSource, (lake.bronze, lake.array_files, lake.streamed_bronze)))
+    return stores[source].dates(dates)
+
+
+def _last_attempts(streamed: DataFrame) -> DataFrame:
+    last = streamed.groupBy(*DELIVERY_KEY).agg(F.max("attempt").alias("attempt"))
+    return lookup_join(streamed, last, FETCH_KEY, spread_by="page", how="left_semi")

@@ -2,8 +2,11 @@
 
 from pyspark.sql import DataFrame
 
+from hoplake.functions.geo import COORDINATE_LIMITS
+from hoplake.operators.cleaning import clean_listings
 from hoplake.operators.history import validity_periods
 from hoplake.operators.sketches import id_sketches
+from hoplake.schema import RECORD_FIELDS
 from hoplake.sources.dated_table import DatedTable
 from hoplake.sources.lake import Lake
 from hoplake.sources.snapshot_table import SnapshotTable
@@ -31,3 +34,14 @@ def id_sketch_table(lake: Lake) -> DatedTable:
 def store_id_sketches(lake: Lake, records: DataFrame) -> None:
     """Replace the sketches of the dates that ``records`` has."""
     id_sketch_table(lake).replace(id_sketches(records))
+
+
+def clean_listing_table(lake: Lake) -> DatedTable:
+    """Silver's rows as analysts want them."""
+    fields = (f"{f} {'DOUBLE' if f in COORDINATE_LIMITS else 'STRING'}" for f in RECORD_FIELDS)
+    return lake.table("silver/clean_listings", f"run_date DATE, {', '.join(fields)}, n_rejected INT")
+
+
+def store_clean_listings(lake: Lake, silver: DataFrame) -> None:
+    """Replace the cleaned dates. Spellings are chosen over all dates that ``silver`` has."""
+    clean_listing_table(lake).as_partitioned().replace(clean_listings(silver))

@@ -15,11 +15,23 @@ from hoplake.queries import (
     quality,
     silver,
     streams,
+    upkeep,
 )
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-_MODULES = (layers, ingestion, silver, gold, quality, monitoring, history, listings, streams)
+_MODULES = (
+    layers,
+    ingestion,
+    silver,
+    gold,
+    quality,
+    monitoring,
+    history,
+    listings,
+    upkeep,
+    streams,
+)
 
 
 def all_queries() -> dict[str, Query]:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hoplake.functions.documents import TEXT_FIELDS, text_struct
+from hoplake.functions.documents import object_fields, text_struct
 from hoplake.operators import array_files, paging, validation
 from hoplake.operators.silver import preview_records
 from hoplake.plans import bronze
@@ -70,7 +70,7 @@ def bronze_to_json_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = Lake.scratch(spark)
     bronze.convert_array_files(lake, _current_files(spark, data_dir))
     lines = lake.bronze.with_schema(f"{BRONZE_ENVELOPE}, record STRING").read()
-    return lines.withColumn("fields", F.from_json("record", TEXT_FIELDS)).select(
+    return lines.withColumn("fields", object_fields(F.col("record"))).select(
         "file_id",
         "position",
         "run_date",

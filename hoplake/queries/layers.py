@@ -12,7 +12,7 @@ from hoplake.plans.gold import build_gold, gold_from_silver
 from hoplake.plans.metrics import log_run, read_metrics
 from hoplake.plans.refresh import absorb_late_records, rebuild_from_files
 from hoplake.plans.reports import written_dates
-from hoplake.plans.silver import build_silver, silver_from_records
+from hoplake.plans.silver import BronzeSource, build_silver, silver_from_records
 from hoplake.schema import GOLD_KEY, RECORD_FIELDS
 from hoplake.sources.lake import Lake
 from hoplake.sources.tables import read_documents, read_table
@@ -27,9 +27,9 @@ def daily_lake_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def transform_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the silver job on the current array files. A date with a corrupt file gets no silver."""
-    lake, files = Lake.scratch(spark), read_table(spark, data_dir, "bronze_files")
-    lake.array_files.add(current_files(files))
-    build_silver(lake, run_dates(files))
+    lake, files = Lake.scratch(spark), read_documents(spark, data_dir, "bronze_files")
+    lake.array_files.add(files)
+    build_silver(lake, run_dates(files), BronzeSource.FILES)
     return lake.silver.read().select("run_date", *RECORD_FIELDS)
 
 

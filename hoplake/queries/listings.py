@@ -1,5 +1,7 @@
 """Cleaning up the directory itself: double listings, missing locations and missing types."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,22 +13,23 @@ from hoplake.operators.gold import to_gold
 from hoplake.operators.nearest import suggest_locations
 from hoplake.operators.run_calendar import run_dates
 from hoplake.operators.similar_names import similar_names
+from hoplake.scratch import materialize_step
 from hoplake.sources.tables import read_table
 
 
 def duplicate_listing_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ids that belong to one business through shared phones or websites."""
-    return listing_clusters(_listings(spark, data_dir))
+    return _match(listing_clusters, spark, data_dir)
 
 
 def similar_name_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Likely double listings: different ids in one city with nearly the same name."""
-    return similar_names(_listings(spark, data_dir))
+    return _match(similar_names, spark, data_dir)
 
 
 def nearest_location_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """A location for each brewery without one, from the nearest brewery that has one."""
-    return suggest_locations(_listings(spark, data_dir))
+    return _match(suggest_locations, spark, data_dir)
 
 
 def predict_brewery_type(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,8 +44,10 @@ def location_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Four segments of locations with a similar mix of types, on the latest run date."""
     silver = read_table(spark, data_dir, "silver_breweries")
     latest = silver.where(F.col("run_date").isin(run_dates(silver)[-1:]))
-    return segment_locations(to_gold(latest))
+    return materialize_step(spark, "segments", lambda: segment_locations(to_gold(latest)))
 
 
-def _listings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return latest_listings(read_table(spark, data_dir, "silver_breweries"))
+def _match(search: Callable[[DataFrame], DataFrame], spark: SparkSession, data_dir: str) -> DataFrame:
+    """Search each id's latest listing. Of all that a search stores, only its result is kept."""
+    listings = latest_listings(read_table(spark, data_dir, "silver_breweries"))
+    return materialize_step(spark, search.__name__, lambda: search(listings))

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from hoplake.learning.run_anomalies import rank_runs
 from hoplake.learning.task_duration import flag_slow_tries
 from hoplake.operators import source_health, task_log
+from hoplake.operators.pool_load import hourly_load
 from hoplake.operators.run_calendar import run_dates
 from hoplake.sources.tables import read_table
 
@@ -35,6 +36,11 @@ def run_bottlenecks(spark: SparkSession, data_dir: str) -> DataFrame:
     return task_log.bottlenecks(read_table(spark, data_dir, "task_runs"))
 
 
+def worker_pool_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many tries ran at once in each worker pool, hour by hour, to size the pools."""
+    return hourly_load(read_table(spark, data_dir, "task_runs"))
+
+
 def approx_task_duration_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typical and tail run times per task and worker pool, as a basis for alert thresholds."""
     return task_log.duration_percentiles(read_table(spark, data_dir, "task_runs"))
@@ -56,7 +62,7 @@ def service_health(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def page_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The deliveries whose pages share ids, a sign that the directory moved while it was paged."""
+    """The deliveries that repeat ids, and whether the feed was sent twice or moved while paged."""
     return source_health.overlapping_pages(read_table(spark, data_dir, "raw_breweries"))
 
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from hoplake.operators import quality, sketches
+from hoplake.operators.drift import distribution_drift
 from hoplake.plans.publish import publish_gold, serving_status
 from hoplake.sources.lake import Lake
 from hoplake.sources.tables import read_table
@@ -46,6 +47,11 @@ def feed_volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.volume_anomalies(read_table(spark, data_dir, "raw_breweries"))
 
 
+def field_distribution_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether a date's mix of types, locations or countries has shifted, and what moved most."""
+    return distribution_drift(read_table(spark, data_dir, "raw_breweries"))
+
+
 def approx_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every field's nulls, empty values, longest value and estimated distinct values, per date."""
     return sketches.field_profile(read_table(spark, data_dir, "raw_breweries"))

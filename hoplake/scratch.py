@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -55,11 +55,20 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def materialize_parts(rows: DataFrame, by: str) -> list[DataFrame]:
+def materialize_step(spark: SparkSession, label: str, step: Callable[[], DataFrame]) -> DataFrame:
+    """Store the result of a step like ``materialize``, and remove all that it stored on the way."""
+    path = scratch_path(spark, label)
+    with workspace(spark):
+        rows = step()
+        rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def materialize_parts(rows: DataFrame, by: str) -> dict[str, DataFrame]:
     """Split ``rows`` in one pass into a stored part per value of ``by``, ordered as text."""
     spark = rows.sparkSession
     path = scratch_path(spark, by)
     rows.write.partitionBy(by).parquet(path)
-    names = (name for name in FileSystem(spark, path).children(path) if name.startswith(f"{by}="))
-    schema = rows.drop(by).schema
-    return [spark.read.schema(schema).parquet(f"{path}/{name}") for name in names]
+    folders = sorted(FileSystem(spark, path).glob(path, f"{by}=*"))
+    reader = spark.read.schema(rows.drop(by).schema)
+    return {folder.rpartition("=")[2]: reader.parquet(folder) for folder in folders}

@@ -1,66 +1,100 @@
 """Bronze files in whole-array form: one multi-line JSON array per file, a folder per run date."""
 
 from collections.abc import Iterable
-from dataclasses import dataclass
 from datetime import date
-from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hoplake.sources.filesystem import FileSystem, listing_settings, many_folder_settings
+from hoplake.operators.skew import lookup_join
+from hoplake.schema import DELIVERY_KEY
+from hoplake.sources.dated_table import DatedTable
+from hoplake.sources.filesystem import listing_settings
 from hoplake.sources.tables import small_table
 
-_SCHEMA = "run_date DATE, file_id BIGINT, source_file STRING, content STRING"
+_SCHEMA = "run_date DATE, file_id BIGINT, feed_id BIGINT, source_file STRING, content STRING"
 _DATE_FOLDER = r".*/(?:run_date=)?(\d{4}-\d{2}-\d{2})/"
-_FILE_ID_FOLDER = r"/file_id=(-?\d+)/[^/]*$"
+_FILE_PER_ROW = {"wholetext": "true", "maxRecordsPerFile": "1", "lineSep": "\n"}
 
 
-@dataclass(frozen=True)
 class ArrayFiles:
-    """The files under ``<root>/<date>/`` or ``<root>/run_date=<date>/``, whatever their names.
+    """The files that an extractor has put in ``<root>/<date>/``, and those that were added here.
 
-    This is the form in which a simple extractor delivers a feed. Such a file cannot be split, so
-    each is read by one task; large sources belong in the JSON Lines bronze table.
+    An extractor replaces a file by writing it again. Added files are all kept, and a catalog tells
+    which is each feed's latest. Such a file cannot be split, so each is read by one task; large
+    sources belong in the JSON Lines bronze table.
     """
 
-    spark: SparkSession
-    root: str
-
-    @cached_property
-    def files(self) -> FileSystem:
-        return FileSystem(self.spark, self.root)
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root
+        self._texts = DatedTable(
+            spark,
+            f"{root}/added",
+            "run_date DATE, content STRING",
+            file_format="text",
+            rebalance=False,
+            options=_FILE_PER_ROW,
+        )
+        self._catalog = DatedTable(
+            spark, f"{root}/catalog", "run_date DATE, file_id BIGINT, feed_id BIGINT, name STRING"
+        )
 
     def dates(self, among: Iterable[date]) -> list[date]:
-        """Those of the given dates that have a folder."""
-        return [run_date for run_date in among if self._folders([run_date])]
+        """Those of the given dates that have files."""
+        return [day for day in among if self._folders([day]) or self._catalog.dates([day])]
 
     def read(self, dates: Iterable[date]) -> DataFrame:
-        """One row per file of ``dates``: its path as ``source_file`` and its text as ``content``.
+        """One row per current file of ``dates``, with its path ``source_file`` and ``content``.
 
         Spark's multi-line JSON reader is not used, since it gives no array positions, takes a
         bare object for a list, and fails all dates for one bad file.
         """
-        folders = self._folders(dates)
-        if not folders:
-            return small_table(self.spark, [], _SCHEMA)
-        with listing_settings(self.spark, self.files):
+        dates, files = list(dates), small_table(self.spark, [], _SCHEMA)
+        if folders := self._folders(dates):
+            files = files.unionByName(self._read_delivered(folders), allowMissingColumns=True)
+        if added := self._catalog.dates(dates):
+            files = files.unionByName(self._read_added(added))
+        return files
+
+    def add(self, files: DataFrame) -> None:
+        """Write each row's ``content`` as a file. The highest ``file_id`` of a feed and date counts.
+
+        Spark names the files, so they are matched with their ids by content. No text is shuffled.
+        """
+        dates = self._texts.append(files.select("run_date", "content"))
+        written = self._texts.read_last_write(dates).select(
+            "run_date", F.sha2("content", 256).alias("digest"), _file_name().alias("name")
+        )
+        names = written.groupBy("run_date", "digest").agg(F.min("name").alias("name"))
+        digest = F.sha2(F.concat("content", F.lit(_FILE_PER_ROW["lineSep"])), 256).alias("digest")
+        ids = files.select(*DELIVERY_KEY, "file_id", digest)
+        self._catalog.append(ids.join(names.hint("merge"), ["run_date", "digest"]).drop("digest"))
+
+    def _read_delivered(self, folders: list[str]) -> DataFrame:
+        with listing_settings(self.spark, self._texts.files):
             texts = self.spark.read.text(folders, wholetext=True, recursiveFileLookup=True)
         path = F.col("_metadata.file_path")
         return texts.select(
             F.regexp_extract(path, _DATE_FOLDER, 1).cast("date").alias("run_date"),
-            F.regexp_extract(path, _FILE_ID_FOLDER, 1).try_cast("long").alias("file_id"),
             path.alias("source_file"),
             F.col("value").alias("content"),
         )
 
-    def add(self, files: DataFrame) -> None:
-        """Write each row's ``content`` as a file of its own, named by run date and ``file_id``."""
-        folders = ["run_date", "file_id"]
-        texts = files.select(*folders, "content").hint("rebalance", *folders)
-        with many_folder_settings(self.spark):
-            texts.write.mode("append").partitionBy(*folders).text(self.root)
+    def _read_added(self, dates: list[date]) -> DataFrame:
+        deliveries = self._catalog.read(dates).groupBy(*DELIVERY_KEY)
+        current = deliveries.agg(
+            F.max("file_id").alias("file_id"), F.max_by("name", "file_id").alias("name")
+        )
+        texts = self._texts.read(dates).withColumns(
+            {"source_file": F.input_file_name(), "name": _file_name()}
+        )
+        return lookup_join(texts, current, ["run_date", "name"], spread_by="name").drop("name")
 
     def _folders(self, dates: Iterable[date]) -> list[str]:
         names = (f"{self.root}/{prefix}{day}" for day in dates for prefix in ("", "run_date="))
-        return [folder for folder in names if self.files.exists(folder)]
+        return [folder for folder in names if self._texts.files.exists(folder)]
+
+
+def _file_name() -> Column:
+    return F.substring_index(F.input_file_name(), "/", -1)

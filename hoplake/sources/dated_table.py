@@ -1,216 +1,306 @@
-"""A table with one folder per run date, in which a date is replaced whole or not at all."""
+"""A table by run date, in which a date changes whole or not at all."""
 
 import dataclasses
-import uuid
-from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager, nullcontext
-from datetime import UTC, date, datetime
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from contextlib import nullcontext
+from datetime import date
 from functools import cached_property, reduce
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from hoplake.errors import LakeError
+from hoplake.operators.skew import join_with_null_keys
+from hoplake.sources import subfolders
 from hoplake.sources.filesystem import FileSystem, listing_settings, many_folder_settings
 from hoplake.sources.tables import small_table
+from hoplake.sources.versions import WRITE_COLUMN, OwnWrites, Part, Version, VersionLog
 
 # For each date that a write touched: its "rows", and any other counts that the writer asked for.
 DateCounts = dict[date, dict[str, int]]
+DateParts = Mapping[date, Sequence[Part]]
 
-_DATE_PREFIX = "run_date="
+# How many appends and updates a date may consist of before the newest are folded into one.
+MAX_PARTS = 6
+# The names that a table's own columns must not have.
+RESERVED_COLUMNS = (WRITE_COLUMN, subfolders.FULL_VALUE)
 
+_DATE_PREFIX = "run_date="
+# Stands for a finished folder ``<root>/run_date=<date>``, as a plain Spark job would leave it.
+_PLAIN = Part(write="", rows=2**62)
 # A frequent-items sketch counts exactly while it has a slot for every item: here, 270 years.
 _DATE_SLOTS = 100_000
 
 
 @dataclasses.dataclass(frozen=True)
 class DatedTable:
-    """Plain Hive-style folders, ``<root>/run_date=<date>/``, that any engine can read.
-
-    Neither of Spark's overwrite modes replaces a set of dates: the static one wipes the other
-    dates, and the dynamic one keeps subfolders that the new data no longer has. So ``replace``
-    writes all dates to ``_staging`` in one job and then renames each date's folder into place.
-    Meanwhile the old folder waits in ``_previous``, where readers still find it, and it ends up
-    in ``_replaced``; it is never deleted here. A date counts as stored once it has a success
-    marker. Different dates may be replaced at the same time; only one writer may append.
+    """Folders ``<root>/write=<id>/run_date=<date>/``, and each date's versions in ``_versions``.
+
+    One job writes any number of dates to a new folder, and a manifest per date publishes them.
+    Different dates may be written at the same time. A date without versions is read from a plain
+    folder ``<root>/run_date=<date>/``, if that has a success marker.
     """
 
     spark: SparkSession
     root: str
-    schema: str
+    schema: str | StructType
     file_format: str = "parquet"
-    partition_by: tuple[str, ...] = ()
+    partition_by: str | None = None
     sort_by: tuple[str, ...] = ()
     rebalance: bool = True
     options: Mapping[str, str] = dataclasses.field(default_factory=dict)
+    own_writes: OwnWrites = dataclasses.field(default_factory=OwnWrites)
+    source_of: Callable[[date], str | None] | None = None
 
     @cached_property
     def files(self) -> FileSystem:
         return FileSystem(self.spark, self.root)
 
-    def folder(self, run_date: date) -> str:
-        """Where a date's files belong."""
-        return _date_folder(self.root, run_date)
+    @cached_property
+    def columns(self) -> StructType:
+        return StructType.fromDDL(self.schema) if isinstance(self.schema, str) else self.schema
+
+    def log(self, run_date: date) -> VersionLog:
+        return VersionLog(self.files, f"{self.root}/_versions/{_DATE_PREFIX}{run_date}")
+
+    def version(self, run_date: date) -> Version:
+        """A date's latest version, which has no parts if the date is not stored."""
+        latest = self.log(run_date).latest()
+        if not latest.number and self.files.is_finished(self._folder(run_date, _PLAIN.write)):
+            return Version(parts=(_PLAIN,))
+        return latest
+
+    def versions(self, among: Iterable[date] | None = None) -> dict[date, Version]:
+        """The latest version of each stored date in order, all or those ``among`` the given."""
+        latest = {day: self.version(day) for day in self._candidates(among)}
+        return {day: version for day, version in latest.items() if version.parts}
 
     def dates(self, among: Iterable[date] | None = None) -> list[date]:
         """The stored dates in order, all or those ``among`` the given ones."""
-        return sorted(self._parents(among))
+        return list(self.versions(among))
 
-    def stored_at(self, run_date: date) -> int:
-        """When a stored date was last written, in epoch milliseconds."""
-        return self.files.finished_at(_date_folder(self._parents([run_date])[run_date], run_date))
+    def folder(self, run_date: date) -> str:
+        """Where the files are that were last written for a stored date."""
+        return self._folder(run_date, self.version(run_date).parts[-1].write)
 
     def read(self, dates: Iterable[date] | None = None) -> DataFrame:
         """The rows of the stored dates, all or those among ``dates``; no other folder is listed.
 
-        The declared schema keeps a folder name such as '01' from being read as a number. A date
-        may also hold flat files that have the partition columns inside them.
+        The declared schema keeps a folder name such as '01' from being read as a number.
         """
-        by_layout: dict[tuple[str, bool], list[str]] = {}
-        for run_date, parent in self._parents(dates).items():
-            folder = _date_folder(parent, run_date)
-            nested = bool(self.partition_by) and self.files.matches(f"{folder}/*=*")
-            by_layout.setdefault((parent, nested), []).append(folder)
-        scans = [
-            self._scan(folders, self.schema, basePath=parent)
-            for (parent, _), folders in by_layout.items()
-        ]
-        if not scans:
-            return small_table(self.spark, [], self.schema)
-        return reduce(DataFrame.unionByName, scans)
-
-    def with_schema(self, schema: str) -> "DatedTable":
+        return self._read({day: version.parts for day, version in self.versions(dates).items()})
+
+    def read_last_write(self, dates: Iterable[date]) -> DataFrame:
+        """The rows that were last added to each of ``dates``."""
+        return self._read({day: latest.parts[-1:] for day, latest in self.versions(dates).items()})
+
+    def read_versions(self, numbers: Mapping[date, int]) -> DataFrame:
+        """Some dates, each at the version with the given number, which must not have expired."""
+        parts = {}
+        for day, number in numbers.items():
+            readable = {version.number: version for version in self.log(day).readable()}
+            if number not in readable:
+                raise LakeError(f"Version {number} of {day} in {self.root} is expired or unknown.")
+            parts[day] = readable[number].parts
+        return self._read(parts)
+
+    def with_schema(self, schema: str | StructType) -> "DatedTable":
         """The same table, read with another schema."""
         return dataclasses.replace(self, schema=schema)
 
-    def with_stored_schema(self, dates: Iterable[date]) -> "DatedTable":
-        """The same table, read with just the columns that the files of ``dates`` have."""
-        folders = [_date_folder(parent, day) for day, parent in self._parents(dates).items()]
-        found = self._scan(folders, None, recursiveFileLookup="true", mergeSchema="true").schema
-        declared = StructType.fromDDL(self.schema)
-        in_path = (name for name in ("run_date", *self.partition_by) if name not in found.names)
-        return self.with_schema(StructType([*found, *(declared[n] for n in in_path)]).toDDL())
+    def stored_schema(self, dates: Iterable[date]) -> StructType:
+        """Just the columns that the Parquet files and folders of ``dates`` have."""
+        versions = self.versions(dates).items()
+        paths = [p for day, v in versions for part in v.parts for p in self._paths(day, part)]
+        files = self._scan(paths, None, recursiveFileLookup="true", mergeSchema="true")
+        found = files.drop(subfolders.FULL_VALUE).schema
+        in_path = (self.columns[name] for name in self._folder_columns if name not in found.names)
+        return StructType([*found, *in_path])
 
     def as_lines(self) -> "DatedTable":
-        """The same JSON Lines table, for rows that bring their ``line`` ready-made."""
-        return dataclasses.replace(self, file_format="text")
+        """The same JSON Lines table, with each ``line`` as undecoded text."""
+        return dataclasses.replace(self, file_format="text", schema="run_date DATE, line STRING")
 
     def as_partitioned(self) -> "DatedTable":
         """The same table, written by the tasks that hold the rows, without another shuffle."""
         return dataclasses.replace(self, rebalance=False)
 
+    def built_from(self, source_of: Callable[[date], str | None] | None) -> "DatedTable":
+        """The same table, noting in each new version which input its date was built from."""
+        return dataclasses.replace(self, source_of=source_of)
+
     def replace(self, rows: DataFrame, **counted: Column) -> DateCounts:
         """Replace the dates that occur in ``rows``, which may be read from this very table.
 
         Returns each date's written rows, and how many of them meet each ``counted`` condition.
         """
-        with self._staging() as staging:
-            counts = self._write(rows, staging, counted)
-            for run_date in self._dates_in(staging):
-                self._swap_in(_date_folder(staging, run_date), run_date)
-        return counts
+        table = self if self.source_of else self.built_from(lambda _: None)
+        return table._commit(rows, lambda *_: (), counted=counted)
 
     def append(self, rows: DataFrame) -> DateCounts:
         """Add ``rows`` to their dates."""
-        counts = self._write(rows, self.root, {})
-        self.finish_appends(counts)
-        return counts
-
-    def finish_appends(self, dates: Iterable[date]) -> None:
-        """Show readers what has been added to ``dates``, also by an append that was stopped."""
-        for folder in filter(self.files.exists, map(self.folder, dates)):
-            self.files.mark_finished(folder)
+        return self._commit(rows, lambda _, version: version.parts)
 
     def append_batch(self, rows: DataFrame, batch_id: int) -> DateCounts:
-        """Add a micro-batch to a table partitioned by ``batch_id``. A replay adds nothing more."""
-        if self.partition_by != ("batch_id",):
-            raise ValueError(f"{self.root} is not partitioned by batch_id")
-        with self._staging() as staging:
-            counts = dataclasses.replace(self, partition_by=())._write(rows, staging, {})
-            for run_date in self._dates_in(staging):
-                batch_folder = f"{self.folder(run_date)}/batch_id={batch_id}"
-                self._retire(batch_folder, run_date)
-                self.files.move(_date_folder(staging, run_date), batch_folder)
-        self.finish_appends(counts)
-        return counts
+        """Add a micro-batch, filling in any ``batch_id``. A replay takes the first try's place."""
+        source = f"batch {batch_id}"
+        if "batch_id" in self.columns.names:
+            rows = rows.withColumn("batch_id", F.lit(batch_id).cast("long"))
+        return self.built_from(lambda _: source)._commit(
+            rows,
+            lambda _, version: version.parts[:-1] if version.source == source else version.parts,
+        )
+
+    def update(
+        self, stale: DataFrame, fresh: DataFrame, keys: Sequence[str], dates: Iterable[date]
+    ) -> None:
+        """Give ``dates`` a version without the stored rows ``stale``, and with ``fresh`` added.
+
+        ``stale`` has the ``keys`` and the partition column. Only its subfolders are rewritten.
+        """
+        folder_value = subfolders.folder_value(F.col(self.partition_by))
+        touched = set(map(tuple, stale.select("run_date", folder_value).distinct().collect()))
+        rewritten, kept = defaultdict(list), defaultdict(list)
+        for day, version in self.versions({day for day, _ in touched}).items():
+            for part in version.parts:
+                names = part.only or self._subfolders(day, part.write)
+                hit = {name for name in names if (day, subfolders.value_of(name)) in touched}
+                if hit or not names:
+                    rewritten[day].append(dataclasses.replace(part, only=sorted(hit) or None))
+                if others := [name for name in names if name not in hit]:
+                    kept[day].append(dataclasses.replace(part, only=others) if hit else part)
+        rest = join_with_null_keys(self._read(rewritten), stale.select(*keys), keys, "left_anti")
+        self._commit(
+            rest.unionByName(fresh, allowMissingColumns=True),
+            lambda day, version: kept[day] if day in rewritten else version.parts,
+            also=dates,
+        )
+
+    def fold(self, dates: Iterable[date]) -> None:
+        """Rewrite the small parts of dates that have many, so that reading them stays cheap.
+
+        The last part is left as it is, since a replayed batch may still have to replace it.
+        """
+        versions = self.versions(dates)
+        earlier = {day: Version(parts=version.parts[:-1]) for day, version in versions.items()}
+        small = {day: parts for day in earlier if (parts := earlier[day].parts_to_fold(MAX_PARTS))}
+        if not small:
+            return
+        write, counts = dataclasses.replace(self, rebalance=True)._write(self._read(small), {})
+        for day, parts in small.items():
+            latest, folded = versions[day], Part(write, counts[day]["rows"])
+            parts = (*latest.parts[: -1 - len(parts)], folded, latest.parts[-1])
+            self.log(day).publish(Version(latest.number + 1, latest.source, parts))
 
     def withdraw(self, dates: Iterable[date]) -> None:
-        """Take dates out of readers' sight. Their files are kept under ``_replaced``."""
-        for run_date in dates:
-            self._retire(_date_folder(self._previous, run_date), run_date)
-            self._retire(self.folder(run_date), run_date)
+        """Take dates out of readers' sight. Their files stay until the old versions expire."""
+        for day, version in self.versions(dates).items():
+            self.log(day).publish(Version(version.number + 1))
+
+    def expire(self, keep: int, dates: Iterable[date] | None = None) -> list[str]:
+        """Close all but each date's last ``keep`` versions, and free the folders that they used.
+
+        Folders that this run wrote are removed. Those of other runs, stopped ones too, are only
+        returned, for the owner of the storage to delete. No write may be under way meanwhile.
+        """
+        unneeded = self.files.glob(self.root, f"{WRITE_COLUMN}=*", "_temporary")
+        for day in self._candidates(dates):
+            versions = self.log(day).expire(keep) or [Version(parts=(_PLAIN,))]
+            needed = {path for v in versions for part in v.parts for path in self._paths(day, part)}
+            name = f"{_DATE_PREFIX}{day}"
+            written = self.files.glob(self.root, f"{WRITE_COLUMN}=*", name)
+            for folder in set(written + self.files.glob(self.root, name)) - needed:
+                inside = {f"{folder}/{child}" for child in self.files.children(folder)}
+                unneeded += inside - needed if inside & needed else [folder]
+        return sorted(path for path in unneeded if not self.own_writes.remove(self.files, path))
 
     @property
-    def _previous(self) -> str:
-        return f"{self.root}/_previous"
-
-    def _parents(self, dates: Iterable[date] | None) -> dict[date, str]:
-        """For each stored date among ``dates``, the folder in which its own folder lies."""
-        wanted = None if dates is None else set(dates)
-        return {
-            run_date: parent
-            for parent in (self._previous, self.root)
-            if self.files.exists(parent)
-            for run_date in (self._dates_in(parent) if wanted is None else wanted)
-            if self.files.is_finished(_date_folder(parent, run_date))
-        }
-
-    def _dates_in(self, parent: str) -> list[date]:
-        names = (name for name in self.files.children(parent) if name.startswith(_DATE_PREFIX))
-        return [date.fromisoformat(name.removeprefix(_DATE_PREFIX)) for name in names]
-
-    def _scan(self, folders: list[str], schema: str | None, **options: str) -> DataFrame:
+    def _folder_columns(self) -> list[str]:
+        return ["run_date", self.partition_by] if self.partition_by else ["run_date"]
+
+    def _candidates(self, dates: Iterable[date] | None) -> list[date]:
+        if dates is None:
+            names = self.files.children(self.root) + self.files.children(f"{self.root}/_versions")
+            names = (name for name in names if name.startswith(_DATE_PREFIX))
+            dates = (date.fromisoformat(name.removeprefix(_DATE_PREFIX)) for name in names)
+        return sorted(set(dates))
+
+    def _folder(self, run_date: date, write: str) -> str:
+        return "/".join(filter(None, (self.root, write, f"{_DATE_PREFIX}{run_date}")))
+
+    def _subfolders(self, run_date: date, write: str) -> list[str]:
+        return [name for name in self.files.children(self._folder(run_date, write)) if "=" in name]
+
+    def _paths(self, run_date: date, part: Part) -> list[str]:
+        folder = self._folder(run_date, part.write)
+        return [f"{folder}/{name}" for name in part.only] if part.only else [folder]
+
+    def _read(self, parts: DateParts) -> DataFrame:
+        """One scan for each depth of folders; a plain folder may have flat files."""
+        by_layout, has_shared = defaultdict(list), False
+        for day, part in ((day, part) for day in parts for part in parts[day]):
+            nested = bool(part.write or self._subfolders(day, part.write))
+            by_layout[bool(part.write), nested] += self._paths(day, part)
+            if self.partition_by and not has_shared:
+                shared = subfolders.shared_folder(self.partition_by)
+                has_shared = self.files.exists(f"{self._folder(day, part.write)}/{shared}")
+        if not by_layout:
+            return small_table(self.spark, [], self.columns)
+        schema = StructType([*self.columns])
+        if has_shared:
+            schema.add(subfolders.FULL_VALUE, "string")
+        scans = (
+            self._scan(paths, schema, basePath=self.root).drop(WRITE_COLUMN)
+            for paths in by_layout.values()
+        )
+        rows = reduce(DataFrame.unionByName, scans)
+        return subfolders.restore_values(rows, self.partition_by) if has_shared else rows
+
+    def _scan(self, paths: list[str], schema: StructType | None, **options: str) -> DataFrame:
         with listing_settings(self.spark, self.files):
-            reader = self.spark.read.options(**self.options, **options)
-            return reader.load(sorted(folders), self.file_format, schema)
+            reader = self.spark.read.format(self.file_format).options(**self.options, **options)
+            return reader.load(sorted(map(subfolders.literal_path, paths)), schema=schema)
+
+    def _commit(
+        self,
+        rows: DataFrame,
+        kept: Callable[[date, Version], Sequence[Part]],
+        *,
+        also: Iterable[date] = (),
+        counted: Mapping[str, Column] | None = None,
+    ) -> DateCounts:
+        """Publish ``rows`` with the ``kept`` parts, for their own dates and ``also`` for others."""
+        write, counts = self._write(rows, counted or {})
+        for day in sorted({*counts, *also}):
+            latest = self.version(day)
+            added = [Part(write, counts[day]["rows"])] if day in counts else []
+            source = self.source_of(day) if self.source_of else latest.source
+            self.log(day).publish(Version(latest.number + 1, source, (*kept(day, latest), *added)))
+        return counts
 
-    def _write(self, rows: DataFrame, path: str, counted: Mapping[str, Column]) -> DateCounts:
-        folders = ("run_date", *self.partition_by)
+    def _write(self, rows: DataFrame, counted: Mapping[str, Column]) -> tuple[str, DateCounts]:
+        if self.partition_by:
+            rows = subfolders.with_folder_values(rows, self.partition_by)
         if self.sort_by:
-            rows = rows.orderBy(*folders, *self.sort_by)
+            rows = rows.orderBy(*self._folder_columns, *self.sort_by)
         elif self.rebalance:
             # Gives a small folder one file, and splits a hot one over as many tasks as it needs.
-            rows = rows.hint("rebalance", *folders)
+            rows = rows.hint("rebalance", *self._folder_columns)
         conditions = {"rows": F.lit(True), **counted}
         observation = Observation()
         rows = rows.observe(
             observation, *(_count_by_date(holds).alias(name) for name, holds in conditions.items())
         )
-        with many_folder_settings(rows.sparkSession) if self.partition_by else nullcontext():
-            rows.write.options(**self.options).save(path, self.file_format, "append", list(folders))
-        return _observed_counts(observation.get)
-
-    @contextmanager
-    def _staging(self) -> Iterator[str]:
-        staging = f"{self.root}/_staging/{_unique_name()}"
-        try:
-            yield staging
-        finally:
-            self.files.remove(staging)
-
-    def _swap_in(self, staged: str, run_date: date) -> None:
-        live, previous = self.folder(run_date), _date_folder(self._previous, run_date)
-        if self.files.is_finished(live):
-            self._retire(previous, run_date)
-            self.files.move(live, previous)
-        else:
-            self._retire(live, run_date)
-        self.files.move(staged, live)
-        self.files.mark_finished(live)
-        self._retire(previous, run_date)
-
-    def _retire(self, folder: str, run_date: date) -> None:
-        if self.files.exists(folder):
-            archive = f"{self.root}/_replaced/{_unique_name()}"
-            self.files.move(folder, _date_folder(archive, run_date))
-
-
-def _date_folder(parent: str, run_date: date) -> str:
-    return f"{parent}/{_DATE_PREFIX}{run_date}"
-
-
-def _unique_name() -> str:
-    return f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex}"
+        settings = many_folder_settings(rows.sparkSession) if self.partition_by else nullcontext()
+        with settings, self.own_writes.new(self.files, self.root) as write:
+            writer = rows.write.options(**self.options).partitionBy(self._folder_columns)
+            writer.save(f"{self.root}/{write}", self.file_format)
+        counts = _observed_counts(observation.get)
+        if not counts:
+            self.own_writes.remove(self.files, f"{self.root}/{write}")
+        return write, counts
 
 
 def _count_by_date(condition: Column) -> Column:

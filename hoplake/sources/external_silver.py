@@ -29,7 +29,7 @@ class ExternalSilver:
     def read(self, run_date: date) -> DataFrame:
         """The columns of one date that gold needs, as text."""
         folder = f"{self.root}/{run_date}"
-        if not FileSystem(self.spark, folder).matches(f"{folder}/[^_.]*"):
+        if not FileSystem(self.spark, folder).glob(folder, "[^_.]*"):
             return small_table(self.spark, [], _SCHEMA)
         schema = self.spark.read.parquet(folder, recursiveFileLookup=True).schema
         if "state_province" not in schema.names:

@@ -1,6 +1,7 @@
 """The few folder operations that Spark's readers and writers lack, for any Hadoop URI."""
 
-from contextlib import AbstractContextManager
+from contextlib import AbstractContextManager, closing
+from functools import cached_property
 
 from pyspark.sql import SparkSession
 
@@ -13,11 +14,12 @@ class FileSystem:
     """The file system that holds ``location``, with the session's storage settings."""
 
     def __init__(self, spark: SparkSession, location: str):
+        self._jvm = spark._jvm
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         settings = spark._jsparkSession.sessionState().newHadoopConf()
         self._hadoop = self._path(location).getFileSystem(settings)
 
-    @property
+    @cached_property
     def is_local(self) -> bool:
         return self._hadoop.getUri().getScheme() == "file"
 
@@ -28,12 +30,23 @@ class FileSystem:
         """The sorted names directly in ``folder``; none if it does not exist."""
         if not self.exists(folder):
             return []
-        entries = self._hadoop.listStatus(self._path(folder))
-        return sorted(entry.getPath().getName() for entry in entries)
+        paths = self._paths_of(self._hadoop.listStatus(self._path(folder)))
+        return sorted(path.rpartition("/")[2] for path in paths)
 
-    def matches(self, pattern: str) -> bool:
-        """Whether any path matches a glob pattern."""
-        return len(self._hadoop.globStatus(self._path(pattern)) or ()) > 0
+    def glob(self, folder: str, *patterns: str) -> list[str]:
+        """The paths below ``folder`` whose names match ``patterns``, one for each level."""
+        found = self._paths_of(self._hadoop.globStatus(self._path("/".join((folder, *patterns)))))
+        return ["/".join((folder, *path.split("/")[-len(patterns) :])) for path in found]
+
+    def read_text(self, path: str) -> str:
+        """The content of a small file."""
+        with closing(self._plain.open(self._path(path))) as stream:
+            return bytes(stream.readAllBytes()).decode()
+
+    def write_text(self, path: str, text: str, overwrite: bool = False) -> None:
+        """Write a small file in place. An object store shows it whole or not at all."""
+        with closing(self._plain.create(self._path(path), overwrite)) as stream:
+            stream.write(bytearray(text.encode()))
 
     def move(self, source: str, target: str) -> None:
         """Rename ``source`` to ``target``, which must not exist."""
@@ -52,10 +65,17 @@ class FileSystem:
     def is_finished(self, folder: str) -> bool:
         return self.exists(f"{folder}/{SUCCESS_MARKER}")
 
-    def finished_at(self, folder: str) -> int:
-        """When a finished folder was marked, in epoch milliseconds."""
-        marker = self._path(f"{folder}/{SUCCESS_MARKER}")
-        return self._hadoop.getFileStatus(marker).getModificationTime()
+    @cached_property
+    def _plain(self):
+        """The file system without the checksum files that Hadoop keeps on a mounted disk."""
+        return self._hadoop.getRawFileSystem() if self.is_local else self._hadoop
+
+    def _paths_of(self, statuses) -> list[str]:
+        """The paths of a listing, fetched from the JVM at once and not one by one."""
+        if not statuses:
+            return []
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+        return getattr(self._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0").split("\0")
 
 
 def many_folder_settings(spark: SparkSession) -> AbstractContextManager:

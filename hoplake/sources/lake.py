@@ -1,4 +1,8 @@
-"""The layout of a lake: ``<base>/<layer>/<dataset>/run_date=<date>/`` under any Hadoop URI."""
+"""The layout of a lake: tables at ``<base>/<layer>/<dataset>/``, under any Hadoop URI."""
+
+from collections.abc import Iterable
+from dataclasses import replace
+from datetime import date
 
 from pyspark.sql import SparkSession
 
@@ -8,6 +12,7 @@ from hoplake.sources.array_files import ArrayFiles
 from hoplake.sources.dated_table import DatedTable
 from hoplake.sources.external_silver import ExternalSilver
 from hoplake.sources.snapshot_table import SnapshotTable
+from hoplake.sources.versions import OwnWrites
 
 _ORIGIN_COLUMNS = (
     "record_id BIGINT, file_id BIGINT, source_file STRING, feed_id BIGINT, attempt INT, "
@@ -35,14 +40,13 @@ class Lake:
     def __init__(self, spark: SparkSession, base: str):
         self.spark = spark
         self.base = base.rstrip("/")
+        self._own_writes = OwnWrites()
         self.array_files = ArrayFiles(spark, self.path("bronze/breweries"))
         self.bronze = self.json_table("bronze/brewery_records", BRONZE_SCHEMA)
-        self.streamed_bronze = self.json_table("bronze/streamed_records", BRONZE_SCHEMA, "batch_id")
+        self.streamed_bronze = self.json_table("bronze/streamed_records", BRONZE_SCHEMA)
         self.silver = self.table("silver/breweries", SILVER_SCHEMA, "state_province")
         self.external_silver = ExternalSilver(spark, self.silver.root)
-        self.gold = DatedTable(
-            spark, self.path("gold/brewery_summary"), GOLD_SCHEMA, sort_by=GOLD_ORDER
-        )
+        self.gold = replace(self.table("gold/brewery_summary", GOLD_SCHEMA), sort_by=GOLD_ORDER)
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Lake":
@@ -57,21 +61,27 @@ class Lake:
         """The table of 'bronze', 'silver' or 'gold'."""
         return {"bronze": self.bronze, "silver": self.silver, "gold": self.gold}[name]
 
-    def table(self, name: str, schema: str, *partition_by: str) -> DatedTable:
-        """A Parquet table by run date."""
-        return DatedTable(self.spark, self.path(name), schema, partition_by=partition_by)
+    def labels(self, layer: str, dates: Iterable[date]) -> dict[date, str]:
+        """For each stored date of a layer, the source to note in what is built from it now."""
+        versions = self.layer(layer).versions(dates)
+        return {day: f"{layer} version {version.number}" for day, version in versions.items()}
+
+    def expire(self, keep: int) -> list[str]:
+        """Apply ``DatedTable.expire`` to every table by run date."""
+        patterns = (["*"] * depth + ["_versions", "run_date=*"] for depth in (1, 2))
+        logs = (log for pattern in patterns for log in self.bronze.files.glob(self.base, *pattern))
+        names = sorted({log[len(self.base) + 1 :].partition("/_versions/")[0] for log in logs})
+        return [path for name in names for path in self.table(name, "run_date DATE").expire(keep)]
+
+    def table(self, name: str, schema: str, partition_by: str | None = None) -> DatedTable:
+        """A Parquet table by run date, and within a date by the text column ``partition_by``."""
+        table = DatedTable(self.spark, self.path(name), schema, own_writes=self._own_writes)
+        return replace(table, partition_by=partition_by)
 
-    def json_table(self, name: str, schema: str, *partition_by: str) -> DatedTable:
+    def json_table(self, name: str, schema: str) -> DatedTable:
         """A JSON Lines table by run date. Rows are written where they are, without a shuffle."""
-        return DatedTable(
-            self.spark,
-            self.path(name),
-            schema,
-            file_format="json",
-            partition_by=partition_by,
-            rebalance=False,
-            options=_JSON_OPTIONS,
-        )
+        table = self.table(name, schema).as_partitioned()
+        return replace(table, file_format="json", options=_JSON_OPTIONS)
 
     def snapshot_table(self, name: str, schema: str) -> SnapshotTable:
         """A Parquet table that is always rewritten whole."""

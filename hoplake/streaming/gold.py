@@ -8,7 +8,7 @@ from hoplake.operators.silver import first_per_id, to_silver
 from hoplake.operators.skew import join_with_null_keys
 from hoplake.schema import GOLD_KEY, SILVER_KEY
 from hoplake.sources.lake import GOLD_SCHEMA, Lake
-from hoplake.streaming.runner import start
+from hoplake.streaming.runner import start_batches
 
 _INPUTS = ("record_id", "run_date", "id", "brewery_type", "state_province", "state")
 
@@ -16,31 +16,28 @@ _INPUTS = ("record_id", "run_date", "id", "brewery_type", "state_province", "sta
 def start_gold_counts(lake: Lake, records: DataFrame, every: str | None = None) -> StreamingQuery:
     """Keep gold current. An id's count moves when an earlier record of it turns up later.
 
-    A streaming aggregation cannot take a count back, so each batch appends its best record per
-    id and the moves that follow from them. Gold is the sum of the moves of the batch's dates.
+    A streaming aggregation cannot take a count back. So each batch appends its best record per id
+    to a few narrow files, looks up who held those ids, and moves the running totals accordingly.
     """
     contenders = lake.table(
         "state/gold_contenders",
         "run_date DATE, brewery_type STRING, state_province STRING, id STRING, record_id BIGINT, "
         "batch_id BIGINT",
-        "batch_id",
-    )
-    moves = lake.table(
-        "state/gold_moves", f"{GOLD_SCHEMA}, n_rows BIGINT, batch_id BIGINT", "batch_id"
     )
+    totals = lake.table("state/gold_totals", f"{GOLD_SCHEMA}, n_rows BIGINT")
 
     def update_counts(batch: DataFrame, batch_id: int) -> None:
         best = to_silver(batch).select(*GOLD_KEY, "id", "record_id")
-        dates = contenders.as_partitioned().append_batch(best, batch_id)
-        known, batch_of = contenders.read(dates), F.col("batch_id")
-        moves.append_batch(
-            _count_moves(known.where(batch_of < batch_id), known.where(batch_of == batch_id)),
-            batch_id,
-        )
-        lake.gold.replace(_add_up(moves.read(dates)).where(F.col("n_rows") > 0).drop("n_rows"))
-
-    writer = records.select(*_INPUTS).writeStream.foreachBatch(update_counts)
-    return start(writer, lake, "gold_counts", every)
+        dates, source = contenders.as_partitioned().append_batch(best, batch_id), f"batch {batch_id}"
+        # A replayed batch must not move the totals twice.
+        if due := [day for day in dates if totals.version(day).source != source]:
+            earlier = contenders.read(due).where(F.col("batch_id") < batch_id)
+            moves = _count_moves(earlier, contenders.read_last_write(due))
+            totals.built_from(lambda _: source).replace(_add_up(totals.read(due).unionByName(moves)))
+        lake.gold.replace(totals.read(dates).where(F.col("n_rows") > 0).drop("n_rows"))
+        contenders.fold(dates)
+
+    return start_batches(records.select(*_INPUTS), update_counts, lake, "gold_counts", every)
 
 
 def _count_moves(earlier: DataFrame, arrivals: DataFrame) -> DataFrame:

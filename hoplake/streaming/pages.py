@@ -12,12 +12,14 @@ from hoplake.operators import paging
 from hoplake.operators.decoding import explode_with_position
 from hoplake.operators.dedup import unseen
 from hoplake.operators.run_calendar import run_dates
+from hoplake.operators.skew import lookup_join
 from hoplake.plans.bronze import bronze_lines
-from hoplake.schema import PAGE_KEY
+from hoplake.schema import FETCH_KEY, PAGE_KEY
+from hoplake.scratch import materialize
 from hoplake.sources.dated_table import DatedTable
 from hoplake.sources.lake import Lake
 from hoplake.sources.tables import use_all_cores
-from hoplake.streaming.runner import start
+from hoplake.streaming.runner import start_batches
 
 _FETCH_COLUMNS = "run_date DATE, feed_id BIGINT, attempt INT"
 _PAGE_COLUMNS = f"{_FETCH_COLUMNS}, page INT"
@@ -26,13 +28,13 @@ _PAGE_COLUMNS = f"{_FETCH_COLUMNS}, page INT"
 def response_log(lake: Lake) -> DatedTable:
     """Each page taken in, with its verdict. A failed or undecodable one also keeps its body."""
     schema = f"{_PAGE_COLUMNS}, http_status INT, verdict STRING, body STRING, batch_id BIGINT"
-    return lake.table("audit/responses", schema, "batch_id")
+    return lake.table("audit/responses", schema)
 
 
 def element_quarantine(lake: Lake) -> DatedTable:
     """The elements of pages that are no valid records, each with its ``problem``."""
     schema = f"{_PAGE_COLUMNS}, position INT, id STRING, problem STRING, element STRING"
-    return lake.table("quarantine/elements", f"{schema}, batch_id BIGINT", "batch_id")
+    return lake.table("quarantine/elements", f"{schema}, batch_id BIGINT")
 
 
 def fetch_status_table(lake: Lake) -> DatedTable:
@@ -64,36 +66,35 @@ def start_pages_to_bronze(
                 F.transform("elements", paging.describe_problem).alias("problem"),
             ).alias("items"),
         )
+        pages = materialize(pages, "pages")
         items = explode_with_position(pages, "items", "item")
         items, valid = items.select(*PAGE_KEY, "position", "item.*"), F.col("problem").isNull()
         lines = bronze_lines(items.where(valid).drop("id", "problem"))
         rejects = items.where(~valid).withColumnRenamed("record", "element")
-        pages.persist()
-        try:
-            lake.streamed_bronze.as_lines().append_batch(lines, batch_id)
-            quarantine.append_batch(rejects, batch_id)
-            log.append_batch(pages.drop("items"), batch_id)
-        finally:
-            pages.unpersist()
+        lake.streamed_bronze.as_lines().append_batch(lines, batch_id)
+        quarantine.append_batch(rejects, batch_id)
+        log.fold(log.append_batch(pages.drop("items"), batch_id))
 
-    return start(responses.writeStream.foreachBatch(route_pages), lake, "pages_to_bronze", every)
+    return start_batches(responses, route_pages, lake, "pages_to_bronze", every)
 
 
 def start_fetch_completion(
     lake: Lake, responses: DataFrame, every: str | None = None
 ) -> StreamingQuery:
-    """Keep the status of every fetch up to date while its pages land."""
+    """Keep the status of every fetch up to date. Only those with new pages are walked again."""
     status = fetch_status_table(lake)
     summaries = lake.table(
         "state/page_summaries",
         f"{_PAGE_COLUMNS}, landed_at TIMESTAMP, verdict STRING, n_elements INT, "
         "first_invalid INT, problem STRING, batch_id BIGINT",
-        "batch_id",
     )
 
     def update_status(batch: DataFrame, batch_id: int) -> None:
         dates = summaries.append_batch(paging.summarize_pages(use_all_cores(batch)), batch_id)
-        known = summaries.read(dates).drop("batch_id").distinct()
-        status.replace(paging.fetch_completion(paging.walk_pages(known)))
+        fetches = summaries.read_last_write(dates).select(*FETCH_KEY).distinct()
+        pages = lookup_join(summaries.read(dates), fetches, FETCH_KEY, spread_by="page", how="semi")
+        walked = paging.fetch_completion(paging.walk_pages(pages.drop("batch_id").distinct()))
+        status.replace(status.read(dates).join(fetches, list(FETCH_KEY), "anti").unionByName(walked))
+        summaries.fold(dates)
 
-    return start(responses.writeStream.foreachBatch(update_status), lake, "fetch_completion", every)
+    return start_batches(responses, update_status, lake, "fetch_completion", every)

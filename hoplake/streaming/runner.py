@@ -1,7 +1,11 @@
 """Starting a stream with its checkpoint in the lake."""
 
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from hoplake.scratch import workspace
 from hoplake.sources.lake import Lake
 
 
@@ -15,6 +19,22 @@ def start(writer: DataStreamWriter, lake: Lake, name: str, every: str | None) ->
     return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
+def start_batches(
+    rows: DataFrame,
+    take: Callable[[DataFrame, int], None],
+    lake: Lake,
+    name: str,
+    every: str | None,
+) -> StreamingQuery:
+    """Like ``start``, for a job that takes each batch and its id. It leaves no scratch data."""
+
+    def take_and_clear_up(batch: DataFrame, batch_id: int) -> None:
+        with workspace(lake.spark):
+            take(batch, batch_id)
+
+    return start(rows.writeStream.foreachBatch(take_and_clear_up), lake, name, every)
+
+
 def start_stateful(
     writer: DataStreamWriter, lake: Lake, name: str, every: str | None, state_partitions: int
 ) -> StreamingQuery:

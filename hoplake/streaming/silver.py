@@ -1,58 +1,84 @@
 """Streams that keep silver current, from array files or from decoded records."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from hoplake.functions.documents import TEXT_FIELDS
-from hoplake.operators.array_files import current_files, decode_files, file_records
+from hoplake.operators.array_files import current_files, split_files
 from hoplake.operators.dedup import unseen
 from hoplake.operators.run_calendar import run_dates
 from hoplake.operators.silver import pack_extras, to_silver, unpack_records
+from hoplake.operators.skew import join_with_null_keys, lookup_join
 from hoplake.plans.silver import silver_from_records
-from hoplake.schema import RECORD_COLUMNS, SILVER_KEY
+from hoplake.schema import DELIVERY_KEY, RECORD_COLUMNS, SILVER_KEY
+from hoplake.scratch import materialize
 from hoplake.sources.dated_table import DatedTable
 from hoplake.sources.lake import Lake
 from hoplake.sources.tables import use_all_cores
-from hoplake.streaming.runner import start
+from hoplake.streaming.runner import start_batches
 
 _FILE_COLUMNS = "run_date DATE, file_id BIGINT, feed_id BIGINT"
+_FILE_STREAM = "streamed files"
 
 
 def arrived_file_table(lake: Lake) -> DatedTable:
     """The verdict on each file that has arrived. Only those that are 'ok' are used."""
-    schema = f"{_FILE_COLUMNS}, verdict STRING, batch_id BIGINT"
-    return lake.table("audit/arrived_files", schema, "batch_id")
+    return lake.table("audit/arrived_files", f"{_FILE_COLUMNS}, verdict STRING, batch_id BIGINT")
+
+
+def id_index(lake: Lake) -> DatedTable:
+    """The ids of the silver version that each date names as its source, in a few narrow files."""
+    return lake.table("state/silver_ids", "run_date DATE, id STRING")
 
 
 def start_files_to_silver(lake: Lake, files: DataFrame, every: str | None = None) -> StreamingQuery:
-    """Rebuild a date's silver from each feed's last usable file, whenever one arrives.
+    """Keep silver equal to a build from each feed's last usable file, as files arrive.
 
-    The records of all usable files are kept, decoded, because one that lost to another file's
-    record with the same id comes back when that file is replaced.
+    Only the ids in a feed's old and new file are decided again, and only the locations that held
+    them are rewritten. The records of all usable files are kept, decoded, because one that lost to
+    another file's record with the same id comes back when that file is replaced.
     """
     arrived = arrived_file_table(lake)
     records = lake.table(
         "state/file_records",
-        f"{_FILE_COLUMNS}, position INT, {RECORD_COLUMNS}, extra_fields MAP<STRING, STRING>, "
-        "batch_id BIGINT",
-        "batch_id",
+        f"{_FILE_COLUMNS}, position INT, {RECORD_COLUMNS}, extra_fields MAP<STRING, STRING>",
     )
 
-    def refresh_dates(batch: DataFrame, batch_id: int) -> None:
-        decoded = decode_files(use_all_cores(batch), TEXT_FIELDS)
-        decoded = decoded.select("run_date", "file_id", "feed_id", "verdict", "elements").persist()
-        try:
-            arrived.append_batch(decoded.drop("elements"), batch_id)
-            unpacked = unpack_records(file_records(decoded))
-            dates = records.as_partitioned().append_batch(unpacked, batch_id)
-        finally:
-            decoded.unpersist()
-        in_use = current_files(arrived.read(dates).where(F.col("verdict") == "ok"))
-        current = records.read(dates).join(in_use, "file_id", "left_semi")
-        silver_from_records(lake, current.drop("batch_id"))
+    def usable(dates: list[date]) -> DataFrame:
+        return arrived.read(dates).where(F.col("verdict") == "ok")
+
+    def records_of(chosen: DataFrame, dates: list[date]) -> DataFrame:
+        ids = chosen.select("file_id")
+        return lookup_join(records.read(dates), ids, ["file_id"], spread_by="position", how="semi")
+
+    def revise(dates: list[date], batch_id: int) -> None:
+        now = current_files(usable(dates))
+        before = current_files(usable(dates).where(F.col("batch_id") < batch_id))
+        new = now.where(F.col("batch_id") == batch_id)
+        changed = new.unionByName(before.join(new, list(DELIVERY_KEY), "semi"))
+        ids = materialize(records_of(changed, dates).select(*SILVER_KEY).distinct(), "ids")
+        rivals = lookup_join(records_of(now, dates), ids, SILVER_KEY, spread_by="file_id", how="semi")
+        stale = join_with_null_keys(lake.silver.read(dates), ids, SILVER_KEY, "semi")
+        stale = materialize(stale.select(*SILVER_KEY, "state_province"), "stale")
+        lake.silver.update(stale, to_silver(rivals), SILVER_KEY, dates)
+
+    def take_files(batch: DataFrame, batch_id: int) -> None:
+        verdicts, decoded = split_files(use_all_cores(batch))
+        all_dates = arrived.append_batch(verdicts, batch_id)
+        dates = records.as_partitioned().append_batch(unpack_records(decoded), batch_id)
+        followed = [day for day in dates if lake.silver.version(day).source == _FILE_STREAM]
+        if others := [day for day in dates if day not in followed]:
+            current = records_of(current_files(usable(others)), others)
+            silver_from_records(lake, current, source_of=lambda _: _FILE_STREAM)
+        if followed:
+            revise(followed, batch_id)
+        arrived.fold(all_dates)
+        records.fold(dates)
+        lake.silver.fold(dates)
 
-    return start(files.writeStream.foreachBatch(refresh_dates), lake, "files_to_silver", every)
+    return start_batches(files, take_files, lake, "files_to_silver", every)
 
 
 def start_records_to_silver(
@@ -60,15 +86,21 @@ def start_records_to_silver(
 ) -> StreamingQuery:
     """Append the first record that arrives for each run date and id.
 
-    Silver itself is the memory of which ids have passed: a batch is compared with the id column
-    of its own dates. So there is no state that grows without end, a repeated batch finds its ids
-    already there, and the table can be compacted between two runs of the stream.
+    A batch is compared with an index of the ids of its own dates. The index is made anew from
+    silver whenever it is not of silver's latest version: after a stop between the two writes, or
+    after another job has changed the date. So a repeated batch always finds its ids there.
     """
+    index = id_index(lake).built_from(lambda day: lake.labels("silver", [day])[day])
 
     def append_new_ids(batch: DataFrame, _: int) -> None:
-        dates = run_dates(batch)
-        lake.silver.finish_appends(dates)
+        stored = lake.labels("silver", run_dates(batch))
+        if behind := [day for day in stored if index.version(day).source != stored[day]]:
+            index.replace(lake.silver.read(behind).select(*SILVER_KEY))
         arrivals = to_silver(pack_extras(batch))
-        lake.silver.append(unseen(arrivals, lake.silver.read(dates), SILVER_KEY))
+        dates = lake.silver.append(unseen(arrivals, index.read(stored), SILVER_KEY))
+        lake.silver.fold(dates)
+        index.withdraw(day for day in dates if day not in stored)
+        index.append(lake.silver.read_last_write(dates).select(*SILVER_KEY))
+        index.fold(dates)
 
-    return start(records.writeStream.foreachBatch(append_new_ids), lake, "records_to_silver", every)
+    return start_batches(records, append_new_ids, lake, "records_to_silver", every)

@@ -54,6 +54,8 @@ def table(spark):
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """Generated tables of some thousand rows."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name a folder with sample tables")
     return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
 
 

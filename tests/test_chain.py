@@ -86,7 +86,7 @@ def test_a_restart_replaces_a_half_written_layer_and_all_after_it(lake, bronze_s
     step = bronze_step("a", "b")
     chain.run_layers(lake, [MONDAY], step)
     folder = Path(lake.silver.folder(MONDAY))
-    (folder / "_SUCCESS").unlink()
+    Path(lake.silver.log(MONDAY).folder, "1.json").unlink()
     (folder / "state_province=Unknown" / "part-cut.parquet").write_bytes(b"PAR1")
     reports = chain.run_layers(lake, [MONDAY], step, resume=True)
     assert outcomes(reports) == ["already_done", "written", "written"]
@@ -118,10 +118,10 @@ def test_every_daily_run_adds_its_metrics_under_any_uri(spark, table, tmp_path):
         run_daily(spark, base, table("api_pages", fetch(listings, day=TUESDAY)), TUESDAY)
     metrics = read_metrics(Lake(spark, base))
     assert rows_of(metrics.select("run_date", "layer", "outcome", "rows_in", "rows_out")) == [
-        (MONDAY, "bronze", "written", None, 3),
+        (MONDAY, "bronze", "written", 3, 3),
         (MONDAY, "gold", "written", 2, 1),
         (MONDAY, "silver", "written", 3, 2),
-        (TUESDAY, "bronze", "failed", None, 0),
+        (TUESDAY, "bronze", "failed", 3, 0),
         (TUESDAY, "gold", "not_started", 0, 0),
         (TUESDAY, "silver", "not_started", 0, 0),
     ]

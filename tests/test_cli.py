@@ -87,6 +87,29 @@ def test_upkeep_commands_work_on_a_backfilled_lake(hoplake, lake, inputs):
     assert lake.gold.dates() == [MONDAY, TUESDAY]
 
 
+def test_a_report_can_be_stored_whole(spark, hoplake, lake, tmp_path):
+    late = [record(n, str(n), state=str(n)) for n in range(30)]
+    data_dir, output = write_tables(tmp_path / "late", raw_breweries=late), tmp_path / "changes"
+    hoplake("absorb-late", "--base", lake.base, "--data-dir", data_dir, "--output", output)
+    assert spark.read.parquet(str(output)).count() == 30
+
+
+def test_a_loaded_lake_is_reported_on_erased_from_and_expired(hoplake, lake, inputs, caplog):
+    base, day = ("--base", lake.base), ("--run-date", MONDAY)
+    assert hoplake("load", *base, "--data-dir", inputs) == ""
+    assert "Kettle a" in hoplake("show", "silver", *base, *day, "--version", 1)
+    for command in (("clean", *base), ("star", *base, *day), ("typed-silver", *base, *day)):
+        hoplake(*command)
+    hoplake("export", *base, *day, "--data-dir", inputs)
+    assert f"gold/brewery_summary/{MONDAY} gets 1 rows" in caplog.text
+
+    folders = {lake.silver.folder(run_date) for run_date in (MONDAY, TUESDAY)}
+    for command in (("erase", "--ids", f"{inputs}/raw_breweries.parquet"), ("expire", "--keep", 1)):
+        listed = map(json.loads, hoplake(*command, *base).splitlines())
+        assert {line["unneeded_folder"] for line in listed} == folders
+    hoplake("show", "silver", *base, *day, "--version", 1, status=1)
+
+
 def test_a_stream_stops_once_it_has_caught_up(hoplake, lake, inputs):
     hoplake("stream", "failure-alerts", "--base", lake.base, "--data-dir", inputs)
     assert rows_of(read_alerts(lake).select("feed_id", "task")) == [(1, "gold")]

@@ -1,6 +1,5 @@
 """Tables keep whole dates or versions in view, whenever a write stops."""
 
-from itertools import count
 from pathlib import Path
 
 import pytest
@@ -8,7 +7,11 @@ from pyspark import TaskContext
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from hoplake.errors import LakeError
+from hoplake.sources.dated_table import MAX_PARTS
 from hoplake.sources.filesystem import FileSystem
+from hoplake.sources.lake import Lake
+from hoplake.sources.versions import Version
 from tests.comparing import rows_of
 from tests.rows import MONDAY, TUESDAY
 
@@ -39,11 +42,49 @@ def test_replacing_a_date_drops_its_old_subfolders_and_spares_other_dates(places
     assert stored(places) == [(MONDAY, "b"), (MONDAY, "d"), (MONDAY, "d"), (TUESDAY, "c")]
 
 
-def test_replaced_files_are_kept_but_hidden_from_plain_readers(spark, places, rows):
-    places.replace(rows("old"))
+def data_files(places) -> set[Path]:
+    return set(Path(places.root).rglob("*.parquet"))
+
+
+def test_a_new_version_moves_no_file_and_leaves_the_old_one_readable(places, rows):
+    places.built_from(lambda day: f"input of {day}").replace(rows("old"))
+    old_files, old_scan = data_files(places), places.read()
     places.replace(places.read().withColumn("place", F.lit("new")))
-    assert rows_of(spark.read.parquet(places.root).select("place")) == [("new",)]
-    assert list(Path(places.root, "_replaced").glob("*/*/place=old/*.parquet"))
+    assert stored(places) == [(MONDAY, "new")] and old_files < data_files(places)
+    assert rows_of(old_scan) == rows_of(places.read_versions({MONDAY: 1})) == [(1, MONDAY, "old")]
+    assert [v.source for v in places.log(MONDAY).history()] == [None, "input of 2024-02-26"]
+
+
+def test_expiry_frees_only_what_no_version_needs_and_removes_only_its_own(spark, lake, places, rows):
+    Lake(spark, lake.base).table("places", SCHEMA, "place").replace(rows("earlier run"))
+    earlier_folder = places.folder(MONDAY)
+    places.replace(rows("a", "b"))
+    places.update(rows("a"), rows("c"), ["place"], [MONDAY])
+    places.append(rows("d"))
+
+    assert lake.expire(keep=2) == [earlier_folder]
+    left = sorted(file.parent.name.removeprefix("place=") for file in data_files(places))
+    assert left == ["b", "c", "d", "earlier run"]
+    assert rows_of(places.read_versions({MONDAY: 3}).select("place")) == [("b",), ("c",)]
+    with pytest.raises(LakeError, match="expired"):
+        places.read_versions({MONDAY: 2})
+
+
+def test_an_update_rewrites_only_the_folders_of_its_stale_rows(places, table):
+    names = ["a", "a", None, None, "*{[?", "x" * 300, "y" * 300]
+    rows = [{"run_date": MONDAY, "place": name, "n": n} for n, name in enumerate(names)]
+    places.replace(table(SCHEMA, rows))
+    before = set(places.read().inputFiles())
+    places.update(table(SCHEMA, rows[::3]), table(SCHEMA, []), ["n"], [MONDAY])
+    assert rows_of(places.read().select("n", "place")) == [(n, names[n]) for n in (1, 2, 4, 5)]
+    assert len(before & set(places.read().inputFiles())) == 1
+
+
+def test_values_that_cannot_name_a_folder_survive(places, rows):
+    names = ["霧" * 300, "__HIVE_DEFAULT_PARTITION__", "__OTHER__", "nul\0", "/" * 72, "plain"]
+    places.replace(rows(None, *names))
+    assert stored(places) == [(MONDAY, name) for name in (None, *sorted(names))]
+    assert places.read().where(F.col("place") == names[0]).count() == 1
 
 
 @pytest.mark.parametrize(
@@ -59,7 +100,7 @@ def test_a_failed_write_changes_nothing_and_leaves_nothing(places, rows):
     with pytest.raises(PySparkException):
         places.replace(rows("new").repartition(1).withColumn("n", F.col("place").cast("int")))
     assert stored(places) == [(MONDAY, "old")]
-    assert not list(Path(places.root, "_staging").iterdir())
+    assert len(list(Path(places.root).glob("write=*"))) == 1
 
 
 def test_rows_of_a_task_that_is_lost_halfway_are_stored_and_counted_once(spark, lake):
@@ -76,22 +117,18 @@ def test_rows_of_a_task_that_is_lost_halfway_are_stored_and_counted_once(spark,
     assert rows_of(numbers.read().select("id")) == [(n,) for n in range(60_000)]
 
 
-@pytest.mark.parametrize("steps_done, seen", [(0, "old"), (1, "old"), (2, "old"), (3, "new")])
-def test_a_stop_during_the_swap_leaves_a_whole_date(places, rows, monkeypatch, steps_done, seen):
-    steps = count()
+@pytest.mark.parametrize("written, seen", [(None, "old"), (0, "old"), (0.9, "old"), (1, "new")])
+def test_a_stop_while_publishing_leaves_a_whole_date(places, rows, monkeypatch, written, seen):
+    write_text = FileSystem.write_text
 
-    def until_the_stop(operation):
-        def guarded(*args):
-            if next(steps) >= steps_done:
-                raise InterruptedError
-            operation(*args)
-
-        return guarded
+    def write_and_stop(files, path, text, **options):
+        if written is not None:
+            write_text(files, path, text[: int(written * len(text))], **options)
+        raise InterruptedError
 
     places.replace(rows("old"))
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(FileSystem, "move", until_the_stop(FileSystem.move))
-        patch.setattr(FileSystem, "mark_finished", until_the_stop(FileSystem.mark_finished))
+        patch.setattr(FileSystem, "write_text", write_and_stop)
         places.replace(rows("new"))
     assert stored(places) == [(MONDAY, seen)]
 
@@ -101,11 +138,18 @@ def test_a_stop_during_the_swap_leaves_a_whole_date(places, rows, monkeypatch, s
     assert stored(places) == []
 
 
-def test_a_replayed_batch_is_stored_once(lake, rows):
-    batches = lake.table("batches", f"{SCHEMA}, batch_id BIGINT", "batch_id")
-    for batch_id, name in [(0, "a"), (1, "b"), (1, "b")]:
-        batches.append_batch(rows(name), batch_id)
-    assert rows_of(batches.read().select("batch_id", "place")) == [(0, "a"), (1, "b")]
+def test_two_writers_cannot_publish_the_same_version(places):
+    places.log(MONDAY).publish(Version(1))
+    with pytest.raises(LakeError, match="Another writer"):
+        places.log(MONDAY).publish(Version(1))
+
+
+def test_replayed_batches_are_stored_once_and_many_stay_few_files(lake, rows):
+    batches = lake.table("batches", f"{SCHEMA}, batch_id BIGINT").as_partitioned()
+    for batch_id in sorted([*range(20), 1, MAX_PARTS + 1]):
+        batches.fold(batches.append_batch(rows(str(batch_id)), batch_id))
+        assert len(batches.read().inputFiles()) <= MAX_PARTS + 1
+    assert rows_of(batches.read().select("batch_id", "place")) == [(n, str(n)) for n in range(20)]
 
 
 def test_a_snapshot_table_shows_its_last_finished_version(lake, rows):

@@ -15,7 +15,11 @@ from hoplake.functions.documents import (
     parse_array,
     text_struct,
 )
+from hoplake.queries import ingestion, layers, streams
 from tests.odd_tables import IRREGULAR_TEXTS, UNUSUAL_LISTINGS
+from tests.rows import bronze_file, fetch, write_tables
+
+NUMBERS = ["0.0005", "12345678.5", "12.0", "-122.12345678901234567", "1e400", "1.50", "-0", "2E+3"]
 
 
 def damaged_texts(n: int) -> list[str]:
@@ -50,7 +54,7 @@ def test_texts_are_assessed_as_by_a_strict_parser(table, object_type):
     assert {row.text: row[1:] for row in assessed.collect()} == {t: outline(t) for t in texts}
 
 
-@pytest.mark.parametrize("text", [None, "[NaN]", '[{"id": Infinity}]', '[],[{"id":"0"}]]'])
+@pytest.mark.parametrize("text", [None, "[NaN]", '[{"id": Infinity}]', '[],[{"id":"0"}]]', "[{1.5: 2}]"])
 def test_null_and_nonstandard_texts_are_not_json(table, text):
     parsed = parse_array(F.col("text"), TEXT_FIELDS)
     assert table("text STRING", [{"text": text}]).select(parsed).first()[0] == (False, False, None)
@@ -72,3 +76,33 @@ def test_a_line_holds_its_record_unchanged(table, split):
     assert [json.loads(line) for (line,) in lines] == [
         {"file": "}", "record": record} for record in UNUSUAL_LISTINGS
     ]
+
+
+@pytest.mark.parametrize("neighbour", ["", ", 1.5", ', "1.5\\" 2.5"'])
+@pytest.mark.parametrize("object_type", [TEXT_FIELDS, text_struct(["id", "deep"])])
+def test_numbers_keep_their_digits_whatever_their_neighbours(table, object_type, neighbour):
+    objects = [f'{{"id":{number},"deep":{{"z":[{number}],"a":"2.50"}}}}' for number in NUMBERS]
+    text = F.lit(f"[{', '.join(objects)}{neighbour}]")
+    columns = parse_array(text, object_type)["elements"], element_texts(text)
+    elements, texts = table("n INT", [{}]).select(*columns).first()
+    assert [f'{{"id":{e["id"]},"deep":{e["deep"]}}}' for e in elements if e] == objects
+    assert texts[: len(objects)] == objects
+
+
+@pytest.mark.parametrize(
+    "query, column",
+    [
+        (layers.transform_silver, "id"),
+        (layers.daily_lake_run, "brewery_type"),
+        (layers.rerun_date_overwrite, "brewery_type"),
+        (ingestion.paged_source_records, "id"),
+        (ingestion.bronze_to_json_lines, "id"),
+        (streams.stream_pages_to_bronze, "id"),
+        (streams.stream_files_to_silver, "id"),
+    ],
+)
+def test_numbers_come_through_every_job_as_written(spark, tmp_path, query, column):
+    objects = (f'{{"id": {number}, "name": "x", "brewery_type": {number}}}' for number in NUMBERS)
+    text = f"[{', '.join(objects)}]"
+    data_dir = write_tables(tmp_path, api_pages=fetch(text, []), bronze_files=[bronze_file(1, text)])
+    assert sorted(row[column] for row in query(spark, data_dir).collect()) == sorted(NUMBERS)

@@ -8,6 +8,7 @@ from statistics import median
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from hoplake.learning.brewery_type import TypeModel
 from hoplake.learning.run_anomalies import rank_runs
@@ -48,6 +49,18 @@ def test_a_records_own_type_and_id_play_no_part_however_few_the_examples(table,
     assert first == second and first[0] == expected
 
 
+def test_every_word_counts_however_many_words_and_types_there_are(spark, table):
+    number = F.col("id") % 70_000
+    examples = spark.range(140_000).select(
+        F.concat(F.lit("word"), number).alias("name"),
+        (number % 14_000).cast("string").alias("brewery_type"),
+    )
+    model = TypeModel.fit(table("silver_breweries", []).unionByName(examples, True))
+    records = [record(n, None, name=f"Word{n}") for n in range(0, 70_000, 97)]
+    predicted = model.predict(table("raw_breweries", records)).collect()
+    assert all(row.predicted_type == str(row.record_id % 14_000) for row in predicted)
+
+
 def test_every_recent_try_is_assessed(spark, data_dir):
     scored = monitoring.predict_task_duration(spark, data_dir)
     expected = run_sql(data_dir, sql.statement("recent_tries")).drop_columns("usual_seconds")
@@ -103,6 +116,17 @@ def test_equal_mixes_share_a_segment_and_no_segment_goes_unused(table, n_mixes):
     assert {row[2] for row in segmented} == set(range(min(4, n_mixes)))
 
 
+def test_locations_are_segmented_by_any_number_of_types(table):
+    gold = [
+        {"brewery_type": str(kind), "state_province": f"{kind % 4}:{size}", "qtd_breweries": size}
+        for kind in range(12_000)
+        for size in (1, 2)
+    ]
+    segmented = rows_of(segment_locations(table(GOLD_SCHEMA, gold)))
+    assert len({(location[0], segment) for location, _, segment, _ in segmented}) == 4
+    assert {row[2:] for row in segmented} == {(segment, 0) for segment in range(4)}
+
+
 def test_all_runs_are_ranked_by_a_finite_score(spark, data_dir):
     ranked = rows_of(monitoring.learned_run_anomalies(spark, data_dir))
     runs = run_sql(data_dir, "SELECT DISTINCT feed_id, run_date FROM task_runs")

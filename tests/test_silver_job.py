@@ -9,7 +9,7 @@ from hoplake.plans.bronze import store_records
 from hoplake.plans.jobs import run_backfill, run_silver
 from hoplake.plans.silver import silver_from_records
 from tests.comparing import rows_of
-from tests.rows import MONDAY, THURSDAY, TUESDAY, array_text, listing, record
+from tests.rows import MONDAY, THURSDAY, TUESDAY, array_text, bronze_file, listing, record
 
 
 @pytest.fixture
@@ -83,6 +83,22 @@ def test_a_corrupt_file_is_named_and_the_old_silver_stays(spark, lake, deliver):
     assert silver(lake, "id") == [("old",)]
 
 
+def test_a_feeds_latest_file_replaces_or_repairs_its_earlier_ones(spark, lake, table):
+    def run_after(*files):
+        lake.array_files.add(table("bronze_files", files))
+        run_silver(spark, lake.base, MONDAY)
+        return silver(lake, "id", "name")
+
+    old, other = [listing("a", name="old"), listing("gone", name="old")], [listing("b", name="b")]
+    same_twice = (bronze_file(n, other, feed_id=n) for n in (2, 3))
+    assert run_after(bronze_file(1, old), *same_twice) == [("a", "old"), ("b", "b"), ("gone", "old")]
+    with pytest.raises(StepFailedError, match="file 4 at .*: not_json"):
+        run_after(bronze_file(4, "[{"))
+    assert run_after(bronze_file(5, [listing("a", name="new")])) == [("a", "new"), ("b", "b")]
+    folders = {file.parent.name for file in Path(lake.array_files.root).rglob("*.txt")}
+    assert folders == {f"run_date={MONDAY}"}
+
+
 def test_a_damaged_bronze_line_stops_the_job_and_names_its_file(spark, lake, table):
     store_records(lake, table("raw_breweries", [record(1, "a")]))
     Path(lake.bronze.folder(MONDAY), "cut.json").write_text('{"record_id": 2, "record": {"id"')

@@ -1,5 +1,6 @@
 """Streams end the same however their input is cut into batches, and wherever they are stopped."""
 
+import shutil
 from functools import partial
 from operator import itemgetter
 from pathlib import Path
@@ -8,14 +9,15 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from hoplake.plans.jobs import run_silver
+from hoplake.plans.jobs import run_daily, run_silver
 from hoplake.queries import sql
 from hoplake.schema import PAGE_KEY
+from hoplake.sources import dated_table
 from hoplake.sources.tables import stream_table
 from hoplake.streaming import gold, monitoring, pages, silver
 from tests.comparing import assert_same_result, rows_of, run_sql
 from tests.odd_tables import odd_tables
-from tests.rows import MONDAY, TUESDAY, bronze_file, land, listing, record, response
+from tests.rows import MONDAY, TUESDAY, bronze_file, fetch, land, listing, record, response
 
 
 @pytest.fixture
@@ -105,13 +107,13 @@ def test_a_replaced_file_gives_way_and_an_unusable_one_is_only_reported(lake, fo
         bronze_file(3, [listing("other date")], TUESDAY),
     ]
     follow(silver.start_files_to_silver, "bronze_files", first)
-    written_at = lake.silver.stored_at(TUESDAY)
+    untouched = lake.silver.version(TUESDAY)
     # The cut-off file is made up for the test.
     second = [bronze_file(4, [listing("new")]), bronze_file(5, "[{", TUESDAY)]
     follow(silver.start_files_to_silver, "bronze_files", second)
     stored = rows_of(lake.silver.read().select("file_id", "id"))
     assert stored == [(2, "shared"), (3, "other date"), (4, "new")]
-    assert lake.silver.stored_at(TUESDAY) == written_at
+    assert lake.silver.version(TUESDAY) == untouched
     arrived = silver.arrived_file_table(lake).read()
     assert (5, "not_json") in rows_of(arrived.select("file_id", "verdict"))
 
@@ -120,13 +122,47 @@ def test_an_id_that_has_passed_is_never_written_again(lake, follow):
     start = silver.start_records_to_silver
     follow(start, "raw_breweries", [record(5, "a", city="Vale"), record(6, None)])
     forget_last_commit(lake)
-    Path(lake.silver.folder(MONDAY), "_SUCCESS").unlink()
+    Path(silver.id_index(lake).log(MONDAY).folder, "1.json").unlink()
     follow(start, "raw_breweries", [record(1, "a"), record(2, None), record(3, "a", TUESDAY)])
     follow(start, "raw_breweries", [record(4, "")])
     stored = rows_of(lake.silver.read().select("record_id", "id", "city"))
     assert stored == [(3, "a", None), (4, "", None), (5, "a", "Vale"), (6, None, None)]
 
 
+def test_what_a_stopped_write_left_behind_never_reaches_silver(lake, follow):
+    start = silver.start_records_to_silver
+    follow(start, "raw_breweries", [record(1, "a"), record(2, "b")])
+    # Leave things as a job does that dies after a task has committed, but before it has itself.
+    written = Path(lake.silver.folder(MONDAY))
+    for folder in (written.parent, Path(lake.silver.root)):
+        shutil.copytree(written, folder / "_temporary/0/task_0_0000_m_000000" / written.name)
+    for table in (lake.silver, silver.id_index(lake)):
+        Path(table.log(MONDAY).folder, "1.json").unlink()
+    forget_last_commit(lake)
+    follow(start, "raw_breweries", [record(3, "a"), record(4, "c")])
+    assert rows_of(lake.silver.read().select("record_id")) == [(1,), (2,), (4,)]
+
+
+def test_a_batch_reads_few_files_however_many_came_before(spark, lake, tmp_path, monkeypatch):
+    monkeypatch.setattr(dated_table, "MAX_PARTS", 2)
+    for n in range(6):
+        land(tmp_path, "raw_breweries", [record(n, str(n)), record(10 + n, "0")])
+    records = stream_table(spark, str(tmp_path), "raw_breweries", bytes_per_batch=1)
+    silver.start_records_to_silver(lake, records).awaitTermination()
+    for table in (lake.silver, silver.id_index(lake)):
+        assert rows_of(table.read().select("id")) == [(str(n),) for n in range(6)]
+        assert len(table.read().inputFiles()) <= 3
+
+
+def test_a_new_file_leaves_the_locations_of_other_feeds_alone(lake, follow):
+    first = [bronze_file(n, [listing(x, state=x)], feed_id=n) for n, x in enumerate("AB")]
+    follow(silver.start_files_to_silver, "bronze_files", first)
+    (untouched,) = (file for file in lake.silver.read().inputFiles() if "=A/" in file)
+    follow(silver.start_files_to_silver, "bronze_files", [bronze_file(2, [listing("B", state="C")])])
+    assert rows_of(lake.silver.read().select("id", "state_province")) == [("A", "A"), ("B", "C")]
+    assert untouched in lake.silver.read().inputFiles()
+
+
 def test_streamed_gold_ends_equal_to_the_daily_batch(lake, follow_odd_rows, check):
     follow_odd_rows(gold.start_gold_counts, "raw_breweries", order_by="landed_at")
     check(lake.gold.read(), "stream_gold_counts")
@@ -164,6 +200,17 @@ def test_the_silver_job_builds_on_streamed_bronze(spark, lake, follow):
     assert rows_of(lake.silver.read().select("id", "name")) == [("a", "Kettle a")]
 
 
+def test_a_refused_fetch_that_was_streamed_stays_out_of_silver(spark, lake, table, follow):
+    refused = fetch([listing("a", name="refused"), listing("gone"), listing("")], [])
+    responses = refused + fetch([listing("a", name="good")], [], attempt=2)
+    follow(pages.start_pages_to_bronze, "api_pages", responses)
+    daily = partial(run_daily, source=table("api_pages", responses))
+    for job in (run_silver, daily, run_silver):
+        job(spark, lake.base, run_date=MONDAY)
+        assert rows_of(lake.silver.read().select("id", "name")) == [("a", "good")]
+    assert rows_of(lake.gold.read().select("qtd_breweries")) == [(1,)]
+
+
 def test_hourly_counts_take_in_records_however_late(lake, follow_odd_rows, check):
     follow_odd_rows(monitoring.start_hourly_quality, "raw_breweries", order_by="landed_at")
     check(monitoring.hourly_quality_table(lake).read(), "stream_quality_windows")

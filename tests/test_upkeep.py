@@ -9,11 +9,11 @@ from hoplake.errors import LakeError
 from hoplake.plans import current, publish
 from hoplake.plans.compaction import compact_silver
 from hoplake.plans.gold import build_gold
-from hoplake.plans.refresh import absorb_late_records, rebuild_from_files
+from hoplake.plans.refresh import absorb_late_records, load_landing_days, rebuild_from_files
 from hoplake.plans.silver import silver_from_records
 from hoplake.sources.lake import Lake
 from tests.comparing import rows_of
-from tests.rows import MONDAY, THURSDAY, TUESDAY, bronze_file, listing, record, snapshot
+from tests.rows import MONDAY, THURSDAY, TUESDAY, at, bronze_file, listing, record, snapshot
 
 
 def files_of(lake, day) -> list[Path]:
@@ -63,6 +63,38 @@ def test_late_records_give_the_layers_of_a_fresh_build(spark, lake, table):
     assert files_of(lake, TUESDAY) == untouched
 
 
+def test_late_records_rewrite_only_the_location_of_a_displaced_row(lake, table):
+    punctual = [record(5, "a", state="A"), record(6, "b", state="B"), record(7, "c", state="B")]
+    silver_from_records(lake, table("raw_breweries", punctual))
+    before = set(lake.silver.read().inputFiles())
+    late = [record(1, "b", state="C"), record(8, "a", state="C"), record(9, "d", state="A")]
+    absorb_late_records(lake, table("raw_breweries", late))
+    (untouched,) = before & set(lake.silver.read().inputFiles())
+    assert "=A/" in untouched
+    assert rows_of(lake.silver.read().select("record_id")) == [(1,), (5,), (7,), (9,)]
+
+
+def test_each_landing_day_gives_one_version_however_often_it_is_loaded(lake, table):
+    records = [record(n, "a", landed_at=at(day)) for n, day in [(5, MONDAY), (9, TUESDAY)]]
+    load_landing_days(lake, table("raw_breweries", records))
+    lake.silver.expire(keep=1)
+    records.append(record(1, "a", landed_at=at(THURSDAY)))
+    load_landing_days(lake, table("raw_breweries", records))
+    versions = [(v.number, v.source) for v in lake.silver.log(MONDAY).readable()]
+    assert versions == [(3, str(THURSDAY)), (2, str(TUESDAY))]
+    assert lake.silver.read_versions({MONDAY: 2}).first().record_id == 5
+    assert lake.silver.read().first().record_id == 1
+
+
+def test_an_upsert_writes_only_its_batch(lake, table):
+    rows = current.current_table(lake)
+    current.merge_silver(rows, table("silver_breweries", map(snapshot, "abc")))
+    before = set(rows.read().inputFiles())
+    current.merge_records(rows, table("raw_breweries", [record(1, "a", TUESDAY)]))
+    assert lake.spark.read.parquet(*set(rows.read().inputFiles()) - before).count() == 1
+    assert rows.read().count() == 3
+
+
 def test_late_records_do_not_take_the_place_of_another_tools_silver(lake, table):
     table("silver_breweries", [snapshot("a")]).write.parquet(f"{lake.silver.root}/{MONDAY}")
     with pytest.raises(LakeError, match="another tool"):
