@@ -2,12 +2,12 @@
 
 from collections.abc import Callable, Sequence
 from contextlib import AbstractContextManager
-from functools import wraps
+from functools import partial, wraps
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hoplake.scratch import scratch_path, workspace
+from hoplake.scratch import materialize_step
 from hoplake.session import temporary_settings
 
 _BLOCKS_PER_PARTITION = 4
@@ -40,15 +40,10 @@ def sparing_disk(spark: SparkSession) -> AbstractContextManager:
     return temporary_settings(spark, settings)
 
 
-def store(
-    spark: SparkSession, label: str, step: Callable[..., DataFrame], /, *args, **options
-) -> DataFrame:
-    """Run a step, store its result in the shared folder, and remove all else that it put there."""
-    path = scratch_path(spark, label)
-    with sparing_disk(spark), workspace(spark):
-        result = step(*args, **options)
-        result.write.parquet(path)
-    return spark.read.schema(result.schema).parquet(path)
+def store(spark: SparkSession, label: str, step: Callable[[], DataFrame]) -> DataFrame:
+    """Run a step, store its result in the shared folder, and free all other disk that it used."""
+    with sparing_disk(spark):
+        return materialize_step(spark, label, step)
 
 
 def stored_result(step: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
@@ -56,7 +51,8 @@ def stored_result(step: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
 
     @wraps(step)
     def run(rows: DataFrame, *args, **options) -> DataFrame:
-        return store(rows.sparkSession, step.__name__.strip("_"), step, rows, *args, **options)
+        label = step.__name__.strip("_")
+        return store(rows.sparkSession, label, partial(step, rows, *args, **options))
 
     return run
 

@@ -20,6 +20,9 @@ UNDETERMINED = "und"
 # together, so that it keeps to this many weights.
 MAX_WEIGHTS = 2**23
 
+# Any word may be a name or a loan, so none counts for more than this against a language.
+_MAX_WORD_EVIDENCE = 10.0
+
 _N_FEATURES = 2**FEATURE_BITS
 _SLICE_BYTES = 3 * 2**20
 # The text bytes times languages that are scored at once, and the languages counted at once.
@@ -166,6 +169,8 @@ def _form_scores(words: ScriptWords, model: LanguageModel) -> tuple[np.ndarray,
     candidates = model.writes[words.form_scripts()]
     known = candidates.any(axis=1)
     scores[~candidates] = -np.inf
+    floor = scores.max(axis=1, keepdims=True) - _MAX_WORD_EVIDENCE
+    np.maximum(scores, floor, out=scores, where=candidates)
     scores[~known] = 0
     return scores, known
 

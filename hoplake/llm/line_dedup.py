@@ -55,12 +55,12 @@ def remove_similar_lines(
     numbers = F.sequence(F.lit(0), F.size("lines") - 1)
     blank = F.filter(numbers, lambda number: ~F.get("lines", number).rlike(WORD))
     split = split.withColumn("kept", F.sort_array(F.concat(blank, F.coalesce("new", F.array()))))
-    return split.select(
-        "carried.*",
-        F.array_join(F.transform("kept", lambda at: F.get("lines", at)), "\n").alias("text"),
-        F.size("lines").cast("long").alias("n_lines"),
-        (F.size("lines") - F.size("kept")).cast("long").alias("n_removed"),
-    )
+    results = {
+        "text": F.array_join(F.transform("kept", lambda number: F.get("lines", number)), "\n"),
+        "n_lines": F.size("lines").cast("long"),
+        "n_removed": (F.size("lines") - F.size("kept")).cast("long"),
+    }
+    return split.withColumns(results).select("carried.*", *results)
 
 
 @stored_result

@@ -34,9 +34,11 @@ def pack_documents(
     ``max_per_source`` of one ``source``.
 
     Pieces are hashed into pools of about ``pool_size``, which spreads even the largest source or
-    cluster evenly. A pool is packed longest first, ties by id, so the result depends on the rows
-    alone. A null source or cluster conflicts with nothing. A document with a null length or no
-    tokens has no piece, and a repeated row is packed each time.
+    cluster evenly. A pool's long and conflict-prone pieces go in first, and the others fill the
+    gaps. Both go by length, ties by id, so the result depends on the rows alone.
+
+    A null source or cluster conflicts with nothing. A document with a null length or no tokens has
+    no piece, and a repeated row is packed each time.
     """
     if min(capacity, max_per_source, pool_size) < 1:
         raise ValueError("capacity, max_per_source and pool_size must be positive.")
@@ -59,8 +61,9 @@ def pack_documents(
     n_pools = max(1, -(-pieces.count() // pool_size))
 
     def pack_pool(key: tuple, pool: pa.Table) -> pa.Table:
+        pool = pool.append_column("hard", pa.array(_hard_to_place(pool, capacity, max_per_source)))
         ties = [(name, "ascending") for name in ("doc_id", "piece", "source", "cluster")]
-        pool = pool.sort_by([("n_tokens", "descending"), *ties])
+        pool = pool.sort_by([("hard", "descending"), ("n_tokens", "descending"), *ties])
         items = zip(pool["n_tokens"].to_pylist(), _bits(pool["source"]), _bits(pool["cluster"]))
         bins, offsets = np.array(list(best_fit(items, capacity, max_per_source)), np.int64).T
         placed = pool.select(["doc_id", "piece", "start", "n_tokens"])
@@ -111,7 +114,26 @@ def best_fit(
         yield number, capacity - room
 
 
+def _hard_to_place(pool: pa.Table, capacity: int, max_per_source: int) -> np.ndarray:
+    """The pieces that, if left for last, would find all gaps barred and open nearly empty bins.
+
+    These are those above half a bin, copies, and those of a source that needs a third or more of
+    the places that the bins have for it.
+    """
+    sizes = pool["n_tokens"].to_numpy()
+    places = sizes.sum() / capacity * max_per_source
+    in_source, in_cluster = (
+        np.where(codes > 0, np.bincount(codes)[codes], 0)
+        for codes in (_codes(pool["source"]), _codes(pool["cluster"]))
+    )
+    return (2 * sizes > capacity) | (in_cluster > 1) | (3 * in_source >= places)
+
+
 def _bits(values: pa.ChunkedArray) -> list[int]:
     """A bit of its own for each distinct value, and none for null."""
-    codes = pc.dictionary_encode(values.combine_chunks()).indices
-    return [0 if code is None else 1 << code for code in codes.to_pylist()]
+    return [code and 1 << code for code in _codes(values).tolist()]
+
+
+def _codes(values: pa.ChunkedArray) -> np.ndarray:
+    """A number from 1 for each distinct value, and 0 for null."""
+    return pc.dictionary_encode(values.combine_chunks()).indices.fill_null(-1).to_numpy() + 1
