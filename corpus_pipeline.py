@@ -5,6 +5,8 @@ works on all that the stage before it kept. ``hoplake.llm.stages`` states what e
 rows. All but the last return the columns of ``docs``.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from hoplake.llm import stages
@@ -50,5 +52,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``, storing each result as Parquet for the next to read."""
     docs = read_corpus(spark, sf_dir)
     for name, stage in STAGES:
-        docs = store(spark, name, stage, spark, docs, sf_dir)
+        docs = store(spark, name, partial(stage, spark, docs, sf_dir))
     return docs
