@@ -34,7 +34,8 @@ class TypeModel:
     def fit(cls, listings: DataFrame) -> "TypeModel":
         """Learn from the listings that have a type."""
         typed = listings.where(~is_missing(F.col("brewery_type"))).withColumns(_clues())
-        examples = materialize(typed.select(F.col("brewery_type").alias("type"), *_CLUES), "examples")
+        examples = typed.select(F.col("brewery_type").alias("type"), *_CLUES)
+        examples = materialize(examples, "examples")
         ordinary = F.count("*") * _PRIOR_LISTINGS / max(examples.count(), 1)
         types = examples.groupBy("type").agg(ordinary.alias("ordinary"))
 
@@ -80,7 +81,8 @@ class TypeModel:
         odds = F.col("chance") * F.exp(F.least("gain", F.lit(700.0)))
         others = F.greatest(1 - F.sum("chance"), F.lit(0.0))
         return scored.groupBy(*_CLUES).agg(
-            winner.alias("predicted_type"), (F.max(odds) / (F.sum(odds) + others)).alias("confidence")
+            winner.alias("predicted_type"),
+            (F.max(odds) / (F.sum(odds) + others)).alias("confidence"),
         )
 
 

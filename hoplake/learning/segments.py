@@ -60,7 +60,8 @@ def _assign(mixes: DataFrame, n_types: int, k: int) -> DataFrame:
 
 def _sparse_vector(size: int, indices: str, values: str) -> Column:
     """Built through the JSON form of a vector, the only way to one that needs no Python."""
-    parts = {"type": F.lit(0), "size": F.lit(size), "indices": F.col(indices), "values": F.col(values)}
+    parts = {"type": F.lit(0), "size": F.lit(size)}
+    parts |= {"indices": F.col(indices), "values": F.col(values)}
     vector = F.struct(*(part.alias(name) for name, part in parts.items())).alias("vector")
     holder = StructType([StructField("vector", VectorUDT())])
     return F.from_json(F.to_json(F.struct(vector)), holder)["vector"]
@@ -72,7 +73,8 @@ def _with_distances(segments: DataFrame) -> DataFrame:
     entries = segments.select(
         "state_province", "n_breweries", "segment", F.inline(F.arrays_zip("types", "shares"))
     )
-    sums = entries.groupBy("segment", "types").agg(F.sum("shares").alias("sum")).join(sizes, "segment")
+    sums = entries.groupBy("segment", "types").agg(F.sum("shares").alias("sum"))
+    sums = sums.join(sizes, "segment")
     centres = sums.select("segment", "types", (F.col("sum") / F.col("n_locations")).alias("mean"))
     squares, n_types = F.sum(F.col("mean") ** 2), F.count("*")
     whole = centres.groupBy("segment").agg(squares.alias("squares"), n_types.alias("n_types"))

@@ -26,7 +26,8 @@ def distribution_drift(
     dates, uses = list(sizes), []
     for number, day in enumerate(dates[1:], 1):
         baseline = dates[max(number - baseline_dates, 0) : number]
-        totals = {"compared": day, "now_total": sizes[day], "then_total": sum(map(sizes.get, baseline))}
+        then_total = sum(map(sizes.get, baseline))
+        totals = {"compared": day, "now_total": sizes[day], "then_total": then_total}
         uses += ({"run_date": source} | totals for source in (*baseline, day))
     # A few rows per day, however large the table is.
     calendar = small_table(

@@ -14,7 +14,7 @@ def hourly_load(task_runs: DataFrame) -> DataFrame:
     """Per pool and UTC hour: its tries, the most at one instant, and its work and busy time.
 
     A try runs from its start up to, but not at, its end. Tries are cut at the hours, so that each
-    hour is swept on its own, and the running count is summed in blocks, so that no pool is too large.
+    hour is swept on its own, and the running count is summed in blocks, so no pool is too large.
     """
     start, end, hour = F.unix_micros("started_at"), F.unix_micros("ended_at"), F.col("hour")
     tries = task_runs.select(*TRY_KEY, "worker_pool", "started_at", "ended_at").where(end > start)

@@ -37,7 +37,8 @@ def new_field_shapes(records: DataFrame) -> dict[date, Shape]:
     level = level.where(~F.col("path")[0].isin(*RECORD_FIELDS))
     while True:
         named = F.schema_of_variant(value)
-        level = level.withColumn("kind", F.when(named == "BIGINT", "bigint").otherwise(json_kind(named)))
+        kind_of_value = F.when(named == "BIGINT", "bigint").otherwise(json_kind(named))
+        level = level.withColumn("kind", kind_of_value)
         level = materialize(level, "values")
         found = level.groupBy("run_date", "path").agg(F.collect_set(kind).alias("kinds")).collect()
         for run_date, path, kinds in found:
@@ -114,7 +115,9 @@ def _scalars_of(value: Column, stored_type: DataType, path: Column) -> Column:
         return _no_scalars()
     if isinstance(stored_type, ArrayType):
         inner = stored_type.elementType
-        each = F.transform(value, lambda item, at: _scalars_of(item, inner, F.concat_ws("/", path, at)))
+        each = F.transform(
+            value, lambda item, at: _scalars_of(item, inner, F.concat_ws("/", path, at))
+        )
         return F.coalesce(F.flatten(each), _no_scalars())
     entry = _entry(path, **{stored_type.simpleString(): value})
     return F.array_repeat(entry, value.isNotNull().cast("int"))

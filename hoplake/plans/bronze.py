@@ -87,7 +87,8 @@ def store_or_quarantine(lake: Lake, records: DataFrame) -> list[StepReport]:
 
 def records_received(lake: Lake, dates: Iterable[date]) -> dict[date, int]:
     """How many records the fetches held that each date's last run looked at, refused ones too."""
-    return dict(fetch_verdict_table(lake).read(dates).groupBy("run_date").sum("n_records").collect())
+    fetches = fetch_verdict_table(lake).read(dates)
+    return dict(fetches.groupBy("run_date").sum("n_records").collect())
 
 
 def open_array_files(

@@ -72,5 +72,6 @@ def _erase_from_bronze(lake: Lake, ids: DataFrame) -> None:
         table = lake.bronze.as_lines()
         record = object_fields(F.col("line"))["record"]
         lines = table.read(dates).withColumn("id", object_fields(record)["id"])
-        kept = table.replace(lookup_join(lines, ids, ["id"], spread_by="line", how="anti").drop("id"))
+        others = lookup_join(lines, ids, ["id"], spread_by="line", how="anti")
+        kept = table.replace(others.drop("id"))
         table.withdraw(day for day in dates if day not in kept)

@@ -34,7 +34,7 @@ class Dimension:
         return lake.snapshot_table(f"gold/dim_{self.name}", schema)
 
     def extend(self, lake: Lake, sightings: DataFrame) -> None:
-        """Add the new members. Their keys lie above all stored ones, and need not be consecutive."""
+        """Add the new members. Their keys lie above all stored ones, and may have gaps."""
         table = self.table(lake)
         stored = table.read()
         first_free = (stored.agg(F.max(self.key)).first()[0] or 0) + 1
@@ -62,7 +62,7 @@ def load_star(lake: Lake, silver: DataFrame) -> None:
 
     The dimensions are written first, so no stop leaves a fact without its members.
     """
-    groups = silver.where(F.col("id").isNotNull()).groupBy("run_date", *PLACES.fields, *TYPES.fields)
+    groups = silver.dropna(subset="id").groupBy("run_date", *PLACES.fields, *TYPES.fields)
     with workspace(lake.spark):
         facts = counts = materialize(groups.agg(F.count("*").alias("qtd_breweries")), "counts")
         for dimension in (PLACES, TYPES):

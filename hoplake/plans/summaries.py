@@ -39,7 +39,8 @@ def store_id_sketches(lake: Lake, records: DataFrame) -> None:
 def clean_listing_table(lake: Lake) -> DatedTable:
     """Silver's rows as analysts want them."""
     fields = (f"{f} {'DOUBLE' if f in COORDINATE_LIMITS else 'STRING'}" for f in RECORD_FIELDS)
-    return lake.table("silver/clean_listings", f"run_date DATE, {', '.join(fields)}, n_rejected INT")
+    schema = f"run_date DATE, {', '.join(fields)}, n_rejected INT"
+    return lake.table("silver/clean_listings", schema)
 
 
 def store_clean_listings(lake: Lake, silver: DataFrame) -> None:

@@ -19,8 +19,9 @@ _KNOWN = ("run_date", *RECORD_FIELDS)
 
 
 def typed_silver_table(lake: Lake) -> DatedTable:
-    """Declared with the columns that all dates have. ``read_typed_silver`` gives a date's others."""
-    return lake.table("silver/typed_breweries", f"run_date DATE, {RECORD_COLUMNS}", "state_province")
+    """Declared with the columns that all dates have. ``read_typed_silver`` gives the others."""
+    schema = f"run_date DATE, {RECORD_COLUMNS}"
+    return lake.table("silver/typed_breweries", schema, "state_province")
 
 
 def build_typed_silver(lake: Lake, files: DataFrame) -> list[StepReport]:
@@ -31,7 +32,8 @@ def build_typed_silver(lake: Lake, files: DataFrame) -> list[StepReport]:
         sound = [day for day, problem in problems.items() if problem is None]
         texts = texts.where(F.col("run_date").isin(sound))
         shapes = new_field_shapes(texts)
-        silver = to_silver(unpack_records(texts.withColumn("record", object_fields(F.col("record")))))
+        records = texts.withColumn("record", object_fields(F.col("record")))
+        silver = to_silver(unpack_records(records))
         by_date = materialize_parts(silver.withColumn("day", F.col("run_date")), "day")
         for day in sound:
             added = typed_columns(F.col("extra_fields"), shapes[day], (*_KNOWN, *RESERVED_COLUMNS))

@@ -47,7 +47,9 @@ def location_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     return materialize_step(spark, "segments", lambda: segment_locations(to_gold(latest)))
 
 
-def _match(search: Callable[[DataFrame], DataFrame], spark: SparkSession, data_dir: str) -> DataFrame:
+def _match(
+    search: Callable[[DataFrame], DataFrame], spark: SparkSession, data_dir: str
+) -> DataFrame:
     """Search each id's latest listing. Of all that a search stores, only its result is kept."""
     listings = latest_listings(read_table(spark, data_dir, "silver_breweries"))
     return materialize_step(spark, search.__name__, lambda: search(listings))

@@ -58,7 +58,7 @@ class ArrayFiles:
         return files
 
     def add(self, files: DataFrame) -> None:
-        """Write each row's ``content`` as a file. The highest ``file_id`` of a feed and date counts.
+        """Write each row's ``content`` as a file. A feed's highest ``file_id`` of a date counts.
 
         Spark names the files, so they are matched with their ids by content. No text is shuffled.
         """

@@ -42,7 +42,9 @@ def stream_table(
     return reader.option("maxBytesPerTrigger", bytes_per_batch).parquet(path)
 
 
-def small_table(spark: SparkSession, rows: Iterable[Mapping], schema: str | StructType) -> DataFrame:
+def small_table(
+    spark: SparkSession, rows: Iterable[Mapping], schema: str | StructType
+) -> DataFrame:
     """A DataFrame of a few rows. Arrow hands them over without starting Python workers."""
     columns = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     table = pa.Table.from_pylist(list(rows), to_arrow_schema(columns))

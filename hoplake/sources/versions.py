@@ -21,7 +21,7 @@ _MANIFEST, _EXPIRY = ".json", ".expired"
 
 @dataclass(frozen=True)
 class Part:
-    """What one ``write`` of ``rows`` rows adds to a version: all of it, or ``only`` some folders."""
+    """What a ``write`` of ``rows`` rows adds to a version: all of it, or ``only`` some folders."""
 
     write: str
     rows: int

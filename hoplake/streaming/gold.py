@@ -28,12 +28,14 @@ def start_gold_counts(lake: Lake, records: DataFrame, every: str | None = None)
 
     def update_counts(batch: DataFrame, batch_id: int) -> None:
         best = to_silver(batch).select(*GOLD_KEY, "id", "record_id")
-        dates, source = contenders.as_partitioned().append_batch(best, batch_id), f"batch {batch_id}"
+        dates = contenders.as_partitioned().append_batch(best, batch_id)
+        source = f"batch {batch_id}"
         # A replayed batch must not move the totals twice.
         if due := [day for day in dates if totals.version(day).source != source]:
             earlier = contenders.read(due).where(F.col("batch_id") < batch_id)
             moves = _count_moves(earlier, contenders.read_last_write(due))
-            totals.built_from(lambda _: source).replace(_add_up(totals.read(due).unionByName(moves)))
+            moved = _add_up(totals.read(due).unionByName(moves))
+            totals.built_from(lambda _: source).replace(moved)
         lake.gold.replace(totals.read(dates).where(F.col("n_rows") > 0).drop("n_rows"))
         contenders.fold(dates)
 

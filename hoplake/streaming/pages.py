@@ -94,7 +94,8 @@ def start_fetch_completion(
         fetches = summaries.read_last_write(dates).select(*FETCH_KEY).distinct()
         pages = lookup_join(summaries.read(dates), fetches, FETCH_KEY, spread_by="page", how="semi")
         walked = paging.fetch_completion(paging.walk_pages(pages.drop("batch_id").distinct()))
-        status.replace(status.read(dates).join(fetches, list(FETCH_KEY), "anti").unionByName(walked))
+        unchanged = status.read(dates).join(fetches, list(FETCH_KEY), "anti")
+        status.replace(unchanged.unionByName(walked))
         summaries.fold(dates)
 
     return start_batches(responses, update_status, lake, "fetch_completion", every)

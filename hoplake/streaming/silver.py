@@ -59,7 +59,8 @@ def start_files_to_silver(lake: Lake, files: DataFrame, every: str | None = None
         new = now.where(F.col("batch_id") == batch_id)
         changed = new.unionByName(before.join(new, list(DELIVERY_KEY), "semi"))
         ids = materialize(records_of(changed, dates).select(*SILVER_KEY).distinct(), "ids")
-        rivals = lookup_join(records_of(now, dates), ids, SILVER_KEY, spread_by="file_id", how="semi")
+        in_use = records_of(now, dates)
+        rivals = lookup_join(in_use, ids, SILVER_KEY, spread_by="position", how="semi")
         stale = join_with_null_keys(lake.silver.read(dates), ids, SILVER_KEY, "semi")
         stale = materialize(stale.select(*SILVER_KEY, "state_province"), "stale")
         lake.silver.update(stale, to_silver(rivals), SILVER_KEY, dates)

@@ -55,7 +55,7 @@ def test_a_new_version_moves_no_file_and_leaves_the_old_one_readable(places, row
     assert [v.source for v in places.log(MONDAY).history()] == [None, "input of 2024-02-26"]
 
 
-def test_expiry_frees_only_what_no_version_needs_and_removes_only_its_own(spark, lake, places, rows):
+def test_expiry_frees_what_no_version_needs_and_removes_only_its_own(spark, lake, places, rows):
     Lake(spark, lake.base).table("places", SCHEMA, "place").replace(rows("earlier run"))
     earlier_folder = places.folder(MONDAY)
     places.replace(rows("a", "b"))

@@ -54,7 +54,9 @@ def test_texts_are_assessed_as_by_a_strict_parser(table, object_type):
     assert {row.text: row[1:] for row in assessed.collect()} == {t: outline(t) for t in texts}
 
 
-@pytest.mark.parametrize("text", [None, "[NaN]", '[{"id": Infinity}]', '[],[{"id":"0"}]]', "[{1.5: 2}]"])
+@pytest.mark.parametrize(
+    "text", [None, "[NaN]", '[{"id": Infinity}]', '[],[{"id":"0"}]]', "[{1.5: 2}]"]
+)
 def test_null_and_nonstandard_texts_are_not_json(table, text):
     parsed = parse_array(F.col("text"), TEXT_FIELDS)
     assert table("text STRING", [{"text": text}]).select(parsed).first()[0] == (False, False, None)
@@ -104,5 +106,6 @@ def test_numbers_keep_their_digits_whatever_their_neighbours(table, object_type,
 def test_numbers_come_through_every_job_as_written(spark, tmp_path, query, column):
     objects = (f'{{"id": {number}, "name": "x", "brewery_type": {number}}}' for number in NUMBERS)
     text = f"[{', '.join(objects)}]"
-    data_dir = write_tables(tmp_path, api_pages=fetch(text, []), bronze_files=[bronze_file(1, text)])
+    tables = {"api_pages": fetch(text, []), "bronze_files": [bronze_file(1, text)]}
+    data_dir = write_tables(tmp_path, **tables)
     assert sorted(row[column] for row in query(spark, data_dir).collect()) == sorted(NUMBERS)

@@ -39,7 +39,7 @@ def test_exported_folders_are_plain_files_and_a_rerun_replaces_one_date(spark, t
     assert len(untouched) == 3 and all(file.exists() for file in untouched)
 
 
-def test_a_stopped_erasure_is_finished_by_a_rerun_and_leaves_no_trace(spark, lake, table, monkeypatch):
+def test_a_rerun_finishes_a_stopped_erasure_and_leaves_no_trace(spark, lake, table, monkeypatch):
     def build(target: Lake, records: list[dict]) -> None:
         step = chain.from_records(target, table("raw_breweries", records))
         chain.run_layers(target, [MONDAY, TUESDAY, THURSDAY], step)

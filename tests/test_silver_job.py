@@ -91,7 +91,8 @@ def test_a_feeds_latest_file_replaces_or_repairs_its_earlier_ones(spark, lake, t
 
     old, other = [listing("a", name="old"), listing("gone", name="old")], [listing("b", name="b")]
     same_twice = (bronze_file(n, other, feed_id=n) for n in (2, 3))
-    assert run_after(bronze_file(1, old), *same_twice) == [("a", "old"), ("b", "b"), ("gone", "old")]
+    at_first = run_after(bronze_file(1, old), *same_twice)
+    assert at_first == [("a", "old"), ("b", "b"), ("gone", "old")]
     with pytest.raises(StepFailedError, match="file 4 at .*: not_json"):
         run_after(bronze_file(4, "[{"))
     assert run_after(bronze_file(5, [listing("a", name="new")])) == [("a", "new"), ("b", "b")]

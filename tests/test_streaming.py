@@ -158,7 +158,8 @@ def test_a_new_file_leaves_the_locations_of_other_feeds_alone(lake, follow):
     first = [bronze_file(n, [listing(x, state=x)], feed_id=n) for n, x in enumerate("AB")]
     follow(silver.start_files_to_silver, "bronze_files", first)
     (untouched,) = (file for file in lake.silver.read().inputFiles() if "=A/" in file)
-    follow(silver.start_files_to_silver, "bronze_files", [bronze_file(2, [listing("B", state="C")])])
+    second = [bronze_file(2, [listing("B", state="C")])]
+    follow(silver.start_files_to_silver, "bronze_files", second)
     assert rows_of(lake.silver.read().select("id", "state_province")) == [("A", "A"), ("B", "C")]
     assert untouched in lake.silver.read().inputFiles()
 
