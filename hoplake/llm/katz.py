@@ -188,7 +188,9 @@ def _gram_counts(
 
 
 @stored_result
-def _backoff_weights(counts: DataFrame, width: int, n_parts: int, estimator: Estimator) -> DataFrame:
+def _backoff_weights(
+    counts: DataFrame, width: int, n_parts: int, estimator: Estimator
+) -> DataFrame:
     """For each context, log10 of what its followers leave over what they leave one order lower."""
 
     def relatives(rows: pa.Table) -> np.ndarray:

@@ -84,7 +84,8 @@ def _new_lines(texts: DataFrame, threshold: Fraction, n_cells: int, per_task: in
         unmatched = unmatched.join(matched.hint("shuffle_hash"), _LINE, "left_anti")
         entries = findings.where(F.col("meetings").isNull()).select(*_WIDE, *_SMALL)
         settled = matched.withColumn("settled", F.lit(0)).hint("shuffle_hash")
-        entries = entries.join(settled, _LINE, "left").withColumn("open", F.least("open", "settled"))
+        entries = entries.join(settled, _LINE, "left")
+        entries = entries.withColumn("open", F.least("open", "settled"))
         entries = materialize(entries.drop("settled"), "entries")
         if entries.where(F.col("open") == 1).isEmpty():
             return unmatched.groupBy("doc_id").agg(F.collect_list("line_no").alias("new"))

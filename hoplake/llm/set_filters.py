@@ -14,7 +14,7 @@ from fractions import Fraction
 
 import numpy as np
 
-from hoplake.llm.arrays import offsets_of, owners_of, ranges, run_offsets
+from hoplake.llm.arrays import owners_of, ranges, run_offsets
 from hoplake.llm.words import Words, word_hashes
 
 Entries = dict[str, np.ndarray]

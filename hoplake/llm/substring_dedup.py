@@ -77,7 +77,9 @@ def remove_repeated_passages(
     replies = estimates.withColumn("pass", F.lit(1)).union(verdicts.withColumn("pass", F.lit(2)))
     counts = {name: F.lit(None).cast("long") for name in ("n_words", "n_removed")}
     schema = texts.select("carried", "text").withColumns(counts).schema
-    cut = messages.per_part_with(blocks, replies, lambda _, rows, both: load(rows).cut(both), schema)
+    cut = messages.per_part_with(
+        blocks, replies, lambda _, rows, both: load(rows).cut(both), schema
+    )
     return cut.select("carried.*", "text", *counts)
 
 

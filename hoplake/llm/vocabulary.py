@@ -101,7 +101,8 @@ def as_ids(docs: DataFrame, vocabulary: Vocabulary, block_bytes: int) -> DataFra
     blocks = messages.into_blocks(texts, n_blocks)
     questions = messages.per_part(blocks, ask, f"{messages.HEADER}, words array<string>")
     known = vocabulary.words.select(F.pmod(F.xxhash64("word"), n_parts).alias("part"), "word", "id")
-    replies = messages.per_part_with(known, questions, _answer, f"{messages.HEADER}, answers binary")
+    answers = f"{messages.HEADER}, answers binary"
+    replies = messages.per_part_with(known, questions, _answer, answers)
     schema = "part long, doc_id long, n_tokens long, ids binary"
     return messages.per_part_with(blocks, replies, translate, schema)
 

@@ -33,7 +33,7 @@ def lower_words_of(text: str | None) -> list[str]:
 
 
 def prose(random: Random, n_words: int, lang: str = "hill") -> str:
-    words = ("".join(random.choices(SYLLABLES[lang], k=random.randint(1, 4))) for _ in range(n_words))
+    words = (random.choices(SYLLABLES[lang], k=random.randint(1, 4)) for _ in range(n_words))
     return " ".join(map("".join, words))
 
 

@@ -36,7 +36,7 @@ def test_whole_texts_are_encoded_and_decoded(docs, rows, tokenizer, library):
 @pytest.mark.parametrize("chunk_chars, overlap_chars", [(5, 5), (24, 16)])
 def test_seams_may_fall_anywhere(spark, tokenizer, library, chunk_chars, overlap_chars):
     random = Random(1)
-    bits = ["'", "'s", "'ll", "l", " ", "  ", "\n", "\n\n", "a", "the", "7", "é", "🙂", "...", "\x85"]
+    bits = [*"'l \na7é🙂\x85", "'s", "'ll", "  ", "\n\n", "the", "..."]
     texts = ["".join(random.choices(bits, k=random.randint(0, 90))) for _ in range(300)]
     texts += [f"so it {run * 70} goes on and on <|endoftext|> " * 3 for run in bits]
     rows = [document(n, text) for n, text in enumerate(texts)]

@@ -32,7 +32,8 @@ def test_crowds_copies_and_chains_are_linked_as_by_brute_force(groups):
     crowd = scattered[0] + random.normal(size=(250, 24)) * random.uniform(0, 0.4, (250, 1))
     angles = np.arange(8)[:, None] * 0.35
     chain = np.cos(angles) * np.eye(24)[0] + np.sin(angles) * np.eye(24)[1]
-    vectors = random.permutation(np.vstack((scattered, crowd, chain, crowd[:30], scattered[:9] * 3)))
+    copies = np.vstack((crowd[:30], scattered[:9] * 3))
+    vectors = random.permutation(np.vstack((scattered, crowd, chain, copies)))
     assert groups(enumerate(vectors), tile_rows=64, recall=1 - 1e-9) == brute_force(vectors)
 
 

@@ -69,7 +69,7 @@ class PlainKatz:
         return doc_id, len(grams), sum(map(bool, counts)), pytest.approx(base), pytest.approx(score)
 
 
-def assert_equal_scores(spark, training: list[dict], rows: list[dict], order: int, **sizing) -> None:
+def assert_equal_scores(spark, training: list, rows: list, order: int, **sizing) -> None:
     model = train_katz(as_documents(spark, training), order=order, **sizing)
     scores = rows_of(score_documents(as_documents(spark, rows), model, **sizing))
     plain = PlainKatz(training, order)

@@ -35,7 +35,8 @@ def test_viterbi_finds_the_best_of_all_paths():
     scores[4, :2] = -np.inf
 
     def total(rows, path) -> float:
-        return rows[range(len(rows)), list(path)].sum() - 1.5 * sum(a != b for a, b in pairwise(path))
+        switches = sum(a != b for a, b in pairwise(path))
+        return rows[range(len(rows)), list(path)].sum() - 1.5 * switches
 
     cuts = np.cumsum(lengths)[:-1]
     for rows, path in zip(np.split(scores, cuts), np.split(viterbi(scores, lengths, 1.5), cuts)):
@@ -71,7 +72,8 @@ def test_texts_without_letters_are_undetermined(label):
 def test_every_row_with_an_id_gets_a_label(docs, rows):
     labels = identify_languages(docs, learn_languages(docs)).collect()
     assert sorted((row.doc_id, row.lang_pred, row.n_letters) for row in labels) == sorted(
-        (i, "hill" if (n := sum(map(str.isalpha, text))) else "und", n) for i, text in identified(rows)
+        (doc_id, "hill" if (n := sum(map(str.isalpha, text))) else "und", n)
+        for doc_id, text in identified(rows)
     )
     assert all(0 <= row.score <= 1 for row in labels)
 

@@ -57,4 +57,4 @@ def test_later_stages_take_null_texts_and_repeated_rows_too(spark):
     unique = stages.drop_near_duplicates(docs).select("doc_id", "text")
     assert sorted(unique.collect()) == [(1, None), (2, "twice")]
     uncut = stages.cut_repeated_passages(docs).select("doc_id", "text", "n_chars")
-    assert sorted(uncut.collect()) == [(1, None, None), (2, "twice", 5), (2, "twice", 5), (3, "", 0)]
+    assert sorted(uncut.collect()) == [(1, None, None), *[(2, "twice", 5)] * 2, (3, "", 0)]

@@ -31,7 +31,8 @@ def brute_force(points: list[dict], spans: dict, first: int, leaves: int) -> dic
     axis = max("xy", key=lambda name: span_of(points, name) / spans[name])
     points, half = sorted(points, key=lambda point: point[axis]), leaves // 2
     sizes = [point["size"] for point in points]
-    cut = min(range(len(points) + 1), key=lambda n: abs(sum(sizes[:n]) - sum(sizes) * half / leaves))
+    wanted = sum(sizes) * half / leaves
+    cut = min(range(len(points) + 1), key=lambda n: abs(sum(sizes[:n]) - wanted))
     left = brute_force(points[:cut], spans, first, half)
     return left | brute_force(points[cut:], spans, first + half, leaves - half)
 
