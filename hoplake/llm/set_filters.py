@@ -113,7 +113,8 @@ def _passing(
     """The pairs that pass the bitmap and positional filters, and in which ``b`` is earlier."""
     total = entries["n_words"][a] + entries["n_words"][b]
     overlap = overlap_needed(total, threshold)
-    halves = (entries["bits_low"], entries["bits_high"])
+    # Of a signed number, NumPy would count the bits of its absolute value.
+    halves = (entries[name].view(np.uint64) for name in ("bits_low", "bits_high"))
     alike = sum(np.bitwise_count(bits[a] ^ bits[b]) for bits in halves) <= total - 2 * overlap
     a, b, overlap = a[alike], b[alike], overlap[alike]
     doc_id, line_no = entries["doc_id"], entries["line_no"]

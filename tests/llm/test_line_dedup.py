@@ -1,11 +1,17 @@
 """The filtered join removes exactly the lines that comparing all pairs would."""
 
+from collections import Counter
 from fractions import Fraction
+from itertools import combinations
 from random import Random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
+from hoplake.llm import set_filters
 from hoplake.llm.line_dedup import remove_similar_lines
+from hoplake.llm.words import Words
 from tests.comparing import rows_of
 from tests.llm.corpora import as_documents, document, edited, identified, prose, words_of
 
@@ -50,3 +56,24 @@ def test_crowds_of_lines_around_the_threshold_lose_no_match(spark, threshold, en
         entries_per_task=entries_per_task,
     )
     assert result_of(cut) == brute_force(rows, threshold)
+
+
+@pytest.mark.parametrize("threshold", map(Fraction, ["0.01", "1/3", "0.8", "0.95", "1"]))
+def test_every_match_passes_the_filters_as_often_as_they_demand(threshold):
+    random, sets = Random(14), []
+    for size in (1, 2, 5, 10, 40, 127, 128, 160, 700):
+        words = random.sample(range(900), size + size // 4)
+        sets += [set(random.sample(words, random.randint(size, len(words)))) for _ in range(14)]
+    lines = pa.array([" ".join(map(str, words)) for words in sets])
+    rarity = np.random.default_rng(0).integers(4, size=256, dtype=np.uint8)
+    entries = set_filters.prefix_entries(Words.of(lines), rarity, threshold)
+    order = np.lexsort((entries["n_words"], entries["token"]))
+    entries = {name: values[order] for name, values in entries.items()}
+    line = entries["doc_id"] = entries["line_no"] = entries["line"]
+
+    later, earlier, has_more = set_filters.find_candidates(entries, line >= 0, threshold, len(sets))
+    meetings = Counter(zip(line[earlier].tolist(), line[later].tolist()))
+    assert not has_more.any()
+    for (i, a), (j, b) in combinations(enumerate(sets), 2):
+        if len(a & b) >= threshold * len(a | b):
+            assert meetings[i, j] >= set_filters.meetings_needed(min(len(a), len(b)))
