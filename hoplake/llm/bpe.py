@@ -58,6 +58,7 @@ def encode(
     the text, whatever the chunk size. A text of one chunk has no seams and is not shuffled.
 
     A null or empty text has no ids, and a repeated row is returned each time.
+    Rows without an id and other columns are ignored, and no rows give none.
     """
     if not LOOKAHEAD_CHARS < overlap_chars <= chunk_chars:
         raise ValueError(f"overlap_chars must be above {LOOKAHEAD_CHARS}, and within chunk_chars.")

@@ -41,6 +41,7 @@ def embedding_duplicates(
 
     A vector that is null, empty or zero, or has a null or non-finite component, links with nothing,
     and nor do vectors of different lengths. Rows with one id count once, with the greatest vector.
+    Rows without an id and other columns are ignored, and no rows give none.
     """
     if not (0 < threshold < 1 and 0 < recall < 1):
         raise ValueError("threshold and recall must lie between 0 and 1.")

@@ -34,6 +34,7 @@ def exact_duplicates(
     contents are compared at every stage, so a weak digest changes no group.
 
     Null, empty and blank texts form one group. A repeated row counts, and is returned, each time.
+    Rows without an id and other columns are ignored, and no rows give none.
     """
     contents = texts_of(docs).select(
         "doc_id", F.length("text").alias("length"), normalise(F.col("text")).alias("content")

@@ -114,6 +114,7 @@ def score_documents(docs: DataFrame, model: KatzModel, *, grams_per_task: int =
     ``score`` is the log10 probability of the text and its end, and ``base_score`` the same under a
     smoothed unigram model, for comparison. Both are always finite. ``n_known`` counts the tokens
     seen in training. A null or empty text is only its end. A repeated row is returned each time.
+    Rows without an id and other columns are ignored, and no rows give none.
     """
     order = model.counts.width
     corpus = as_ids(docs, model.vocabulary, _block_bytes(order, grams_per_task))

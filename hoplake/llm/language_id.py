@@ -89,7 +89,7 @@ def identify_languages(
     ``score`` is its share of the letters, times the probability that those are indeed in it.
 
     A null text or one without letters is ``und`` with score 0. A repeated row is returned each
-    time. Nothing but the text is used, and nothing is shuffled.
+    time. Rows without an id and other columns are ignored, and no rows give none.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     slice_bytes = min(_SLICE_BYTES, _SLICE_SCORES // len(model.languages) + 1)

@@ -44,6 +44,7 @@ def remove_similar_lines(
 
     Lines without words stay. A null text becomes empty. A repeated row is not earlier than itself,
     and is returned each time. Columns named like the new ones are replaced.
+    Rows without an id are left out, other columns are passed on, and no rows give none.
     """
     if not 0.01 <= threshold <= 1:
         raise ValueError("threshold must be from 0.01 to 1.")

@@ -13,8 +13,6 @@ from pyspark.sql import functions as F
 
 from hoplake.scratch import materialize
 
-_PLACEMENTS = "doc_id long, piece long, start long, n_tokens long, bin_id long, bin_offset long"
-
 
 def pack_documents(
     docs: DataFrame,
@@ -29,16 +27,16 @@ def pack_documents(
     """Place every token of every document in a bin of ``capacity`` tokens.
 
     Only a document that is longer than a bin is cut: into full pieces and a rest. The result has a
-    row per piece: ``doc_id``, ``piece``, its ``start`` in the document, ``n_tokens``, ``bin_id``
-    and ``bin_offset``. No bin holds two pieces of one duplicate ``cluster``, nor more than
-    ``max_per_source`` of one ``source``.
+    row per piece: ``doc_id``, ``piece``, its ``start`` in the document, ``n_tokens``, ``source``,
+    ``cluster``, ``bin_id`` and ``bin_offset``. No bin holds two pieces of one duplicate cluster,
+    nor more than ``max_per_source`` of one source.
 
     Pieces are hashed into pools of about ``pool_size``, which spreads even the largest source or
     cluster evenly. A pool's long and conflict-prone pieces go in first, and the others fill the
     gaps. Both go by length, ties by id, so the result depends on the rows alone.
 
-    A null source or cluster conflicts with nothing. A document with a null length or no tokens has
-    no piece, and a repeated row is packed each time.
+    A null source or cluster conflicts with nothing. A row without an id, a length or any tokens has
+    no piece, and a repeated row is packed each time. Other columns are ignored; no rows give none.
     """
     if min(capacity, max_per_source, pool_size) < 1:
         raise ValueError("capacity, max_per_source and pool_size must be positive.")
@@ -66,12 +64,12 @@ def pack_documents(
         pool = pool.sort_by([("hard", "descending"), ("n_tokens", "descending"), *ties])
         items = zip(pool["n_tokens"].to_pylist(), _bits(pool["source"]), _bits(pool["cluster"]))
         bins, offsets = np.array(list(best_fit(items, capacity, max_per_source)), np.int64).T
-        placed = pool.select(["doc_id", "piece", "start", "n_tokens"])
-        placed = placed.append_column("bin_id", pa.array(bins * n_pools + key[0].as_py()))
-        return placed.append_column("bin_offset", pa.array(offsets))
+        placed = pool.append_column("bin_id", pa.array(bins * n_pools + key[0].as_py()))
+        return placed.append_column("bin_offset", pa.array(offsets)).drop_columns(["hard", "pool"])
 
     pooled = pieces.withColumn("pool", F.pmod(F.xxhash64("doc_id", "piece"), n_pools))
-    return pooled.groupBy("pool").applyInArrow(pack_pool, _PLACEMENTS)
+    places = {name: F.lit(None).cast("long") for name in ("bin_id", "bin_offset")}
+    return pooled.groupBy("pool").applyInArrow(pack_pool, pieces.withColumns(places).schema)
 
 
 @dataclass(slots=True)

@@ -38,6 +38,7 @@ def assign_shards(
     Null and non-finite coordinates, and null and negative sizes, count as 0. Repeated rows share a
     shard and get a slot each. Shards may stay empty if there are few rows or one is above the
     target. Columns that are already called ``shard`` or ``slot`` are replaced.
+    Rows without an id are left out, other columns are passed on, and no rows give none.
     """
     if (target_bytes is None) == (n_shards is None):
         raise ValueError("Give either target_bytes or n_shards.")

@@ -33,7 +33,7 @@ def simhash_duplicates(
     fingerprints are merged before the search, so copies cost nothing there.
 
     A text without words has the fingerprint 0, which links like any other. A repeated row is
-    returned each time.
+    returned each time. Rows without an id and other columns are ignored, and no rows give none.
     """
     prints = materialize(fingerprints(docs, shingle_words), "fingerprints")
     first, size = F.min("doc_id").alias("node"), F.count("*").alias("n")

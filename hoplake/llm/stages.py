@@ -1,4 +1,8 @@
-"""The corpus operators as steps that take documents and pass on what is left of them."""
+"""The corpus operators as steps that take documents and pass on what is left of them.
+
+Every step drops rows without an id, and gives no rows for none. All but packing return the columns
+that they were given, whatever their names.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -35,13 +39,19 @@ def keep_known_languages(docs: DataFrame, min_score: float = MIN_LANGUAGE_SCORE)
 
 
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
-    """One unchanged row of all whose texts differ only in white space: the longest, then first."""
+    """One unchanged row of all whose texts differ only in white space: the longest, then first.
+
+    Null, empty and blank texts are all the same, and so are repeated rows.
+    """
     groups = exact_duplicates(docs)
     return _one_row_each(docs, groups.where(F.col("doc_id") == F.col("keep_id")))
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
-    """One unchanged row of each group that SimHash connects: that with the smallest id."""
+    """One unchanged row of each group that SimHash connects: that with the smallest id.
+
+    Texts without words, null ones too, are in one group, and so are repeated rows.
+    """
     groups = simhash_duplicates(docs)
     return _one_row_each(docs, groups.where(F.col("doc_id") == F.col("component_id")))
 

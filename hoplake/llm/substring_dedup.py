@@ -47,6 +47,7 @@ def remove_repeated_passages(
 
     A null text becomes empty, and one shorter than a window stays as it is. A repeated row is not
     earlier than itself, and is returned each time. Columns named like the new ones are replaced.
+    Rows without an id are left out, other columns are passed on, and no rows give none.
     """
     if window_words < 1:
         raise ValueError("window_words must be positive.")
