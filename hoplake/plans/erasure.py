@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hoplake.functions.documents import object_fields
+from hoplake.operators.gold import to_gold
 from hoplake.operators.run_calendar import run_dates
 from hoplake.operators.skew import lookup_join
-from hoplake.plans.gold import build_gold
 from hoplake.schema import LAYERS, SILVER_KEY
 from hoplake.scratch import materialize, workspace
 from hoplake.sources.lake import Lake
@@ -31,12 +31,8 @@ def erase_ids(lake: Lake, ids: DataFrame) -> list[str]:
         stored = lake.silver.read().select(*SILVER_KEY, "state_province")
         stale = materialize(stored.join(ids.hint("merge"), "id", "semi"), "stale")
         if dates := run_dates(stale):
+            _erase_from_gold(lake, stale, lake.gold.dates(dates))
             lake.silver.update(stale, lake.silver.read([]), SILVER_KEY, dates)
-
-    labels = lake.labels("silver", lake.silver.dates())
-    build_gold(lake, (day for day in labels if lake.gold.version(day).source != labels[day]))
-    emptied = (day for day in lake.gold.dates() if lake.silver.version(day).number)
-    lake.gold.withdraw(day for day in emptied if day not in labels)
     return [folder for layer in LAYERS for folder in lake.layer(layer).expire(keep=1)]
 
 
@@ -75,3 +71,11 @@ def _erase_from_bronze(lake: Lake, ids: DataFrame) -> None:
         others = lookup_join(lines, ids, ["id"], spread_by="line", how="anti")
         kept = table.replace(others.drop("id"))
         table.withdraw(day for day in dates if day not in kept)
+
+
+def _erase_from_gold(lake: Lake, stale: DataFrame, dates: list[date]) -> None:
+    """This comes before silver, where a rerun then still finds which dates are affected."""
+    if dates:
+        staying = lake.silver.read(dates).join(stale, list(SILVER_KEY), "anti")
+        kept = lake.gold.replace(to_gold(staying))
+        lake.gold.withdraw(day for day in dates if day not in kept)
