@@ -10,6 +10,7 @@ from hoplake.errors import StepFailedError
 from hoplake.plans import chain
 from hoplake.plans.jobs import run_daily
 from hoplake.plans.metrics import read_metrics
+from hoplake.sources.filesystem import FileSystem
 from hoplake.sources.lake import Lake
 from tests.comparing import rows_of
 from tests.rows import MONDAY, THURSDAY, TUESDAY, fetch, listing, record
@@ -102,6 +103,15 @@ def test_a_restart_does_not_take_an_earlier_runs_gold_for_finished(lake, bronze_
     assert counts(lake) == [(MONDAY, 2)]
 
 
+def test_a_run_and_its_rerun_need_no_rename_and_note_their_inputs(lake, bronze_step, monkeypatch):
+    monkeypatch.delattr(FileSystem, "move")
+    for ids in ("a", "ab"):
+        chain.run_layers(lake, [MONDAY], bronze_step(*ids))
+    assert counts(lake) == [(MONDAY, 2)]
+    sources = [layer.version(MONDAY).source for layer in (lake.silver, lake.gold)]
+    assert sources == ["bronze version 2", "silver version 2"]
+
+
 def test_runs_for_different_dates_may_overlap(spark, lake, table):
     responses = table("api_pages", fetch([listing("a")], []) + fetch([listing(1)], [], day=TUESDAY))
     with ThreadPoolExecutor() as pool:

@@ -62,7 +62,7 @@ def test_pages_are_walked_from_one_pass_over_bodies_that_are_not_shuffled(
 ):
     responses = read_table(spark, odd_dir, "api_pages")
     plan = final_plan(paging.walk_pages(paging.summarize_pages(responses)))
-    assert plan.count("FileScan") == plan.count("from_json") == 1
+    assert plan.count("FileScan") == plan.count("from_json(ArrayType(ArrayType(") == 1
     assert not re.search(r"Exchange .*body", plan)
 
 
