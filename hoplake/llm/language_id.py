@@ -9,9 +9,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hoplake.llm.arrays import as_lists, offsets_of, run_offsets, sums_by, text_slices
+from hoplake.llm.arrays import as_lists, run_offsets, sums_by, text_slices
 from hoplake.llm.corpus import texts_of
 from hoplake.llm.scripts import FEATURE_BITS, N_SCRIPTS, NGRAM_ORDERS, ScriptWords
+from hoplake.llm.viterbi import viterbi
 from hoplake.scratch import materialize, workspace
 
 UNDETERMINED = "und"
@@ -101,31 +102,6 @@ def identify_languages(
     return texts_of(docs).mapInArrow(label, _LABELS)
 
 
-def viterbi(scores: np.ndarray, lengths: np.ndarray, switch_penalty: float) -> np.ndarray:
-    """The best label for each row of ``scores``, which holds sequences of the given lengths.
-
-    All sequences advance together, longest first, so that a step is a few array operations.
-    """
-    by_length = np.argsort(-lengths, kind="stable")
-    starts = offsets_of(lengths)[by_length]
-    running = np.searchsorted(-lengths[by_length], -np.arange(lengths.max(initial=0))).tolist()
-    behind = np.zeros((len(lengths), scores.shape[1]), scores.dtype)
-    totals = np.empty_like(scores)
-    for step, count in enumerate(running):
-        at = starts[:count] + step
-        behind = np.maximum(behind[:count], -switch_penalty) + scores.take(at, axis=0)
-        behind -= np.maximum.reduce(behind, axis=1, keepdims=True)
-        totals[at] = behind
-
-    # Going backwards, a path keeps its label unless it reached it by a switch from the leader.
-    labels, stays = totals.argmax(axis=1), totals >= -switch_penalty
-    for step in range(len(running) - 1, 0, -1):
-        at = starts[: running[step]] + (step - 1)
-        following = labels[at + 1]
-        labels[at] = np.where(stays[at, following], following, labels[at])
-    return labels
-
-
 def _count_features(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A task's counts per language: n-grams by feature, and after those, letters by script."""
     totals: dict[str, np.ndarray] = {}

@@ -7,7 +7,8 @@ import numpy as np
 import pytest
 
 from hoplake.llm import language_id, queries
-from hoplake.llm.language_id import identify_languages, learn_languages, viterbi
+from hoplake.llm.language_id import identify_languages, learn_languages
+from hoplake.llm.viterbi import viterbi
 from tests.llm.corpora import SYLLABLES, as_documents, document, identified, prose
 
 
@@ -44,6 +45,19 @@ def test_viterbi_finds_the_best_of_all_paths():
         assert total(rows, path) == pytest.approx(best)
 
 
+@pytest.mark.parametrize("penalty", [0, 3, 40, 10_000])
+def test_long_sequences_get_the_total_of_a_word_by_word_search(penalty):
+    lengths = np.array([700, 64, 65, 1, 129])
+    scores = np.random.default_rng(1).normal(size=(lengths.sum(), 4))
+    cuts, labels = np.cumsum(lengths)[:-1], viterbi(scores, lengths, penalty)
+    for rows, path in zip(np.split(scores, cuts), np.split(labels, cuts)):
+        best = np.zeros(4)
+        for row in rows:
+            best = np.maximum(best, best.max() - penalty) + row
+        total = rows[range(len(rows)), path].sum() - penalty * np.count_nonzero(np.diff(path))
+        assert total == pytest.approx(best.max())
+
+
 def test_mixed_text_is_cut_into_spans_and_named_after_the_largest(label):
     random = Random(3)
     parts = [(x, prose(random, n, x)) for x, n in [("hill", 20), ("lake", 70), ("snow", 1)]]

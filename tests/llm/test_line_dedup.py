@@ -58,7 +58,7 @@ def test_crowds_of_lines_around_the_threshold_lose_no_match(spark, threshold, en
     assert result_of(cut) == brute_force(rows, threshold)
 
 
-@pytest.mark.parametrize("threshold", map(Fraction, ["0.01", "1/3", "0.8", "0.95", "1"]))
+@pytest.mark.parametrize("threshold", [*map(Fraction, ["0.01", "1/3", "0.8", "0.95", "1"])])
 def test_every_match_passes_the_filters_as_often_as_they_demand(threshold):
     random, sets = Random(14), []
     for size in (1, 2, 5, 10, 40, 127, 128, 160, 700):
