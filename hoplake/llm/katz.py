@@ -59,10 +59,14 @@ class Estimator:
         return discount * count / (context + RESERVE)
 
     def unknown(self) -> float:
-        """The probability of an unseen word: all that the discounts of the words left over."""
+        """The probability of one unseen word.
+
+        What the discounts of the words leave over is shared by as many unseen words as there are
+        seen ones. If each got all of it, gibberish would score better than prose.
+        """
         counts, sizes = self.frequencies.spectrum()
         freed = (1 - self.discounts[1, np.minimum(counts, MAX_DISCOUNTED + 1)]) * counts @ sizes
-        return (freed + RESERVE) / (self.frequencies.n_tokens + RESERVE)
+        return (freed + RESERVE) / (self.frequencies.n_tokens + RESERVE) / max(sizes.sum(), 1)
 
     def baseline(self, count: np.ndarray) -> np.ndarray:
         """The probability of words with these counts under additive smoothing."""

@@ -4,6 +4,7 @@ from collections import Counter, defaultdict
 from functools import cache
 from math import isfinite, log10
 from random import Random
+from statistics import median
 
 import pytest
 
@@ -58,7 +59,8 @@ class PlainKatz:
     def probability(self, context: tuple, word: str) -> float:
         if word in self.seen(context):
             return self.seen(context)[word]
-        return self.backoff(context) * (self.probability(context[1:], word) if context else 1)
+        lower = self.probability(context[1:], word) if context else 1 / len(self.followers[()])
+        return self.backoff(context) * lower
 
     def scores(self, doc_id: int, text: str) -> tuple:
         grams, unigrams = self.grams(text), self.followers[()]
@@ -75,11 +77,13 @@ def assert_equal_scores(spark, training: list, rows: list, order: int, **sizing)
     plain = PlainKatz(training, order)
     assert scores == [plain.scores(*row) for row in sorted(identified(rows))]
     assert all(isfinite(row[-1]) for row in scores)
+    unknown_only = [score / n for _, n, n_known, _, score in scores if n_known == 1 and n > 50]
+    assert max(unknown_only) < median(score / n for _, n, _, _, score in scores)
 
 
 def test_every_context_shares_out_exactly_one():
     plain = PlainKatz(odd_documents()[:40], 3)
-    words = [*plain.followers[()], UNKNOWN]
+    words = [*plain.followers[()], *[UNKNOWN] * len(plain.followers[()])]
     for context in [*list(plain.followers)[::50], (UNKNOWN, UNKNOWN), (UNKNOWN, "tha")]:
         assert sum(plain.probability(context, word) for word in words) == pytest.approx(1, abs=1e-9)
 
