@@ -138,8 +138,8 @@ def _shares(counts: pa.Table, languages: pa.ChunkedArray, width: int) -> np.ndar
 
 def _form_scores(words: ScriptWords, model: LanguageModel) -> tuple[np.ndarray, np.ndarray]:
     """Each form's log probability in each language, and whether any language has its script."""
-    weights = model.weights
-    grams = sum(weights.take(features, axis=0, mode="wrap") for features in words.form_features())
+    weights, width = model.weights, len(model.weights)
+    grams = sum(weights.take(features % width, axis=0) for features in words.form_features())
     # The n-grams of all orders cover the same characters, so each order has part of a vote.
     scores = np.add.reduceat(grams, words.form_feature_offsets()[:-1]) / NGRAM_ORDERS
     candidates = model.writes[words.form_scripts()]
