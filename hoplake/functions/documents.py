@@ -29,7 +29,10 @@ _INTEGER = r"(?:0|-?[1-9][0-9]*+)(?![.eE])"
 
 # The values by which a service can say "nothing more".
 _EMPTY = rf'\[{_SPACE}\]|\{{{_SPACE}\}}|""|-?0(?:\.0++)?+{_EXPONENT}|false|null'
-_UP_TO_NEXT_NUMBER = rf'\G((?:[^"0-9-]++|{_STRING}|{_INTEGER})*+)({_NUMBER})(?={_SPACE}[,\]}}])'
+_VALUE_END = rf"(?={_SPACE}[,\]}}])"
+_UP_TO_NEXT_NUMBER = rf'\G((?:[^"0-9-]++|{_STRING}|{_INTEGER})*+)({_NUMBER}){_VALUE_END}'
+# Every such number ends like this, which is much quicker to rule out.
+_NUMBER_END = rf"[.eE+-][0-9]++{_VALUE_END}"
 # No input can be expected to hold this.
 _MARK = uuid.uuid4().hex
 
@@ -178,6 +181,7 @@ def _keeping_numbers(
 
     def mark_and_read(plain: Column) -> Column:
         marking = F.regexp_replace(plain, _UP_TO_NEXT_NUMBER, f'$1"{_MARK}$2"')
+        marking = F.when(plain.rlike(_NUMBER_END), marking).otherwise(plain)
         return let(marking, lambda marked: read(marked, marked != plain))
 
     return let(text, mark_and_read)
