@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hoplake.llm.arrays import offsets_of, run_offsets
+from hoplake.llm.arrays import offsets_of, owners_of, run_offsets
 from hoplake.llm.components import Forest
 from hoplake.llm.corpus import stored_result
 from hoplake.operators.skew import lookup_join
@@ -117,12 +117,10 @@ def _walk_small(max_distance: int, batches: Iterable[pa.RecordBatch]) -> Iterato
         on_right = np.diff(offsets_of(path == right)[pair_offsets])
         pairs = np.array([start, start + on_left, end - on_right, end])
         keys = leaves["key"].to_numpy().view(np.uint64)
-        forest = Forest(len(keys))
-        for a, b in close_leaves(keys, pairs, int(leaves["depth"].to_numpy().min()), max_distance):
-            forest.link(a, b)
+        roots = connect_leaves(keys, pairs, int(leaves["depth"].to_numpy().min()), max_distance)
         nodes = leaves["node"].to_numpy()
-        linked = nodes != nodes[forest.roots]
-        yield pa.record_batch({"a": nodes[forest.roots[linked]], "b": nodes[linked]})
+        linked = nodes != nodes[roots]
+        yield pa.record_batch({"a": nodes[roots[linked]], "b": nodes[linked]})
 
 
 def _whole_pairs(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.Table, np.ndarray]]:
@@ -138,27 +136,33 @@ def _whole_pairs(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.Table,
         yield rest, np.array([0, rest.num_rows])
 
 
-def close_leaves(
-    keys: np.ndarray, pairs: np.ndarray, depth: int, max_distance: int
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The positions of all keys within ``max_distance`` bits under some pairs of trie nodes.
+def connect_leaves(keys: np.ndarray, pairs: np.ndarray, depth: int, budget: int) -> np.ndarray:
+    """For each key, the first that it reaches in steps of ``budget`` bits within pairs of nodes.
 
     A node is a range of ``keys`` that is sorted and agrees in its first ``depth`` bits. Each column
     of ``pairs`` has the start and end of two nodes. The walk is depth first over bounded batches.
+    It also gives up a pair whose leaves are all connected already, as most are among near copies.
     """
-    zeros_before: dict[int, np.ndarray] = {}
+    forest, zeros_before = Forest(len(keys)), {}
+    # Neighbouring keys have the same number here as long as they are connected.
+    stretches = np.arange(len(keys))
     stack = [(depth, pairs)]
     while stack:
         depth, pairs = stack.pop()
         a, a_end, b, b_end = pairs
-        at_leaves = ((a_end - a == 1) & (b_end - b == 1)) | (depth == _BITS)
         differing = keys[a] ^ keys[b]
-        found = at_leaves & (a != b) & (np.bitwise_count(differing) <= max_distance)
-        yield a[found], b[found]
-
+        # The first leaves of a pair are tried at every depth, which connects a crowd early.
+        new = (np.bitwise_count(differing) <= budget) & (forest.roots[a] != forest.roots[b])
+        if new.any():
+            forest.link(a[new], b[new])
+            stretches = owners_of(np.diff(run_offsets(forest.roots)))
+
+        at_leaves = (a_end - a == 1) & (b_end - b == 1)
+        whole = (stretches[a] == stretches[a_end - 1]) & (stretches[b] == stretches[b_end - 1])
+        connected = whole & (forest.roots[a] == forest.roots[b])
         spent = np.bitwise_count(differing >> np.uint64(_BITS - depth))
-        a, a_end, b, b_end = pairs[:, ~at_leaves & (spent <= max_distance)]
-        if not len(a):
+        a, a_end, b, b_end = pairs[:, ~at_leaves & ~connected & (spent <= budget)]
+        if not len(a) or depth == _BITS:
             continue
         if depth not in zeros_before:
             zeros_before[depth] = offsets_of(keys & np.uint64(1 << (_BITS - 1 - depth)) == 0)
@@ -176,3 +180,4 @@ def close_leaves(
         children = children[:, (a < a_end) & (b < b_end) & (a <= b)]
         for at in range(0, children.shape[1], _PAIRS_AT_ONCE):
             stack.append((depth + 1, children[:, at : at + _PAIRS_AT_ONCE]))
+    return forest.roots
