@@ -6,6 +6,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+# An odd multiplier whose multiples spread evenly over 64 bits.
+GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
+
 
 def offsets_of(sizes: np.ndarray) -> np.ndarray:
     """Where each of several consecutive runs starts, followed by where the last one ends."""

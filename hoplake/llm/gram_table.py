@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from hoplake.llm import messages
-from hoplake.llm.arrays import distinct_rows, row_codes, run_offsets, scramble
+from hoplake.llm.arrays import GOLDEN_RATIO, distinct_rows, row_codes, run_offsets, scramble
 from hoplake.llm.vocabulary import NOTHING
 
 _GRAMS_PER_ROW = 2**12
@@ -38,7 +38,7 @@ def homes_of(grams: np.ndarray, n_parts: int) -> np.ndarray:
     """The part of each n-gram. All its words decide, so a common word makes no part large."""
     hashes = np.zeros(len(grams), np.uint64)
     for column in grams.T:
-        hashes = hashes * np.uint64(0x9E3779B97F4A7C15) + column.view(np.uint64)
+        hashes = hashes * GOLDEN_RATIO + column.view(np.uint64)
     return (scramble(hashes) % np.uint64(n_parts)).view(np.int64)
 
 

@@ -14,10 +14,13 @@ from hoplake.llm.arrays import owners_of, ranges, text_slices
 from hoplake.llm.components import connected_components
 from hoplake.llm.corpus import stored_result, texts_of
 from hoplake.llm.trie_join import spanning_links
-from hoplake.llm.words import HASH_SEED, Words
+from hoplake.llm.words import Words
 from hoplake.operators.skew import lookup_join
 from hoplake.scratch import materialize
 
+# The seed of Spark's own xxhash64.
+HASH_SEED = 42
+
 _SLICE_BYTES = 2**20
 _BITS_OF_BYTE = (np.arange(256)[:, None] >> np.arange(8)) & 1
 

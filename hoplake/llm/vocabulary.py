@@ -85,6 +85,10 @@ def as_ids(docs: DataFrame, vocabulary: Vocabulary, block_bytes: int) -> DataFra
     def homes(words: pa.Array) -> np.ndarray:
         return word_hashes(words).view(np.int64) % n_parts
 
+    @F.arrow_udf("long")
+    def home(words: pa.Array) -> pa.Array:
+        return pa.array(homes(words))
+
     def ask(block: int, rows: pa.Table) -> pa.Table:
         distinct, _ = read(rows)[1].distinct()
         return messages.scatter(block, homes(distinct), words=distinct.cast(pa.string()))
@@ -100,7 +104,7 @@ def as_ids(docs: DataFrame, vocabulary: Vocabulary, block_bytes: int) -> DataFra
 
     blocks = messages.into_blocks(texts, n_blocks)
     questions = messages.per_part(blocks, ask, f"{messages.HEADER}, words array<string>")
-    known = vocabulary.words.select(F.pmod(F.xxhash64("word"), n_parts).alias("part"), "word", "id")
+    known = vocabulary.words.select(home("word").alias("part"), "word", "id")
     answers = f"{messages.HEADER}, answers binary"
     replies = messages.per_part_with(known, questions, _answer, answers)
     schema = "part long, doc_id long, n_tokens long, ids binary"

@@ -9,15 +9,13 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from xxhash import xxh64_intdigest
 
-from hoplake.llm.arrays import offsets_of, raw_bytes
+from hoplake.llm.arrays import GOLDEN_RATIO, offsets_of, raw_bytes, scramble
 
 SPACES = r"[\x20\x09-\x0D]+"
 WORD = r"[^\x20\x09-\x0D]+"
 
-# The seed of Spark's xxhash64, so that a task and a column expression agree on a hash.
-HASH_SEED = 42
-
 _PHRASES_AT_ONCE = 2**16
+_LOW_BYTES = np.array([256**n - 1 for n in range(9)], np.uint64)
 
 
 @dataclass(frozen=True)
@@ -61,9 +59,18 @@ class Words:
 
 
 def word_hashes(words: pa.Array) -> np.ndarray:
-    """The unsigned XXH64 of each word."""
-    raw = words.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-    return np.array([xxh64_intdigest(word, HASH_SEED) for word in raw], np.uint64)
+    """An unsigned 64-bit hash of each word. Most fit two machine words, and need no Python call."""
+    data, offsets = raw_bytes(words)
+    starts, sizes = offsets[:-1], np.diff(offsets)
+    padded = np.append(data, np.zeros(16, np.uint8))
+    eight_bytes_from = np.ndarray(len(padded) - 7, "<u8", padded, strides=(1,))
+    hashes = sizes.view(np.uint64) * GOLDEN_RATIO
+    for skipped in (0, 8):
+        own_bytes = _LOW_BYTES.take(sizes - skipped, mode="clip")
+        hashes = scramble(hashes ^ eight_bytes_from[starts + skipped] & own_bytes)
+    longer = np.flatnonzero(sizes > 16)
+    hashes[longer] = [xxh64_intdigest(data[offsets[at] : offsets[at + 1]]) for at in longer]
+    return hashes
 
 
 def word_starts(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:

@@ -7,7 +7,7 @@ from hypothesis import strategies as st
 
 from hoplake.llm import messages
 from hoplake.llm.arrays import distinct_rows
-from hoplake.llm.words import Words
+from hoplake.llm.words import Words, word_hashes
 from tests.llm.corpora import words_of
 
 thoroughly = settings(deadline=None, database=None)
@@ -43,3 +43,11 @@ def test_words_end_at_ascii_white_space_only(texts):
     words = Words.of(pa.array(["skipped", *texts], pa.string()).slice(1))
     assert words.counts.tolist() == [len(words_of(text)) for text in texts]
     assert words.values.to_pylist() == words_of(" ".join(texts))
+
+
+@given(st.lists(st.text("ab\x00é", min_size=1, max_size=24)))
+@thoroughly
+def test_a_words_hash_depends_on_all_of_it_and_on_nothing_else(words):
+    hashes = word_hashes(pa.array(words, pa.string())).tolist()
+    assert hashes == [word_hashes(pa.array([word]))[0] for word in words]
+    assert len(set(hashes)) == len(set(words))
