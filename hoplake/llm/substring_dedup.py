@@ -5,6 +5,8 @@
 2. A count-min estimate is never too low. So only the windows that it puts above one are grouped by
    their words' 128-bit digest, to find the first document of each.
 3. Each block cuts out the windows that have an earlier document.
+
+The three passes are one plan over the same blocks, so the texts are shuffled only once.
 """
 
 from functools import partial
@@ -17,6 +19,7 @@ from xxhash import xxh3_128_digest
 
 from hoplake.llm import messages
 from hoplake.llm.arrays import (
+    GOLDEN_RATIO,
     distinct_rows,
     from_raw_bytes,
     offsets_of,
@@ -24,9 +27,8 @@ from hoplake.llm.arrays import (
     raw_bytes,
     scramble,
 )
-from hoplake.llm.corpus import all_but, sparing_disk, text_bytes, texts_of
+from hoplake.llm.corpus import all_but, text_bytes, texts_of
 from hoplake.llm.words import Words, word_hashes, word_starts
-from hoplake.scratch import materialize
 
 # Odd multipliers, one for each row of the sketch, that map a key to its counter in that row.
 _ROW_FACTORS = (0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D)
@@ -55,25 +57,23 @@ def remove_repeated_passages(
     size = text_bytes(texts)
     n_parts = messages.parts_for(size, int(2**part_bits * _BYTES_PER_COUNTER))
     blocks = messages.into_blocks(texts, messages.parts_for(size, block_bytes))
-    plain_blocks = blocks.drop("carried")
     load = partial(_Block, window_words, n_parts)
 
-    with sparing_disk(docs.sparkSession):
-        sketches = messages.per_part(
-            plain_blocks,
-            lambda number, rows: load(rows).sketch(number),
-            f"{messages.HEADER}, keys array<int>, again array<boolean>",
-        )
-        estimates = messages.per_part(sketches, partial(_merge_sketches, part_bits), _ANSWERS)
-        estimates = materialize(estimates, "window-estimates")
-        candidates = messages.per_part_with(
-            plain_blocks,
-            estimates,
-            lambda number, rows, replies: load(rows).candidates(replies).messages(number),
-            f"{messages.HEADER}, high array<long>, low array<long>, first array<long>",
-        )
-        verdicts = messages.per_part(candidates, _find_earlier, _ANSWERS)
-        verdicts = materialize(verdicts, "window-verdicts")
+    sketches = messages.per_part(
+        blocks,
+        lambda number, rows: load(rows).sketch(number),
+        f"{messages.HEADER}, keys array<int>, again array<boolean>",
+    )
+    estimates = messages.per_part(sketches, partial(_merge_sketches, part_bits), _ANSWERS)
+    # Both later passes read this shuffle, so the sketches are merged only once.
+    estimates = estimates.repartition("part")
+    candidates = messages.per_part_with(
+        blocks,
+        estimates,
+        lambda number, rows, replies: load(rows).candidates(replies).messages(number),
+        f"{messages.HEADER}, high array<long>, low array<long>, first array<long>",
+    )
+    verdicts = messages.per_part(candidates, _find_earlier, _ANSWERS)
 
     replies = estimates.withColumn("pass", F.lit(1)).union(verdicts.withColumn("pass", F.lit(2)))
     counts = {name: F.lit(None).cast("long") for name in ("n_words", "n_removed")}
@@ -168,7 +168,7 @@ class _Block:
         hashes = word_hashes(distinct)[codes]
         rolled = np.zeros(max(len(hashes) - self.width + 1, 0), np.uint64)
         for position in range(self.width):
-            rolled *= np.uint64(0x9E3779B97F4A7C15)
+            rolled *= GOLDEN_RATIO
             rolled += hashes[position : position + len(rolled)]
         return (scramble(rolled[self.starts]) % np.uint64(self.n_parts << 32)).view(np.int64)
 
