@@ -1,13 +1,13 @@
 """Near-duplicate embeddings: sign hashing finds candidates, and their exact cosine links them."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hoplake.llm.arrays import as_lists, sums_by
+from hoplake.llm.arrays import as_lists, raw_bytes, sums_by
 from hoplake.llm.components import Forest, connected_components
 from hoplake.llm.corpus import stored_result
 from hoplake.llm.hyperplanes import NO_BALL, Balls, SignHasher, unit_vectors
@@ -15,6 +15,7 @@ from hoplake.operators.skew import lookup_join
 from hoplake.scratch import materialize
 
 _BUCKET = ["dimension", "table", "code"]
+_TILE = [*_BUCKET, "left", "right"]
 _VECTORS_AT_ONCE = 2048
 
 
@@ -35,6 +36,7 @@ def embedding_duplicates(
     ``threshold`` in double precision. Codes get as many bits as give ``bucket_rows`` to an average
     bucket, and there are as many tables as find a pair right at the threshold with the chance
     ``recall``; closer pairs are found more surely. A task compares two blocks of ``tile_rows``.
+    Only a 32-byte sketch goes to every table. A vector follows it just where it has a candidate.
 
     Crowds cost no pairs. Equal vectors are merged first. A sample of ``sample_rows`` shows where
     many near copies lie, and the links within a ball there follow from the triangle inequality.
@@ -56,7 +58,11 @@ def embedding_duplicates(
     balls = Balls.around_crowds(sample["embedding"].combine_chunks(), threshold)
     hashed = materialize(_hash(classes, hasher, balls), "hashed")
 
-    tiles = _into_tiles(hashed, tile_rows).groupBy(*_BUCKET, "left", "right")
+    sketches = _into_tiles(hashed, tile_rows)
+    candidates = sketches.groupBy(*_TILE).applyInArrow(
+        lambda tile: _screen(tile, hasher), sketches.drop("ball", "sketch").schema
+    )
+    tiles = candidates.join(hashed.drop("sketch").hint("merge"), "node").groupBy(*_TILE)
     schema = "node long, root long, n_links long"
     found = tiles.applyInArrow(lambda tile: _compare(tile, threshold), schema)
     found = materialize(found.unionByName(_ball_links(hashed)), "found")
@@ -81,24 +87,28 @@ def _usable(vector: Column) -> Column:
 
 
 def _hash(classes: DataFrame, hasher: SignHasher, balls: Balls) -> DataFrame:
-    """Add each vector's ``codes`` and ``ball``."""
+    """Add each vector's ``codes``, ``sketch`` and ``ball``."""
 
     def add_codes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, _VECTORS_AT_ONCE):
                 some = batch.slice(at, _VECTORS_AT_ONCE)
                 for chosen, units in unit_vectors(some["embedding"]):
-                    offsets = np.arange(len(units) + 1) * hasher.n_tables
-                    codes = as_lists(hasher.codes(units).ravel(), offsets)
-                    coded = some.filter(chosen).append_column("codes", codes)
-                    yield coded.append_column("ball", pa.array(balls.of(units)))
+                    codes, sketches = hasher.hash(units)
+                    found = (
+                        as_lists(codes.ravel(), np.arange(len(units) + 1) * hasher.n_tables),
+                        pa.array(map(bytes, sketches), pa.binary()),
+                        balls.of(units),
+                    )
+                    yield pa.record_batch([*some.filter(chosen), *found], names=schema.names)
 
-    added = {"codes": F.lit(None).cast("array<int>"), "ball": F.lit(None).cast("int")}
-    return classes.mapInArrow(add_codes, classes.withColumns(added).schema)
+    kinds = {"codes": "array<int>", "sketch": "binary", "ball": "int"}
+    schema = classes.withColumns({name: F.lit(None).cast(kinds[name]) for name in kinds}).schema
+    return classes.mapInArrow(add_codes, schema)
 
 
 def _into_tiles(hashed: DataFrame, tile_rows: int) -> DataFrame:
-    """Each vector once for each of its tiles, which are pairs of blocks ``left`` <= ``right``.
+    """Each sketch once for each of its tiles, which are pairs of blocks ``left`` <= ``right``.
 
     Most buckets are one block and one tile. In a crowded one, the vectors of its largest ball get
     blocks of their own, after those of the others, and need no tiles with each other.
@@ -128,23 +138,35 @@ def _into_tiles(hashed: DataFrame, tile_rows: int) -> DataFrame:
     partners = F.sequence(F.lit(0), F.when(in_core, outer).otherwise(outer + core) - 1)
     return (
         entries.where(outer > 0)
-        .select(*_BUCKET, *hashed.columns, block.alias("block"), F.explode(partners).alias("other"))
+        .withColumns({"block": block, "other": F.explode(partners)})
         .withColumns({"left": F.least("block", "other"), "right": F.greatest("block", "other")})
-        .drop("other")
+        .select(*_TILE, "block", "node", "ball", "sketch")
     )
 
 
+def _pairs(tile: pa.Table, test: Callable[..., np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs of a tile's rows that pass a test of one block against the other, but for balls."""
+    block, ball = tile["block"].to_numpy(), tile["ball"].to_numpy()
+    left, right = (np.flatnonzero(block == tile[side][0].as_py()) for side in ("left", "right"))
+    close = test(left, right) & ((ball[left, None] != ball[right]) | (ball[right] == NO_BALL))
+    a, b = np.nonzero(np.triu(close, 1) if tile["left"][0] == tile["right"][0] else close)
+    return left[a], right[b]
+
+
+def _screen(tile: pa.Table, hasher: SignHasher) -> pa.Table:
+    """The rows of a tile whose sketch is close to that of another."""
+    sketches = raw_bytes(tile["sketch"].combine_chunks())[0].reshape(tile.num_rows, -1)
+    a, b = _pairs(tile, lambda left, right: hasher.seem_close(sketches[left], sketches[right]))
+    has_partner = np.zeros(tile.num_rows, bool)
+    has_partner[a] = has_partner[b] = True
+    return tile.filter(has_partner).drop_columns(["ball", "sketch"])
+
+
 def _compare(tile: pa.Table, threshold: float) -> pa.Table:
     """For each linked vector of a tile: how many rows it links with, and one that it reaches."""
     ((_, units),) = unit_vectors(tile["embedding"].combine_chunks())
-    block, ball, nodes, copies = (
-        tile[name].to_numpy() for name in ("block", "ball", "node", "copies")
-    )
-    left, right = (np.flatnonzero(block == tile[side][0].as_py()) for side in ("left", "right"))
-    close = units[left] @ units[right].T >= threshold
-    close &= (ball[left, None] != ball[right]) | (ball[right] == NO_BALL)
-    a, b = np.nonzero(np.triu(close, 1) if tile["left"][0] == tile["right"][0] else close)
-    a, b = left[a], right[b]
+    nodes, copies = tile["node"].to_numpy(), tile["copies"].to_numpy()
+    a, b = _pairs(tile, lambda left, right: units[left] @ units[right].T >= threshold)
     # A pair is counted in the first table in which it meets.
     codes = tile["codes"].combine_chunks().flatten().to_numpy().reshape(len(nodes), -1)
     for earlier in codes.T[: tile["table"][0].as_py()]:

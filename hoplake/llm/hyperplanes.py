@@ -3,6 +3,7 @@
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -13,29 +14,46 @@ MAX_BALLS = 64
 
 _MIN_BITS, _MAX_BITS = 4, 31
 _MIN_BALL_SAMPLES = 8
+_SKETCH_BITS = 256
 
 
 @dataclass(frozen=True)
 class SignHasher:
-    """Tables of random hyperplanes. A vector's code in a table tells its side of each plane."""
+    """Tables of random hyperplanes. A vector's code in a table tells its side of each plane.
+
+    Its sides of some further planes are its sketch. Vectors whose sketches differ in more than
+    ``max_differing`` bits are too far apart to be worth fetching.
+    """
 
     n_bits: int
     n_tables: int
+    max_differing: int
     seed: int
 
     @classmethod
     def for_buckets(cls, n_buckets: float, threshold: float, recall: float, seed: int):
-        """With enough tables that a pair at the threshold meets with the chance ``recall``."""
+        """Such that a pair at the threshold meets, and seems close, with the chance ``recall``."""
         n_bits = min(math.ceil(math.log2(max(n_buckets, 2**_MIN_BITS))), _MAX_BITS)
-        meets = (1 - math.acos(threshold) / math.pi) ** n_bits
-        return cls(n_bits, math.ceil(math.log1p(-recall) / math.log1p(-meets)), seed)
-
-    def codes(self, vectors: np.ndarray) -> np.ndarray:
-        """Each vector's code in each table."""
-        shape = (vectors.shape[1], self.n_tables * self.n_bits)
+        parted, miss = math.acos(threshold) / math.pi, 1 - recall
+        n_tables = math.ceil(math.log(0.99 * miss) / math.log1p(-((1 - parted) ** n_bits)))
+        chances = (
+            math.comb(_SKETCH_BITS, n) * parted**n * (1 - parted) ** (_SKETCH_BITS - n)
+            for n in range(_SKETCH_BITS, 0, -1)
+        )
+        return cls(n_bits, n_tables, sum(tail > 0.01 * miss for tail in accumulate(chances)), seed)
+
+    def hash(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each vector's code in each table, and the bytes of its sketch."""
+        shape = (vectors.shape[1], _SKETCH_BITS + self.n_tables * self.n_bits)
         sides = vectors @ np.random.default_rng(self.seed).standard_normal(shape) > 0
-        weights = 1 << np.arange(self.n_bits, dtype=np.int32)
-        return sides.reshape(len(vectors), self.n_tables, self.n_bits) @ weights
+        by_table = sides[:, _SKETCH_BITS:].reshape(len(vectors), self.n_tables, self.n_bits)
+        codes = by_table @ (1 << np.arange(self.n_bits, dtype=np.int32))
+        return codes, np.packbits(sides[:, :_SKETCH_BITS], axis=1)
+
+    def seem_close(self, sketches: np.ndarray, others: np.ndarray) -> np.ndarray:
+        """For each of some sketches and each of some others, whether few of their bits differ."""
+        left, right = (np.unpackbits(s, axis=1) * np.float32(2) - 1 for s in (sketches, others))
+        return left @ right.T >= _SKETCH_BITS - 2 * self.max_differing
 
 
 @dataclass(frozen=True)
