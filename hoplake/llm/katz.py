@@ -10,12 +10,12 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hoplake.llm import messages
 from hoplake.llm.arrays import distinct_rows, offsets_of, owners_of, ranges, sums_by
-from hoplake.llm.corpus import stored_result
+from hoplake.llm.corpus import store, stored_result
 from hoplake.llm.gram_table import (
     GramTable,
     contexts_of,
@@ -91,12 +91,62 @@ def train_katz(docs: DataFrame, *, order: int = 2, grams_per_task: int = 2**20)
     Tokens are the words, with A-Z in lower case, and one end. A repeated row counts each time. A
     model of no rows knows no word, and gives an unknown one the probability 1.
     """
+    vocabulary = learn_vocabulary(docs)
+    corpus = as_ids(docs, vocabulary, _block_bytes(order, grams_per_task))
+    return _fit(corpus, vocabulary, order, grams_per_task)
+
+
+@stored_result
+def score_documents(docs: DataFrame, model: KatzModel, *, grams_per_task: int = 2**20) -> DataFrame:
+    """Each row's ``doc_id``, ``n_tokens``, ``n_known``, ``base_score`` and ``score``.
+
+    ``score`` is the log10 probability of the text and its end, and ``base_score`` the same under a
+    smoothed unigram model, for comparison. Both are always finite. ``n_known`` counts the tokens
+    seen in training. A null or empty text is only its end. A repeated row is returned each time.
+    Rows without an id and other columns are ignored, and no rows give none.
+    """
+    corpus = as_ids(docs, model.vocabulary, _block_bytes(model.counts.width, grams_per_task))
+    return _scores(corpus, model, grams_per_task)
+
+
+def train_and_score(
+    docs: DataFrame, held_out: Column, *, order: int = 2, grams_per_task: int = 2**20
+) -> tuple[KatzModel, DataFrame]:
+    """Learn from the rows whose ``doc_id`` is not ``held_out``, and score all of them.
+
+    This equals ``train_katz`` and ``score_documents``, but turns the texts into ids only once.
+    """
+    vocabulary = learn_vocabulary(docs.where(~held_out))
+    corpus = as_ids(docs, vocabulary, _block_bytes(order, grams_per_task))
+    model = _fit(corpus.where(~held_out), vocabulary, order, grams_per_task)
+    scoring = partial(_scores, corpus, model, grams_per_task)
+    return model, store(docs.sparkSession, "scores", scoring)
+
+
+def good_turing_discounts(spectrum: np.ndarray) -> np.ndarray:
+    """Katz's factor for each count, given how many n-grams have each count.
+
+    Where the spectrum gives no factor between 0 and 1, as in a small corpus, the count is trusted.
+    """
+    discounts, counts = np.ones(MAX_DISCOUNTED + 2), np.arange(1, MAX_DISCOUNTED + 1)
+    with np.errstate(divide="ignore", invalid="ignore"):
+        trusted = (MAX_DISCOUNTED + 1) * spectrum[MAX_DISCOUNTED + 1] / spectrum[1]
+        turing = (counts + 1) * spectrum[counts + 1] / (counts * spectrum[counts])
+        factors = (turing - trusted) / (1 - trusted)
+    discounts[counts] = np.where((factors > 0) & (factors <= 1), factors, 1)
+    return discounts
+
+
+def _block_bytes(order: int, grams_per_task: int) -> int:
     if order < 2:
         raise ValueError("order must be 2 or more.")
-    vocabulary = learn_vocabulary(docs)
+    return max(1, grams_per_task * _BYTES_PER_TOKEN // (order - 1))
+
+
+def _fit(corpus: DataFrame, vocabulary: Vocabulary, order: int, grams_per_task: int) -> KatzModel:
     frequencies = vocabulary.frequencies
     n_parts = messages.parts_for(frequencies.n_tokens * (order - 1), grams_per_task)
-    rows = _gram_counts(docs, vocabulary, order, n_parts, grams_per_task)
+    rows = _gram_counts(corpus, order, n_parts)
 
     spectra = np.zeros((order + 1, MAX_DISCOUNTED + 2), np.int64)
     rare = rows.where(F.col("count") <= MAX_DISCOUNTED + 1)
@@ -111,17 +161,9 @@ def train_katz(docs: DataFrame, *, order: int = 2, grams_per_task: int = 2**20)
     return KatzModel(vocabulary, estimator, *tables)
 
 
-@stored_result
-def score_documents(docs: DataFrame, model: KatzModel, *, grams_per_task: int = 2**20) -> DataFrame:
-    """Each row's ``doc_id``, ``n_tokens``, ``n_known``, ``base_score`` and ``score``.
-
-    ``score`` is the log10 probability of the text and its end, and ``base_score`` the same under a
-    smoothed unigram model, for comparison. Both are always finite. ``n_known`` counts the tokens
-    seen in training. A null or empty text is only its end. A repeated row is returned each time.
-    Rows without an id and other columns are ignored, and no rows give none.
-    """
+def _scores(corpus: DataFrame, model: KatzModel, grams_per_task: int) -> DataFrame:
+    """Look up the counts of all n-grams, and then the weights of just the contexts that failed."""
     order = model.counts.width
-    corpus = as_ids(docs, model.vocabulary, _block_bytes(order, grams_per_task))
     n_grams = (corpus.agg(F.sum("n_tokens")).first()[0] or 0) * (order - 1)
     matched = model.counts.consult(
         corpus,
@@ -141,24 +183,6 @@ def score_documents(docs: DataFrame, model: KatzModel, *, grams_per_task: int =
     )
 
 
-def good_turing_discounts(spectrum: np.ndarray) -> np.ndarray:
-    """Katz's factor for each count, given how many n-grams have each count.
-
-    Where the spectrum gives no factor between 0 and 1, as in a small corpus, the count is trusted.
-    """
-    discounts, counts = np.ones(MAX_DISCOUNTED + 2), np.arange(1, MAX_DISCOUNTED + 1)
-    with np.errstate(divide="ignore", invalid="ignore"):
-        trusted = (MAX_DISCOUNTED + 1) * spectrum[MAX_DISCOUNTED + 1] / spectrum[1]
-        turing = (counts + 1) * spectrum[counts + 1] / (counts * spectrum[counts])
-        factors = (turing - trusted) / (1 - trusted)
-    discounts[counts] = np.where((factors > 0) & (factors <= 1), factors, 1)
-    return discounts
-
-
-def _block_bytes(order: int, grams_per_task: int) -> int:
-    return max(1, grams_per_task * _BYTES_PER_TOKEN // (order - 1))
-
-
 def _token_grams(order: int, texts: pa.Table) -> np.ndarray:
     """The bigram that ends at each token, then the trigram that does, and so on."""
     ids = messages.unpack(texts["ids"])
@@ -171,9 +195,7 @@ def _token_grams(order: int, texts: pa.Table) -> np.ndarray:
 
 
 @stored_result
-def _gram_counts(
-    docs: DataFrame, vocabulary: Vocabulary, order: int, n_parts: int, grams_per_task: int
-) -> DataFrame:
+def _gram_counts(corpus: DataFrame, order: int, n_parts: int) -> DataFrame:
     def count_block(block: int, texts: pa.Table) -> pa.Table:
         grams, codes = distinct_rows(_token_grams(order, texts))
         counts = np.bincount(codes)[:, None]
@@ -186,7 +208,6 @@ def _gram_counts(
         by = np.argsort(counts * (order + 1) + orders, kind="stable")
         return table_rows(part, grams[by], counts[by], order=orders[by], count=counts[by])
 
-    corpus = as_ids(docs, vocabulary, _block_bytes(order, grams_per_task))
     sent = messages.per_part(corpus, count_block, f"{messages.HEADER}, ids binary, counts binary")
     schema = "part long, size long, ids binary, values array<long>, order long, count long"
     return messages.per_part(sent, merge, schema)

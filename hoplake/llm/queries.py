@@ -15,7 +15,7 @@ from hoplake.llm import bpe
 from hoplake.llm.corpus import texts_of
 from hoplake.llm.embedding_dedup import embedding_duplicates
 from hoplake.llm.exact_dedup import exact_duplicates
-from hoplake.llm.katz import score_documents, train_katz
+from hoplake.llm.katz import train_and_score
 from hoplake.llm.language_id import identify_languages, learn_languages
 from hoplake.llm.line_dedup import remove_similar_lines
 from hoplake.llm.sharding import assign_shards
@@ -142,9 +142,9 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each text's log10 probability under a Katz bigram model, learned with a tenth held out."""
-    docs, held_out = read_corpus(spark, data_dir), _fold(10) == 0
-    model = train_katz(docs.where(~held_out))
-    return score_documents(docs, model).select(
+    held_out = _fold(10) == 0
+    model, scores = train_and_score(read_corpus(spark, data_dir), held_out)
+    return scores.select(
         "doc_id",
         held_out.alias("held_out"),
         "n_tokens",

@@ -5,6 +5,7 @@ from functools import cache
 from math import isfinite, log10
 from random import Random
 from statistics import median
+from zlib import crc32
 
 import pytest
 
@@ -103,9 +104,12 @@ def test_a_model_of_no_rows_knows_no_word_and_no_rows_get_no_scores(spark):
     assert rows_of(scores) == [(1, 3, 0, 0, 0)]
 
 
-def test_held_out_text_is_likelier_than_under_the_baseline(spark, sample_dir):
-    scores = queries.language_model_scores(spark, sample_dir).collect()
-    held_out = [row for row in scores if row.held_out]
-    trained = sum(row.n_tokens for row in scores if not row.held_out)
-    assert {row.train_tokens for row in scores} == {trained}
-    assert sum(row.base_score for row in held_out) < sum(row.score for row in held_out) < 0
+def test_the_query_learns_nothing_from_held_out_texts_and_beats_the_baseline(spark, sample_dir):
+    rows = [row.asDict() for row in queries.read_corpus(spark, sample_dir).collect()]
+    plain = PlainKatz([row for row in rows if crc32(str(row["doc_id"]).encode()) % 10], 2)
+    scores = queries.language_model_scores(spark, sample_dir)
+    held_out = rows_of(scores.where("held_out").drop("held_out", "train_tokens"))
+    texts = dict(identified(rows))
+    assert held_out == [plain.scores(row[0], texts[row[0]]) for row in held_out]
+    assert sum(row[-2] for row in held_out) < sum(row[-1] for row in held_out) < 0
+    assert rows_of(scores.select("train_tokens")) == [(plain.followers[()].total(),)] * len(rows)
