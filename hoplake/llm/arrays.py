@@ -3,6 +3,7 @@
 from collections.abc import Iterable, Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
@@ -100,5 +101,5 @@ def text_slices(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.Rec
 
 
 def _codes(values: np.ndarray) -> tuple[np.ndarray, int]:
-    encoded = pc.dictionary_encode(pa.array(values))
-    return encoded.indices.to_numpy().astype(np.int64), len(encoded.dictionary)
+    codes, distinct = pd.factorize(values, size_hint=len(values))
+    return codes, len(distinct)
