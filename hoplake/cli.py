@@ -227,8 +227,9 @@ def _compact(spark: SparkSession, args: Namespace) -> None:
 
 
 def _expire(spark: SparkSession, args: Namespace) -> None:
-    """Expire the old versions of all dated tables, and list the folders that may now be deleted."""
-    _print_folders(Lake(spark, args.base).expire(args.keep))
+    """Expire the tables' old versions, and list the folders that may now be deleted."""
+    lake = Lake(spark, args.base)
+    _print_folders(lake.expire(args.keep) + current.current_table(lake).expire(args.keep))
 
 
 def _erase(spark: SparkSession, args: Namespace) -> None:

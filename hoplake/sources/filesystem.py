@@ -3,6 +3,7 @@
 from contextlib import AbstractContextManager, closing
 from functools import cached_property
 
+from py4j.java_gateway import get_java_class
 from pyspark.sql import SparkSession
 
 from hoplake.session import temporary_settings
@@ -68,14 +69,23 @@ class FileSystem:
     @cached_property
     def _plain(self):
         """The file system without the checksum files that Hadoop keeps on a mounted disk."""
-        return self._hadoop.getRawFileSystem() if self.is_local else self._hadoop
+        checksummed = getattr(self._jvm, "org.apache.hadoop.fs.ChecksumFileSystem")
+        has_checksums = get_java_class(checksummed).isInstance(self._hadoop)
+        return self._hadoop.getRawFileSystem() if has_checksums else self._hadoop
 
     def _paths_of(self, statuses) -> list[str]:
         """The paths of a listing, fetched from the JVM at once and not one by one."""
         if not statuses:
             return []
-        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
-        return getattr(self._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0").split("\0")
+        return self._as_sequence(self._to_paths(statuses)).mkString("\0").split("\0")
+
+    @cached_property
+    def _to_paths(self):
+        return getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths
+
+    @cached_property
+    def _as_sequence(self):
+        return getattr(self._jvm, "scala.Predef").genericWrapArray
 
 
 def many_folder_settings(spark: SparkSession) -> AbstractContextManager:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from hoplake.sources.filesystem import FileSystem
 from hoplake.sources.tables import small_table
-from hoplake.sources.versions import OwnWrites, Part, Version, VersionLog
+from hoplake.sources.versions import WRITE_COLUMN, OwnWrites, Part, Version, VersionLog
 
 MAX_PARTS = 6
 
@@ -47,6 +47,13 @@ class MergedTable:
             self._folded = small
         self._log.publish(Version(latest.number + 1, parts=parts))
 
+    def expire(self, keep: int) -> list[str]:
+        """Free the parts that the last ``keep`` versions do not use, as a dated table does."""
+        versions = self._log.expire(keep)
+        needed = {f"{self.root}/{part.write}" for version in versions for part in version.parts}
+        unneeded = set(self._files.glob(self.root, f"{WRITE_COLUMN}=*")) - needed
+        return sorted(path for path in unneeded if not self._own_writes.remove(self._files, path))
+
     def _read(self, parts: Sequence[Part]) -> DataFrame:
         if not parts:
             return small_table(self.spark, [], self.schema)

@@ -11,6 +11,7 @@ from hoplake.plans.compaction import compact_silver
 from hoplake.plans.gold import build_gold
 from hoplake.plans.refresh import absorb_late_records, load_landing_days, rebuild_from_files
 from hoplake.plans.silver import silver_from_records
+from hoplake.sources import merged_table
 from hoplake.sources.lake import Lake
 from tests.comparing import rows_of
 from tests.rows import MONDAY, THURSDAY, TUESDAY, at, bronze_file, listing, record, snapshot
@@ -95,6 +96,19 @@ def test_an_upsert_writes_only_its_batch(lake, table):
     assert rows.read().count() == 3
 
 
+def test_folded_upserts_keep_their_rows_and_free_their_parts(lake, table, monkeypatch):
+    monkeypatch.setattr(merged_table, "MAX_PARTS", 2)
+    current.merge_silver(current.current_table(lake), table("silver_breweries", [snapshot("a")]))
+    rows = current.current_table(lake)
+    (of_earlier_run,) = Path(rows.root).glob("write=*")
+    for number, brewery_id in enumerate("abc"):
+        current.merge_records(rows, table("raw_breweries", [record(number, brewery_id, TUESDAY)]))
+    assert rows.expire(keep=1) == [str(of_earlier_run)]
+    assert len(list(Path(rows.root).glob("write=*"))) == 3
+    first_seen = dict(rows_of(rows.read().select("id", "first_seen")))
+    assert first_seen == {"a": MONDAY, "b": TUESDAY, "c": TUESDAY}
+
+
 def test_late_records_do_not_take_the_place_of_another_tools_silver(lake, table):
     table("silver_breweries", [snapshot("a")]).write.parquet(f"{lake.silver.root}/{MONDAY}")
     with pytest.raises(LakeError, match="another tool"):
