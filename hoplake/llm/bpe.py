@@ -11,12 +11,12 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hoplake.llm.arrays import as_lists, offsets_of, text_slices
 from hoplake.llm.corpus import texts_of
+from hoplake.llm.pretokens import Splitter
 
 # What the 50k byte-level vocabularies split a text into before merging: contractions, letters,
 # digits, other signs, and white space.
@@ -141,10 +141,11 @@ def _find_boundaries(
     chunks: DataFrame, pattern: str, chunk_chars: int, overlap_chars: int
 ) -> DataFrame:
     """Add the pre-token boundaries in a chunk's two overlaps, counted from each overlap's start."""
+    split = Splitter(pattern)
 
     @F.arrow_udf("struct<head: array<long>, tail: array<long>>")
     def boundaries(texts: pa.Array) -> pa.Array:
-        split, heads, tails = regex.compile(pattern).findall, [], []
+        heads, tails = [], []
         for text in texts.to_pylist():
             found = offsets_of(list(map(len, split(text))))
             # Near the end of a chunk, a boundary may be due to nothing but that end.
@@ -193,20 +194,19 @@ def _stitch(chunks: DataFrame, chunk_chars: int) -> DataFrame:
 def _encode_pieces(pieces: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     """Replace ``text`` and ``ahead`` by ``ids``."""
     schema = pieces.drop("text", "ahead").withColumn("ids", F.lit(None).cast("array<int>")).schema
-    return pieces.mapInArrow(partial(_encode_batches, tokenizer), schema)
+    work = partial(_encode_batches, Splitter(tokenizer.pattern), tokenizer.ranks)
+    return pieces.mapInArrow(work, schema)
 
 
 def _encode_batches(
-    tokenizer: Tokenizer, batches: Iterable[pa.RecordBatch]
+    split: Splitter, ranks: dict[bytes, int], batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    split = regex.compile(tokenizer.pattern).findall
-
     @lru_cache(_CACHED_PRETOKENS)
     def packed_ids(pretoken: str) -> bytes:
-        return array("i", merge_bytes(pretoken.encode(), tokenizer.ranks)).tobytes()
+        return array("i", merge_bytes(pretoken.encode(), ranks)).tobytes()
 
     def encode_piece(text: str, ahead: str) -> bytes:
-        pretokens, surplus = split(text + ahead, concurrent=False), len(ahead)
+        pretokens, surplus = split(text + ahead), len(ahead)
         while surplus:
             surplus -= len(pretokens.pop())
         return b"".join(map(packed_ids, pretokens))

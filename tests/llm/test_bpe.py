@@ -2,9 +2,11 @@
 
 import hashlib
 import struct
+import unicodedata
 from random import Random
 
 import pytest
+import regex
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -44,6 +46,15 @@ def test_seams_may_fall_anywhere(spark, tokenizer, library, chunk_chars, overlap
     assert round_trip(as_documents(spark, rows), tokenizer, **chunking) == expected(rows, library)
 
 
+def test_letters_and_digits_that_are_new_to_unicode_split_alike(spark, tokenizer, library):
+    unassigned = (c for c in map(chr, range(0x110000)) if unicodedata.category(c) == "Cn")
+    recent = regex.findall(r"[\p{L}\p{N}]", "".join(unassigned))
+    texts = ["".join(f"a{c}'s 1{c}'ll " for c in recent[n::40]) for n in range(40)]
+    rows = [document(n, text) for n, text in enumerate([*texts, *(text[:50] for text in texts)])]
+    chunking = {"chunk_chars": 500, "overlap_chars": 20}
+    assert round_trip(as_documents(spark, rows), tokenizer, **chunking) == expected(rows, library)
+
+
 @given(st.text("aeinrstéü漢", min_size=1, max_size=60))
 @settings(deadline=None, database=None)
 def test_merges_follow_the_ranks(tokenizer, library, word):
