@@ -5,9 +5,11 @@ from datetime import date
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from hoplake.operators.gold import to_gold
+from hoplake.operators.gold import apply_differences, to_gold
 from hoplake.plans.reports import StepReport, failures, in_date_order, store_layer
+from hoplake.plans.silver import SilverChange
 from hoplake.sources.lake import Lake
 
 
@@ -25,6 +27,24 @@ def build_gold(lake: Lake, dates: Iterable[date]) -> list[StepReport]:
     return in_date_order(built + missing)
 
 
+def update_gold(lake: Lake, change: SilverChange) -> list[StepReport]:
+    """Apply a change that was just made to silver to the stored counts, without reading silver.
+
+    A date whose gold is missing or behind, as after a stop between the layers, is counted anew.
+    """
+    based_on = change.based_on
+    in_step = [day for day in based_on if lake.gold.version(day).source == based_on[day]]
+    recounted = build_gold(lake, set(change.dates).difference(in_step))
+    if not in_step:
+        return recounted
+    # A row without an id counts as 0, but keeps its group in gold.
+    present = change.added.unionByName(change.without_id, allowMissingColumns=True)
+    counts = apply_differences(lake.gold.read(in_step), change.removed, present)
+    gold = lake.gold.built_from(lake.labels("silver", in_step).get)
+    updated = store_layer("gold", gold, counts.where(F.col("run_date").isin(in_step)), in_step)
+    return in_date_order(updated + recounted)
+
+
 def gold_from_silver(lake: Lake, silver: DataFrame, dates: Iterable[date] = ()) -> list[StepReport]:
     """Build the dates of the given silver rows, and report those of ``dates`` without as empty."""
     return store_layer("gold", lake.gold, to_gold(silver), dates)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from hoplake.functions.clock import utc_day
 from hoplake.operators.gold import compare_counts
-from hoplake.plans.gold import build_gold
+from hoplake.plans.gold import build_gold, update_gold
 from hoplake.plans.reports import StepReport, in_date_order, written_dates
 from hoplake.plans.silver import merge_into_silver, silver_from_files
 from hoplake.scratch import materialize_parts, workspace
@@ -23,10 +23,11 @@ def absorb_late_records(lake: Lake, records: DataFrame) -> DataFrame:
 
     Only the dates of these records are read or written, and merging them again changes nothing.
     """
-    dates = merge_into_silver(lake, records)
-    before = lake.gold.read(dates)
-    build_gold(lake, dates)
-    compared = compare_counts(before, lake.gold.read(dates))
+    with workspace(lake.spark):
+        change = merge_into_silver(lake, records)
+        before = lake.gold.read(change.dates)
+        update_gold(lake, change)
+    compared = compare_counts(before, lake.gold.read(change.dates))
     return compared.where(F.col("qtd_before") != F.col("qtd_after"))
 
 
@@ -46,4 +47,5 @@ def load_landing_days(lake: Lake, records: DataFrame) -> None:
         batches = materialize_parts(landed.where(F.col("landed_on").isin(list(due))), "landed_on")
         for day, batch in batches.items():
             new = batch.where(F.col("run_date").isin(due[day]))
-            merge_into_silver(lake, new, dict.fromkeys(due[day], day).get)
+            with workspace(lake.spark):
+                merge_into_silver(lake, new, dict.fromkeys(due[day], day).get)

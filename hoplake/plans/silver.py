@@ -1,6 +1,7 @@
 """Building silver: Parquet by run date and location, with one row per id."""
 
 from collections.abc import Callable, Iterable
+from dataclasses import dataclass
 from datetime import date
 from enum import StrEnum
 
@@ -13,7 +14,14 @@ from hoplake.operators.silver import pack_extras, to_silver, unpack_records
 from hoplake.operators.skew import join_with_null_keys, lookup_join
 from hoplake.plans.bronze import open_array_files
 from hoplake.plans.reports import StepReport, failures, in_date_order, store_layer
-from hoplake.schema import ARRIVAL_ORDER, DELIVERY_KEY, FETCH_KEY, SILVER_KEY, UNKNOWN_LOCATION
+from hoplake.schema import (
+    ARRIVAL_ORDER,
+    DELIVERY_KEY,
+    FETCH_KEY,
+    GOLD_KEY,
+    SILVER_KEY,
+    UNKNOWN_LOCATION,
+)
 from hoplake.scratch import materialize, workspace
 from hoplake.sources.lake import Lake
 
@@ -28,6 +36,20 @@ class BronzeSource(StrEnum):
     STREAM = "stream"
 
 
+@dataclass(frozen=True)
+class SilverChange:
+    """The rows that a merge ``removed`` from and ``added`` to the versions it was ``based_on``.
+
+    ``without_id`` has the row with a null id that stayed, of which a date has at most one.
+    """
+
+    dates: list[date]
+    based_on: dict[date, str]
+    removed: DataFrame
+    added: DataFrame
+    without_id: DataFrame
+
+
 def find_source(lake: Lake, run_date: date) -> BronzeSource:
     """The first form of bronze that has the date. The others are never mixed in."""
     holding = (source for source in BronzeSource if _stored_dates(lake, source, [run_date]))
@@ -84,28 +106,35 @@ def silver_from_records(
     )
 
 
-def merge_into_silver(lake: Lake, records: DataFrame, source_of: SourceOf = None) -> list[date]:
+def merge_into_silver(lake: Lake, records: DataFrame, source_of: SourceOf = None) -> SilverChange:
     """Give each date of decoded records a new version, in which the earliest of each id stands.
 
-    Of the stored rows only the keys are read. New ids are added as new files, and a location's
-    files are rewritten only if one of its rows is displaced.
+    Of the stored rows only keys and types are read. New ids are added as new files, and a
+    location's files are rewritten only if one of its rows is displaced. The change can be read
+    until the caller's ``workspace`` ends.
     """
     dates = run_dates(records)
-    if external := lake.external_silver.dates(set(dates).difference(lake.silver.dates(dates))):
+    versions = lake.silver.versions(dates)
+    if external := lake.external_silver.dates(set(dates).difference(versions)):
         raise LakeError(f"Silver of {external[0]} is another tool's. Rebuild it from bronze first.")
-    with workspace(lake.spark):
-        stored, rank = lake.silver.read(dates), F.struct(*ARRIVAL_ORDER)
-        arrivals = materialize(to_silver(pack_extras(records)), "arrivals")
-        arrivals = stored.limit(0).unionByName(arrivals, allowMissingColumns=True)
-        challengers = arrivals.select(*SILVER_KEY, rank.alias("challenger"))
-        holders = join_with_null_keys(stored, challengers, SILVER_KEY).select(
-            *SILVER_KEY, "state_province", (F.col("challenger") < rank).alias("displaced")
-        )
-        holders = materialize(holders, "holders")
-        fresh = join_with_null_keys(arrivals, holders.where("not displaced"), SILVER_KEY, "anti")
-        silver = lake.silver.built_from(source_of)
-        silver.update(holders.where("displaced"), fresh, SILVER_KEY, dates)
-    return dates
+    # A plain folder has no version number, and may have been overwritten unnoticed.
+    based_on = lake.labels("silver", [day for day, version in versions.items() if version.number])
+
+    stored, rank = lake.silver.read(dates), F.struct(*ARRIVAL_ORDER)
+    arrivals = materialize(to_silver(pack_extras(records)), "arrivals")
+    arrivals = stored.limit(0).unionByName(arrivals, allowMissingColumns=True)
+    challengers = arrivals.select(*SILVER_KEY, rank.alias("challenger"))
+    holders = (
+        join_with_null_keys(stored, challengers, SILVER_KEY, "left")
+        .where(F.col("challenger").isNotNull() | F.col("id").isNull())
+        .select("id", *GOLD_KEY, (F.col("challenger") < rank).eqNullSafe(True).alias("displaced"))
+    )
+    holders = materialize(holders, "holders")
+    removed, standing = holders.where("displaced"), holders.where("not displaced")
+    added = join_with_null_keys(arrivals, standing.select(*SILVER_KEY), SILVER_KEY, "anti")
+    lake.silver.built_from(source_of).update(removed, added, SILVER_KEY, dates)
+    added = added.withColumn("state_province", F.nullif("state_province", F.lit("")))
+    return SilverChange(dates, based_on, removed, added, standing.where(F.col("id").isNull()))
 
 
 def _stored_dates(lake: Lake, source: BronzeSource, dates: list[date]) -> list[date]:

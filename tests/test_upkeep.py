@@ -6,11 +6,12 @@ from pathlib import Path
 import pytest
 
 from hoplake.errors import LakeError
+from hoplake.operators.gold import to_gold
 from hoplake.plans import current, publish
 from hoplake.plans.compaction import compact_silver
 from hoplake.plans.gold import build_gold
 from hoplake.plans.refresh import absorb_late_records, load_landing_days, rebuild_from_files
-from hoplake.plans.silver import silver_from_records
+from hoplake.plans.silver import merge_into_silver, silver_from_records
 from hoplake.sources import merged_table
 from hoplake.sources.lake import Lake
 from tests.comparing import rows_of
@@ -22,6 +23,11 @@ def files_of(lake, day) -> list[Path]:
     return sorted(file for folder in folders for file in folder.rglob("*.parquet"))
 
 
+def assert_gold_counts_silver(lake) -> None:
+    counted = to_gold(lake.silver.read())
+    assert rows_of(lake.gold.read().select(counted.columns)) == rows_of(counted)
+
+
 def test_a_rerun_replaces_its_date_unless_it_is_empty_or_corrupt(lake, table):
     days = [MONDAY, TUESDAY, THURSDAY]
 
@@ -75,6 +81,49 @@ def test_late_records_rewrite_only_the_location_of_a_displaced_row(lake, table):
     assert rows_of(lake.silver.read().select("record_id")) == [(1,), (5,), (7,), (9,)]
 
 
+def test_gold_follows_late_records_without_a_recount(lake, table, monkeypatch):
+    punctual = [
+        record(11, "moves", state="Emptied"),
+        record(12, "leaves", state="Held"),
+        record(13, None, state="Held"),
+        record(14, "blank", state_province=""),
+        record(15, None, TUESDAY, state="Left"),
+    ]
+    late = [
+        record(1, "moves", state="Long" * 30),
+        record(2, "leaves", state_province=""),
+        record(3, None, TUESDAY, state="Reached"),
+        record(20, "blank", state="Too late"),
+        record(21, "new", state="Held", brewery_type=None),
+    ]
+    silver_from_records(lake, table("raw_breweries", punctual))
+    build_gold(lake, [MONDAY, TUESDAY])
+    monkeypatch.setattr("hoplake.plans.gold.to_gold", lambda _: pytest.fail("Silver was counted."))
+    absorb_late_records(lake, table("raw_breweries", late))
+    gold = rows_of(lake.gold.read().select("run_date", "state_province", "brewery_type"))
+    assert set(gold) == {
+        (MONDAY, None, "nano"),
+        (MONDAY, "Held", None),
+        (MONDAY, "Held", "nano"),
+        (MONDAY, "Long" * 30, "nano"),
+        (TUESDAY, "Reached", "nano"),
+    }
+    assert_gold_counts_silver(lake)
+    assert lake.gold.version(MONDAY).source == lake.labels("silver", [MONDAY])[MONDAY]
+
+
+def test_gold_that_is_behind_or_missing_is_counted_anew(lake, table):
+    silver_from_records(lake, table("raw_breweries", [record(1, "a"), record(2, "a", TUESDAY)]))
+    build_gold(lake, [MONDAY, TUESDAY])
+    late = [record(3, "b"), record(4, "b", TUESDAY), record(5, "b", THURSDAY)]
+    # A run that stopped after silver.
+    merge_into_silver(lake, table("raw_breweries", late[:1]))
+    changes = absorb_late_records(lake, table("raw_breweries", late))
+    moved = rows_of(changes.select("run_date", "qtd_before", "qtd_after"))
+    assert moved == [(MONDAY, 1, 2), (TUESDAY, 1, 2), (THURSDAY, 0, 1)]
+    assert_gold_counts_silver(lake)
+
+
 def test_each_landing_day_gives_one_version_however_often_it_is_loaded(lake, table):
     records = [record(n, "a", landed_at=at(day)) for n, day in [(5, MONDAY), (9, TUESDAY)]]
     load_landing_days(lake, table("raw_breweries", records))
