@@ -1,11 +1,8 @@
 """Byte-level BPE. Long texts are encoded in overlapping chunks, so many tasks share each one."""
 
 import base64
-from array import array
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import lru_cache, partial
-from heapq import heapify, heappop, heappush
 from pathlib import Path
 
 import numpy as np
@@ -16,6 +13,7 @@ from pyspark.sql import functions as F
 
 from hoplake.llm.arrays import as_lists, offsets_of, text_slices
 from hoplake.llm.corpus import texts_of
+from hoplake.llm.merges import Merger
 from hoplake.llm.pretokens import Splitter
 
 # What the 50k byte-level vocabularies split a text into before merging: contractions, letters,
@@ -25,8 +23,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # How far beyond a match a split pattern may look to decide where that match ends.
 LOOKAHEAD_CHARS = 4
 
-_CACHED_PRETOKENS = 2**18
-_SLICE_BYTES = 2**20
+_SLICE_BYTES = 2**21
 _TEXT_KEY = ("doc_id", "text_hash", "copies")
 
 
@@ -62,13 +59,13 @@ def encode(
     """
     if not LOOKAHEAD_CHARS < overlap_chars <= chunk_chars:
         raise ValueError(f"overlap_chars must be above {LOOKAHEAD_CHARS}, and within chunk_chars.")
-    texts = texts_of(docs)
+    texts, split, merge = texts_of(docs), Splitter(tokenizer.pattern), Merger(tokenizer.ranks)
     one_chunk = F.octet_length("text") <= chunk_chars
-    whole = _encode_pieces(texts.where(one_chunk).withColumn("ahead", F.lit("")), tokenizer)
+    whole = _encode_pieces(texts.where(one_chunk).withColumn("ahead", F.lit("")), split, merge)
 
     chunks = _cut_chunks(texts.where(~one_chunk), chunk_chars, overlap_chars)
-    scanned = _find_boundaries(chunks, tokenizer.pattern, chunk_chars, overlap_chars)
-    pieces = _encode_pieces(_stitch(scanned, chunk_chars), tokenizer)
+    scanned = _find_boundaries(chunks, split, chunk_chars, overlap_chars)
+    pieces = _encode_pieces(_stitch(scanned, chunk_chars), split, merge)
     joined = pieces.groupBy(*_TEXT_KEY).agg(F.flatten(_in_order("piece", "ids")).alias("ids"))
     repeated = joined.select("doc_id", F.explode(F.array_repeat("ids", "copies")).alias("ids"))
     return whole.unionByName(repeated)
@@ -95,31 +92,6 @@ def decode(ids: Column | str, tokenizer: Tokenizer) -> Column:
     return token_bytes(ids)
 
 
-def merge_bytes(pretoken: bytes, ranks: dict[bytes, int]) -> list[int]:
-    """The ids left after merging, again and again, the leftmost neighbours of the lowest rank."""
-    rank_of, size = ranks.get, len(pretoken)
-    if pretoken in ranks:
-        return [ranks[pretoken]]
-    # The parts are a linked list of start positions. A part that was merged away ends at 0.
-    ends, before = list(range(1, size + 2)), list(range(-1, size))
-    merges = [
-        (rank, start, start + 1, start + 2)
-        for start in range(size - 1)
-        if (rank := rank_of(pretoken[start : start + 2])) is not None
-    ]
-    heapify(merges)
-    while merges:
-        _, start, middle, end = heappop(merges)
-        if ends[start] != middle or ends[middle] != end:
-            continue
-        ends[start], ends[middle], before[end] = end, 0, start
-        if start and (rank := rank_of(pretoken[before[start] : end])) is not None:
-            heappush(merges, (rank, before[start], start, end))
-        if end < size and (rank := rank_of(pretoken[start : ends[end]])) is not None:
-            heappush(merges, (rank, start, end, ends[end]))
-    return [ranks[pretoken[start : ends[start]]] for start in range(size) if ends[start]]
-
-
 def _cut_chunks(texts: DataFrame, chunk_chars: int, overlap_chars: int) -> DataFrame:
     """The chunks of each text, spread over the tasks. Those of repeated rows come only once."""
 
@@ -138,10 +110,9 @@ def _cut_chunks(texts: DataFrame, chunk_chars: int, overlap_chars: int) -> DataF
 
 
 def _find_boundaries(
-    chunks: DataFrame, pattern: str, chunk_chars: int, overlap_chars: int
+    chunks: DataFrame, split: Splitter, chunk_chars: int, overlap_chars: int
 ) -> DataFrame:
     """Add the pre-token boundaries in a chunk's two overlaps, counted from each overlap's start."""
-    split = Splitter(pattern)
 
     @F.arrow_udf("struct<head: array<long>, tail: array<long>>")
     def boundaries(texts: pa.Array) -> pa.Array:
@@ -191,31 +162,25 @@ def _stitch(chunks: DataFrame, chunk_chars: int) -> DataFrame:
     )
 
 
-def _encode_pieces(pieces: DataFrame, tokenizer: Tokenizer) -> DataFrame:
-    """Replace ``text`` and ``ahead`` by ``ids``."""
-    schema = pieces.drop("text", "ahead").withColumn("ids", F.lit(None).cast("array<int>")).schema
-    work = partial(_encode_batches, Splitter(tokenizer.pattern), tokenizer.ranks)
-    return pieces.mapInArrow(work, schema)
-
+def _encode_pieces(pieces: DataFrame, split: Splitter, merge: Merger) -> DataFrame:
+    """Replace ``text`` and ``ahead`` by ``ids``. A slice's distinct pre-tokens are merged once."""
 
-def _encode_batches(
-    split: Splitter, ranks: dict[bytes, int], batches: Iterable[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    @lru_cache(_CACHED_PRETOKENS)
-    def packed_ids(pretoken: str) -> bytes:
-        return array("i", merge_bytes(pretoken.encode(), ranks)).tobytes()
-
-    def encode_piece(text: str, ahead: str) -> bytes:
+    def pretokens_of(text: str, ahead: str) -> pa.Array:
         pretokens, surplus = split(text + ahead), len(ahead)
         while surplus:
             surplus -= len(pretokens.pop())
-        return b"".join(map(packed_ids, pretokens))
+        return pa.array(pretokens, pa.string())
+
+    def encode_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches, _SLICE_BYTES):
+            found = list(map(pretokens_of, batch["text"].to_pylist(), batch["ahead"].to_pylist()))
+            pretokens = pa.concat_arrays(found).dictionary_encode()
+            ids = merge(pretokens.dictionary).take(pretokens.indices)
+            lists = as_lists(ids.values, ids.offsets.to_numpy()[offsets_of(list(map(len, found)))])
+            yield batch.drop_columns(["text", "ahead"]).append_column("ids", lists)
 
-    for batch in text_slices(batches, _SLICE_BYTES):
-        packed = list(map(encode_piece, batch["text"].to_pylist(), batch["ahead"].to_pylist()))
-        ids = np.frombuffer(b"".join(packed), np.int32)
-        lists = as_lists(ids, offsets_of(list(map(len, packed))) // ids.itemsize)
-        yield batch.drop_columns(["text", "ahead"]).append_column("ids", lists)
+    schema = pieces.drop("text", "ahead").withColumn("ids", F.lit(None).cast("array<int>")).schema
+    return pieces.mapInArrow(encode_batches, schema)
 
 
 def _in_order(order: str, value: str) -> Column:

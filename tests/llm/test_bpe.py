@@ -5,6 +5,7 @@ import struct
 import unicodedata
 from random import Random
 
+import pyarrow as pa
 import pytest
 import regex
 import tiktoken
@@ -12,6 +13,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from hoplake.llm import bpe, queries
+from hoplake.llm.merges import Merger, merge_bytes
 from tests.llm.corpora import as_documents, document, identified
 
 
@@ -22,6 +24,11 @@ def library(tokenizer) -> tiktoken.Encoding:
     )
 
 
+@pytest.fixture(scope="module")
+def merge(tokenizer) -> Merger:
+    return Merger(tokenizer.ranks)
+
+
 def round_trip(docs, tokenizer, **chunking) -> list[tuple]:
     encoded = bpe.encode(docs, tokenizer, **chunking)
     return sorted(map(tuple, encoded.withColumn("bytes", bpe.decode("ids", tokenizer)).collect()))
@@ -58,7 +65,19 @@ def test_letters_and_digits_that_are_new_to_unicode_split_alike(spark, tokenizer
 @given(st.text("aeinrstéü漢", min_size=1, max_size=60))
 @settings(deadline=None, database=None)
 def test_merges_follow_the_ranks(tokenizer, library, word):
-    assert bpe.merge_bytes(word.encode(), tokenizer.ranks) == library.encode_ordinary(word)
+    assert merge_bytes(word.encode(), tokenizer.ranks) == library.encode_ordinary(word)
+
+
+@given(st.lists(st.text("aeinrstéü漢", max_size=60) | st.text("a", min_size=60, max_size=70)))
+@settings(deadline=None, database=None)
+def test_words_that_are_merged_together_get_the_ids_of_each_alone(merge, library, words):
+    merged = merge(pa.array(words, pa.string())).to_pylist()
+    assert merged == list(map(library.encode_ordinary, words))
+
+
+def test_a_token_that_no_merge_leads_to_is_still_found():
+    merge = Merger({bytes([value]): value for value in range(256)} | {b"abc": 256})
+    assert merge(pa.array(["abc", "abcd"])).to_pylist() == [[256], [97, 98, 99, 100]]
 
 
 def test_decoding_keeps_half_characters_and_gives_null_for_bad_ids(table, tokenizer):
