@@ -133,7 +133,6 @@ def merge_into_silver(lake: Lake, records: DataFrame, source_of: SourceOf = None
     removed, standing = holders.where("displaced"), holders.where("not displaced")
     added = join_with_null_keys(arrivals, standing.select(*SILVER_KEY), SILVER_KEY, "anti")
     lake.silver.built_from(source_of).update(removed, added, SILVER_KEY, dates)
-    added = added.withColumn("state_province", F.nullif("state_province", F.lit("")))
     return SilverChange(dates, based_on, removed, added, standing.where(F.col("id").isNull()))
 
 
