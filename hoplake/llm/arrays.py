@@ -91,13 +91,17 @@ def sums_by(codes: np.ndarray, values: np.ndarray, count: int) -> np.ndarray:
     return sums
 
 
+def slices_of(sizes: np.ndarray, total: int) -> list[slice]:
+    """Consecutive ranges of rows, whose ``sizes`` add up to about ``total`` in each."""
+    cuts = run_offsets(offsets_of(sizes)[:-1] // total).tolist()
+    return list(map(slice, cuts, cuts[1:]))
+
+
 def text_slices(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
     """The batches, cut between rows into slices of about ``size`` bytes of ``text``."""
     for batch in batches:
-        starts = offsets_of(pc.binary_length(batch["text"]).to_numpy())[:-1]
-        cuts = run_offsets(starts // size)
-        for start, end in zip(cuts, cuts[1:]):
-            yield batch.slice(start, end - start)
+        for some in slices_of(pc.binary_length(batch["text"]).to_numpy(), size):
+            yield batch[some]
 
 
 def _codes(values: np.ndarray) -> tuple[np.ndarray, int]:

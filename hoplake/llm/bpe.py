@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hoplake.llm.arrays import as_lists, offsets_of, text_slices
+from hoplake.llm.arrays import as_lists, offsets_of, slices_of, text_slices
 from hoplake.llm.corpus import texts_of
 from hoplake.llm.merges import Merger
 from hoplake.llm.pretokens import Splitter
@@ -23,7 +23,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # How far beyond a match a split pattern may look to decide where that match ends.
 LOOKAHEAD_CHARS = 4
 
-_SLICE_BYTES = 2**21
+_SLICE_BYTES, _SLICE_IDS = 2**20, 2**18
 _TEXT_KEY = ("doc_id", "text_hash", "copies")
 
 
@@ -81,14 +81,18 @@ def decode(ids: Column | str, tokenizer: Tokenizer) -> Column:
         tokens[rank] = token
     by_id = pa.array(tokens, pa.binary())
 
-    @F.arrow_udf("binary")
-    def token_bytes(lists: pa.Array) -> pa.Array:
-        flat = lists.flatten()
+    def join_tokens(lists: pa.Array, sizes: np.ndarray) -> pa.Array:
+        flat, offsets = lists.flatten(), offsets_of(sizes)
         known = pc.and_(pc.greater_equal(flat, 0), pc.less(flat, len(by_id)))
-        offsets = offsets_of(pc.list_value_length(lists).fill_null(0).to_numpy())
         joined = pc.binary_join(as_lists(by_id.take(pc.if_else(known, flat, None)), offsets), b"")
         return pc.if_else(lists.is_valid(), joined, None)
 
+    @F.arrow_udf("binary")
+    def token_bytes(lists: pa.Array) -> pa.Array:
+        sizes = pc.list_value_length(lists).fill_null(0).to_numpy()
+        joined = [join_tokens(lists[some], sizes[some]) for some in slices_of(sizes, _SLICE_IDS)]
+        return pa.chunked_array(joined, pa.binary()).combine_chunks()
+
     return token_bytes(ids)
 
 
