@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from hoplake.functions.documents import TEXT_FIELDS
 from hoplake.functions.records import differing_fields, filled_location, stored_location
 from hoplake.operators.dedup import first_rows, keep_first
+from hoplake.operators.key_filter import split_repeated
 from hoplake.operators.skew import lookup_join
 from hoplake.schema import ARRIVAL_ORDER, ARRIVAL_TIMES, RECORD_FIELDS, SILVER_KEY, UNKNOWN_LOCATION
 from hoplake.scratch import materialize
@@ -61,6 +62,13 @@ def to_silver(records: DataFrame) -> DataFrame:
     return locate(first_per_id(records))
 
 
+def silver_parts(records: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``to_silver`` in two parts: unshuffled records that have no rival, and the other winners."""
+    _require_any(records, ["id"])
+    contested, alone = split_repeated(records, SILVER_KEY)
+    return locate(alone), to_silver(contested)
+
+
 def location_counts(records: DataFrame) -> DataFrame:
     """Per run date, the rows that silver keeps and how many of them have no real location."""
     location = filled_location()

@@ -1,5 +1,7 @@
 """Bringing stored silver and gold up to date when a date's input changes after its run."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,7 +9,7 @@ from hoplake.functions.clock import utc_day
 from hoplake.operators.gold import compare_counts
 from hoplake.plans.gold import build_gold, update_gold
 from hoplake.plans.reports import StepReport, in_date_order, written_dates
-from hoplake.plans.silver import merge_into_silver, silver_from_files
+from hoplake.plans.silver import merge_into_silver, silver_from_files, silver_from_stored
 from hoplake.scratch import materialize_parts, workspace
 from hoplake.sources.lake import Lake
 
@@ -38,14 +40,29 @@ def load_landing_days(lake: Lake, records: DataFrame) -> None:
     the batch is left alone, so a stopped load can simply be started again. Pass whole days only.
     """
     landed = records.withColumn("landed_on", utc_day("landed_at").cast("string"))
-    due: dict[str, list] = {}
-    for run_date, days in landed.groupBy("run_date").agg(F.collect_set("landed_on")).collect():
+    counts = landed.dropna(subset="landed_on").groupBy("run_date", "landed_on").count()
+    per_day = F.map_from_entries(F.collect_list(F.struct("landed_on", "count")))
+    due: dict[str, dict[date, int]] = {}
+    for run_date, sizes in counts.groupBy("run_date").agg(per_day).collect():
         loaded = {version.source for version in lake.silver.log(run_date).history()}
-        for day in set(days) - loaded:
-            due.setdefault(day, []).append(run_date)
+        for day in set(sizes) - loaded:
+            due.setdefault(day, {})[run_date] = sizes[day]
     with workspace(lake.spark):
         batches = materialize_parts(landed.where(F.col("landed_on").isin(list(due))), "landed_on")
         for day, batch in batches.items():
-            new = batch.where(F.col("run_date").isin(due[day]))
-            with workspace(lake.spark):
-                merge_into_silver(lake, new, dict.fromkeys(due[day], day).get)
+            _load_batch(lake, batch, due[day], day)
+
+
+def _load_batch(lake: Lake, batch: DataFrame, sizes: dict[date, int], source: str) -> None:
+    """Merge the dates of ``sizes`` that have silver. The others have nothing to be merged with."""
+
+    def read(dates: list[date]) -> DataFrame:
+        return batch.where(F.col("run_date").isin(dates))
+
+    dates = [day for day in sizes if day]
+    known = sorted({*lake.silver.dates(dates), *lake.external_silver.dates(dates)})
+    if known:
+        with workspace(lake.spark):
+            merge_into_silver(lake, read(known), lambda _: source)
+    if new := {day: sizes[day] for day in dates if day not in known}:
+        silver_from_stored(lake, read, new, lambda _: source)

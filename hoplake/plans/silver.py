@@ -1,16 +1,19 @@
 """Building silver: Parquet by run date and location, with one row per id."""
 
-from collections.abc import Callable, Iterable
-from dataclasses import dataclass
+import time
+from collections.abc import Callable, Iterable, Mapping
+from dataclasses import dataclass, replace
 from datetime import date
 from enum import StrEnum
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hoplake.errors import LakeError
+from hoplake.operators.key_filter import split_matching
 from hoplake.operators.run_calendar import run_dates
-from hoplake.operators.silver import pack_extras, to_silver, unpack_records
+from hoplake.operators.silver import pack_extras, silver_parts, to_silver, unpack_records
 from hoplake.operators.skew import join_with_null_keys, lookup_join
 from hoplake.plans.bronze import open_array_files
 from hoplake.plans.reports import StepReport, failures, in_date_order, store_layer
@@ -23,10 +26,17 @@ from hoplake.schema import (
     UNKNOWN_LOCATION,
 )
 from hoplake.scratch import materialize, workspace
+from hoplake.session import temporary_settings
+from hoplake.sources.dated_table import DatedTable
 from hoplake.sources.lake import Lake
 
 SourceOf = Callable[[date], str | None] | None
 
+# From so many records a date, a task that holds one date has enough for a file per location.
+LARGE_DATE_ROWS = 100_000
+_ROWS_PER_TASK = 400_000
+_MAX_TASKS = 2**20
+
 
 class BronzeSource(StrEnum):
     """The forms in which bronze can hold a date, from the most thoroughly checked down."""
@@ -75,8 +85,11 @@ def build_silver(
         bronze = _last_attempts(lake.streamed_bronze.read(found))
         built = silver_from_records(lake, unpack_records(bronze), found)
     else:
-        labels, bronze = lake.labels("bronze", found), lake.bronze.read(found)
-        built = silver_from_records(lake, unpack_records(bronze), found, labels.get)
+        labels, versions = lake.labels("bronze", found), lake.bronze.versions(found)
+        sizes = {day: sum(part.rows for part in versions[day].parts) for day in found}
+        built = silver_from_stored(
+            lake, lambda days: unpack_records(lake.bronze.read(days)), sizes, labels.get
+        )
     return in_date_order(built + missing)
 
 
@@ -95,15 +108,28 @@ def silver_from_records(
     lake: Lake, records: DataFrame, dates: Iterable[date] = (), source_of: SourceOf = None
 ) -> list[StepReport]:
     """Build the dates of decoded records, and report those of ``dates`` without any as empty."""
-    location = F.col("state_province")
-    return store_layer(
-        "silver",
-        lake.silver.built_from(source_of),
-        to_silver(pack_extras(records)),
-        dates,
-        null_location_rows=location.isNull(),
-        unknown_location_rows=location == UNKNOWN_LOCATION,
-    )
+    return _store(lake.silver.built_from(source_of), records, dates)
+
+
+def silver_from_stored(
+    lake: Lake,
+    read: Callable[[list[date]], DataFrame],
+    sizes: Mapping[date, int],
+    source_of: SourceOf = None,
+) -> list[StepReport]:
+    """Like ``silver_from_records``, where ``read`` gets at each date without scanning the others.
+
+    ``sizes`` has each date's number of records. Large dates are written by the tasks that read
+    them, a file per task and location, so only the records with a repeated id are shuffled.
+    """
+    dates = list(sizes)
+    if sum(sizes.values()) < LARGE_DATE_ROWS * len(dates):
+        return silver_from_records(lake, read(dates), dates, source_of)
+    tasks = {day: min(n // _ROWS_PER_TASK + 1, _MAX_TASKS) for day, n in sizes.items()}
+    records = reduce(DataFrame.union, (read([day]).coalesce(n) for day, n in tasks.items()))
+    # Spark would otherwise run a union of single partitions as one task.
+    with temporary_settings(lake.spark, {"spark.sql.unionOutputPartitioning": "false"}):
+        return _store(lake.silver.built_from(source_of).as_partitioned(), records, dates)
 
 
 def merge_into_silver(lake: Lake, records: DataFrame, source_of: SourceOf = None) -> SilverChange:
@@ -124,8 +150,10 @@ def merge_into_silver(lake: Lake, records: DataFrame, source_of: SourceOf = None
     arrivals = materialize(to_silver(pack_extras(records)), "arrivals")
     arrivals = stored.limit(0).unionByName(arrivals, allowMissingColumns=True)
     challengers = arrivals.select(*SILVER_KEY, rank.alias("challenger"))
+    challenged, others = split_matching(stored, challengers, SILVER_KEY)
+    concerned = challenged.union(others.where(F.col("id").isNull()))
     holders = (
-        join_with_null_keys(stored, challengers, SILVER_KEY, "left")
+        join_with_null_keys(concerned, challengers.hint("merge"), SILVER_KEY, "left")
         .where(F.col("challenger").isNotNull() | F.col("id").isNull())
         .select("id", *GOLD_KEY, (F.col("challenger") < rank).eqNullSafe(True).alias("displaced"))
     )
@@ -136,6 +164,23 @@ def merge_into_silver(lake: Lake, records: DataFrame, source_of: SourceOf = None
     return SilverChange(dates, based_on, removed, added, standing.where(F.col("id").isNull()))
 
 
+def _store(table: DatedTable, records: DataFrame, dates: Iterable[date]) -> list[StepReport]:
+    location, started = F.col("state_province"), time.monotonic()
+    with workspace(table.spark):
+        alone, winners = silver_parts(pack_extras(records))
+        reports = store_layer(
+            "silver",
+            table,
+            alone.unionByName(winners if table.rebalance else table.by_folder(winners)),
+            dates,
+            null_location_rows=location.isNull(),
+            unknown_location_rows=location == UNKNOWN_LOCATION,
+        )
+    # The search for repeated ids is part of the step's time.
+    seconds = time.monotonic() - started
+    return [replace(report, seconds=seconds) if report.rows else report for report in reports]
+
+
 def _stored_dates(lake: Lake, source: BronzeSource, dates: list[date]) -> list[date]:
     stores = dict(zip(BronzeSource, (lake.bronze, lake.array_files, lake.streamed_bronze)))
     return stores[source].dates(dates)

@@ -9,7 +9,10 @@ from contextvars import ContextVar
 from pyspark.sql import DataFrame, SparkSession
 
 from hoplake.errors import LakeError
-from hoplake.sources.filesystem import FileSystem
+from hoplake.sources.filesystem import FileSystem, sorting_settings
+
+# For Parquet files of whole records, which take a third less room than with Spark's default codec.
+COMPACT_PARQUET = {"compression": "zstd"}
 
 _workspace: ContextVar[str] = ContextVar("workspace", default="hoplake")
 
@@ -68,7 +71,8 @@ def materialize_parts(rows: DataFrame, by: str) -> dict[str, DataFrame]:
     """Split ``rows`` in one pass into a stored part per value of ``by``, ordered as text."""
     spark = rows.sparkSession
     path = scratch_path(spark, by)
-    rows.write.partitionBy(by).parquet(path)
+    with sorting_settings(spark):
+        rows.write.options(**COMPACT_PARQUET).partitionBy(by).parquet(path)
     folders = sorted(FileSystem(spark, path).glob(path, f"{by}=*"))
     reader = spark.read.schema(rows.drop(by).schema)
     return {folder.rpartition("=")[2]: reader.parquet(folder) for folder in folders}

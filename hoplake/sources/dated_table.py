@@ -12,9 +12,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hoplake.errors import LakeError
+from hoplake.operators.key_filter import split_matching
 from hoplake.operators.skew import join_with_null_keys
+from hoplake.scratch import COMPACT_PARQUET, workspace
 from hoplake.sources import subfolders
-from hoplake.sources.filesystem import FileSystem, listing_settings, many_folder_settings
+from hoplake.sources.filesystem import (
+    FileSystem,
+    listing_settings,
+    many_folder_settings,
+    sorting_settings,
+)
 from hoplake.sources.tables import small_table
 from hoplake.sources.versions import WRITE_COLUMN, OwnWrites, Part, Version, VersionLog
 
@@ -127,6 +134,10 @@ class DatedTable:
         """The same table, written by the tasks that hold the rows, without another shuffle."""
         return dataclasses.replace(self, rebalance=False)
 
+    def by_folder(self, rows: DataFrame) -> DataFrame:
+        """Give a small folder's rows to one task, and a hot one's to as many as it needs."""
+        return rows.hint("rebalance", *self._folder_columns)
+
     def built_from(self, source_of: Callable[[date], str | None] | None) -> "DatedTable":
         """The same table, noting in each new version which input its date was built from."""
         return dataclasses.replace(self, source_of=source_of)
@@ -158,7 +169,8 @@ class DatedTable:
     ) -> None:
         """Give ``dates`` a version without the stored rows ``stale``, and with ``fresh`` added.
 
-        ``stale`` has the ``keys`` and the partition column. Only its subfolders are rewritten.
+        ``stale`` has the ``keys`` and the partition column. Only its subfolders are rewritten,
+        and the rows that stay in them are written by the tasks that read them.
         """
         folder_value = subfolders.folder_value(F.col(self.partition_by))
         touched = set(map(tuple, stale.select("run_date", folder_value).distinct().collect()))
@@ -171,12 +183,15 @@ class DatedTable:
                     rewritten[day].append(dataclasses.replace(part, only=sorted(hit) or None))
                 if others := [name for name in names if name not in hit]:
                     kept[day].append(dataclasses.replace(part, only=others) if hit else part)
-        rest = join_with_null_keys(self._read(rewritten), stale.select(*keys), keys, "left_anti")
-        self._commit(
-            rest.unionByName(fresh, allowMissingColumns=True),
-            lambda day, version: kept[day] if day in rewritten else version.parts,
-            also=dates,
-        )
+        with workspace(self.spark):
+            suspects, staying = split_matching(self._read(rewritten), stale, keys)
+            cleared = join_with_null_keys(suspects, stale.select(*keys).hint("merge"), keys, "anti")
+            moving = self.by_folder(cleared.unionByName(fresh, allowMissingColumns=True))
+            self.as_partitioned()._commit(
+                staying.unionByName(moving, allowMissingColumns=True),
+                lambda day, version: kept[day] if day in rewritten else version.parts,
+                also=dates,
+            )
 
     def fold(self, dates: Iterable[date]) -> None:
         """Rewrite the small parts of dates that have many, so that reading them stays cheap.
@@ -286,17 +301,18 @@ class DatedTable:
         if self.sort_by:
             rows = rows.orderBy(*self._folder_columns, *self.sort_by)
         elif self.rebalance:
-            # Gives a small folder one file, and splits a hot one over as many tasks as it needs.
-            rows = rows.hint("rebalance", *self._folder_columns)
+            rows = self.by_folder(rows)
         conditions = {"rows": F.lit(True), **counted}
         observation = Observation()
         rows = rows.observe(
             observation, *(_count_by_date(holds).alias(name) for name, holds in conditions.items())
         )
         settings = many_folder_settings(rows.sparkSession) if self.partition_by else nullcontext()
+        options = {**(COMPACT_PARQUET if self.file_format == "parquet" else {}), **self.options}
         with settings, self.own_writes.new(self.files, self.root) as write:
-            writer = rows.write.options(**self.options).partitionBy(self._folder_columns)
-            writer.save(f"{self.root}/{write}", self.file_format)
+            writer = rows.write.options(**options).partitionBy(self._folder_columns)
+            with sorting_settings(rows.sparkSession):
+                writer.save(f"{self.root}/{write}", self.file_format)
         counts = _observed_counts(observation.get)
         if not counts:
             self.own_writes.remove(self.files, f"{self.root}/{write}")

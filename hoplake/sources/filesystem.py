@@ -94,6 +94,12 @@ def many_folder_settings(spark: SparkSession) -> AbstractContextManager:
     return temporary_settings(spark, small_tasks)
 
 
+def sorting_settings(spark: SparkSession) -> AbstractContextManager:
+    """For tasks that sort what they scan: a usual split of compressed records would spill."""
+    splits = {"spark.sql.files.maxPartitionBytes": "32m", "spark.sql.files.openCostInBytes": "1m"}
+    return temporary_settings(spark, splits)
+
+
 def listing_settings(spark: SparkSession, files: FileSystem) -> AbstractContextManager:
     """For a read of many folders: a mounted disk is listed faster than a job for that can start."""
     without_job = {"spark.sql.sources.parallelPartitionDiscovery.threshold": "10000"}
