@@ -77,6 +77,14 @@ def object_fields(object_text: Column) -> Column:
     return _keeping_numbers(object_text, lambda text: F.from_json(text, TEXT_FIELDS), _restore_map)
 
 
+def inner_field(object_text: Column, member: str, key: str) -> Column:
+    """One ``key`` of an object's ``member`` object, as ``object_fields`` gives it, in one parse."""
+    wanted = f"struct<{member}: {text_struct([key])}>"
+    return _keeping_numbers(
+        object_text, lambda text: F.from_json(text, wanted)[member][key], _restore
+    )
+
+
 def object_texts(array_text: Column) -> Column:
     """The elements of a JSON array: strings unescaped, and other values as one line of JSON."""
     return _keeping_numbers(array_text, _split, lambda texts: F.transform(texts, _restore))

@@ -71,7 +71,7 @@ def store_records(lake: Lake, records: DataFrame, dates: Iterable[date] = ()) ->
     envelope = [name for name in records.columns if name in (*ARRIVAL_ORDER, *ARRIVAL_TIMES)]
     fields = records.drop("run_date", *envelope).columns
     lines = records.select("run_date", *envelope, F.struct(*fields).alias("record"))
-    return store_layer("bronze", lake.bronze, lines, dates)
+    return store_layer("bronze", lake.bronze.gzipped(), lines, dates)
 
 
 def store_or_quarantine(lake: Lake, records: DataFrame) -> list[StepReport]:

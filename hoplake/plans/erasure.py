@@ -7,10 +7,11 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hoplake.functions.documents import object_fields
+from hoplake.functions.documents import inner_field
 from hoplake.operators.gold import to_gold
+from hoplake.operators.key_filter import split_matching, split_repeated
 from hoplake.operators.run_calendar import run_dates
-from hoplake.operators.skew import lookup_join
+from hoplake.operators.skew import salted_join
 from hoplake.schema import LAYERS, SILVER_KEY
 from hoplake.scratch import materialize, workspace
 from hoplake.sources.lake import Lake
@@ -29,7 +30,8 @@ def erase_ids(lake: Lake, ids: DataFrame) -> list[str]:
         ids = materialize(ids.select(F.col("id").cast("string")).dropna().distinct(), "ids")
         _erase_from_bronze(lake, ids)
         stored = lake.silver.read().select(*SILVER_KEY, "state_province")
-        stale = materialize(stored.join(ids.hint("merge"), "id", "semi"), "stale")
+        suspects, _ = split_matching(stored, ids, ["id"])
+        stale = materialize(suspects.join(ids.hint("merge"), "id", "semi"), "stale")
         if dates := run_dates(stale):
             _erase_from_gold(lake, stale, lake.gold.dates(dates))
             lake.silver.update(stale, lake.silver.read([]), SILVER_KEY, dates)
@@ -40,10 +42,7 @@ def layer_totals(lake: Lake, dates: Iterable[date]) -> DataFrame:
     """The stored ``rows`` and ``breweries`` of each date and layer; 0 where nothing is stored."""
     dates = list(dates)
     ids = {"bronze": _bronze_ids(lake, dates), "silver": lake.silver.read(dates)}
-    totals = {
-        layer: rows.groupBy("run_date").agg(F.count("*"), F.count_distinct("id"))
-        for layer, rows in ids.items()
-    }
+    totals = {layer: _rows_and_ids(rows) for layer, rows in ids.items()}
     gold = lake.gold.read(dates).groupBy("run_date")
     totals["gold"] = gold.agg(F.count("*"), F.sum("qtd_breweries"))
     zeros = small_table(
@@ -56,6 +55,13 @@ def layer_totals(lake: Lake, dates: Iterable[date]) -> DataFrame:
     return reduce(DataFrame.union, labelled, zeros).groupBy("run_date", "layer").agg(*sums)
 
 
+def _rows_and_ids(rows: DataFrame) -> DataFrame:
+    """Each date's rows and distinct ids, as two terms to add. Only repeated ids are shuffled."""
+    repeated, alone = split_repeated(rows, SILVER_KEY)
+    counts = repeated.groupBy("run_date").agg(F.count("*"), F.count_distinct("id"))
+    return counts.union(alone.groupBy("run_date").agg(F.count("*"), F.count("id")))
+
+
 def _bronze_ids(lake: Lake, dates: list[date] | None = None) -> DataFrame:
     lines = lake.bronze.with_schema("run_date DATE, record STRUCT<id: STRING>").read(dates)
     return lines.select("run_date", "record.id")
@@ -63,19 +69,22 @@ def _bronze_ids(lake: Lake, dates: list[date] | None = None) -> DataFrame:
 
 def _erase_from_bronze(lake: Lake, ids: DataFrame) -> None:
     """The other lines are written again as they are, undecoded."""
-    dates = run_dates(_bronze_ids(lake).distinct().join(ids.hint("merge"), "id", "semi"))
+    listed, _ = split_matching(_bronze_ids(lake), ids, ["id"])
+    dates = run_dates(listed.distinct().join(ids.hint("merge"), "id", "semi"))
     if dates:
-        table = lake.bronze.as_lines()
-        record = object_fields(F.col("line"))["record"]
-        lines = table.read(dates).withColumn("id", object_fields(record)["id"])
-        others = lookup_join(lines, ids, ["id"], spread_by="line", how="anti")
-        kept = table.replace(others.drop("id"))
+        table = lake.bronze.as_lines().gzipped()
+        lines = table.read(dates).withColumn("id", inner_field(F.col("line"), "record", "id"))
+        suspects, others = split_matching(lines, ids, ["id"])
+        suspects = materialize(suspects, "suspects")
+        cleared = salted_join(suspects, ids, ["id"], spread_by="line", how="anti")
+        kept = table.replace(others.union(table.by_folder(cleared)).drop("id"))
         table.withdraw(day for day in dates if day not in kept)
 
 
 def _erase_from_gold(lake: Lake, stale: DataFrame, dates: list[date]) -> None:
     """This comes before silver, where a rerun then still finds which dates are affected."""
     if dates:
-        staying = lake.silver.read(dates).join(stale, list(SILVER_KEY), "anti")
-        kept = lake.gold.replace(to_gold(staying))
+        suspects, others = split_matching(lake.silver.read(dates), stale, SILVER_KEY)
+        cleared = suspects.join(stale.hint("merge"), list(SILVER_KEY), "anti")
+        kept = lake.gold.replace(to_gold(others.unionByName(cleared)))
         lake.gold.withdraw(day for day in dates if day not in kept)

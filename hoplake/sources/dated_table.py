@@ -39,6 +39,8 @@ _DATE_PREFIX = "run_date="
 _PLAIN = Part(write="", rows=2**62)
 # A frequent-items sketch counts exactly while it has a slot for every item: here, 270 years.
 _DATE_SLOTS = 100_000
+# A gzip file is read by one task, so a writer starts a new one every so many lines.
+_GZIP = {"compression": "gzip", "maxRecordsPerFile": "200000"}
 
 
 @dataclasses.dataclass(frozen=True)
@@ -134,6 +136,10 @@ class DatedTable:
         """The same table, written by the tasks that hold the rows, without another shuffle."""
         return dataclasses.replace(self, rebalance=False)
 
+    def gzipped(self) -> "DatedTable":
+        """The same JSON Lines table, written compressed. Readers take both kinds of file."""
+        return dataclasses.replace(self, options={**self.options, **_GZIP})
+
     def by_folder(self, rows: DataFrame) -> DataFrame:
         """Give a small folder's rows to one task, and a hot one's to as many as it needs."""
         return rows.hint("rebalance", *self._folder_columns)

@@ -1,5 +1,6 @@
 """Exports, erasure, typed fields and the star schema. The corrupt file is made up for the test."""
 
+import gzip
 import json
 from pathlib import Path
 
@@ -8,6 +9,7 @@ import pytest
 
 from hoplake.operators.typed_fields import scalars
 from hoplake.plans import chain, erasure, star_schema
+from hoplake.plans.bronze import convert_array_files
 from hoplake.plans.export import export_layers
 from hoplake.plans.jobs import run_export
 from hoplake.plans.typed_silver import build_typed_silver, read_typed_silver
@@ -61,6 +63,14 @@ def test_a_rerun_finishes_a_stopped_erasure_and_leaves_no_trace(spark, lake, tab
     for file in Path(lake.base).rglob("part-*"):
         content = pq.ParquetFile(file).read().to_pylist() if file.suffix == ".parquet" else None
         assert "erased" not in str(content or file.read_bytes())
+        assert file.suffix != ".gz" or b"erased" not in gzip.decompress(file.read_bytes())
+
+
+def test_ids_that_came_as_numbers_are_erased_as_they_were_written(lake, table):
+    content = '[{"id": 1.50}, {"id": 1.5}, {"id": 7}, {"owner": {"id": 7}, "id": "a"}, {"ID": 7}]'
+    convert_array_files(lake, table("bronze_files", [bronze_file(1, content)]))
+    erasure.erase_ids(lake, table("id STRING", [{"id": "1.50"}, {"id": "7"}]))
+    assert rows_of(lake.bronze.read().select("position")) == [(2,), (4,), (5,)]
 
 
 def test_new_fields_get_the_types_of_all_their_values(lake, table):

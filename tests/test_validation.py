@@ -1,5 +1,6 @@
 """Required fields of decoded records, and what happens to the records that lack them."""
 
+import gzip
 import json
 from datetime import datetime
 from pathlib import Path
@@ -41,7 +42,7 @@ def test_null_fields_are_written_as_keys_and_times_in_full(lake, table):
     records = table("raw_breweries", [record(1, "01", city="", landed_at=landed_at)])
     bronze.store_records(lake, records)
     (file,) = Path(lake.bronze.folder(MONDAY)).glob("part-*")
-    line = json.loads(file.read_text(encoding="utf-8"))
+    line = json.loads(gzip.decompress(file.read_bytes()).decode("utf-8"))
     assert [line["record"][field] for field in ("id", "city", "phone")] == ["01", "", None]
     assert datetime.fromisoformat(line["landed_at"]) == landed_at
 

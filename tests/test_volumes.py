@@ -85,3 +85,8 @@ def copies(spark, wide_dir, logged_bytes, monkeypatch):
 def test_versions_are_published_without_shuffling_their_records(copies):
     used = copies(upkeep.versioned_silver_publish)
     assert used["shuffled"] < 0.5 and used["written"] < 2
+
+
+def test_an_erasure_shuffles_only_the_records_in_question(copies):
+    used = copies(upkeep.erase_listings)
+    assert used["shuffled"] < 0.5 and used["written"] < 3
