@@ -9,7 +9,7 @@ from hoplake.functions.documents import TEXT_FIELDS
 from hoplake.functions.records import differing_fields, filled_location, stored_location
 from hoplake.operators.dedup import first_rows, keep_first
 from hoplake.operators.key_filter import split_repeated
-from hoplake.operators.skew import lookup_join
+from hoplake.operators.skew import salted_join, with_group_values
 from hoplake.schema import ARRIVAL_ORDER, ARRIVAL_TIMES, RECORD_FIELDS, SILVER_KEY, UNKNOWN_LOCATION
 from hoplake.scratch import materialize
 
@@ -96,10 +96,15 @@ def filled_locations(records: DataFrame) -> DataFrame:
 
 def repeated_records(records: DataFrame) -> DataFrame:
     """The records that share their run date and id, with their ``n_rows`` and the one kept."""
-    ids = records.groupBy(*SILVER_KEY).agg(
-        F.count("*").alias("n_rows"), F.min("record_id").alias("kept_record_id")
+    contested, _ = split_repeated(records, SILVER_KEY)
+    return with_group_values(
+        contested,
+        SILVER_KEY,
+        F.count("*").alias("n_rows"),
+        F.min("record_id").alias("kept_record_id"),
+        spread_by="record_id",
+        having=F.col("n_rows") > 1,
     )
-    return lookup_join(records, ids.where(F.col("n_rows") > 1), SILVER_KEY, spread_by="record_id")
 
 
 def dropped_records(records: DataFrame) -> DataFrame:
@@ -107,7 +112,7 @@ def dropped_records(records: DataFrame) -> DataFrame:
     repeated = materialize(repeated_records(records.drop(*ARRIVAL_TIMES)), "repeated")
     is_kept = F.col("record_id") == F.col("kept_record_id")
     kept = repeated.where(is_kept).select("kept_record_id", F.struct(*RECORD_FIELDS).alias("kept"))
-    paired = lookup_join(repeated.where(~is_kept), kept, ["kept_record_id"], spread_by="record_id")
+    paired = salted_join(repeated.where(~is_kept), kept, ["kept_record_id"], spread_by="record_id")
     differences = differing_fields(F.col("kept"), RECORD_FIELDS).alias("differing_fields")
     return paired.select("record_id", *SILVER_KEY, "kept_record_id", differences)
 

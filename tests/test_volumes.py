@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from hoplake.operators import skew
-from hoplake.queries import sql, upkeep
+from hoplake.queries import silver, sql, upkeep
 from hoplake.sources.tables import read_table
 from tests.comparing import assert_same_result, run_sql
 from tests.rows import MONDAY, THURSDAY, TUESDAY, at, record, snapshot, write_tables
@@ -90,3 +90,7 @@ def test_versions_are_published_without_shuffling_their_records(copies):
 def test_an_erasure_shuffles_only_the_records_in_question(copies):
     used = copies(upkeep.erase_listings)
     assert used["shuffled"] < 0.5 and used["written"] < 3
+
+
+def test_dropped_records_are_found_without_shuffling_the_others(copies):
+    assert copies(silver.dedup_dropped_records)["shuffled"] < 0.25
