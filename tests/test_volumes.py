@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from hoplake.operators import skew
-from hoplake.queries import silver, sql, upkeep
+from hoplake.queries import quality, silver, sql, upkeep
 from hoplake.sources.tables import read_table
 from tests.comparing import assert_same_result, run_sql
 from tests.rows import MONDAY, THURSDAY, TUESDAY, at, record, snapshot, write_tables
@@ -94,3 +94,7 @@ def test_an_erasure_shuffles_only_the_records_in_question(copies):
 
 def test_dropped_records_are_found_without_shuffling_the_others(copies):
     assert copies(silver.dedup_dropped_records)["shuffled"] < 0.25
+
+
+def test_duplicates_are_counted_without_shuffling_the_other_records(copies):
+    assert copies(quality.quality_duplicates)["shuffled"] < 0.25
