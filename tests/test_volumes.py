@@ -98,3 +98,7 @@ def test_dropped_records_are_found_without_shuffling_the_others(copies):
 
 def test_duplicates_are_counted_without_shuffling_the_other_records(copies):
     assert copies(quality.quality_duplicates)["shuffled"] < 0.25
+
+
+def test_an_export_shuffles_its_records_once_for_bronze_and_once_for_silver(copies):
+    assert copies(upkeep.export_dated_layout)["shuffled"] < 2.5
