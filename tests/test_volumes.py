@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from hoplake.operators import skew
-from hoplake.queries import quality, silver, sql, upkeep
+from hoplake.queries import layers, quality, silver, sql, upkeep
 from hoplake.sources.tables import read_table
 from tests.comparing import assert_same_result, run_sql
 from tests.rows import MONDAY, THURSDAY, TUESDAY, at, record, snapshot, write_tables
@@ -102,3 +102,7 @@ def test_duplicates_are_counted_without_shuffling_the_other_records(copies):
 
 def test_an_export_shuffles_its_records_once_for_bronze_and_once_for_silver(copies):
     assert copies(upkeep.export_dated_layout)["shuffled"] < 2.5
+
+
+def test_a_resumed_run_builds_silver_where_it_reads_bronze(copies):
+    assert copies(layers.resume_stopped_run)["shuffled"] < 0.25
