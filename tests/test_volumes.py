@@ -106,3 +106,17 @@ def test_an_export_shuffles_its_records_once_for_bronze_and_once_for_silver(copi
 
 def test_a_resumed_run_builds_silver_where_it_reads_bronze(copies):
     assert copies(layers.resume_stopped_run)["shuffled"] < 0.25
+
+
+def test_logged_counts_cover_the_shuffled_and_the_unshuffled_records(copies):
+    counts = (
+        "SELECT run_date, layer, rows_out::BIGINT AS rows_out "
+        "FROM (SELECT DISTINCT run_date FROM raw_breweries), "
+        "(VALUES ('bronze', 1009), ('silver', 995), ('gold', 6)) AS steps(layer, rows_out)"
+    )
+
+    def logged(spark, data_dir):
+        return layers.run_metrics_log(spark, data_dir).select("run_date", "layer", "rows_out")
+
+    used = copies(logged, counts)
+    assert used["shuffled"] < 0.25 and used["written"] < 1.5
