@@ -120,3 +120,7 @@ def test_logged_counts_cover_the_shuffled_and_the_unshuffled_records(copies):
 
     used = copies(logged, counts)
     assert used["shuffled"] < 0.25 and used["written"] < 1.5
+
+
+def test_late_records_do_not_shuffle_the_stored_ones_again(copies):
+    assert copies(layers.late_rows_refresh)["shuffled"] < 1.5
