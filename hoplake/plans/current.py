@@ -2,7 +2,7 @@
 
 A merge keeps the best of the stored row and the new ones under one total order, and the earliest
 ``first_seen``. So batches may come in any order, or twice, and a late old record changes nothing.
-Only the batch is shuffled and written; it meets the stored rows when parts are folded or read.
+Only the batch is written, unshuffled; it meets the stored rows when parts are folded or read.
 """
 
 from pyspark.sql import DataFrame

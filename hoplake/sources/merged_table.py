@@ -5,7 +5,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from hoplake.sources.filesystem import FileSystem
+from hoplake.scratch import COMPACT_PARQUET
+from hoplake.sources.filesystem import FileSystem, sorting_settings
 from hoplake.sources.tables import small_table
 from hoplake.sources.versions import WRITE_COLUMN, OwnWrites, Part, Version, VersionLog
 
@@ -13,10 +14,11 @@ MAX_PARTS = 6
 
 
 class MergedTable:
-    """Parquet parts that each have one row per key. Reading merges them with ``combine``.
+    """Parquet parts, the first with one row per key. Reading merges them with ``combine``.
 
     ``combine`` reduces rows to one per key, and must give the same however they are grouped. A
-    batch is stored as a new part, and small parts are folded into one when there are many.
+    later batch is stored unshuffled as a new part, and small parts are folded into one when there
+    are many.
     """
 
     def __init__(
@@ -38,7 +40,7 @@ class MergedTable:
     def merge(self, rows: DataFrame) -> None:
         """Merge a batch. Until it is published, readers get the table as it was."""
         latest = self._log.latest()
-        parts = (*latest.parts, self._write(self._combine(rows)))
+        parts = (*latest.parts, self._write(rows if latest.parts else self._combine(rows)))
         if small := Version(parts=parts).parts_to_fold(MAX_PARTS):
             parts = (*parts[: -len(small)], self._write(self._read(small)))
             # Readers may still be on the parts folded now, but not on those of the fold before.
@@ -63,6 +65,7 @@ class MergedTable:
 
     def _write(self, rows: DataFrame) -> Part:
         written = Observation()
-        with self._own_writes.new(self._files, self.root) as write:
-            rows.observe(written, F.count("*").alias("rows")).write.parquet(f"{self.root}/{write}")
+        with sorting_settings(self.spark), self._own_writes.new(self._files, self.root) as write:
+            writer = rows.observe(written, F.count("*").alias("rows")).write
+            writer.options(**COMPACT_PARQUET).parquet(f"{self.root}/{write}")
         return Part(write, written.get.get("rows", 0))
