@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from hoplake.operators import skew
-from hoplake.queries import history, layers, quality, silver, sql, upkeep
+from hoplake.queries import history, ingestion, layers, quality, silver, sql, upkeep
 from hoplake.sources.tables import read_table
 from tests.comparing import assert_same_result, run_sql
 from tests.rows import MONDAY, THURSDAY, TUESDAY, at, record, snapshot, write_tables
@@ -128,3 +128,7 @@ def test_late_records_do_not_shuffle_the_stored_ones_again(copies):
 
 def test_upserted_records_are_shuffled_once(copies):
     assert copies(history.current_table_upsert)["shuffled"] < 1.25
+
+
+def test_decoded_records_are_stored_compressed(copies):
+    assert copies(ingestion.bronze_json_roundtrip)["written"] < 0.75
