@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from hoplake.operators.array_files import current_files, split_files
 from hoplake.operators.dedup import unseen
 from hoplake.operators.run_calendar import run_dates
-from hoplake.operators.silver import pack_extras, to_silver, unpack_records
+from hoplake.operators.silver import pack_extras, silver_parts, to_silver, unpack_records
 from hoplake.operators.skew import join_with_null_keys, lookup_join
 from hoplake.plans.silver import silver_from_records
 from hoplake.schema import DELIVERY_KEY, RECORD_COLUMNS, SILVER_KEY
@@ -97,7 +97,8 @@ def start_records_to_silver(
         stored = lake.labels("silver", run_dates(batch))
         if behind := [day for day in stored if index.version(day).source != stored[day]]:
             index.replace(lake.silver.read(behind).select(*SILVER_KEY))
-        arrivals = to_silver(pack_extras(batch))
+        alone, winners = silver_parts(pack_extras(batch))
+        arrivals = alone.unionByName(winners)
         dates = lake.silver.append(unseen(arrivals, index.read(stored), SILVER_KEY))
         lake.silver.fold(dates)
         index.withdraw(day for day in dates if day not in stored)

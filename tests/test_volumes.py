@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from hoplake.operators import skew
-from hoplake.queries import history, ingestion, layers, quality, silver, sql, upkeep
+from hoplake.queries import history, ingestion, layers, quality, silver, sql, streams, upkeep
 from hoplake.sources.tables import read_table
 from tests.comparing import assert_same_result, run_sql
 from tests.rows import MONDAY, THURSDAY, TUESDAY, at, record, snapshot, write_tables
@@ -132,3 +132,9 @@ def test_upserted_records_are_shuffled_once(copies):
 
 def test_decoded_records_are_stored_compressed(copies):
     assert copies(ingestion.bronze_json_roundtrip)["written"] < 0.75
+
+
+def test_streamed_records_are_shuffled_once(copies):
+    columns = "run_date, id, record_id, name, brewery_type, state_province"
+    first = f"SELECT {columns} FROM ({sql.statement('backfill_silver')})"
+    assert copies(streams.stream_silver_dedup, first)["shuffled"] < 1.5
