@@ -138,3 +138,7 @@ def test_streamed_records_are_shuffled_once(copies):
     columns = "run_date, id, record_id, name, brewery_type, state_province"
     first = f"SELECT {columns} FROM ({sql.statement('backfill_silver')})"
     assert copies(streams.stream_silver_dedup, first)["shuffled"] < 1.5
+
+
+def test_a_backfill_shuffles_its_records_once(copies):
+    assert copies(layers.backfill_silver)["shuffled"] < 1.5
