@@ -2,51 +2,87 @@
 
 The keys in question go into a Bloom filter, a table of 64-bit words that always fits a broadcast.
 It never misses a key. The more keys it holds, the more other rows pass as well, which costs some
-shuffling and changes no result. Null keys match each other. The input is scanned more than once.
+shuffling and changes no result. A row that it stops is also stopped by the filter of any subset of
+its keys. Null keys match each other.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from hoplake.operators import skew
 from hoplake.scratch import materialize
 
+SUSPECT = "_suspect"
+
 # What a word takes with its place in a hash table.
 _WORD_BYTES = 64
 _BITS_PER_KEY = 4
 
 
-def split_repeated(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+@dataclass(frozen=True)
+class KeyFilter:
+    """The stored ``words`` of a filter. Without room for any, it lets every row pass."""
+
+    words: DataFrame | None
+
+
+@dataclass(frozen=True)
+class Split:
+    """Unpacks into the rows that pass a filter and the others, each of which scans the input.
+
+    ``marked`` has both in one scan, and tells in the column ``SUSPECT`` whether a row passes.
+    """
+
+    marked: DataFrame
+
+    def __iter__(self) -> Iterator[DataFrame]:
+        return (self.marked.where(side).drop(SUSPECT) for side in (F.col(SUSPECT), ~F.col(SUSPECT)))
+
+
+def filter_of(others: DataFrame, keys: Sequence[str], schema: StructType) -> KeyFilter:
+    """The filter of the ``keys`` in ``others``, for several splits of rows with that ``schema``."""
+    alike = (F.col(key).try_cast(schema[key].dataType) for key in keys)
+    return _store(others.select(F.xxhash64(*alike).alias("_hash")))
+
+
+def split_repeated(rows: DataFrame, keys: Sequence[str]) -> Split:
     """The rows that may share their ``keys`` with another row, and those that surely do not."""
     counts = rows.groupBy(F.xxhash64(*keys).alias("_hash")).count()
-    return _split(rows, keys, counts.where(F.col("count") > 1))
+    return _split(rows, keys, _store(counts.where(F.col("count") > 1)))
 
 
-def split_matching(
-    rows: DataFrame, others: DataFrame, keys: Sequence[str]
-) -> tuple[DataFrame, DataFrame]:
+def split_matching(rows: DataFrame, others: DataFrame | KeyFilter, keys: Sequence[str]) -> Split:
     """The rows whose ``keys`` may occur in ``others``, and those whose keys surely do not."""
-    alike = (F.col(key).try_cast(rows.schema[key].dataType) for key in keys)
-    return _split(rows, keys, others.select(F.xxhash64(*alike).alias("_hash")))
+    wanted = others if isinstance(others, KeyFilter) else filter_of(others, keys, rows.schema)
+    return _split(rows, keys, wanted)
 
 
-def _split(rows: DataFrame, keys: Sequence[str], hashes: DataFrame) -> tuple[DataFrame, DataFrame]:
-    n_words = skew.BROADCAST_BYTES // _WORD_BYTES
-    if not n_words:
-        return rows, rows.limit(0)
-    word = F.pmod(F.shiftright("_hash", 6 * _BITS_PER_KEY), F.lit(n_words))
-    bits = (F.expr(f"shiftleft(1L, int((_hash >> {6 * n}) & 63))") for n in range(_BITS_PER_KEY))
-    mask = reduce(lambda a, b: a.bitwiseOR(b), bits)
+def _store(hashes: DataFrame) -> KeyFilter:
+    if skew.BROADCAST_BYTES < _WORD_BYTES:
+        return KeyFilter(None)
+    word, mask = _word_and_mask()
     words = hashes.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
+    return KeyFilter(materialize(words, "key-filter"))
+
+
+def _split(rows: DataFrame, keys: Sequence[str], wanted: KeyFilter) -> Split:
+    if wanted.words is None:
+        return Split(rows.withColumn(SUSPECT, F.lit(True)))
+    word, mask = _word_and_mask()
     probed = rows.withColumn("_hash", F.xxhash64(*keys)).join(
-        F.broadcast(materialize(words, "key-filter")), word == F.col("_word"), "left"
+        F.broadcast(wanted.words), word == F.col("_word"), "left"
     )
+    passes = F.col("_bits").bitwiseAND(mask).eqNullSafe(mask)
+    return Split(probed.withColumn(SUSPECT, passes).drop("_hash", "_word", "_bits"))
 
-    def where(condition: Column) -> DataFrame:
-        return probed.where(condition).drop("_hash", "_word", "_bits")
 
-    passes = F.col("_bits").bitwiseAND(mask).eqNullSafe(mask)
-    return where(passes), where(~passes)
+def _word_and_mask() -> tuple[Column, Column]:
+    n_words = skew.BROADCAST_BYTES // _WORD_BYTES
+    word = F.pmod(F.shiftright("_hash", 6 * _BITS_PER_KEY), F.lit(n_words))
+    bits = (F.expr(f"shiftleft(1L, int((_hash >> {6 * n}) & 63))") for n in range(_BITS_PER_KEY))
+    return word, reduce(lambda a, b: a.bitwiseOR(b), bits)

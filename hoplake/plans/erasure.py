@@ -8,11 +8,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hoplake.functions.documents import inner_field
-from hoplake.operators.gold import to_gold
-from hoplake.operators.key_filter import split_matching, split_repeated
+from hoplake.operators.gold import apply_differences, to_gold
+from hoplake.operators.key_filter import (
+    SUSPECT,
+    KeyFilter,
+    filter_of,
+    split_matching,
+    split_repeated,
+)
 from hoplake.operators.run_calendar import run_dates
 from hoplake.operators.skew import salted_join
-from hoplake.schema import LAYERS, SILVER_KEY
+from hoplake.schema import GOLD_KEY, LAYERS, SILVER_KEY
 from hoplake.scratch import materialize, workspace
 from hoplake.sources.lake import Lake
 from hoplake.sources.tables import small_table
@@ -28,13 +34,13 @@ def erase_ids(lake: Lake, ids: DataFrame) -> list[str]:
     """
     with workspace(lake.spark):
         ids = materialize(ids.select(F.col("id").cast("string")).dropna().distinct(), "ids")
-        _erase_from_bronze(lake, ids)
-        stored = lake.silver.read().select(*SILVER_KEY, "state_province")
-        suspects, _ = split_matching(stored, ids, ["id"])
-        stale = materialize(suspects.join(ids.hint("merge"), "id", "semi"), "stale")
+        wanted = filter_of(ids, ["id"], ids.schema)
+        _erase_from_bronze(lake, ids, wanted)
+        stale, spared = _search_silver(lake, ids, wanted)
         if dates := run_dates(stale):
-            _erase_from_gold(lake, stale, lake.gold.dates(dates))
-            lake.silver.update(stale, lake.silver.read([]), SILVER_KEY, dates)
+            without_id = spared.where(F.col("id").isNull())
+            _erase_from_gold(lake, stale, without_id, lake.gold.dates(dates))
+            lake.silver.update(stale, lake.silver.read([]), ["id"], dates, spared)
     return [folder for layer in LAYERS for folder in lake.layer(layer).expire(keep=1)]
 
 
@@ -56,10 +62,10 @@ def layer_totals(lake: Lake, dates: Iterable[date]) -> DataFrame:
 
 
 def _rows_and_ids(rows: DataFrame) -> DataFrame:
-    """Each date's rows and distinct ids, as two terms to add. Only repeated ids are shuffled."""
-    repeated, alone = split_repeated(rows, SILVER_KEY)
-    counts = repeated.groupBy("run_date").agg(F.count("*"), F.count_distinct("id"))
-    return counts.union(alone.groupBy("run_date").agg(F.count("*"), F.count("id")))
+    """Each date's rows and distinct ids. Only repeated ids are shuffled."""
+    repeated, listing = F.col(SUSPECT), F.col("id")
+    n_ids = F.count_distinct(F.when(repeated, listing)) + F.count(F.when(~repeated, listing))
+    return split_repeated(rows, SILVER_KEY).marked.groupBy("run_date").agg(F.count("*"), n_ids)
 
 
 def _bronze_ids(lake: Lake, dates: list[date] | None = None) -> DataFrame:
@@ -67,24 +73,43 @@ def _bronze_ids(lake: Lake, dates: list[date] | None = None) -> DataFrame:
     return lines.select("run_date", "record.id")
 
 
-def _erase_from_bronze(lake: Lake, ids: DataFrame) -> None:
+def _erase_from_bronze(lake: Lake, ids: DataFrame, wanted: KeyFilter) -> None:
     """The other lines are written again as they are, undecoded."""
-    listed, _ = split_matching(_bronze_ids(lake), ids, ["id"])
+    listed, _ = split_matching(_bronze_ids(lake), wanted, ["id"])
     dates = run_dates(listed.distinct().join(ids.hint("merge"), "id", "semi"))
     if dates:
         table = lake.bronze.as_lines().gzipped()
         lines = table.read(dates).withColumn("id", inner_field(F.col("line"), "record", "id"))
-        suspects, others = split_matching(lines, ids, ["id"])
+        suspects, others = split_matching(lines, wanted, ["id"])
         suspects = materialize(suspects, "suspects")
         cleared = salted_join(suspects, ids, ["id"], spread_by="line", how="anti")
         kept = table.replace(others.union(table.by_folder(cleared)).drop("id"))
         table.withdraw(day for day in dates if day not in kept)
 
 
-def _erase_from_gold(lake: Lake, stale: DataFrame, dates: list[date]) -> None:
-    """This comes before silver, where a rerun then still finds which dates are affected."""
+def _search_silver(lake: Lake, ids: DataFrame, wanted: KeyFilter) -> tuple[DataFrame, DataFrame]:
+    """The id and gold group of the rows to erase, and of the other suspects and null ids."""
+    stored = split_matching(lake.silver.read(), wanted, ["id"]).marked
+    concerned = stored.where(F.col(SUSPECT) | F.col("id").isNull()).select("id", *GOLD_KEY)
+    erased = ids.withColumn("erased", F.lit(True))
+    found = materialize(concerned.join(erased.hint("merge"), "id", "left"), "found")
+    return found.where("erased"), found.where("erased is null")
+
+
+def _erase_from_gold(
+    lake: Lake, stale: DataFrame, without_id: DataFrame, dates: list[date]
+) -> None:
+    """This comes before silver, where a rerun then still finds which dates are affected.
+
+    Stored counts are used only if they were built from the present silver. The corrected ones
+    name no source, so a rerun counts silver anew and subtracts nothing twice.
+    """
     if dates:
-        suspects, others = split_matching(lake.silver.read(dates), stale, SILVER_KEY)
-        cleared = suspects.join(stale.hint("merge"), list(SILVER_KEY), "anti")
-        kept = lake.gold.replace(to_gold(others.unionByName(cleared)))
+        # A plain folder has no version number, and may have been overwritten unnoticed.
+        labels = lake.labels("silver", [day for day in dates if lake.silver.version(day).number])
+        in_step = {day for day in labels if lake.gold.version(day).source == labels[day]}
+        recounted = to_gold(lake.silver.read(set(dates) - in_step))
+        before = lake.gold.read(in_step).unionByName(recounted)
+        after = apply_differences(before, stale, without_id)
+        kept = lake.gold.replace(after.where(F.col("run_date").isin(dates)))
         lake.gold.withdraw(day for day in dates if day not in kept)

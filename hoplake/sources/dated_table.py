@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hoplake.errors import LakeError
-from hoplake.operators.key_filter import split_matching
+from hoplake.operators.key_filter import filter_of, split_matching
 from hoplake.operators.skew import join_with_null_keys
 from hoplake.scratch import COMPACT_PARQUET, workspace
 from hoplake.sources import subfolders
@@ -28,6 +28,8 @@ from hoplake.sources.versions import WRITE_COLUMN, OwnWrites, Part, Version, Ver
 # For each date that a write touched: its "rows", and any other counts that the writer asked for.
 DateCounts = dict[date, dict[str, int]]
 DateParts = Mapping[date, Sequence[Part]]
+# For each date, the values that name some of its subfolders.
+DateFolders = Mapping[date, set[str | None]]
 
 # How many appends and updates a date may consist of before the newest are folded into one.
 MAX_PARTS = 6
@@ -171,26 +173,33 @@ class DatedTable:
         )
 
     def update(
-        self, stale: DataFrame, fresh: DataFrame, keys: Sequence[str], dates: Iterable[date]
+        self,
+        stale: DataFrame,
+        fresh: DataFrame,
+        keys: Sequence[str],
+        dates: Iterable[date],
+        spared: DataFrame | None = None,
     ) -> None:
         """Give ``dates`` a version without the stored rows ``stale``, and with ``fresh`` added.
 
         ``stale`` has the ``keys`` and the partition column. Only its subfolders are rewritten,
-        and the rows that stay in them are written by the tasks that read them.
+        and the rows that stay in them are written by the tasks that read them. A second scan
+        fetches the rows that the key filter mistakes for stale ones.
+
+        If ``stale`` was found with ``split_matching`` on the same ``keys``, pass all its other
+        suspects as ``spared``. No further row can be mistaken, so the second scan is then left to
+        the subfolders in which one of these is.
         """
-        folder_value = subfolders.folder_value(F.col(self.partition_by))
-        touched = set(map(tuple, stale.select("run_date", folder_value).distinct().collect()))
-        rewritten, kept = defaultdict(list), defaultdict(list)
-        for day, version in self.versions({day for day, _ in touched}).items():
-            for part in version.parts:
-                names = part.only or self._subfolders(day, part.write)
-                hit = {name for name in names if (day, subfolders.value_of(name)) in touched}
-                if hit or not names:
-                    rewritten[day].append(dataclasses.replace(part, only=sorted(hit) or None))
-                if others := [name for name in names if name not in hit]:
-                    kept[day].append(dataclasses.replace(part, only=others) if hit else part)
         with workspace(self.spark):
-            suspects, staying = split_matching(self._read(rewritten), stale, keys)
+            wanted = filter_of(stale, keys, self.columns)
+            mistaken, _ = split_matching(stale.limit(0) if spared is None else spared, wanted, keys)
+            touched, doubtful = self._subfolders_of(stale, mistaken)
+            versions = self.versions(touched)
+            rewritten, kept = self._divide({day: v.parts for day, v in versions.items()}, touched)
+            suspects, staying = split_matching(self._read(rewritten), wanted, keys)
+            if spared is not None:
+                rescanned, _ = self._divide(rewritten, doubtful)
+                suspects, _ = split_matching(self._read(rescanned), wanted, keys)
             cleared = join_with_null_keys(suspects, stale.select(*keys).hint("merge"), keys, "anti")
             moving = self.by_folder(cleared.unionByName(fresh, allowMissingColumns=True))
             self.as_partitioned()._commit(
@@ -254,6 +263,28 @@ class DatedTable:
     def _subfolders(self, run_date: date, write: str) -> list[str]:
         return [name for name in self.files.children(self._folder(run_date, write)) if "=" in name]
 
+    def _subfolders_of(self, *row_sets: DataFrame) -> list[DateFolders]:
+        """The subfolders that hold each of several sets of stored rows, found in one job."""
+        value = subfolders.folder_value(F.col(self.partition_by))
+        places = (rows.select(F.lit(n), "run_date", value) for n, rows in enumerate(row_sets))
+        found = [{} for _ in row_sets]
+        for n, day, folder_value in reduce(DataFrame.union, places).distinct().collect():
+            found[n].setdefault(day, set()).add(folder_value)
+        return found
+
+    def _divide(self, parts: DateParts, chosen: DateFolders) -> tuple[DateParts, DateParts]:
+        """The ``chosen`` subfolders of some parts, flat files too, and the rest of their dates."""
+        inside, outside = defaultdict(list), defaultdict(list)
+        for day, values in chosen.items():
+            for part in parts.get(day, ()):
+                names = part.only or self._subfolders(day, part.write)
+                hit = {name for name in names if subfolders.value_of(name) in values}
+                if hit or not names:
+                    inside[day].append(dataclasses.replace(part, only=sorted(hit) or None))
+                if others := [name for name in names if name not in hit]:
+                    outside[day].append(dataclasses.replace(part, only=others) if hit else part)
+        return inside, outside
+
     def _paths(self, run_date: date, part: Part) -> list[str]:
         folder = self._folder(run_date, part.write)
         return [f"{folder}/{name}" for name in part.only] if part.only else [folder]

@@ -7,14 +7,17 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from hoplake.operators import skew
+from hoplake.operators.gold import to_gold
 from hoplake.operators.typed_fields import scalars
 from hoplake.plans import chain, erasure, star_schema
 from hoplake.plans.bronze import convert_array_files
 from hoplake.plans.export import export_layers
+from hoplake.plans.gold import build_gold
 from hoplake.plans.jobs import run_export
 from hoplake.plans.typed_silver import build_typed_silver, read_typed_silver
 from hoplake.queries import sql, upkeep
-from hoplake.schema import RECORD_FIELDS
+from hoplake.schema import GOLD_KEY, RECORD_FIELDS
 from hoplake.sources.dated_table import DatedTable
 from hoplake.sources.lake import Lake
 from tests.comparing import assert_same_result, rows_of, run_sql
@@ -66,6 +69,31 @@ def test_a_rerun_finishes_a_stopped_erasure_and_leaves_no_trace(spark, lake, tab
         assert file.suffix != ".gz" or b"erased" not in gzip.decompress(file.read_bytes())
 
 
+@pytest.mark.parametrize("filter_bytes", [0, 64])
+def test_an_erasure_keeps_null_repeated_and_mistaken_ids(lake, table, monkeypatch, filter_bytes):
+    monkeypatch.setattr(skew, "BROADCAST_BYTES", filter_bytes)
+    leaving = [snapshot(f"gone {n % 30}", state_province="AB"[n % 2]) for n in range(32)]
+    leaving += [snapshot("gone 0", TUESDAY), snapshot("gone 1", state_province=None)]
+    staying = [snapshot(str(n % 50), state_province=["A", "C", None][n % 3]) for n in range(52)]
+    staying += [snapshot(None, state_province="B"), snapshot(""), snapshot(None, THURSDAY)]
+    lake.silver.replace(table("silver_breweries", leaving + staying))
+    build_gold(lake, [MONDAY, TUESDAY, THURSDAY])
+    uncounted = [snapshot("late", TUESDAY)]
+    lake.silver.append(table("silver_breweries", uncounted))
+
+    erasure.erase_ids(lake, table("silver_breweries", leaving))
+    expected = table("silver_breweries", staying + uncounted)
+    assert rows_of(lake.silver.read().select(expected.columns)) == rows_of(expected)
+    gold = lake.gold.read().select(*GOLD_KEY, "qtd_breweries")
+    assert rows_of(gold) == rows_of(to_gold(expected))
+    assert lake.gold.version(THURSDAY).number == 1
+    assert rows_of(erasure.layer_totals(lake, [MONDAY]).drop("run_date")) == [
+        ("bronze", 0, 0),
+        ("gold", 5, 53),
+        ("silver", 54, 51),
+    ]
+
+
 def test_ids_that_came_as_numbers_are_erased_as_they_were_written(lake, table):
     content = '[{"id": 1.50}, {"id": 1.5}, {"id": 7}, {"owner": {"id": 7}, "id": "a"}, {"ID": 7}]'
     convert_array_files(lake, table("bronze_files", [bronze_file(1, content)]))

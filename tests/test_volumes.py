@@ -1,4 +1,4 @@
-"""How much the jobs shuffle and write. All listings are made up for the tests."""
+"""How much the jobs read, shuffle and write. All listings are made up for the tests."""
 
 import json
 from collections import Counter
@@ -35,7 +35,7 @@ def wide_dir(spark, tmp_path_factory) -> str:
 
 @pytest.fixture(scope="module")
 def logged_bytes(spark, tmp_path_factory):
-    """Counts the bytes ``shuffled`` and ``written`` in a block, from an event log of it."""
+    """Counts a block's bytes ``shuffled`` and ``written``, and rows ``read``, from an event log."""
     context, jvm = spark.sparkContext._jsc.sc(), spark._jvm
 
     @contextmanager
@@ -57,6 +57,7 @@ def logged_bytes(spark, tmp_path_factory):
             if task := event.get("Task Metrics"):
                 totals["shuffled"] += task["Shuffle Write Metrics"]["Shuffle Bytes Written"]
                 totals["written"] += task["Output Metrics"]["Bytes Written"]
+                totals["read"] += task["Input Metrics"]["Records Read"]
 
     return count
 
@@ -92,6 +93,15 @@ def test_an_erasure_shuffles_only_the_records_in_question(copies):
     assert used["shuffled"] < 0.5 and used["written"] < 3
 
 
+def test_an_erasure_does_not_scan_the_layers_again_for_what_it_has_found(
+    spark, wide_dir, logged_bytes
+):
+    expected = run_sql(wide_dir, sql.statement("erase_listings"))
+    with logged_bytes() as used:
+        assert_same_result(upkeep.erase_listings(spark, wide_dir), expected)
+    assert used["read"] < 21 * read_table(spark, wide_dir, "raw_breweries").count()
+
+
 def test_dropped_records_are_found_without_shuffling_the_others(copies):
     assert copies(silver.dedup_dropped_records)["shuffled"] < 0.25
 
