@@ -16,7 +16,7 @@ from hoplake.functions.records import names_where
 from hoplake.operators.decoding import decode_arrays
 from hoplake.operators.run_calendar import run_calendar
 from hoplake.schema import DELIVERY_KEY
-from hoplake.scratch import materialize
+from hoplake.scratch import materialize_apart
 
 # The cheapest type that still tells an object from any other element.
 _ANY_OBJECT = text_struct(["id"])
@@ -52,18 +52,18 @@ def decode_files(files: DataFrame, object_type: str = _ANY_OBJECT) -> DataFrame:
 def split_files(files: DataFrame, as_text: bool = False) -> tuple[DataFrame, DataFrame]:
     """Each file's ``verdict``, and each ``record`` of the sound ones with its ``position``.
 
-    Both are stored by one pass over the files. A record is a map of its fields, or ``as_text``
-    one line of JSON.
+    Both are stored by one pass over the files, and either is read without the other. A record is
+    a map of its fields, or ``as_text`` one line of JSON.
     """
     origin = [name for name in ("file_id", "source_file", "feed_id") if name in files.columns]
     decoded = decode_files(files, _ANY_OBJECT if as_text else TEXT_FIELDS)
     array = object_texts(F.col("content")) if as_text else F.col("elements")
-    items = F.posexplode_outer(F.when(F.col("verdict") == "ok", array)).alias("index", "record")
-    rows = materialize(decoded.select("run_date", *origin, "verdict", items), "file-records")
-    index = F.col("index")
-    verdicts = rows.where(index.isNull() | (index == 0)).drop("index", "record")
-    records = rows.where(index >= 0).withColumn("position", index + 1).drop("index", "verdict")
-    return verdicts, records
+    # Position 0 stands for the file itself. A file without records has just a null position.
+    sound = F.when(F.col("verdict") == "ok", F.array_prepend(array, None))
+    items = F.posexplode_outer(sound).alias("position", "record")
+    rows = decoded.select("run_date", *origin, "verdict", items)
+    records, verdicts = materialize_apart(rows, F.col("position") > 0, "file-records")
+    return verdicts.drop("position", "record"), records.drop("verdict")
 
 
 def audit_files(files: DataFrame) -> DataFrame:

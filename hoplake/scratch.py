@@ -6,9 +6,10 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from hoplake.errors import LakeError
+from hoplake.session import temporary_settings
 from hoplake.sources.filesystem import FileSystem, sorting_settings
 
 # For Parquet files of whole records, which take a third less room than with Spark's default codec.
@@ -58,6 +59,25 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_apart(
+    rows: DataFrame, condition: Column, label: str
+) -> tuple[DataFrame, DataFrame]:
+    """Store in one pass the rows that meet ``condition`` and the others, each in its own files."""
+    spark = rows.sparkSession
+    path = scratch_path(spark, label)
+    marked = rows.withColumn("meets", condition.eqNullSafe(True))
+    settings = {
+        # A task sorts its rows only once it has this many files open, and it needs two.
+        "spark.sql.maxConcurrentOutputFileWriters": "3",
+        # Each task leaves two files, so small input files are dealt to fewer tasks.
+        "spark.sql.files.openCostInBytes": "1m",
+    }
+    with temporary_settings(spark, settings):
+        marked.write.partitionBy("meets").parquet(path)
+    stored = spark.read.schema(marked.schema).parquet(path)
+    return stored.where("meets").drop("meets"), stored.where("not meets").drop("meets")
+
+
 def materialize_step(spark: SparkSession, label: str, step: Callable[[], DataFrame]) -> DataFrame:
     """Store the result of a step like ``materialize``, and remove all that it stored on the way."""
     path = scratch_path(spark, label)

@@ -12,7 +12,17 @@ from hoplake.operators import skew
 from hoplake.queries import history, ingestion, layers, quality, silver, sql, streams, upkeep
 from hoplake.sources.tables import read_table
 from tests.comparing import assert_same_result, run_sql
-from tests.rows import MONDAY, THURSDAY, TUESDAY, at, record, snapshot, write_tables
+from tests.rows import (
+    MONDAY,
+    THURSDAY,
+    TUESDAY,
+    at,
+    bronze_file,
+    listing,
+    record,
+    snapshot,
+    write_tables,
+)
 
 
 @pytest.fixture(scope="module")
@@ -152,3 +162,16 @@ def test_streamed_records_are_shuffled_once(copies):
 
 def test_a_backfill_shuffles_its_records_once(copies):
     assert copies(layers.backfill_silver)["shuffled"] < 1.5
+
+
+def test_file_verdicts_are_read_without_the_records(spark, tmp_path, logged_bytes):
+    many = [listing(n % 990 or None) for n in range(1000)]
+    contents = [many, [{}], [listing("7", state=""), listing("")], [], " "]
+    files = [bronze_file(n, content, feed_id=n) for n, content in enumerate(contents)]
+    # The corrupt file is made up for the test.
+    files += [bronze_file(8, "[{", TUESDAY), bronze_file(9, [listing("a")], TUESDAY, feed_id=2)]
+    folder = write_tables(tmp_path, bronze_files=files)
+    expected = run_sql(folder, sql.statement("transform_silver"))
+    with logged_bytes() as used:
+        assert_same_result(layers.transform_silver(spark, folder), expected)
+    assert used["read"] < 4.5 * len(many)
