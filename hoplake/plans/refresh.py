Read batches by date and stored silver less often in versioned_silver_publish

Symptom: versioned_silver_publish read a landing day's whole batch up to five times, and stored silver up to four times per merge.
Evidence: Merging 39 late records read the batch's 1,803 rows twice. Stored keys were scanned once for challenged ids and again for null ids, and every rewritten folder was read twice.
Fix: Read only what a merge needs. Batches are stored by run date, one scan finds challenged and null ids, and its result tells which rewritten folders need a second read.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 3088 -> 2643 s, shuffle 1.00 -> 0.98 GB, spill 0.00 -> 0.00 GB, read 16.13 -> 10.87 GB, longest task 21 -> 18 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 13468 -> 11386 s, shuffle 5.80 -> 5.74 GB, spill 0.00 -> 0.00 GB, read 93.34 -> 64.18 GB, longest task 20 -> 22 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 3680 -> 3098 s, shuffle 0.99 -> 0.97 GB, spill 0.00 -> 0.00 GB, read 16.15 -> 10.90 GB, longest task 24 -> 25 s, peak JVM execution memory of a task 470 -> 470 MB.

@@ -48,8 +48,8 @@ def load_landing_days(lake: Lake, records: DataFrame) -> None:
         for day in set(sizes) - loaded:
             due.setdefault(day, {})[run_date] = sizes[day]
     with workspace(lake.spark):
-        batches = materialize_parts(landed.where(F.col("landed_on").isin(list(due))), "landed_on")
-        for day, batch in batches.items():
+        pending = landed.where(F.col("landed_on").isin(list(due)))
+        for day, batch in materialize_parts(pending, "landed_on", "run_date").items():
             _load_batch(lake, batch, due[day], day)
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hoplake.errors import LakeError
-from hoplake.operators.key_filter import split_matching
+from hoplake.operators.key_filter import SUSPECT, split_matching
 from hoplake.operators.run_calendar import run_dates
 from hoplake.operators.silver import pack_extras, silver_parts, to_silver, unpack_records
 from hoplake.operators.skew import join_with_null_keys, lookup_join
@@ -150,17 +150,14 @@ def merge_into_silver(lake: Lake, records: DataFrame, source_of: SourceOf = None
     arrivals = materialize(to_silver(pack_extras(records)), "arrivals")
     arrivals = stored.limit(0).unionByName(arrivals, allowMissingColumns=True)
     challengers = arrivals.select(*SILVER_KEY, rank.alias("challenger"))
-    challenged, others = split_matching(stored, challengers, SILVER_KEY)
-    concerned = challenged.union(others.where(F.col("id").isNull()))
-    holders = (
-        join_with_null_keys(concerned, challengers.hint("merge"), SILVER_KEY, "left")
-        .where(F.col("challenger").isNotNull() | F.col("id").isNull())
-        .select("id", *GOLD_KEY, (F.col("challenger") < rank).eqNullSafe(True).alias("displaced"))
-    )
-    holders = materialize(holders, "holders")
+    marked = split_matching(stored, challengers, SILVER_KEY).marked
+    concerned = marked.where(F.col(SUSPECT) | F.col("id").isNull())
+    paired = join_with_null_keys(concerned, challengers.hint("merge"), SILVER_KEY, "left")
+    displaced = (F.col("challenger") < rank).eqNullSafe(True).alias("displaced")
+    holders = materialize(paired.select("id", *GOLD_KEY, displaced), "holders")
     removed, standing = holders.where("displaced"), holders.where("not displaced")
     added = join_with_null_keys(arrivals, standing.select(*SILVER_KEY), SILVER_KEY, "anti")
-    lake.silver.built_from(source_of).update(removed, added, SILVER_KEY, dates)
+    lake.silver.built_from(source_of).update(removed, added, SILVER_KEY, dates, spared=standing)
     return SilverChange(dates, based_on, removed, added, standing.where(F.col("id").isNull()))
 
 

@@ -87,12 +87,15 @@ def materialize_step(spark: SparkSession, label: str, step: Callable[[], DataFra
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def materialize_parts(rows: DataFrame, by: str) -> dict[str, DataFrame]:
-    """Split ``rows`` in one pass into a stored part per value of ``by``, ordered as text."""
+def materialize_parts(rows: DataFrame, by: str, *within: str) -> dict[str, DataFrame]:
+    """Split ``rows`` in one pass into a stored part per value of ``by``, ordered as text.
+
+    A part has subfolders by the columns ``within``, so a filter on them skips its other rows.
+    """
     spark = rows.sparkSession
     path = scratch_path(spark, by)
     with sorting_settings(spark):
-        rows.write.options(**COMPACT_PARQUET).partitionBy(by).parquet(path)
+        rows.write.options(**COMPACT_PARQUET).partitionBy(by, *within).parquet(path)
     folders = sorted(FileSystem(spark, path).glob(path, f"{by}=*"))
     reader = spark.read.schema(rows.drop(by).schema)
     return {folder.rpartition("=")[2]: reader.parquet(folder) for folder in folders}

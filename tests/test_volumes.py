@@ -98,6 +98,18 @@ def test_versions_are_published_without_shuffling_their_records(copies):
     assert used["shuffled"] < 0.5 and used["written"] < 2
 
 
+def test_a_load_reads_a_batch_by_date_and_each_stored_row_twice(spark, tmp_path, logged_bytes):
+    rows = [record(100 + n, str(n) if n else None) for n in range(1000)]
+    rows += (record(2000 + n, str(n % 990), TUESDAY) for n in range(1000))
+    late = {1: "7", 2: None, 3: "", 5000: "8", 5001: "new", 5002: "new"}
+    rows += (record(n, key, state="Late", landed_at=at(TUESDAY)) for n, key in late.items())
+    folder = write_tables(tmp_path, raw_breweries=rows)
+    expected = run_sql(folder, sql.statement("versioned_silver_publish"))
+    with logged_bytes() as used:
+        assert_same_result(upkeep.versioned_silver_publish(spark, folder), expected)
+    assert used["read"] < 7.75 * len(rows)
+
+
 def test_an_erasure_shuffles_only_the_records_in_question(copies):
     used = copies(upkeep.erase_listings)
     assert used["shuffled"] < 0.5 and used["written"] < 3
